@@ -1,4 +1,7 @@
-"""Connect a stream to stored tables. After a stop Spark repeats the last batch, so every write is idempotent."""
+"""Connect a stream to stored tables. After a stop Spark repeats the last batch, so every write is idempotent.
+
+A stream runs at intervals such as ``every="1 minute"``, or without one until it has caught up.
+"""
 
 from collections.abc import Callable
 
@@ -10,13 +13,19 @@ from sensorcast.sources.warehouse import StoredTable
 # A stream folds its upserts into one version of the table once there are this many.
 COMPACT_AFTER = 32
 
+Handler = Callable[[DataFrame, int], None]
+
+
+def _start(stream: DataFrame, handle: Handler, checkpoint: str, every: str | None, mode: str) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", str(checkpoint)).trigger(**trigger)
+    return writer.foreachBatch(handle).start()
+
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None, mode: str = "append"
-) -> StreamingQuery:
-    """Start a stream. It runs at intervals such as ``every="1 minute"``, or else until it has caught up."""
+def for_each_batch(stream: DataFrame, handle: Handler, checkpoint: str, every: str | None, mode: str = "append") -> StreamingQuery:
+    """Compute each batch once and in full, and pass it to ``handle`` unless it is empty."""
 
-    def handle_once_computed(batch: DataFrame, batch_id: int) -> None:
+    def handle_computed(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if batch.count():
@@ -24,9 +33,7 @@ def for_each_batch(
         finally:
             batch.unpersist()
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", str(checkpoint)).trigger(**trigger)
-    return writer.foreachBatch(handle_once_computed).start()
+    return _start(stream, handle_computed, checkpoint, every, mode)
 
 
 def keep_current(table: StoredTable, rows: DataFrame) -> None:
@@ -36,4 +43,4 @@ def keep_current(table: StoredTable, rows: DataFrame) -> None:
 
 def upsert_into(updates: DataFrame, table: StoredTable, checkpoint: str, every: str | None) -> StreamingQuery:
     """Write the rows of a streaming aggregate that each batch has changed."""
-    return for_each_batch(updates, lambda batch, _: keep_current(table, batch), checkpoint, every, "update")
+    return _start(updates, lambda batch, _: keep_current(table, batch), checkpoint, every, "update")

@@ -51,18 +51,25 @@ def state_length() -> Column:
     return F.greatest(F.lit(1), order[0] + order[1] + seasonal[3] * (seasonal[0] + seasonal[1]))
 
 
+def _nonzero(weights: Column) -> Column:
+    terms = F.transform(weights, lambda weight, place: F.struct(place.alias("place"), weight.alias("weight")))
+    return F.filter(terms, lambda term: term.weight != 0)
+
+
 def absorbed_errors(weights: Column, values: Column, errors: Column, n_new: Column) -> Column:
     """``errors`` extended by the one-step errors on the newest ``n_new`` of ``values``."""
 
     def recursion(model):
         def absorb(history, age):
-            prediction = dot(model.w.on_values, model.y, age + 1) + dot(model.w.on_errors, history)
+            from_values = F.aggregate(model.ar, F.lit(0.0), lambda s, term: s + term.weight * model.y[age + 1 + term.place])
+            prediction = F.aggregate(model.ma, from_values, lambda s, term: s + term.weight * history[term.place])
             return F.concat(F.array(model.y[age] - prediction), history)
 
         oldest_first = drop(F.sequence(n_new, F.lit(0)), 1)
         return F.aggregate(oldest_first, errors.cast("array<double>"), absorb)
 
-    return let(F.struct(weights.alias("w"), values.alias("y")), recursion)
+    ar, ma = _nonzero(weights.on_values), _nonzero(weights.on_errors)
+    return let(F.struct(ar.alias("ar"), ma.alias("ma"), values.alias("y")), recursion)
 
 
 def forecast_path(weights: Column, values: Column, errors: Column, steps: int) -> Column:
@@ -83,8 +90,8 @@ def forecast_path(weights: Column, values: Column, errors: Column, steps: int) -
 def impulse_response(weights: Column, steps: int) -> Column:
     """How much an error of 1 moves the value 0 to ``steps - 1`` days later."""
 
-    def response(w):
+    def later_days(w):
         impulse = F.array_prepend(F.array_repeat(F.lit(0.0), F.size(w.on_values) + F.size(w.on_errors)), 1.0)
-        return F.slice(F.array_prepend(forecast_path(w, impulse, impulse, steps), 1.0), 1, steps)
+        return forecast_path(w, impulse, impulse, steps - 1)
 
-    return let(weights, response)
+    return F.lit([1.0]) if steps == 1 else F.concat(F.lit([1.0]), let(weights, later_days))

@@ -1,6 +1,7 @@
 """Checks and labels for measured values."""
 
 import math
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -54,6 +55,11 @@ def number_label(value: Column | str, digits: int = 1, unit: str = "°C") -> Col
     return F.when(is_finite(value), F.concat(F.format_string(f"%.{digits}f", value), F.lit(unit)))
 
 
+def by_metric(values: Mapping[str, Column]) -> Column:
+    """A generator of one ``metric, value`` row per entry. Unlike ``unpivot`` it keeps the rows' partitioning."""
+    return F.inline(F.array(*(F.struct(F.lit(name).alias("metric"), value.alias("value")) for name, value in values.items())))
+
+
 def computed_once(**columns: Column) -> Column:
     """Select costly named columns through a one-row generator.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorcast.functions.values import finite, is_finite
 from sensorcast.operators.ordering import as_of
-from sensorcast.settings import MAX_RECENT_MAE, RECENT_DAYS
+from sensorcast.settings import MAX_RECENT_MAE, NOISE, RECENT_DAYS
 
 # Quantiles of the error bands. A sketch of this accuracy misplaces each by at most a thousandth of the errors.
 BANDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -54,6 +54,27 @@ def by_horizon(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def skill(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per city and horizon, the error of the served forecasts against that of repeating the day they started from.
+
+    ``skill`` is the share of that persistence error which the model saves; below 0 the model does harm.
+    """
+    origins = daily.select("city", F.col("day").alias("origin"), F.col("temperature").alias("persisted"))
+    scored = _scored(newest_forecasts(with_horizon(forecasts), ["horizon"]), daily)
+    mae, persistence_mae = F.avg(F.abs("error")), F.avg(F.abs(F.col("persisted") - F.col("actual")))
+    return (
+        scored.withColumn("origin", F.date_sub("forecast_date", "horizon"))
+        .join(origins, ["city", "origin"])
+        .groupBy("city", "horizon")
+        .agg(
+            F.count("*").alias("n_scored"),
+            mae.alias("mae"),
+            persistence_mae.alias("persistence_mae"),
+            F.when(persistence_mae > NOISE, 1 - mae / persistence_mae).alias("skill"),
+        )
+    )
+
+
 def by_version(forecasts: DataFrame, daily: DataFrame, promotions: DataFrame) -> DataFrame:
     """The accuracy of each version over the batches made while it was in production; version 0 stands for none."""
     batches = (

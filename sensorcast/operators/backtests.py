@@ -11,8 +11,8 @@ from sensorcast.functions.values import denoise
 from sensorcast.operators import fitting, rolling
 from sensorcast.operators.series import by_day
 from sensorcast.operators.trials import CHALLENGER, INCUMBENT, quality_gate
-from sensorcast.runtime import materialize, spread
-from sensorcast.settings import CITY, HORIZON, NO_VARIANCE, RECENT_DAYS, SEASON
+from sensorcast.runtime import materialize
+from sensorcast.settings import CITY, HORIZON, NO_VARIANCE, NOISE, RECENT_DAYS, SEASON
 
 
 def _is_test() -> Column:
@@ -21,7 +21,7 @@ def _is_test() -> Column:
 
 def walk_forward(held_out: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
     """Fit each row's orders once on its training days, then predict and absorb its test days one by one."""
-    return rolling.replay(fitting.fit_models(held_out, keys)).withColumnRenamed("forecast_date", "day")
+    return rolling.replay(fitting.fit_models(held_out, keys))
 
 
 def trial_points(held_out: DataFrame, incumbents: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
@@ -39,18 +39,22 @@ def trial_points(held_out: DataFrame, incumbents: DataFrame, keys: Sequence[str]
     models = fitting.fit_in_place(candidates).withColumns(
         {"order_text": format_order("arima_order"), "seasonal_text": format_order("seasonal_order")}
     )
-    points = rolling.replay(models).withColumnsRenamed({"forecast_date": "test_day", "n_days": "series_days"})
+    points = rolling.replay(models).withColumnsRenamed({"day": "test_day", "n_days": "series_days"})
     return points.select(*keys, "series_days", "candidate", "order_text", "seasonal_text", "test_day", "actual", "predicted")
 
 
+def _since_training(models: DataFrame, readings: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
+    """The forecasts that frozen models would have made for the days with readings since their training."""
+    issued = rolling.replay(rolling.with_unseen_days(models, readings, keys), steps)
+    return issued.where(~F.array_contains("filled_days", F.col("day")))
+
+
 def frozen_accuracy(models: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY, steps: int = HORIZON) -> DataFrame:
     """Each model's ``mae`` and ``rmse`` per horizon over the days since its training. Filled days are not scored."""
-    model = [*keys, "version_no"]
-    issued = rolling.replay(spread(rolling.with_unseen_days(models, readings, keys), model), steps, "new_actuals")
     error = F.col("predicted") - F.col("actual")
     return (
-        issued.where(F.col("actual").isNotNull())
-        .groupBy(*model, "horizon")
+        _since_training(models, readings, keys, steps)
+        .groupBy(*keys, "version_no", "horizon")
         .agg(
             F.count("*").cast("int").alias("n_scored"),
             F.avg(F.abs(error)).alias("mae"),
@@ -59,6 +63,17 @@ def frozen_accuracy(models: DataFrame, readings: DataFrame, keys: Sequence[str]
     )
 
 
+def interval_hits(models: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY, steps: int = HORIZON) -> DataFrame:
+    """Per model and horizon, the ``coverage`` of its 95% intervals over the days since its training, and their width."""
+    issued = _since_training(models, readings, keys, steps).withColumn("margin", rolling.Z_95 * rolling.std_error())
+    covered = F.abs(F.col("predicted") - F.col("actual")) <= F.col("margin") + NOISE
+    return issued.groupBy(*keys, "version_no", "horizon").agg(
+        F.count("*").cast("int").alias("n_scored"),
+        (F.count_if(covered) / F.count("*")).alias("coverage"),
+        (2 * F.max("margin")).alias("width"),
+    )
+
+
 def baselines(split: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature", period: int = SEASON) -> DataFrame:
     """Score and gate the three models that only difference: by day, by week, and by both."""
     yesterday, last_week, week_and_day = (F.lag(value, lag).over(by_day(keys)) for lag in (1, period, period + 1))

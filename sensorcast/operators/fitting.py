@@ -28,6 +28,11 @@ FIRST_TERMS = ((0, 0, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1))
 _STEPS = [step for step in product((0, -1, 1), repeat=2) if any(step)]
 MOVES = tuple([(0, 0, *step) for step in _STEPS] + [(*step, 0, 0) for step in _STEPS])
 
+# Candidates are fitted just precisely enough to be compared.
+AIC_PRECISION = 0.01
+# Searches differ much in length, so each core takes several tasks of them.
+_SEARCHES_PER_CORE = 3
+
 _FIT = "struct<coef: array<double>, sigma2: double, loglik: double, last_errors: array<double>>"
 _TRACE = "array<struct<step: int, arima_order: array<int>, seasonal_order: array<int>, aic: double>>"
 
@@ -97,7 +102,7 @@ def _stepwise(values: np.ndarray, d: int, seasonal_d: int, period: int) -> Itera
         tried.add(terms)
         orders = Orders(terms[0], d, terms[1], terms[2], seasonal_d, terms[3], period)
         start = None if terms in FIRST_TERMS else _carried_over(best_coef, best_terms, terms)
-        fit = estimate(values, orders, warmup, constant=d + seasonal_d < 2, start=start)
+        fit = estimate(values, orders, warmup, constant=d + seasonal_d < 2, start=start, tolerance=AIC_PRECISION)
         aic = 2 * (len(fit.coef) + 1) - 2 * fit.loglik if fit and fit.loglik is not None else None
         yield {"step": len(tried), "arima_order": list(orders[:3]), "seasonal_order": list(orders[3:]), "aic": aic}
         if aic is not None and aic < best_aic:
@@ -117,7 +122,7 @@ def search_orders(packed: DataFrame, keys: Sequence[str] = CITY, period: int = S
         return pd.Series([list(_stepwise(*search, period)) for search in searches], dtype=object)
 
     ship_task_code()
-    tested = with_differencing(spread(packed, keys), period)
+    tested = with_differencing(spread(packed, keys, _SEARCHES_PER_CORE), period)
     traced = tested.select(*packed.columns, computed_once(trace=search_batch("values", "d", "seasonal_d")))
     scored = F.filter("trace", lambda tried: tried.aic.isNotNull())
     best = F.array_min(F.transform(scored, lambda tried: F.struct(tried.aic, tried.alias("tried")))).tried
@@ -146,7 +151,7 @@ def rank_grid(packed: DataFrame, keys: Sequence[str] = CITY, d: int = 1, warmup:
     if warmup < MAX_TERMS[0] + d:
         raise ValueError("The warm-up must cover the longest autoregression, or the fits cannot be compared.")
     grid = (
-        spread(packed, keys)
+        spread(packed, keys, _SEARCHES_PER_CORE)
         .withColumn("p", F.explode(F.sequence(F.lit(0), F.lit(MAX_TERMS[0]))))
         .withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(MAX_TERMS[1]))))
         .withColumns(

@@ -1,13 +1,13 @@
 """Bought CSV files that fill holes in the record: ``file_id, city, file_name, csv_text`` in, checked records out."""
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.functions.text import csv_fields, is_blank, parse_number, parse_time, unquote
 from sensorcast.functions.values import computed_once
 from sensorcast.operators.readings import KEY
-from sensorcast.runtime import materialize, ship_task_code
+from sensorcast.runtime import materialize, ship_task_code, spread
 
 # The header names of the time, the temperature and the humidity.
 WANTED_COLUMNS = ("datetime", "temp", "humidity")
@@ -31,7 +31,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     positions = F.array(*(F.zeroifnull(F.array_position("header", name)).cast("int") - 1 for name in WANTED_COLUMNS))
     located = headed.select(*identity, "lines", F.col("lines").isNull().alias("absent"), positions.alias("positions"))
     body = F.posexplode_outer(F.slice("lines", 2, F.size("lines"))).alias("record_no", "line")
-    records = located.select(*identity, "absent", "positions", body).withColumn("fields", csv_fields("line"))
+    records = spread(located.select(*identity, "absent", "positions", body), ["file_id", "record_no"])
 
     texts = {name: unquote(F.get("fields", F.col("positions")[i])) for i, name in enumerate(("time", "first", "second"))}
     values = computed_once(ts=parse_time("time"), temperature=parse_number("first"), humidity=parse_number("second"))
@@ -44,7 +44,7 @@ def parse_records(files: DataFrame) -> DataFrame:
         .when(F.col("record_no").isNotNull() & F.col("ts").isNull(), FLAWS.index("bad_time"))
         .when(bad_number, FLAWS.index("bad_number"))
     )
-    parsed = records.withColumns(texts).select("*", values)
+    parsed = records.withColumn("fields", csv_fields("line")).withColumns(texts).select("*", values)
     return parsed.select(*identity, "record_no", "ts", "temperature", "humidity", flaw.alias("flaw"))
 
 
@@ -78,14 +78,15 @@ def _contested(claims: DataFrame) -> DataFrame:
     return claims.select("file_id", *KEY).join(keys.where(F.col("n") > 1).drop("n"), KEY)
 
 
-def _refuse_in_order(claims: pd.DataFrame) -> pd.DataFrame:
+def _refuse_in_order(claims: pa.Table) -> pa.Table:
+    files = claims.group_by("file_id", use_threads=False).aggregate([("ts", "list")]).sort_by("file_id")
     taken, refused = set(), []
-    for file_id, times in claims.groupby("file_id", sort=True)["ts"]:
+    for file_id, times in zip(files["file_id"].to_pylist(), files["ts_list"].cast(pa.list_(pa.int64())).to_pylist()):
         if taken.isdisjoint(times):
             taken.update(times)
         else:
             refused.append(file_id)
-    return pd.DataFrame({"file_id": refused}, dtype="int64")
+    return pa.table({"file_id": pa.array(refused, pa.int64())})
 
 
 def overlapping_files(claims: DataFrame, max_claims: int = MAX_CLAIMS_PER_TASK) -> DataFrame:
@@ -104,5 +105,4 @@ def overlapping_files(claims: DataFrame, max_claims: int = MAX_CLAIMS_PER_TASK)
         beaten = claims.where(F.col("file_id") != F.col("first_file")).join(won, KEY, "left_semi").select("file_id")
         refused = materialize(refused.union(beaten).distinct())
         claims = materialize(_contested(claims.join(refused, "file_id", "left_anti")))
-    remaining = claims.select("city", "file_id", F.col("ts").cast("string"))
-    return refused.union(remaining.groupBy("city").applyInPandas(_refuse_in_order, "file_id bigint"))
+    return refused.union(claims.groupBy("city").applyInArrow(_refuse_in_order, "file_id bigint"))

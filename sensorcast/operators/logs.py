@@ -11,7 +11,7 @@ from sensorcast.functions.text import parse_number, parse_time
 from sensorcast.functions.values import computed_once, in_range
 from sensorcast.operators.cleaning import clean_days
 from sensorcast.operators.readings import conform
-from sensorcast.runtime import broadcast_if_small
+from sensorcast.runtime import broadcast_if_small, materialize
 from sensorcast.settings import HISTORY_SOURCE, LOG_SUFFIX, LOGGED_METRICS, METRICS
 
 # Positions of the fields that are read, from 0, and the number of fields in a full line.
@@ -92,6 +92,20 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def copied_files(lines: DataFrame) -> DataFrame:
+    """The log files that hold the same lines as an ``original`` of their city: the first such file by name.
+
+    Files are compared by two sums of line hashes, which combine before the shuffle and ignore line order.
+    """
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "line").cast("decimal(20,0)") for seed in (1, 2)}
+    content = ["city", "n_lines", *hashes]
+    sums = (F.sum(line_hash).alias(name) for name, line_hash in hashes.items())
+    files = lines.where(_is_log()).groupBy(FILE).agg(F.count("*").alias("n_lines"), *sums)
+    files = materialize(files)
+    originals = files.groupBy(content).agg(F.min("file_name").alias("original"))
+    return files.join(originals, content).where(F.col("file_name") != F.col("original")).select(*FILE, "original", "n_lines")
+
+
 def pivot_metrics(measured: DataFrame) -> DataFrame:
     """One wide row per city and instant, with each metric's mean over all devices."""
     return measured.groupBy("city", "ts").agg(*_metric_means(), F.count("*").alias("n_measurements"))
@@ -122,11 +136,23 @@ def history_rows(digested: DataFrame) -> DataFrame:
     return conform(days.withColumn("ts", F.col("day").cast("timestamp_ntz")), HISTORY_SOURCE)
 
 
+def instant_sums(measured: DataFrame) -> DataFrame:
+    """Per city and instant, ``<metric>`` as a sum and ``n_<metric>`` as a count, so that later files can add to both."""
+    values = {metric: F.when(F.col("metric") == metric, F.col("value")) for metric in METRICS}
+    return measured.groupBy("city", "ts").agg(
+        *(F.sum(value).alias(metric) for metric, value in values.items()),
+        *(F.count(value).alias(f"n_{metric}") for metric, value in values.items()),
+    )
+
+
 def days_from_sums(sums: DataFrame) -> DataFrame:
-    """Wide daily means from partial ``total`` and ``n_measurements`` per city, instant and metric."""
-    n = F.sum("n_measurements")
-    instants = sums.groupBy("city", "ts", "metric").agg((F.sum("total") / n).alias("value"), n.alias("n_measurements"))
-    return instants.groupBy("city", F.to_date("ts").alias("day")).agg(*_metric_means(), n.alias("n_measurements"))
+    """Daily means of per-instant means, from any number of ``instant_sums`` rows per instant, each with its ``day``."""
+    instants = sums.groupBy("city", "day", "ts").agg(
+        *(F.try_divide(F.sum(metric), F.sum(f"n_{metric}")).alias(metric) for metric in METRICS),
+        sum(F.sum(f"n_{metric}") for metric in METRICS).alias("n"),
+    )
+    means = (F.avg(metric).alias(metric) for metric in METRICS)
+    return instants.groupBy("city", "day").agg(*means, F.sum("n").alias("n_measurements"))
 
 
 def history_keys(measured: DataFrame) -> DataFrame:

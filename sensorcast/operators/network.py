@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.functions.arrays import drop
-from sensorcast.functions.values import denoise, in_range
+from sensorcast.functions.values import by_metric, denoise, in_range
 from sensorcast.operators.series import by_day, daily_metric_means
 
 # Quantiles of raw values. A sketch of this accuracy misplaces each by at most one in 2,000 values.
@@ -87,12 +87,13 @@ def source_differences(readings: DataFrame, metrics: Sequence[str] = ("temperatu
 
     A day holds one mean for each of the three feeds at most, so it gives no more than three pairs.
     """
-    means = daily_metric_means(readings, ["city", "source"], metrics)
-    long = means.unpivot(["city", "source", "day"], list(metrics), "metric", "mean").where(F.col("mean").isNotNull())
-    days = long.groupBy("city", "metric", "day").agg(F.sort_array(F.collect_list(F.struct("source", "mean"))).alias("means"))
-    pairs = days.select("*", F.posexplode("means").alias("i", "a")).withColumn("b", F.explode(drop(F.col("means"), F.col("i") + 1)))
-    difference = F.col("a.mean") - F.col("b.mean")
-    return pairs.groupBy("city", "metric", F.col("a.source").alias("source_a"), F.col("b.source").alias("source_b")).agg(
+    means = daily_metric_means(readings, ["city", "source"], metrics).repartition("city")
+    days = means.groupBy("city", "day").agg(F.sort_array(F.collect_list(F.struct("source", *metrics))).alias("means"))
+    firsts = days.select("*", F.posexplode("means").alias("place", "a"))
+    pairs = firsts.withColumn("b", F.explode(drop(F.col("means"), F.col("place") + 1)))
+    differences = pairs.select("*", by_metric({metric: F.col("a")[metric] - F.col("b")[metric] for metric in metrics}))
+    difference, sources = F.col("value"), (F.col("a.source").alias("source_a"), F.col("b.source").alias("source_b"))
+    return differences.where(difference.isNotNull()).groupBy("city", "metric", *sources).agg(
         F.count("*").cast("int").alias("n_days"),
         denoise(F.avg(difference)).alias("mean_difference"),
         denoise(F.avg(F.abs(difference))).alias("mean_abs_difference"),

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorcast.functions.values import is_finite
+from sensorcast.functions.values import in_range, is_finite
 from sensorcast.settings import METRICS
 from sensorcast.sources.schemas import SENSOR_DATA
 
@@ -54,3 +54,18 @@ def summarise_sources(readings: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"),
         *(F.count_if(is_finite(metric)).alias(f"n_{metric}") for metric in METRICS),
     )
+
+
+def implausible_temperatures(readings: DataFrame, keys: Sequence[str] = ("city", "source")) -> DataFrame:
+    """The temperatures outside the valid range, grouped by the ``likely_unit`` in which they would lie inside it."""
+    value = F.col("temperature")
+    conversions = {"fahrenheit": (value - 32) / 1.8, "kelvin": value - 273.15}
+    unit = F.coalesce(*(F.when(in_range(celsius, "temperature"), name) for name, celsius in conversions.items()), F.lit("unknown"))
+    outside = readings.where(is_finite(value) & ~in_range(value, "temperature"))
+    return outside.groupBy(*keys, unit.alias("likely_unit")).agg(
+        F.count("*").alias("n_readings"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorcast.functions.arrays import dot, let
+from sensorcast.functions.arrays import dot
 from sensorcast.functions.sarima import absorbed_errors, forecast_path, impulse_response, lag_weights
 from sensorcast.functions.values import computed_once
 from sensorcast.operators.series import fill_since_previous, in_day_order, observed, with_previous
+from sensorcast.runtime import spread
 from sensorcast.settings import CITY, HORIZON
 
 # Half the width of a 95% interval, in standard errors.
@@ -48,12 +49,12 @@ def unseen_days(models: DataFrame, readings: DataFrame, keys: Sequence[str] = CI
 
 
 def with_unseen_days(models: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature") -> DataFrame:
-    """Add ``new_values``, and ``new_actuals``, which has nulls on the filled days."""
+    """Add each model's ``new_values``, and the ``filled_days`` among them, which had no readings."""
     model = [*keys, "version_no"]
-    arrays = {"new_values": F.col(value), "new_actuals": F.when(F.col("n_readings") > 0, F.col(value))}
+    arrays = {"new_values": in_day_order(value), "filled_days": F.collect_list(F.when(F.col("n_readings") == 0, F.col("day")))}
     unseen = unseen_days(models, readings, keys, value).groupBy(model)
-    packed = unseen.agg(*(in_day_order(column).alias(name) for name, column in arrays.items()))
-    return models.join(packed, model, "left").withColumns({name: F.coalesce(name, F.array()) for name in arrays})
+    packed = unseen.agg(*(array.alias(name) for name, array in arrays.items()))
+    return spread(models.join(packed, model, "left"), model).withColumns({name: F.coalesce(name, F.array()) for name in arrays})
 
 
 def with_weights(models: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def _state_after(n_days: Column) -> dict[str, Column]:
 
 def roll_forward(models: DataFrame) -> DataFrame:
     """Move each model's state past all of its ``new_values``, and count them in ``days_absorbed``."""
-    return with_history(models).withColumns(_state_after(F.size("new_values"))).drop("history", "new_values", "new_actuals")
+    return with_history(models).withColumns(_state_after(F.size("new_values"))).drop("history", "new_values", "filled_days")
 
 
 def forecast(models: DataFrame, steps: int = HORIZON) -> DataFrame:
@@ -92,37 +93,43 @@ def forecast(models: DataFrame, steps: int = HORIZON) -> DataFrame:
     return days.withColumns({"horizon": horizon, "forecast_date": F.date_add("last_day", horizon)}).drop("ahead")
 
 
+def std_error() -> Column:
+    """The standard error of a forecast, from its row's ``sigma2``, ``horizon`` and impulse ``response``."""
+    return F.sqrt(F.col("sigma2") * dot(F.slice("response", 1, F.col("horizon")), F.col("response")))
+
+
 def forecast_with_intervals(models: DataFrame, steps: int = HORIZON, z: float = Z_95) -> DataFrame:
     """``forecast`` with ``std_error`` and the ``lower_bound`` and ``upper_bound`` that lie ``z`` of them away."""
     responses = with_weights(models).withColumn("response", impulse_response(F.col("weights"), steps))
-    std_error = F.sqrt(F.col("sigma2") * dot(F.slice("response", 1, F.col("horizon")), F.col("response")))
     margin = z * F.col("std_error")
     bounds = {"lower_bound": F.col("predicted") - margin, "upper_bound": F.col("predicted") + margin}
-    return forecast(responses, steps).withColumn("std_error", std_error).withColumns(bounds).drop("response")
+    return forecast(responses, steps).withColumn("std_error", std_error()).withColumns(bounds).drop("response")
 
 
-def replay(models: DataFrame, steps: int = 1, actuals: str = "new_values") -> DataFrame:
+def replay(models: DataFrame, steps: int = 1) -> DataFrame:
     """Forecast before each of the ``new_values`` is absorbed, as if the days came one by one.
 
-    There is one row per forecast that falls on a new day: ``horizon, forecast_date, predicted`` and that
-    day's element of ``actuals`` as ``actual``. A model without coefficients predicts null.
+    There is one row per new ``day`` and ``horizon`` from which it was forecast, with its ``actual`` value and
+    the ``predicted`` one, null for a model without coefficients. A forecast misses by exactly the one-step errors
+    since its origin, weighted by the impulse ``response``, so one pass gives every origin and horizon.
     """
 
-    def issued_after(_, n_days):
-        state = _state_after(n_days)
-
-        def paired(path):
-            return F.transform(
-                F.slice(actuals, n_days + 1, steps),
-                lambda actual, ahead: F.struct(
-                    (ahead + 1).alias("horizon"),
-                    F.date_add(state["last_day"], ahead + 1).alias("forecast_date"),
-                    actual.alias("actual"),
-                    path[ahead].alias("predicted"),
-                ),
-            )
+    def new_day(value, index):
+        return F.struct(
+            F.date_add("last_day", index + 1).alias("day"),
+            value.alias("actual"),
+            F.least(index + 1, F.lit(steps)).alias("n_origins"),
+            F.slice("history.errors", F.size("new_values") - index, steps).alias("errors"),
+        )
 
-        return let(forecast_path(F.col("weights"), state["last_values"], state["last_errors"], steps), paired)
+    def echo(age: int) -> Column:
+        return F.when(F.col("horizon") > age, F.get("response", age) * F.get("errors", age)).otherwise(0.0)
 
-    issued = F.inline(F.flatten(F.transform("new_values", issued_after)))
-    return with_history(models).select("*", issued).drop("history", "new_values", "new_actuals", "last_values", "last_errors")
+    return (
+        with_history(models)
+        .withColumn("response", impulse_response(F.col("weights"), steps))
+        .select("*", F.inline(F.transform("new_values", new_day)))
+        .withColumn("horizon", F.explode(F.sequence(F.lit(1), "n_origins")))
+        .withColumn("predicted", F.col("actual") - sum(map(echo, range(steps))))
+        .drop("history", "errors", "n_origins", "new_values", "last_values", "last_errors")
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorcast.functions.arrays import drop
-from sensorcast.functions.values import finite, in_range, is_finite
+from sensorcast.functions.values import as_column, by_metric, finite, in_range, is_finite
 from sensorcast.settings import CITY, METRICS, MIN_DAYS, TRAIN_FRACTION
 
 
@@ -37,8 +37,9 @@ def daily_metric_means(readings: DataFrame, keys: Sequence[str] = CITY, metrics:
 
 def plausible_daily_means(readings: DataFrame, keys: Sequence[str] = CITY, metrics: Sequence[str] = METRICS) -> DataFrame:
     """``metric, day, value`` for every daily mean inside its metric's valid range."""
-    means = daily_metric_means(readings, keys, metrics).unpivot([*keys, "day"], list(metrics), "metric", "value")
-    return means.where(in_range("value", F.col("metric")))
+    means = daily_metric_means(readings, keys, metrics).repartition(*keys)
+    long = means.select(*keys, "day", by_metric({metric: F.col(metric) for metric in metrics}))
+    return long.where(in_range("value", F.col("metric")))
 
 
 def with_previous(daily: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature") -> DataFrame:
@@ -100,6 +101,19 @@ def gaps(daily: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature
     return holes.where(F.col("n_days") > 0)
 
 
+def gap_coverage(holes: DataFrame, offered: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
+    """For each of the ``gaps``, on how many days some row of ``offered`` falls, and the span of the days left open."""
+    day_key = [*keys, "day"]
+    days = holes.withColumn("day", F.explode(F.sequence("first_missing", "last_missing")))
+    offers = offered.select(day_key).distinct().withColumn("covered", F.lit(True))
+    still_open = F.when(F.col("covered").isNull(), F.col("day"))
+    return (
+        days.join(offers, day_key, "left")
+        .groupBy(*keys, "first_missing", "last_missing", "n_days")
+        .agg(F.count("covered").alias("n_covered"), F.min(still_open).alias("first_open"), F.max(still_open).alias("last_open"))
+    )
+
+
 def revised_days(series: DataFrame, touched: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature") -> DataFrame:
     """The rows of a daily series that must be rewritten once the daily means ``touched`` are put into it.
 
@@ -149,8 +163,7 @@ def too_short(days: DataFrame, keys: Sequence[str] = CITY, min_days: int = MIN_D
 
 def in_day_order(value: Column | str) -> Column:
     """An aggregate: a series' daily values as one array, oldest first."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.sort_array(F.collect_list(F.struct("day", value.alias("value"))))["value"]
+    return F.sort_array(F.collect_list(F.struct("day", as_column(value).alias("value"))))["value"]
 
 
 def pack(series: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature", min_days: int = 1) -> DataFrame:

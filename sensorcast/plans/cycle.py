@@ -14,7 +14,7 @@ from sensorcast.functions.values import wall_time
 from sensorcast.operators import registry, runs, series, trials
 from sensorcast.operators.registry import VERSION
 from sensorcast.plans import dashboard, forecasting, loading, training, validation
-from sensorcast.plans.results import JobResult, finish, log
+from sensorcast.plans.results import JobResult, log
 from sensorcast.runtime import materialize
 from sensorcast.sources import feeds, files
 from sensorcast.sources.warehouse import Warehouse
@@ -74,7 +74,7 @@ def run_cycle(warehouse: Warehouse, folders: FeedFolders, now: datetime | None =
             step()
             files.make_folder(spark, f"{marks}/{name}")
     summary = materialize(summarise(warehouse, now))
-    return finish("cycle", summary, **validation.outcomes(summary), cities_served=summary.dropna(subset=["forecasts"]))
+    return validation.finish_trials("cycle", summary, summary)
 
 
 def summarise(warehouse: Warehouse, now: datetime) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from sensorcast.operators import serving
 from sensorcast.plans.results import JobResult, finish
+from sensorcast.runtime import side_by_side
 from sensorcast.sources import schemas
 from sensorcast.sources.warehouse import Warehouse
 
@@ -16,10 +17,16 @@ def publish(readings: DataFrame, forecasts: DataFrame, warehouse: Warehouse) ->
         table.replace(rows)
         return table.read()
 
-    history = published(schemas.DASHBOARD_READINGS, serving.newest_readings(readings))
-    published(schemas.DASHBOARD_PREVIEW, history.where("in_preview"))
-    batch = published(schemas.DASHBOARD_FORECASTS, serving.newest_batch(forecasts))
-    headlines = published(schemas.DASHBOARD_HEADLINES, serving.headlines(history, batch))
+    history, batch = side_by_side(
+        warehouse.spark,
+        lambda: published(schemas.DASHBOARD_READINGS, serving.newest_readings(readings)),
+        lambda: published(schemas.DASHBOARD_FORECASTS, serving.newest_batch(forecasts)),
+    )
+    headlines, _ = side_by_side(
+        warehouse.spark,
+        lambda: published(schemas.DASHBOARD_HEADLINES, serving.headlines(history, batch)),
+        lambda: published(schemas.DASHBOARD_PREVIEW, history.where("in_preview")),
+    )
     return finish("refresh dashboard", headlines, cities_served=headlines)
 
 

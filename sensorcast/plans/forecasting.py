@@ -39,8 +39,8 @@ def forecast(warehouse: Warehouse, now: datetime | None = None, steps: int = HOR
     )
     batch = materialize(with_new_ids(days, "id", warehouse.forecasts.read(), ["city"], ["horizon"]).select("id", *days.columns))
     warehouse.forecasts.append_absent(batch, unit=["city", "created_at"])
-    unserved = warehouse.readings.read().select("city").distinct().join(batch, "city", "left_anti")
-    return finish("forecast", batch, forecasts=batch, cities_without_model=unserved)
+    unserved = materialize(warehouse.readings.read().select("city").distinct()).join(batch, "city", "left_anti")
+    return finish("forecast", batch, {"cities_without_model": unserved}, forecasts=batch)
 
 
 def save_rolled_models(warehouse: Warehouse) -> JobResult:

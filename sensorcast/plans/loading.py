@@ -18,6 +18,8 @@ from sensorcast.settings import GAP_FILL_SOURCE, HISTORY_SOURCE, LIVE_SOURCE
 from sensorcast.sources import feeds
 from sensorcast.sources.warehouse import StoredTable
 
+_REJECTION = ["response_id", "city", "received_at", "http_status", "reason"]
+
 
 class KeyConflict(ValueError):
     """A batch was refused because it repeats a key or holds one that is stored."""
@@ -52,14 +54,8 @@ def load_log_lines(lines: DataFrame, table: StoredTable) -> JobResult:
     rows = days.join(refused, "city", "left").select(*days.columns, F.col("n_stored_keys").isNull().alias("loaded"))
     table.append(rows.where("loaded"), unit=["city"])
     found = logs.files_found(digest)
-    return finish(
-        "load history",
-        rows,
-        files_found=found,
-        corrupt_files=found.where(~F.col("readable")),
-        refused_cities=refused,
-        rows_loaded=rows.where("loaded"),
-    )
+    left_out = {"corrupt_files": found.where(~F.col("readable")).drop("readable"), "refused_cities": refused}
+    return finish("load history", rows, left_out, files_found=found, rows_loaded=rows.where("loaded"))
 
 
 def load_log_folder(folder: str, table: StoredTable, city: str | None = None) -> JobResult:
@@ -77,7 +73,7 @@ def load_gap_deliveries(deliveries: DataFrame, table: StoredTable) -> JobResult:
     table.append(loaded, unit=["file_id"])
     too_late = verdicts.join(overlapping, "file_id", "left_semi").withColumn("verdict", F.lit("earlier_file"))
     refused = verdicts.where(F.col("verdict") != "ok").unionByName(too_late)
-    return finish("load gap fill", loaded, files_found=verdicts, refused_files=refused, rows_loaded=loaded)
+    return finish("load gap fill", loaded, {"refused_files": refused}, files_found=verdicts, rows_loaded=loaded)
 
 
 def load_gap_files(paths: Sequence[str], city: str, table: StoredTable) -> JobResult:
@@ -105,7 +101,8 @@ def load_responses(landed: DataFrame, table: StoredTable, quarantine: StoredTabl
         quarantine.append_absent(invalid)
     refused = responses.valid(classified).distinct().join(loaded, "response_id", "left_anti")
     rows = loaded.select(table.layout.columns)
-    return finish("load observations", rows, invalid_responses=invalid, refused_responses=refused, rows_loaded=rows)
+    left_out = {"invalid_responses": invalid.select(_REJECTION), "refused_responses": refused}
+    return finish("load observations", rows, left_out, rows_loaded=rows)
 
 
 def load_response_folder(folder: str, table: StoredTable, quarantine: StoredTable | None = None) -> JobResult:
@@ -117,7 +114,7 @@ def quarantine_responses(landed: DataFrame, quarantine: StoredTable) -> JobResul
     """Store each response that gives no reading once, with its body unchanged and the reason."""
     invalid = materialize(responses.rejected(responses.classify(landed)))
     quarantine.append_absent(invalid)
-    return finish("quarantine responses", quarantine.read(), invalid_responses=invalid)
+    return finish("quarantine responses", quarantine.read(), {"invalid_responses": invalid.select(_REJECTION)})
 
 
 def upsert_responses(landed: DataFrame, table: StoredTable) -> JobResult:
@@ -140,7 +137,7 @@ def merge_feeds(lines: DataFrame, deliveries: DataFrame, landed: DataFrame, tabl
     queues = {
         HISTORY_SOURCE: (logs.history_rows(logs.digest(lines)), []),
         GAP_FILL_SOURCE: (records, ["file_id", "record_no"]),
-        LIVE_SOURCE: (responses.valid(responses.classify(landed)), ["response_id"]),
+        LIVE_SOURCE: (responses.valid(responses.classify(landed)).distinct(), ["response_id"]),
     }
     placed = (
         readings.conform(rows.withColumn("place", F.array(F.lit(turn).cast("bigint"), *order)), source, ["place"])

@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorcast.runtime import side_by_side
+
+LOGGED_EXAMPLES = 10
+
 log = logging.getLogger("sensorcast")
 
 
@@ -20,9 +24,16 @@ class JobResult:
     counts: Mapping[str, int]
 
 
-def finish(job: str, rows: DataFrame, **reports: DataFrame) -> JobResult:
-    """Count all reports in one Spark action, and log the figures."""
+def finish(job: str, rows: DataFrame, left_out: Mapping[str, DataFrame] | None = None, **done: DataFrame) -> JobResult:
+    """Count all reports in one Spark action and log the figures; what was ``left_out`` gets a warning with examples."""
+    left_out = left_out or {}
+    reports = {**done, **left_out}
     names = reduce(DataFrame.union, (report.select(F.lit(name).alias("name")) for name, report in reports.items()))
-    counts = names.agg(*(F.count_if(F.col("name") == name).alias(name) for name in reports)).first().asDict()
-    log.info("%s: %s", job, ", ".join(f"{count} {name.replace('_', ' ')}" for name, count in counts.items()))
-    return JobResult(rows, reports, counts)
+    tally = names.agg(*(F.count_if(F.col("name") == name).alias(name) for name in reports))
+    samples = (report.select(F.to_json(F.struct("*"))).limit(LOGGED_EXAMPLES).collect for report in left_out.values())
+    counts, *examples = side_by_side(rows.sparkSession, tally.first, *samples)
+    log.info("%s: %s", job, ", ".join(f"{counts[name]} {name}" for name in reports))
+    for name, found in zip(left_out, examples):
+        if found:
+            log.warning("%s: %d %s, among them %s", job, counts[name], name, " ".join(row[0] for row in found))
+    return JobResult(rows, reports, counts.asDict())

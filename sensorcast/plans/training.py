@@ -54,7 +54,7 @@ def train(warehouse: Warehouse, now: datetime | None = None, validations: DataFr
     warehouse.versions.append_absent(built.withColumn("registered_at", wall_time(now)))
     promote(built.join(promotions, VERSION, "left_anti"), warehouse, now)
     rows = results.select("city", "n_days", "last_day", "outcome", "arima_order", "seasonal_order", *fit_columns)
-    return finish("train", rows, models_promoted=rows.where(succeeded), cities_not_trained=rows.where(~succeeded))
+    return finish("train", rows, {"cities_not_trained": rows.where(~succeeded)}, models_promoted=rows.where(succeeded))
 
 
 def resume_promotions(warehouse: Warehouse, now: datetime | None = None) -> JobResult:
@@ -73,4 +73,5 @@ def fit_and_store(
     fits = fitting.fit_models(fitting.with_orders(packed, order, seasonal_order))
     fits = materialize(fits.withColumn("fitted", F.col("loglik").isNotNull()))
     table.replace(fits.where("fitted"))
-    return finish("fit models", fits, models_stored=fits.where("fitted"), failed_fits=fits.where(~F.col("fitted")))
+    failed = fits.where(~F.col("fitted")).select("city", "n_days")
+    return finish("fit models", fits, {"failed_fits": failed}, models_stored=fits.where("fitted"))

@@ -29,10 +29,20 @@ def require_passes(result: JobResult) -> JobResult:
     return result
 
 
-def outcomes(decisions: DataFrame) -> dict[str, DataFrame]:
-    """Decided trials split by their quality check, under the names that ``require_passes`` reads."""
-    checks = {"passes": trials.PASSED, "failed_gates": trials.FAILED, "errors": trials.ERROR}
-    return {name: decisions.where(F.col("quality_check") == check) for name, check in checks.items()}
+def finish_trials(job: str, rows: DataFrame, decisions: DataFrame, **left_out: DataFrame) -> JobResult:
+    """Report decided trials by their quality check, under the names that ``require_passes`` reads."""
+    passes, failures, errors = (
+        decisions.where(F.col("quality_check") == check) for check in (trials.PASSED, trials.FAILED, trials.ERROR)
+    )
+    return finish(job, rows, {"failed_gates": failures, "errors": errors, **left_out}, passes=passes)
+
+
+def split_series(readings: DataFrame, min_days: int = MIN_DAYS) -> JobResult:
+    """The training and test days that ``validate`` works on, and the cities that it skips as too short."""
+    days = materialize(series.daily_means(readings))
+    split = series.split_chronologically(series.fill_calendar(days), min_days=min_days)
+    rows = split.select(*CITY, "day", "day_no", "temperature", "is_imputed", "split")
+    return finish("split series", rows, {"short_series": series.too_short(days, min_days=min_days)})
 
 
 def validate(
@@ -75,7 +85,7 @@ def validate(
         "quality_check",
     )
     skipped = packed.where(F.col("n_days") < min_days).select(*CITY, "n_days")
-    return finish("validate", rows, **outcomes(rows), short_series=skipped)
+    return finish_trials("validate", rows, rows, short_series=skipped)
 
 
 def _with_trial_run_id(rows: DataFrame) -> DataFrame:
@@ -87,7 +97,7 @@ def log_trials(points: DataFrame, warehouse: Warehouse, now: datetime | None = N
     decisions = materialize(_with_trial_run_id(trials.decide(trials.score_candidates(points))))
     warehouse.runs.append_absent(runs.validation_runs(decisions, now or datetime.now()))
     logged = warehouse.runs.read().join(decisions.select("run_id", "trial_id"), "run_id")
-    return finish("log trials", logged, **outcomes(decisions))
+    return finish_trials("log trials", logged, decisions.drop("current", "new"))
 
 
 def keep_winning_backtests(points: DataFrame, warehouse: Warehouse) -> JobResult:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorcast.operators import cleaning, climate, network, readings, series
-from sensorcast.plans.results import finish
-from sensorcast.runtime import materialize
+from sensorcast.plans import validation
 from sensorcast.sources.schemas import EVENTS, SENSOR_DATA
 from sensorcast.sources.snapshot import read_table
 
@@ -26,10 +25,7 @@ def pooled_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series of 50 days or more, marked train for its first 80% and test after; shorter ones are reported."""
-    days = materialize(series.daily_means(read_table(spark, data_dir, SENSOR_DATA)))
-    split = series.split_chronologically(series.fill_calendar(days))
-    rows = split.select("city", "day", "day_no", "temperature", "is_imputed", "split")
-    return finish("split series", rows, short_series=series.too_short(days)).rows
+    return validation.split_series(read_table(spark, data_dir, SENSOR_DATA)).rows
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,27 @@
 """Read-only looks at the feeds that wait to be loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorcast.operators import gap_files, logs, network, readings, responses
+from sensorcast.operators import gap_files, logs, network, readings, responses, series
 from sensorcast.runtime import materialize
+from sensorcast.settings import GAP_FILL_SOURCE, LIVE_SOURCE
 from sensorcast.sources.schemas import API_RESPONSES, GAP_FILL_FILES, SENSOR_DATA, SENSOR_LOG_LINES
-from sensorcast.sources.snapshot import read_table
+from sensorcast.sources.snapshot import open_table, read_table
 
 
 def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.measurements(read_table(spark, data_dir, SENSOR_LOG_LINES))
 
 
+def _gap_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(gap_files.parse_records(read_table(spark, data_dir, GAP_FILL_FILES)))
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.classify(read_table(spark, data_dir, API_RESPONSES))
+
+
 def parse_sensor_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line with a well-formed time as a typed row, traceable to its file and line."""
     lines = logs.timed_lines(read_table(spark, data_dir, SENSOR_LOG_LINES))
@@ -23,6 +33,11 @@ def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.audit_files(read_table(spark, data_dir, SENSOR_LOG_LINES))
 
 
+def copied_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log files that repeat another file of their city, and so give its devices a double say in the daily means."""
+    return logs.copied_files(read_table(spark, data_dir, SENSOR_LOG_LINES))
+
+
 def pivot_sensor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide, unchecked reading per city and instant: the detail that the daily load averages away."""
     return logs.pivot_metrics(_measurements(spark, data_dir))
@@ -50,19 +65,19 @@ def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each gap-fill file, judged alone, would be refused, or that it would load."""
-    records = gap_files.parse_records(read_table(spark, data_dir, GAP_FILL_FILES))
-    return gap_files.audit(records, read_table(spark, data_dir, SENSOR_DATA)).drop("file_name")
+    records = _gap_records(spark, data_dir)
+    return gap_files.audit(records, open_table(spark, data_dir, SENSOR_DATA).matching(records)).drop("file_name")
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed per city and day: failed calls, unusable answers, redeliveries and the worst delay."""
-    return responses.daily_health(responses.classify(read_table(spark, data_dir, API_RESPONSES)))
+    return responses.daily_health(_responses(spark, data_dir))
 
 
 def reading_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys on which the waiting feeds collide with the warehouse, with each other or with themselves."""
-    records = materialize(gap_files.parse_records(read_table(spark, data_dir, GAP_FILL_FILES)))
-    live = responses.valid(responses.classify(read_table(spark, data_dir, API_RESPONSES)))
+    records = _gap_records(spark, data_dir)
+    live = responses.valid(_responses(spark, data_dir))
     return readings.key_conflicts(
         {
             "n_stored": read_table(spark, data_dir, SENSOR_DATA),
@@ -71,3 +86,18 @@ def reading_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_live": live.select("response_id", *readings.KEY).distinct(),
         }
     )
+
+
+def gap_fill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each hole in the temperature record the readable gap-fill files cover, and what is left to buy."""
+    holes = series.gaps(series.daily_means(read_table(spark, data_dir, SENSOR_DATA)))
+    return series.gap_coverage(holes, series.observed(gap_files.readable_records(_gap_records(spark, data_dir))))
+
+
+def suspect_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored and waiting temperatures that look like Fahrenheit or kelvin; gap-fill and live values load unchecked."""
+    bought = readings.conform(gap_files.readable_records(_gap_records(spark, data_dir)), GAP_FILL_SOURCE)
+    live = readings.conform(responses.valid(_responses(spark, data_dir)).distinct(), LIVE_SOURCE)
+    stored = read_table(spark, data_dir, SENSOR_DATA).withColumn("stored", F.lit(True))
+    everything = stored.unionByName(bought.unionByName(live).withColumn("stored", F.lit(False)))
+    return readings.implausible_temperatures(everything, ["city", "source", "stored"])

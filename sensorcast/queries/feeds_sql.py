@@ -1,6 +1,7 @@
 """The results of ``sensorcast.queries.feeds`` in DuckDB SQL."""
 
 from sensorcast.queries.common_sql import GAP_FILES, HISTORY, LOG_LINES, RESPONSES, by_metric, plausible
+from sensorcast.queries.daily_sql import CALENDAR_GAPS
 
 PARSE_SENSOR_LOGS = f"""
 WITH {LOG_LINES}
@@ -23,6 +24,13 @@ SELECT city, file_name, outcome, count(*) AS n_lines, count(*) FILTER (fate = 't
 FROM judged GROUP BY ALL
 """
 
+COPIED_LOG_FILES = """
+SELECT city, file_name, min(file_name) OVER (PARTITION BY city, lines) AS original, len(lines) AS n_lines
+FROM (SELECT city, file_name, list(line ORDER BY line) AS lines FROM sensor_log_lines
+      WHERE file_name LIKE '%.csv' GROUP BY ALL)
+QUALIFY file_name <> original
+"""
+
 PIVOT_SENSOR_METRICS = f"""
 WITH {LOG_LINES}
 SELECT city, ts, {by_metric("avg(value)")}, count(*) AS n_measurements FROM measurements GROUP BY ALL
@@ -79,3 +87,28 @@ SELECT city, ts, count(*) FILTER (feed = 'stored') AS n_stored, count(*) FILTER
     count(*) FILTER (feed = 'gap') AS n_gap, count(*) FILTER (feed = 'live') AS n_live
 FROM claims GROUP BY city, ts HAVING count(*) > 1
 """
+
+GAP_FILL_COVERAGE = f"""
+WITH {GAP_FILES},
+days AS (
+    SELECT *, EXISTS (SELECT 1 FROM readable_records r
+                      WHERE r.city = g.city AND r.ts::DATE = g.day AND r.temperature IS NOT NULL) AS covered
+    FROM (SELECT *, first_missing + unnest(range(n_days))::INT AS day FROM ({CALENDAR_GAPS})) g)
+SELECT city, first_missing, last_missing, n_days, count(*) FILTER (covered) AS n_covered,
+    min(day) FILTER (NOT covered) AS first_open, max(day) FILTER (NOT covered) AS last_open
+FROM days GROUP BY ALL
+"""
+
+SUSPECT_UNITS = f"""
+WITH {GAP_FILES}, {RESPONSES},
+temperatures AS (
+    SELECT city, source, true AS stored, ts, temperature FROM sensor_data
+    UNION ALL SELECT city, 'visual_crossing', false, ts, temperature FROM readable_records
+    UNION ALL SELECT city, source, false, ts, temperature FROM live)
+SELECT city, source, stored,
+    CASE WHEN temperature BETWEEN 50 AND 122 THEN 'fahrenheit' WHEN temperature BETWEEN 283.15 AND 323.15 THEN 'kelvin'
+         ELSE 'unknown' END AS likely_unit,
+    count(*) AS n_readings, min(ts) AS first_ts, max(ts) AS last_ts,
+    min(temperature) AS min_value, max(temperature) AS max_value
+FROM temperatures WHERE isfinite(temperature) AND temperature NOT BETWEEN 10 AND 50 GROUP BY ALL
+"""

@@ -29,7 +29,8 @@ def select_and_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_validation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every decided trial as a validation run, and return the new runs' params and metrics as stored."""
-    logged = validation.log_trials(read_table(spark, data_dir, BACKTEST_POINTS), sandbox(spark, data_dir, TRACKING_RUNS))
+    warehouse = sandbox(spark, data_dir, copy=[TRACKING_RUNS])
+    logged = validation.log_trials(read_table(spark, data_dir, BACKTEST_POINTS), warehouse)
     return runs.run_entries(logged.rows).select("trial_id", "entry", "city", "run_id", "param_value", "metric_value")
 
 
@@ -57,7 +58,7 @@ def model_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the versions that a stopped training left registered, without undoing deliberate rollbacks."""
-    return training.resume_promotions(sandbox(spark, data_dir, MODEL_VERSIONS, MODEL_PROMOTIONS)).rows
+    return training.resume_promotions(sandbox(spark, data_dir, copy=[MODEL_PROMOTIONS], borrow=[MODEL_VERSIONS])).rows
 
 
 def promotion_gate_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``sensorcast load-history`` runs the same job on folders of log files.
     """
-    table = sandbox(spark, data_dir, SENSOR_DATA).readings
+    table = sandbox(spark, data_dir, copy=[SENSOR_DATA]).readings
     return loading.load_log_lines(read_table(spark, data_dir, SENSOR_LOG_LINES), table).rows
 
 
@@ -23,7 +23,7 @@ def load_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``sensorcast load-gap-fill`` runs the same job on CSV files.
     """
-    table = sandbox(spark, data_dir, SENSOR_DATA).readings
+    table = sandbox(spark, data_dir, copy=[SENSOR_DATA]).readings
     return loading.load_gap_deliveries(read_table(spark, data_dir, GAP_FILL_FILES), table).rows
 
 
@@ -32,7 +32,7 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``sensorcast load-observations`` runs the same job on a landing folder.
     """
-    table = sandbox(spark, data_dir, SENSOR_DATA).readings
+    table = sandbox(spark, data_dir, copy=[SENSOR_DATA]).readings
     return loading.load_responses(read_table(spark, data_dir, API_RESPONSES), table).rows
 
 
@@ -45,12 +45,12 @@ def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all three feeds, skipping only the rows whose key is taken, and return the whole table."""
     waiting = (read_table(spark, data_dir, feed) for feed in (SENSOR_LOG_LINES, GAP_FILL_FILES, API_RESPONSES))
-    return loading.merge_feeds(*waiting, sandbox(spark, data_dir, SENSOR_DATA).readings).rows
+    return loading.merge_feeds(*waiting, sandbox(spark, data_dir, copy=[SENSOR_DATA]).readings).rows
 
 
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let corrected responses replace stored readings, and return the whole table with each row's ``change``."""
-    table = sandbox(spark, data_dir, SENSOR_DATA).readings
+    table = sandbox(spark, data_dir, copy=[SENSOR_DATA]).readings
     changes = loading.upsert_responses(read_table(spark, data_dir, API_RESPONSES), table).rows
     labelled = table.read().join(broadcast_if_small(changes.select(*KEY, "change")), KEY, "left")
     return labelled.select(*SENSOR_DATA.columns, "change").fillna({"change": "unchanged"})
@@ -58,7 +58,7 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily series, bring it up to date with the live responses, and return the rewritten days."""
-    warehouse = sandbox(spark, data_dir, SENSOR_DATA)
+    warehouse = sandbox(spark, data_dir, copy=[SENSOR_DATA])
     tables = warehouse.readings, warehouse.table(DAILY_SERIES)
     loading.build_series(*tables)
     revised = loading.refresh_series(read_table(spark, data_dir, API_RESPONSES), *tables).rows

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from sensorcast.operators import backtests, fitting, registry, series
 from sensorcast.plans import cycle, training, validation
 from sensorcast.queries.daily import daily_temperature_series
-from sensorcast.runtime import scratch_path
+from sensorcast.runtime import scratch_path, side_by_side
 from sensorcast.settings import MIN_DAYS, SEASON
 from sensorcast.sources import feeds, schemas
 from sensorcast.sources.schemas import DAILY_FORECASTS, MODEL_PROMOTIONS, MODEL_VERSIONS, SENSOR_DATA, TRACKING_RUNS
 from sensorcast.sources.snapshot import read_table, read_tables, sandbox
 
-_MODELLING_TABLES = (SENSOR_DATA, TRACKING_RUNS, MODEL_VERSIONS, MODEL_PROMOTIONS)
+_REGISTRY = (MODEL_VERSIONS, MODEL_PROMOTIONS)
 
 
 def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def rank_order_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's production orders fitted on its training days, then run through its test days one by one."""
-    models = registry.production_models(*read_tables(spark, data_dir, MODEL_VERSIONS, MODEL_PROMOTIONS))
+    models = registry.production_models(*read_tables(spark, data_dir, *_REGISTRY))
     orders = models.select(*registry.VERSION, "arima_order", "seasonal_order")
     days = backtests.walk_forward(_held_out(spark, data_dir).join(orders, "city"))
     return days.select("city", "day", "version_no", "actual", "coef", "predicted")
@@ -62,19 +62,22 @@ def forecast_all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest production orders against newly searched ones, gate each city's winner and log the runs."""
-    return validation.validate(sandbox(spark, data_dir, *_MODELLING_TABLES)).rows
+    return validation.validate(sandbox(spark, data_dir, copy=[TRACKING_RUNS], borrow=[SENSOR_DATA, *_REGISTRY])).rows
 
 
 def train_production_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit each city's last validated orders on all its data, then register and promote the fit."""
-    return training.train(sandbox(spark, data_dir, *_MODELLING_TABLES)).rows
+    return training.train(sandbox(spark, data_dir, copy=[TRACKING_RUNS, *_REGISTRY], borrow=[SENSOR_DATA])).rows
 
 
 def run_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the snapshot as a warehouse and folders of feed files, and run the whole cycle on them."""
-    warehouse = sandbox(spark, data_dir, DAILY_FORECASTS, *_MODELLING_TABLES)
     folders = cycle.FeedFolders.under(scratch_path(spark, "feeds"))
-    feeds.write_log_folder(read_table(spark, data_dir, schemas.SENSOR_LOG_LINES), folders.logs)
-    feeds.write_gap_folder(read_table(spark, data_dir, schemas.GAP_FILL_FILES), folders.gap_fill)
-    feeds.write_responses(read_table(spark, data_dir, schemas.API_RESPONSES), folders.responses)
+    warehouse, *_ = side_by_side(
+        spark,
+        lambda: sandbox(spark, data_dir, copy=[SENSOR_DATA, DAILY_FORECASTS, TRACKING_RUNS, *_REGISTRY]),
+        lambda: feeds.write_log_folder(read_table(spark, data_dir, schemas.SENSOR_LOG_LINES), folders.logs),
+        lambda: feeds.write_gap_folder(read_table(spark, data_dir, schemas.GAP_FILL_FILES), folders.gap_fill),
+        lambda: feeds.write_responses(read_table(spark, data_dir, schemas.API_RESPONSES), folders.responses),
+    )
     return cycle.run_cycle(warehouse, folders).rows

@@ -45,6 +45,11 @@ def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFram
     return accuracy.by_horizon(*_forecasts_and_actuals(spark, data_dir))
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each city's served forecasts beat simply repeating the last known day, per horizon."""
+    return accuracy.skill(*_forecasts_and_actuals(spark, data_dir))
+
+
 def forecast_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a city's live next-day forecasts would have failed the quality gate."""
     return accuracy.alert_periods(*_forecasts_and_actuals(spark, data_dir))

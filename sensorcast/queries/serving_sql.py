@@ -41,6 +41,13 @@ SELECT city, horizon, count(*) AS n_scored, avg(error) AS bias, avg(abs(error))
 FROM scored GROUP BY ALL
 """
 
+FORECAST_SKILL = f"""
+WITH {_PAIRED}
+SELECT scored.city, horizon, count(*) AS n_scored, avg(abs(error)) AS mae, avg(abs(y - actual)) AS persistence_mae,
+    CASE WHEN persistence_mae > 1e-9 THEN 1 - mae / persistence_mae END AS skill
+FROM scored JOIN means ON means.city = scored.city AND day = forecast_date - horizon GROUP BY scored.city, horizon
+"""
+
 FORECAST_ERROR_ALERTS = f"""
 WITH {_PAIRED},
 recent AS (

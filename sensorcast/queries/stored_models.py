@@ -9,6 +9,8 @@ from sensorcast.settings import MIN_DAYS
 from sensorcast.sources.schemas import DAILY_FORECASTS, MODEL_PROMOTIONS, MODEL_VERSIONS, SENSOR_DATA
 from sensorcast.sources.snapshot import read_table, read_tables, sandbox
 
+_MODEL_INPUTS = (SENSOR_DATA, MODEL_VERSIONS, MODEL_PROMOTIONS)
+
 
 def _models_and_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     models = registry.production_models(*read_tables(spark, data_dir, MODEL_VERSIONS, MODEL_PROMOTIONS))
@@ -23,13 +25,13 @@ def catch_up_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_models_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance every production model over its new days without refitting, and save the states."""
-    rolled = forecasting.save_rolled_models(sandbox(spark, data_dir, SENSOR_DATA, MODEL_VERSIONS, MODEL_PROMOTIONS))
+    rolled = forecasting.save_rolled_models(sandbox(spark, data_dir, borrow=_MODEL_INPUTS))
     return rolled.rows.select("city", "version_no", "days_absorbed", "last_day", "last_values", "last_errors")
 
 
 def generate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch every production model up, forecast three days, and store and return the batch."""
-    return forecasting.forecast(sandbox(spark, data_dir, SENSOR_DATA, MODEL_VERSIONS, MODEL_PROMOTIONS, DAILY_FORECASTS)).rows
+    return forecasting.forecast(sandbox(spark, data_dir, copy=[DAILY_FORECASTS], borrow=_MODEL_INPUTS)).rows
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +55,11 @@ def multi_step_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.frozen_accuracy(*read_tables(spark, data_dir, MODEL_VERSIONS, SENSOR_DATA))
 
 
+def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each production model's 95% intervals held the measured temperature since its training."""
+    return backtests.interval_hits(*_models_and_readings(spark, data_dir))
+
+
 def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each production model's one-step errors are biased, larger than it expects or autocorrelated."""
     models, readings = _models_and_readings(spark, data_dir)

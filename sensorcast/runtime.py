@@ -3,14 +3,37 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 MAX_BROADCAST_BYTES = 64 << 20
 
+# What the jobs run best with. None of them changes a result, and a cluster's own value wins.
+SESSION_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def open_session() -> SparkSession:
+    """The running session, or a new one with the ``SESSION_DEFAULTS`` that the cluster leaves unset."""
+    if spark := SparkSession.getActiveSession():
+        return spark
+    spark = SparkSession.builder.appName("sensorcast").getOrCreate()
+    for key, value in SESSION_DEFAULTS.items():
+        if not spark.sparkContext.getConf().contains(key):
+            spark.conf.set(key, value)
+    return spark
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
@@ -36,11 +59,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal out rows that are small but slow to process, which adaptive execution would pack into few tasks."""
+def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
+    """Deal out rows that are small but slow to process, which adaptive execution would pack into few tasks.
+
+    The keys are hashed here because Spark drops a repartition by columns that the rows are grouped on already.
+    """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *(keys or [F.lit(0)]))
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(cores * tasks_per_core, partitions), F.xxhash64(F.lit(0), *keys))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run Spark actions that do not depend on each other at the same time, and wait for all of them."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
 
 
 def byte_size(rows: DataFrame) -> Column:

@@ -74,10 +74,10 @@ def read_gap_files(spark: SparkSession, paths: Sequence[str], city: str) -> Data
 def read_gap_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id, city, file_name, csv_text`` of every delivery to every city."""
     if files.exists(spark, folder):
-        text = spark.read.schema("value string, city string, file_id bigint").text(folder, wholetext=True)
+        text = spark.read.schema("value string, city string, file_id string").text(folder, wholetext=True)
         if files.count_inputs(text):
-            city = F.coalesce("city", F.lit("")).alias("city")
-            return text.select("file_id", city, F.col("_metadata.file_name"), F.col("value").alias("csv_text"))
+            file_id, city = F.col("file_id").cast("bigint"), F.coalesce("city", F.lit("")).alias("city")
+            return text.select(file_id, city, F.col("_metadata.file_name"), F.col("value").alias("csv_text"))
     return files.no_rows(spark, _GAP_FILES)
 
 

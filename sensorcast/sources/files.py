@@ -19,6 +19,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder; 0 if it is absent."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme."""
     file_system, location = _resolve(spark, path)

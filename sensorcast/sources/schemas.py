@@ -156,8 +156,9 @@ FORECAST_ERRORS = Layout(
 )
 LOG_INSTANTS = Layout(
     "log_instants",
-    "batch_id bigint, city string, ts timestamp_ntz, metric string, total double, n_measurements bigint",
-    key=("batch_id", "city", "ts", "metric"),
+    "batch_id bigint, city string, ts timestamp_ntz, temperature double, humidity double, pm2_5 double, pm10 double, "
+    "n_temperature bigint, n_humidity bigint, n_pm2_5 bigint, n_pm10 bigint",
+    key=("batch_id", "city", "ts"),
     time="ts",
 )
 LOG_DAYS = Layout(
@@ -165,3 +166,5 @@ LOG_DAYS = Layout(
     "city string, day date, temperature double, humidity double, pm2_5 double, pm10 double, n_measurements bigint",
     key=("city", "day"),
 )
+
+LAYOUTS = {value.name: value for value in list(globals().values()) if isinstance(value, Layout)}

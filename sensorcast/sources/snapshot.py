@@ -1,23 +1,34 @@
 """A snapshot is a read-only folder that holds each table as ``<name>.parquet``."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorcast.runtime import scratch_path
+from sensorcast.runtime import scratch_path, side_by_side
 from sensorcast.sources.schemas import Layout
-from sensorcast.sources.warehouse import Warehouse
+from sensorcast.sources.warehouse import StoredTable, Warehouse
+
+
+def _path(data_dir: str, layout: Layout) -> str:
+    return f"{data_dir}/{layout.name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    return spark.read.schema(layout.schema).parquet(f"{data_dir}/{layout.name}.parquet")
+    return spark.read.schema(layout.schema).parquet(_path(data_dir, layout))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *layouts: Layout) -> list[DataFrame]:
     return [read_table(spark, data_dir, layout) for layout in layouts]
 
 
-def sandbox(spark: SparkSession, data_dir: str, *layouts: Layout) -> Warehouse:
-    """A new warehouse in the shared folder with copies of some snapshot tables, for jobs to write to."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    for layout in layouts:
-        warehouse.table(layout).append(read_table(spark, data_dir, layout))
+def open_table(spark: SparkSession, data_dir: str, layout: Layout) -> StoredTable:
+    """A snapshot table as a warehouse table that refuses to be written."""
+    return StoredTable(spark, _path(data_dir, layout), layout, read_only=True)
+
+
+def sandbox(spark: SparkSession, data_dir: str, copy: Sequence[Layout] = (), borrow: Sequence[Layout] = ()) -> Warehouse:
+    """A new warehouse in the shared folder, with copies of the tables that a job writes; those it only reads stay put."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), [open_table(spark, data_dir, layout) for layout in borrow])
+    side_by_side(spark, *(partial(warehouse.table(layout).append, read_table(spark, data_dir, layout)) for layout in copy))
     return warehouse

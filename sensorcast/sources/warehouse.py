@@ -10,7 +10,7 @@ Files are therefore only ever added:
 A numbered folder counts once Spark has marked it ``_SUCCESS``. Each table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,9 @@ from sensorcast.runtime import byte_size, fits_broadcast
 from sensorcast.sources import files, schemas
 from sensorcast.sources.schemas import Layout
 
+# A table up to this size is joined as it is; measuring the other side would cost more than it saves.
+SMALL_TABLE_BYTES = 8 << 20
+
 # Spark skips Parquet row groups by a date but not by a zoneless timestamp, so files also carry the row's day.
 _DAY = "stored_day"
 _REVISION = "stored_revision"
@@ -28,8 +31,8 @@ _REVISION = "stored_revision"
 class StoredTable:
     """One table. A DataFrame read from it keeps showing the rows of that moment, whatever is written later."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self.spark, self.path, self.layout = spark, str(path).rstrip("/"), layout
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, read_only: bool = False):
+        self.spark, self.path, self.layout, self.read_only = spark, str(path).rstrip("/"), layout, read_only
 
     @property
     def folder(self) -> str:
@@ -39,7 +42,7 @@ class StoredTable:
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The table's rows, or those of a span of days, for which only the row groups in reach are read."""
         key, columns, folder = list(self.layout.key), self.layout.columns, self.folder
-        if not files.exists(self.spark, folder):
+        if not (self.read_only or files.exists(self.spark, folder)):
             return files.no_rows(self.spark, self.layout.schema)
         rows = self._scan([folder], first_day, last_day).select(columns)
         revisions = list(self._complete_in(f"{folder}/_changes"))
@@ -52,18 +55,19 @@ class StoredTable:
     def matching(self, batch: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The stored rows that agree with a row of ``batch`` on the key, or on the columns ``on``.
 
-        ``day`` may stand for the day of the table's time column. Only the batch's span of days is read, and a
-        batch that is measured to be small is broadcast, so that a small load does not shuffle a large table.
+        ``day`` may stand for the day of the table's time column. Of a large table only the batch's span of days
+        is read, and a batch that is measured to be small is broadcast, so that a small load shuffles no stored row.
         """
-        on = list(on or self.layout.key)
-        probe = batch.select(on)
-        times = [name for name in (self.layout.time, "day") if self.layout.time and name in on]
-        bounds = [extreme(F.to_date(time)) for time in times[:1] for extreme in (F.min, F.max)]
-        size, *span = probe.agg(byte_size(probe), *bounds).first()
-        stored = self.read(*span) if size else self.read().limit(0)
-        if "day" in times:
-            stored = stored.withColumn("day", F.to_date(self.layout.time))
-        probe = F.broadcast(probe) if fits_broadcast(size) else probe.distinct()
+        on, time = list(on or self.layout.key), self.layout.time
+        probe, span = batch.select(on).distinct(), []
+        if files.size_of(self.spark, self.path) > SMALL_TABLE_BYTES:
+            dated = [name for name in (time, "day") if time and name in on][:1]
+            bounds = [extreme(F.to_date(name)) for name in dated for extreme in (F.min, F.max)]
+            size, *span = probe.agg(byte_size(probe), *bounds).first()
+            probe = F.broadcast(probe) if fits_broadcast(size) else probe
+        stored = self.read(*span)
+        if time and "day" in on:
+            stored = stored.withColumn("day", F.to_date(time))
         return stored.join(probe, on, "left_semi").select(self.layout.columns)
 
     def append(self, rows: DataFrame, unit: Sequence[str] = ()) -> None:
@@ -91,7 +95,7 @@ class StoredTable:
         if len(files.names_in(self.spark, f"{self.folder}/_changes")) >= min_upserts:
             self.replace(self.read())
 
-    def _complete_in(self, parent: str):
+    def _complete_in(self, parent: str) -> Iterator[str]:
         """The completely written folders in ``parent``, newest first."""
         for name in reversed(files.names_in(self.spark, parent)):
             if files.exists(self.spark, f"{parent}/{name}/_SUCCESS"):
@@ -123,17 +127,19 @@ class StoredTable:
             return rows
         return rows.withColumn(_DAY, F.to_date(self.layout.time)).sortWithinPartitions(_DAY)
 
-    @staticmethod
-    def _write(rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.read_only:
+            raise PermissionError(f"{self.path} is read-only.")
         options = {"maxRecordsPerFile": "0", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.options(**options).mode("append").parquet(folder)
 
 
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder, and any ``borrowed`` ones that lie elsewhere."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, borrowed: Sequence[StoredTable] = ()):
         self.spark, self.root = spark, str(root).rstrip("/")
+        self._borrowed = {table.layout: table for table in borrowed}
         self.readings = self.table(schemas.SENSOR_DATA)
         self.forecasts = self.table(schemas.DAILY_FORECASTS)
         self.quarantine = self.table(schemas.QUARANTINE)
@@ -143,4 +149,4 @@ class Warehouse:
         self.promotions = self.table(schemas.MODEL_PROMOTIONS)
 
     def table(self, layout: Layout) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{layout.name}", layout)
+        return self._borrowed.get(layout) or StoredTable(self.spark, f"{self.root}/{layout.name}", layout)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorcast.operators import accuracy, cleaning, logs, series
 from sensorcast.sources.warehouse import StoredTable
-from sensorcast.streaming.sinks import for_each_batch, keep_current, upsert_into
+from sensorcast.streaming.sinks import cached, for_each_batch, keep_current, start, upsert_into
 
 
 def _running_daily_means(readings: DataFrame) -> DataFrame:
@@ -44,11 +44,12 @@ def track_log_days(
     """
 
     def store(measured: DataFrame, batch_id: int) -> None:
-        sums = measured.groupBy("city", "ts", "metric").agg(F.sum("value").alias("total"), F.count("*").alias("n_measurements"))
-        instants.append(sums.withColumn("batch_id", F.lit(batch_id)))
-        touched = measured.select("city", F.to_date("ts").alias("day")).distinct()
-        # A repeated batch has appended its sums twice.
-        stored = instants.matching(touched, ["city", "day"]).dropDuplicates(list(instants.layout.key))
-        keep_current(table, cleaning.mask_out_of_range(logs.days_from_sums(stored)))
-
-    return for_each_batch(logs.measurements(lines).drop("sensor_id"), store, checkpoint, every)
+        with cached(logs.instant_sums(measured).withColumn("day", F.to_date("ts"))) as sums:
+            instants.append(sums.withColumn("batch_id", F.lit(batch_id)))
+            touched = instants.matching(sums.select("city", "day").distinct(), ["city", "day"])
+            by_day = touched.withColumn("day", F.to_date("ts")).repartition("city", "day")
+            # A batch that was repeated after a stop has appended its sums twice.
+            once = by_day.dropDuplicates(["day", *instants.layout.key])
+            keep_current(table, cleaning.mask_out_of_range(logs.days_from_sums(once)))
+
+    return start(logs.measurements(lines).drop("sensor_id"), store, checkpoint, every)

@@ -3,7 +3,8 @@
 A stream runs at intervals such as ``every="1 minute"``, or without one until it has caught up.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +17,16 @@ COMPACT_AFTER = 32
 Handler = Callable[[DataFrame, int], None]
 
 
-def _start(stream: DataFrame, handle: Handler, checkpoint: str, every: str | None, mode: str) -> StreamingQuery:
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of one batch. Lost blocks are computed again from the batch's files."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def start(stream: DataFrame, handle: Handler, checkpoint: str, every: str | None, mode: str = "append") -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", str(checkpoint)).trigger(**trigger)
     return writer.foreachBatch(handle).start()
@@ -26,14 +36,11 @@ def for_each_batch(stream: DataFrame, handle: Handler, checkpoint: str, every: s
     """Compute each batch once and in full, and pass it to ``handle`` unless it is empty."""
 
     def handle_computed(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             if batch.count():
                 handle(batch, batch_id)
-        finally:
-            batch.unpersist()
 
-    return _start(stream, handle_computed, checkpoint, every, mode)
+    return start(stream, handle_computed, checkpoint, every, mode)
 
 
 def keep_current(table: StoredTable, rows: DataFrame) -> None:
@@ -43,4 +50,4 @@ def keep_current(table: StoredTable, rows: DataFrame) -> None:
 
 def upsert_into(updates: DataFrame, table: StoredTable, checkpoint: str, every: str | None) -> StreamingQuery:
     """Write the rows of a streaming aggregate that each batch has changed."""
-    return _start(updates, lambda batch, _: keep_current(table, batch), checkpoint, every, "update")
+    return start(updates, lambda batch, _: keep_current(table, batch), checkpoint, every, "update")

@@ -1,15 +1,19 @@
 """Helpers that the tests share: building small tables, and comparing results regardless of row order."""
 
+import json
 import math
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from sensorcast.sources import schemas
+from sensorcast.sources.warehouse import StoredTable
 
 SNAPSHOT_TABLES = (
     schemas.SENSOR_LOG_LINES,
@@ -48,6 +52,37 @@ def at(n: int, hour: float = 0) -> datetime:
     return datetime.combine(day(n), datetime.min.time()) + timedelta(hours=hour)
 
 
+def reading(city: str, ts: datetime, temperature: float | None, source: str = "api") -> tuple:
+    return ts, city, temperature, None, None, None, source
+
+
+def envelope(response_id: int, city: str, received_at: datetime, temp: float | None, status: int = 200) -> str:
+    """A landed response as a line of JSON, made up for the tests."""
+    time, body = received_at.isoformat(), json.dumps({"main": {"temp": temp, "humidity": 40}})
+    return json.dumps(dict(zip(schemas.API_RESPONSES.columns, (response_id, city, time, time, status, body))))
+
+
+def put(path: Path, text: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text, newline="")
+    return str(path)
+
+
+@contextmanager
+def stop_before_writing(name: str, write: str = "append"):
+    """Expect the enclosed job to die just as it is about to write to the named table."""
+    original = getattr(StoredTable, write)
+
+    def write_or_stop(table, *arguments, **options):
+        if table.layout.name == name:
+            raise InterruptedError
+        original(table, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, write, write_or_stop)
+        yield
+
+
 def arrow_table(rows, schema: str) -> pa.Table:
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in (column.split(" ") for column in schema.split(", "))])
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
@@ -109,3 +144,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float
 
     for got, wanted in zip(in_order(actual), in_order(expected)):
         assert all(is_close(got[name], wanted[name], tolerance) for name in got), f"{got} instead of {wanted}"
+
+
+def assert_rows(result: DataFrame, expected: list[tuple], tolerance: float = 1e-9) -> None:
+    """``assert_same_rows`` for at least one expected row, given as tuples in the result's column order."""
+    assert expected
+    assert_same_rows(records(result), [dict(zip(result.columns, row, strict=True)) for row in expected], tolerance)

@@ -56,13 +56,17 @@ def _nonzero(weights: Column) -> Column:
     return F.filter(terms, lambda term: term.weight != 0)
 
 
+def _weighted(terms: Column, history: Column, skip: Column | int) -> Column:
+    """``dot`` over the ``_nonzero`` weights alone; most of a seasonal model's weights are zero."""
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term.weight * history[skip + term.place])
+
+
 def absorbed_errors(weights: Column, values: Column, errors: Column, n_new: Column) -> Column:
     """``errors`` extended by the one-step errors on the newest ``n_new`` of ``values``."""
 
     def recursion(model):
         def absorb(history, age):
-            from_values = F.aggregate(model.ar, F.lit(0.0), lambda s, term: s + term.weight * model.y[age + 1 + term.place])
-            prediction = F.aggregate(model.ma, from_values, lambda s, term: s + term.weight * history[term.place])
+            prediction = _weighted(model.ar, model.y, age + 1) + _weighted(model.ma, history, 0)
             return F.concat(F.array(model.y[age] - prediction), history)
 
         oldest_first = drop(F.sequence(n_new, F.lit(0)), 1)

@@ -77,7 +77,8 @@ def kpss_differences(values: Column, max_d: int = 2) -> Column:
     def difference_again(levels, _):
         return F.concat(levels, F.array(changes(F.element_at(levels, -1))))
 
-    levels = F.aggregate(F.array_repeat(F.lit(0), max_d), F.array(values).cast("array<array<double>>"), difference_again)
+    undifferenced = F.array(values).cast("array<array<double>>")
+    levels = F.aggregate(F.array_repeat(F.lit(0), max_d), undifferenced, difference_again)
     tests = F.transform(levels, lambda level, d: F.struct(d.alias("d"), kpss_statistic(level).alias("statistic")))
     return F.filter(tests, lambda test: (test.statistic <= KPSS_CRITICAL) | (test.d == max_d))[0]
 

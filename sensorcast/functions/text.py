@@ -63,6 +63,6 @@ def format_order(order: Column | str) -> Column:
 def parse_order(text: Column | str, length: int) -> Column:
     """The integers of a bracketed tuple with exactly ``length`` members, spaces aside."""
     text = as_column(text)
-    member = r" *0*\d{1,9} *"
-    well_formed = text.rlike(rf"^ *\({','.join([member] * length)}\) *\z")
-    return F.when(well_formed, F.regexp_extract_all(text, F.lit(r"(\d+)")).try_cast("array<int>"))
+    members = ",".join([r" *\d+ *"] * length)
+    numbers = F.array_compact(F.regexp_extract_all(text, F.lit(r"(\d+)")).try_cast("array<int>"))
+    return F.when(text.rlike(rf"^ *\({members}\) *\z") & (F.size(numbers) == length), numbers)

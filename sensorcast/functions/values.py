@@ -57,7 +57,8 @@ def number_label(value: Column | str, digits: int = 1, unit: str = "°C") -> Col
 
 def by_metric(values: Mapping[str, Column]) -> Column:
     """A generator of one ``metric, value`` row per entry. Unlike ``unpivot`` it keeps the rows' partitioning."""
-    return F.inline(F.array(*(F.struct(F.lit(name).alias("metric"), value.alias("value")) for name, value in values.items())))
+    rows = (F.struct(F.lit(name).alias("metric"), value.alias("value")) for name, value in values.items())
+    return F.inline(F.array(*rows))
 
 
 def computed_once(**columns: Column) -> Column:

@@ -29,7 +29,8 @@ def newest_forecasts(forecasts: DataFrame, also_by: Sequence[str] = ()) -> DataF
 
 def with_actuals(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     """Add ``actual`` and ``n_readings`` from daily means, and ``error`` where prediction and actual are finite."""
-    actuals = daily.select("city", F.col("day").alias("forecast_date"), F.col("temperature").alias("actual"), "n_readings")
+    names = {"day": "forecast_date", "temperature": "actual"}
+    actuals = daily.select("city", *names, "n_readings").withColumnsRenamed(names)
     return forecasts.join(actuals, ["city", "forecast_date"], "left").withColumns(
         {"n_readings": F.zeroifnull("n_readings"), "error": finite("predicted_temperature") - finite("actual")}
     )
@@ -87,7 +88,8 @@ def by_version(forecasts: DataFrame, daily: DataFrame, promotions: DataFrame) ->
             F.sum("error").alias("signed"),
         )
     )
-    log = promotions.select("city", F.col("promoted_at").alias("at"), F.struct("promotion_id", "version_no").alias("serving"))
+    serving = F.struct("promotion_id", "version_no").alias("serving")
+    log = promotions.select("city", F.col("promoted_at").alias("at"), serving)
     return (
         as_of(batches, log, ["city"], "at", "serving")
         .groupBy("city", F.zeroifnull("serving.version_no").alias("version_no"))
@@ -101,7 +103,9 @@ def by_version(forecasts: DataFrame, daily: DataFrame, promotions: DataFrame) ->
     )
 
 
-def alert_periods(forecasts: DataFrame, daily: DataFrame, max_mae: float = MAX_RECENT_MAE, recent_days: int = RECENT_DAYS) -> DataFrame:
+def alert_periods(
+    forecasts: DataFrame, daily: DataFrame, max_mae: float = MAX_RECENT_MAE, recent_days: int = RECENT_DAYS
+) -> DataFrame:
     """Each run of scored dates on which a city's recent next-day error would have failed the quality gate."""
     next_day = newest_forecasts(with_horizon(forecasts).where(F.col("horizon") == 1))
     in_order = Window.partitionBy("city").orderBy("forecast_date")
@@ -125,7 +129,8 @@ def alert_periods(forecasts: DataFrame, daily: DataFrame, max_mae: float = MAX_R
 
 def error_bands(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     """Approximate quantiles of all cities' errors per month and horizon, from mergeable sketches."""
-    groups = _scored(with_horizon(forecasts), daily).groupBy(F.trunc("forecast_date", "month").alias("month_start"), "horizon")
+    month = F.trunc("forecast_date", "month").alias("month_start")
+    groups = _scored(with_horizon(forecasts), daily).groupBy(month, "horizon")
     quantiles = F.percentile_approx("error", list(BANDS.values()), BAND_ACCURACY)
     return groups.agg(F.count("*").alias("n_errors"), *(quantiles[i].alias(name) for i, name in enumerate(BANDS)))
 

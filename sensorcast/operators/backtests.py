@@ -40,7 +40,8 @@ def trial_points(held_out: DataFrame, incumbents: DataFrame, keys: Sequence[str]
         {"order_text": format_order("arima_order"), "seasonal_text": format_order("seasonal_order")}
     )
     points = rolling.replay(models).withColumnsRenamed({"day": "test_day", "n_days": "series_days"})
-    return points.select(*keys, "series_days", "candidate", "order_text", "seasonal_text", "test_day", "actual", "predicted")
+    candidate = "candidate", "order_text", "seasonal_text"
+    return points.select(*keys, "series_days", *candidate, "test_day", "actual", "predicted")
 
 
 def _since_training(models: DataFrame, readings: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
@@ -49,7 +50,9 @@ def _since_training(models: DataFrame, readings: DataFrame, keys: Sequence[str],
     return issued.where(~F.array_contains("filled_days", F.col("day")))
 
 
-def frozen_accuracy(models: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY, steps: int = HORIZON) -> DataFrame:
+def frozen_accuracy(
+    models: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY, steps: int = HORIZON
+) -> DataFrame:
     """Each model's ``mae`` and ``rmse`` per horizon over the days since its training. Filled days are not scored."""
     error = F.col("predicted") - F.col("actual")
     return (
@@ -63,8 +66,10 @@ def frozen_accuracy(models: DataFrame, readings: DataFrame, keys: Sequence[str]
     )
 
 
-def interval_hits(models: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY, steps: int = HORIZON) -> DataFrame:
-    """Per model and horizon, the ``coverage`` of its 95% intervals over the days since its training, and their width."""
+def interval_hits(
+    models: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY, steps: int = HORIZON
+) -> DataFrame:
+    """Per model and horizon, the ``coverage`` and ``width`` of its 95% intervals on the days since its training."""
     issued = _since_training(models, readings, keys, steps).withColumn("margin", rolling.Z_95 * rolling.std_error())
     covered = F.abs(F.col("predicted") - F.col("actual")) <= F.col("margin") + NOISE
     return issued.groupBy(*keys, "version_no", "horizon").agg(
@@ -74,10 +79,16 @@ def interval_hits(models: DataFrame, readings: DataFrame, keys: Sequence[str] =
     )
 
 
-def baselines(split: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature", period: int = SEASON) -> DataFrame:
+def baselines(
+    split: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature", period: int = SEASON
+) -> DataFrame:
     """Score and gate the three models that only difference: by day, by week, and by both."""
     yesterday, last_week, week_and_day = (F.lag(value, lag).over(by_day(keys)) for lag in (1, period, period + 1))
-    rules = {"previous_day": yesterday, "previous_week": last_week, "day_and_week": yesterday + last_week - week_and_day}
+    rules = {
+        "previous_day": yesterday,
+        "previous_week": last_week,
+        "day_and_week": yesterday + last_week - week_and_day,
+    }
     recent = F.col("day_no") > F.col("n_days") - RECENT_DAYS
 
     def score(rule: str) -> Column:
@@ -127,7 +138,9 @@ def cost_of_freezing(split: DataFrame, keys: Sequence[str] = CITY, value: str =
     )
 
 
-def shared_autoregression(split: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature", lags: int = SEASON) -> DataFrame:
+def shared_autoregression(
+    split: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature", lags: int = SEASON
+) -> DataFrame:
     """Fit one autoregression of daily changes to all series' training days, and score it on each series.
 
     The cluster sums the cross-products; only that ``lags`` by ``lags + 1`` matrix is fetched and solved.
@@ -135,7 +148,7 @@ def shared_autoregression(split: DataFrame, keys: Sequence[str] = CITY, value: s
     days = materialize(_with_changes(split, keys, value, lags).where(F.col(f"z{lags}").isNotNull()))
     z = [F.col(f"z{lag}") for lag in range(lags + 1)]
     sums = days.where(~_is_test()).agg(*(F.sum(left * right) for left in z[1:] for right in z)).first()
-    moments = np.array([value or 0.0 for value in sums]).reshape(lags, lags + 1)
+    moments = np.array([total or 0.0 for total in sums]).reshape(lags, lags + 1)
     coef = np.linalg.lstsq(moments[:, 1:], moments[:, 0], rcond=NO_VARIANCE)[0].tolist()
     expected_change = sum(weight * change for weight, change in zip(coef, z[1:]))
     return (

@@ -16,7 +16,7 @@ DAYS_PER_YEAR = 365.25
 
 
 def monthly_summary(readings: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
-    """Per metric and month, the plausible daily means summed up, beside the mean of the same month a ``year_before``."""
+    """Per metric and month, figures of the plausible daily means, beside that month's mean the ``year_before``."""
     months = (
         plausible_daily_means(readings, keys)
         .groupBy(*keys, "metric", F.trunc("day", "month").alias("month_start"))
@@ -31,22 +31,35 @@ def monthly_summary(readings: DataFrame, keys: Sequence[str] = CITY) -> DataFram
     return months.withColumn("year_before", F.max("mean_value").over(last_year.rangeBetween(-1, -1)))
 
 
-def annual_cycle(readings: DataFrame, keys: Sequence[str] = CITY, metric: str = "temperature", min_days: int = 365) -> DataFrame:
+def annual_cycle(
+    readings: DataFrame, keys: Sequence[str] = CITY, metric: str = "temperature", min_days: int = 365
+) -> DataFrame:
     """Fit a level, a trend per year and one yearly wave to the plausible daily means, by least squares."""
     years = F.datediff("day", F.lit(EPOCH).cast("date")) / DAYS_PER_YEAR
-    terms = {"level": F.lit(1.0), "trend": years, "cos_coef": F.cos(math.tau * years), "sin_coef": F.sin(math.tau * years)}
-    days = daily_means(readings, keys, metric).where(in_range(metric, metric)).withColumns(terms)
+    angle = math.tau * years
+    terms = {"level": F.lit(1.0), "trend": years, "cos_coef": F.cos(angle), "sin_coef": F.sin(angle)}
     variables = [F.col(name) for name in (*terms, metric)]
-    sums = days.groupBy(*keys).agg(
-        F.count("*").cast("int").alias("n_days"),
-        F.array(*(F.array(*(F.sum(row * column) for column in variables)) for row in variables[:-1])).alias("moments"),
-        F.collect_list(F.struct(*variables)).alias("days"),
-    )
-    solved = sums.where(F.col("n_days") >= min_days).select("*", computed_once(solution=regress_out(F.col("moments"), len(terms))))
-    fitted = solved.withColumns({name: F.col("solution")[i][len(terms)] for i, name in enumerate(terms)})
-    squared_errors = F.transform("days", lambda day: (day[metric] - sum(F.col(name) * day[name] for name in terms)) ** 2)
-    return fitted.select(
-        *keys, "n_days", *terms, F.hypot("cos_coef", "sin_coef").alias("amplitude"), F.sqrt(mean(squared_errors)).alias("rmse")
+    moments = F.array(*(F.array(*(F.sum(row * column) for column in variables)) for row in variables[:-1]))
+
+    def squared_error(day):
+        return (day[metric] - sum(F.col(name) * day[name] for name in terms)) ** 2
+
+    return (
+        daily_means(readings, keys, metric)
+        .where(in_range(metric, metric))
+        .withColumns(terms)
+        .groupBy(*keys)
+        .agg(moments.alias("moments"), F.collect_list(F.struct(*variables)).alias("days"))
+        .where(F.size("days") >= min_days)
+        .select("*", computed_once(solution=regress_out(F.col("moments"), len(terms))))
+        .withColumns({name: F.col("solution")[i][len(terms)] for i, name in enumerate(terms)})
+        .select(
+            *keys,
+            F.size("days").alias("n_days"),
+            *terms,
+            F.hypot("cos_coef", "sin_coef").alias("amplitude"),
+            F.sqrt(mean(F.transform("days", squared_error))).alias("rmse"),
+        )
     )
 
 
@@ -85,5 +98,7 @@ def humidity_regimes(readings: DataFrame, keys: Sequence[str] = CITY, min_days:
 
     labelled = cuts.withColumn("regime", F.when(n_dry <= final_cut, "dry").otherwise("wet"))
     return labelled.groupBy(*keys, "regime").agg(
-        F.count("*").cast("int").alias("n_days"), F.avg("humidity").alias("humidity"), F.avg("temperature").alias("temperature")
+        F.count("*").cast("int").alias("n_days"),
+        F.avg("humidity").alias("humidity"),
+        F.avg("temperature").alias("temperature"),
     )

@@ -27,7 +27,8 @@ TWO_WEEKS = 14
 def differencing_tests(packed: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
     """How often each series must be differenced before the KPSS test finds it stationary."""
     test = computed_once(test=kpss_differences(F.col("values")))
-    return spread(packed, keys).select(*keys, F.size("values").alias("n_train"), test).select(*keys, "n_train", "test.*")
+    tested = spread(packed, keys).select(*keys, F.size("values").alias("n_train"), test)
+    return tested.select(*keys, "n_train", "test.*")
 
 
 def seasonal_differencing_tests(packed: DataFrame, keys: Sequence[str] = CITY, period: int = SEASON) -> DataFrame:
@@ -68,7 +69,9 @@ def decompose_weekly(series: DataFrame, keys: Sequence[str] = CITY, value: str =
     return parts.select(*keys, "day", *components, denoise(strength).alias("strength"))
 
 
-def check_residuals(packed: DataFrame, models: DataFrame, keys: Sequence[str] = CITY, max_lag: int = TWO_WEEKS) -> DataFrame:
+def check_residuals(
+    packed: DataFrame, models: DataFrame, keys: Sequence[str] = CITY, max_lag: int = TWO_WEEKS
+) -> DataFrame:
     """Run each model's coefficients over its whole series, and test the errors for bias, size and memory."""
     known = state_length()
     joined = packed.select(*keys, "values").join(models.drop("last_values"), list(keys))

@@ -17,7 +17,7 @@ from sensorcast.functions.sarima import state_length
 from sensorcast.functions.statistics import kpss_differences, ocsb_differences
 from sensorcast.functions.values import computed_once, is_finite
 from sensorcast.operators import rolling
-from sensorcast.operators.likelihood import Orders, estimate
+from sensorcast.operators.likelihood import Fit, Orders, estimate
 from sensorcast.operators.series import hold_out
 from sensorcast.runtime import ship_task_code, spread
 from sensorcast.settings import CITY, SEASON
@@ -56,7 +56,7 @@ def fit_in_place(series: DataFrame, warmup: int | None = None) -> DataFrame:
 
     @F.pandas_udf(_FIT)
     def fit_batch(values: pd.Series, orders: pd.Series, seasonals: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(fit_one, values, orders, seasonals), columns=["coef", "sigma2", "loglik", "last_errors"])
+        return pd.DataFrame(map(fit_one, values, orders, seasonals), columns=Fit._fields)
 
     ship_task_code()
     fits = series.select("*", computed_once(fit=fit_batch("values", "arima_order", "seasonal_order")))

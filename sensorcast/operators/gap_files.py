@@ -1,14 +1,19 @@
 """Bought CSV files that fill holes in the record: ``file_id, city, file_name, csv_text`` in, checked records out."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorcast.functions.arrays import drop
 from sensorcast.functions.text import csv_fields, is_blank, parse_number, parse_time, unquote
 from sensorcast.functions.values import computed_once
 from sensorcast.operators.readings import KEY
 from sensorcast.runtime import materialize, ship_task_code, spread
 
+# A file's id gives its turn among its city's deliveries; other cities may use the same ids.
+DELIVERY = ["file_id", "city"]
+FILE = [*DELIVERY, "file_name"]
+
 # The header names of the time, the temperature and the humidity.
 WANTED_COLUMNS = ("datetime", "temp", "humidity")
 
@@ -19,44 +24,55 @@ FLAWS = ("missing_file", "missing_column", "bad_time", "bad_number")
 MAX_CLAIMS_PER_TASK = 1_000_000
 
 
+def _record_lines(files: DataFrame) -> DataFrame:
+    """Each ``line`` after the header, with the ``positions`` of the wanted columns in that header, -1 if absent."""
+    text = F.regexp_replace("csv_text", "^\N{BYTE ORDER MARK}", "")
+    positions = (F.zeroifnull(F.array_position("header", name)).cast("int") - 1 for name in WANTED_COLUMNS)
+    records = F.posexplode_outer(drop(F.col("lines"), 1)).alias("record_no", "line")
+    return (
+        files.withColumn("lines", F.filter(F.split(text, "[\r\n]+"), lambda line: ~is_blank(line)))
+        .withColumn("header", F.transform(csv_fields(F.get("lines", 0)), unquote))
+        .withColumns({"absent": F.col("csv_text").isNull(), "positions": F.array(*positions)})
+        .select(*FILE, "absent", "positions", records)
+    )
+
+
 def parse_records(files: DataFrame) -> DataFrame:
     """One row per record, with ``record_no, ts, temperature, humidity`` and ``flaw``, an index into ``FLAWS``.
 
-    Each file is read by its own header. A file without records keeps one row, whose ``record_no`` is null.
+    Each file is read by its own header, and a long one by many tasks. A file without records keeps one row,
+    whose ``record_no`` is null.
     """
-    identity = ["file_id", "city", "file_name"]
-    lines = F.filter(F.split(F.regexp_replace("csv_text", "^\N{BYTE ORDER MARK}", ""), "[\r\n]+"), lambda line: ~is_blank(line))
-    split = files.select(*identity, lines.alias("lines"))
-    headed = split.withColumn("header", F.transform(csv_fields(F.get("lines", 0)), unquote))
-    positions = F.array(*(F.zeroifnull(F.array_position("header", name)).cast("int") - 1 for name in WANTED_COLUMNS))
-    located = headed.select(*identity, "lines", F.col("lines").isNull().alias("absent"), positions.alias("positions"))
-    body = F.posexplode_outer(F.slice("lines", 2, F.size("lines"))).alias("record_no", "line")
-    records = spread(located.select(*identity, "absent", "positions", body), ["file_id", "record_no"])
-
-    texts = {name: unquote(F.get("fields", F.col("positions")[i])) for i, name in enumerate(("time", "first", "second"))}
-    values = computed_once(ts=parse_time("time"), temperature=parse_number("first"), humidity=parse_number("second"))
-    bad_number = (F.col("temperature").isNull() & ~is_blank(F.col("first"))) | (
-        F.col("humidity").isNull() & ~is_blank(F.col("second"))
-    )
+    parsers = {"ts": parse_time, "temperature": parse_number, "humidity": parse_number}
+    texts = {f"{name}_text": unquote(F.get("fields", F.col("positions")[i])) for i, name in enumerate(parsers)}
+
+    def is_garbled(name: str) -> Column:
+        return F.col(name).isNull() & ~is_blank(F.col(f"{name}_text"))
+
     flaw = (
         F.when(F.col("absent"), FLAWS.index("missing_file"))
         .when(F.array_min("positions") < 0, FLAWS.index("missing_column"))
         .when(F.col("record_no").isNotNull() & F.col("ts").isNull(), FLAWS.index("bad_time"))
-        .when(bad_number, FLAWS.index("bad_number"))
+        .when(is_garbled("temperature") | is_garbled("humidity"), FLAWS.index("bad_number"))
+    )
+    return (
+        spread(_record_lines(files), ["file_id", "record_no"])
+        .withColumn("fields", csv_fields("line"))
+        .withColumns(texts)
+        .select("*", computed_once(**{name: parse(f"{name}_text") for name, parse in parsers.items()}))
+        .select(*FILE, "record_no", *parsers, flaw.alias("flaw"))
     )
-    parsed = records.withColumn("fields", csv_fields("line")).withColumns(texts).select("*", values)
-    return parsed.select(*identity, "record_no", "ts", "temperature", "humidity", flaw.alias("flaw"))
 
 
 def readable_records(records: DataFrame) -> DataFrame:
     """The records of the files that have no flaw anywhere."""
-    flawed = records.where(F.col("flaw").isNotNull()).select("file_id").distinct()
-    return records.where(F.col("ts").isNotNull()).join(flawed, "file_id", "left_anti")
+    flawed = records.where(F.col("flaw").isNotNull()).select(DELIVERY).distinct()
+    return records.where(F.col("ts").isNotNull()).join(flawed, DELIVERY, "left_anti")
 
 
 def audit(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Judge each file alone: its first flaw, else ``repeated_key``, ``stored_key`` against ``stored``, or ``ok``."""
-    times = records.groupBy("file_id", "file_name", *KEY).agg(F.count("record_no").alias("n"), F.min("flaw").alias("flaw"))
+    times = records.groupBy(*FILE, "ts").agg(F.count("record_no").alias("n"), F.min("flaw").alias("flaw"))
     checked = times.join(stored.select(*KEY, F.lit(True).alias("stored")), KEY, "left")
     verdict = (
         F.when(F.min("flaw").isNotNull(), F.lit(list(FLAWS))[F.min("flaw")])
@@ -64,7 +80,7 @@ def audit(records: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.bool_or("stored"), "stored_key")
         .otherwise("ok")
     )
-    return checked.groupBy("file_id", "city", "file_name").agg(
+    return checked.groupBy(FILE).agg(
         verdict.alias("verdict"),
         F.sum("n").alias("n_records"),
         F.when(F.min("flaw").isNull(), F.min("ts")).alias("first_ts"),
@@ -86,11 +102,11 @@ def _refuse_in_order(claims: pa.Table) -> pa.Table:
             taken.update(times)
         else:
             refused.append(file_id)
-    return pa.table({"file_id": pa.array(refused, pa.int64())})
+    return pa.table({"file_id": pa.array(refused, pa.int64()), "city": claims["city"][: len(refused)]})
 
 
 def overlapping_files(claims: DataFrame, max_claims: int = MAX_CLAIMS_PER_TASK) -> DataFrame:
-    """The ``file_id`` of each file that shares a key with an earlier file that loads; refused files block nothing.
+    """``file_id, city`` of each file that shares a key with an earlier one that loads; refused files block nothing.
 
     ``claims`` holds ``file_id, city, ts`` of files that are sound by themselves. Whether a file loads can
     hang on a chain of earlier ones, so one task per city walks the contested keys in delivery order. While
@@ -98,11 +114,11 @@ def overlapping_files(claims: DataFrame, max_claims: int = MAX_CLAIMS_PER_TASK)
     """
     ship_task_code()
     claims = materialize(_contested(claims))
-    refused = claims.select("file_id").limit(0)
+    refused = claims.select(DELIVERY).limit(0)
     while (claims.groupBy("city").count().agg(F.max("count")).first()[0] or 0) > max_claims:
-        preceded = claims.where(F.col("file_id") != F.col("first_file")).select("file_id").distinct()
-        won = claims.join(preceded, "file_id", "left_anti").select(KEY)
-        beaten = claims.where(F.col("file_id") != F.col("first_file")).join(won, KEY, "left_semi").select("file_id")
+        preceded = claims.where(F.col("file_id") != F.col("first_file")).select(DELIVERY).distinct()
+        won = claims.join(preceded, DELIVERY, "left_anti").select(KEY)
+        beaten = claims.where(F.col("file_id") != F.col("first_file")).join(won, KEY, "left_semi").select(DELIVERY)
         refused = materialize(refused.union(beaten).distinct())
-        claims = materialize(_contested(claims.join(refused, "file_id", "left_anti")))
-    return refused.union(claims.groupBy("city").applyInArrow(_refuse_in_order, "file_id bigint"))
+        claims = materialize(_contested(claims.join(refused, DELIVERY, "left_anti")))
+    return refused.union(claims.groupBy("city").applyInArrow(_refuse_in_order, "file_id bigint, city string"))

@@ -4,14 +4,14 @@ A good line is ``sensor_id;sensor_type;location;lat;lon;timestamp;value_type;val
 if its time and value are well formed and its value type is one of the loaded metrics. Repeats count.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorcast.functions.text import parse_number, parse_time
 from sensorcast.functions.values import computed_once, in_range
 from sensorcast.operators.cleaning import clean_days
 from sensorcast.operators.readings import conform
-from sensorcast.runtime import broadcast_if_small, materialize
+from sensorcast.runtime import broadcast_if_small
 from sensorcast.settings import HISTORY_SOURCE, LOG_SUFFIX, LOGGED_METRICS, METRICS
 
 # Positions of the fields that are read, from 0, and the number of fields in a full line.
@@ -69,7 +69,8 @@ def timed_lines(lines: DataFrame) -> DataFrame:
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file, whether it is ``ignored``, ``corrupt`` or ``read``, and where a read file's lines are lost."""
     fates = ["n_bad_time", "n_other_metric", "n_bad_value", "n_measurements"]
-    fate = F.when(F.col("ts").isNull(), 0).when(F.col("metric").isNull(), 1).when(F.col("value").isNull(), 2).otherwise(3)
+    faults = (F.when(F.col(field).isNull(), i) for i, field in enumerate(("ts", "metric", "value")))
+    fate = F.coalesce(*faults, F.lit(fates.index("n_measurements")))
     measured_at = F.when(_is_measurement(), F.col("ts"))
     tallies = (
         parse_lines(lines)
@@ -93,17 +94,24 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 
 def copied_files(lines: DataFrame) -> DataFrame:
-    """The log files that hold the same lines as an ``original`` of their city: the first such file by name.
+    """The files with measurements that a file of their city holds whose name sorts earlier: the ``original``.
 
-    Files are compared by two sums of line hashes, which combine before the shuffle and ignore line order.
+    A file is compared with the first holder of each measurement only, never with every other file.
     """
-    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "line").cast("decimal(20,0)") for seed in (1, 2)}
-    content = ["city", "n_lines", *hashes]
-    sums = (F.sum(line_hash).alias(name) for name, line_hash in hashes.items())
-    files = lines.where(_is_log()).groupBy(FILE).agg(F.count("*").alias("n_lines"), *sums)
-    files = materialize(files)
-    originals = files.groupBy(content).agg(F.min("file_name").alias("original"))
-    return files.join(originals, content).where(F.col("file_name") != F.col("original")).select(*FILE, "original", "n_lines")
+    measurement = ["city", "sensor_id", "ts", "metric", "value"]
+    held = parse_lines(lines.where(_is_log())).where(_is_measurement()).groupBy(*measurement, "file_name").count()
+    first_holder = F.min("file_name").over(Window.partitionBy(measurement))
+    is_copy = F.col("first_holder") != F.col("file_name")
+    return (
+        held.withColumn("first_holder", first_holder)
+        .groupBy(FILE)
+        .agg(
+            F.min("first_holder").alias("original"),
+            F.sum("count").alias("n_measurements"),
+            F.sum(F.when(is_copy, F.col("count"))).alias("n_copied"),
+        )
+        .where(F.col("n_copied") > 0)
+    )
 
 
 def pivot_metrics(measured: DataFrame) -> DataFrame:
@@ -137,7 +145,7 @@ def history_rows(digested: DataFrame) -> DataFrame:
 
 
 def instant_sums(measured: DataFrame) -> DataFrame:
-    """Per city and instant, ``<metric>`` as a sum and ``n_<metric>`` as a count, so that later files can add to both."""
+    """Per city and instant, the sum ``<metric>`` and the count ``n_<metric>``, which later files can add to."""
     values = {metric: F.when(F.col("metric") == metric, F.col("value")) for metric in METRICS}
     return measured.groupBy("city", "ts").agg(
         *(F.sum(value).alias(metric) for metric, value in values.items()),

@@ -30,7 +30,7 @@ def _has_three_instants() -> Column:
 
 
 def device_health(measured: DataFrame) -> DataFrame:
-    """Per device and metric: impossible values, days stuck on one value over three instants, and the longest silence."""
+    """Per device and metric: impossible values, the longest silence, and days stuck on one value for three instants."""
     device = ["city", "sensor_id", "metric"]
     days = measured.groupBy(*device, F.to_date("ts").alias("day")).agg(
         F.count("*").alias("n"),
@@ -76,9 +76,11 @@ def coverage(measured: DataFrame) -> DataFrame:
     days = measured.groupBy(F.to_date("ts").alias("day")).agg(
         F.count("*").alias("n"), *(F.hll_sketch_agg(item, SKETCH_BITS).alias(name) for name, item in counted.items())
     )
-    periods = days.withColumn("month", F.trunc("day", "month")).unpivot(["n", *counted], ["day", "month"], "grain", "period_start")
+    dated = days.withColumn("month", F.trunc("day", "month"))
+    periods = dated.unpivot(["n", *counted], ["day", "month"], "grain", "period_start")
     return periods.groupBy("grain", "period_start").agg(
-        F.sum("n").alias("n_measurements"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
+        F.sum("n").alias("n_measurements"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
     )
 
 

@@ -9,7 +9,12 @@ ID_LANES = 4096
 
 
 def as_of(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, value: str, block: Callable[[str], Column] = F.to_date
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    value: str,
+    block: Callable[[str], Column] = F.to_date,
 ) -> DataFrame:
     """Give each probe the greatest ``value`` among its key's events whose ``at`` is not after its own.
 
@@ -30,7 +35,9 @@ def as_of(
     return within.join(inherited, blocks).select(*probes.columns, F.greatest(value, "inherited").alias(value))
 
 
-def with_new_ids(rows: DataFrame, name: str, stored: DataFrame, unit: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+def with_new_ids(
+    rows: DataFrame, name: str, stored: DataFrame, unit: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
     """Add a column of unique ids above all in the same column of ``stored``, rising by ``order`` within a unit.
 
     Units are hashed into lanes that count independently and interleave. Ids therefore have holes, need no

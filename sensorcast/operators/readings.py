@@ -39,7 +39,7 @@ def corrections(live: DataFrame, stored: DataFrame) -> DataFrame:
     A stored row takes the live temperature and humidity, nulls too, and keeps its other columns.
     """
     old = stored.select(*KEY, F.struct(*METRICS, "source").alias("old"))
-    same = F.col("temperature").eqNullSafe(F.col("old.temperature")) & F.col("humidity").eqNullSafe(F.col("old.humidity"))
+    same = F.struct("temperature", "humidity") == F.struct("old.temperature", "old.humidity")
     kept = {name: F.coalesce(F.col("old")[name], name) for name in ("pm2_5", "pm10", "source")}
     change = F.when(F.col("old").isNull(), "inserted").when(~same, "updated")
     return live.join(old, KEY, "left").withColumns({**kept, "change": change}).drop("old").dropna(subset=["change"])
@@ -60,7 +60,8 @@ def implausible_temperatures(readings: DataFrame, keys: Sequence[str] = ("city",
     """The temperatures outside the valid range, grouped by the ``likely_unit`` in which they would lie inside it."""
     value = F.col("temperature")
     conversions = {"fahrenheit": (value - 32) / 1.8, "kelvin": value - 273.15}
-    unit = F.coalesce(*(F.when(in_range(celsius, "temperature"), name) for name, celsius in conversions.items()), F.lit("unknown"))
+    fitting = (F.when(in_range(celsius, "temperature"), name) for name, celsius in conversions.items())
+    unit = F.coalesce(*fitting, F.lit("unknown"))
     outside = readings.where(is_finite(value) & ~in_range(value, "temperature"))
     return outside.groupBy(*keys, unit.alias("likely_unit")).agg(
         F.count("*").alias("n_readings"),

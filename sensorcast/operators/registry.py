@@ -31,9 +31,11 @@ def stages(versions: DataFrame, promotions: DataFrame) -> DataFrame:
         (-F.max("promotion_id") - 1).alias("countdown"),
     )
     # With the ids negated, the latest promotion so far is the first one that follows.
-    log = promotions.withColumn("countdown", -F.col("promotion_id")).withColumn("next", F.struct("countdown", "promoted_at"))
+    countdown = (-F.col("promotion_id")).alias("countdown")
+    log = promotions.select("city", countdown, F.struct(countdown, "promoted_at").alias("next"))
     followed = as_of(promoted, log, ["city"], "countdown", "next", block=lambda ids: F.shiftright(ids, 16))
-    stage = F.when(F.col("n_promotions").isNull(), "None").when(F.col("next").isNull(), "Production").otherwise("Archived")
+    never_promoted, still_serving = F.col("n_promotions").isNull(), F.col("next").isNull()
+    stage = F.when(never_promoted, "None").when(still_serving, "Production").otherwise("Archived")
     return versions.join(followed, VERSION, "left").select(
         *VERSION,
         stage.alias("stage"),

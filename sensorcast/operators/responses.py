@@ -23,7 +23,7 @@ def classify(responses: DataFrame) -> DataFrame:
     """
     parsed = responses.select("*", computed_once(document=parse_json_document("body")))
     main = F.try_variant_get("document", "$[0].main", "variant")
-    fields = {column: F.try_variant_get("document", f"$[0].main.{key}", "variant") for key, column in BODY_FIELDS.items()}
+    fields = {column: F.try_variant_get(main, f"$.{key}", "variant") for key, column in BODY_FIELDS.items()}
     temperature, humidity = fields.values()
 
     def is_number_or_null(field: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorcast.functions.arrays import dot
 from sensorcast.functions.sarima import absorbed_errors, forecast_path, impulse_response, lag_weights
-from sensorcast.functions.values import computed_once
+from sensorcast.functions.values import computed_once, denoise
 from sensorcast.operators.series import fill_since_previous, in_day_order, observed, with_previous
 from sensorcast.runtime import spread
 from sensorcast.settings import CITY, HORIZON
@@ -20,7 +20,9 @@ from sensorcast.settings import CITY, HORIZON
 Z_95 = 1.96
 
 
-def unseen_days(models: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature") -> DataFrame:
+def unseen_days(
+    models: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature"
+) -> DataFrame:
     """``keys, version_no, day, value, n_readings`` for each day with data after a model's ``last_day``.
 
     Gaps are filled linearly. A gap that follows ``last_day`` leans on that day's readings after midnight,
@@ -42,19 +44,26 @@ def unseen_days(models: DataFrame, readings: DataFrame, keys: Sequence[str] = CI
     is_new = F.col("day") > F.col("last_day")
     usable = F.when(is_new, F.col("whole_day")).when(F.col("day") == F.col("last_day"), F.col("rest_of_day"))
     known = days.join(clocks, list(keys)).withColumn(value, usable).where(F.col(value).isNotNull())
-    anchored = with_previous(known, [*keys, "version_no"], value).withColumns(
-        {"previous_day": F.coalesce("previous_day", "last_day"), "previous_value": F.coalesce("previous_value", "remembered")}
+    anchored = (
+        with_previous(known, [*keys, "version_no"], value)
+        .withColumn("previous_day", F.coalesce("previous_day", "last_day"))
+        .withColumn("previous_value", F.coalesce("previous_value", "remembered"))
     )
     return fill_since_previous(anchored.where(is_new), value).select(*keys, "version_no", "day", value, "n_readings")
 
 
-def with_unseen_days(models: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature") -> DataFrame:
+def with_unseen_days(
+    models: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature"
+) -> DataFrame:
     """Add each model's ``new_values``, and the ``filled_days`` among them, which had no readings."""
     model = [*keys, "version_no"]
-    arrays = {"new_values": in_day_order(value), "filled_days": F.collect_list(F.when(F.col("n_readings") == 0, F.col("day")))}
+    arrays = {
+        "new_values": in_day_order(value),
+        "filled_days": F.collect_list(F.when(F.col("n_readings") == 0, F.col("day"))),
+    }
     unseen = unseen_days(models, readings, keys, value).groupBy(model)
-    packed = unseen.agg(*(array.alias(name) for name, array in arrays.items()))
-    return spread(models.join(packed, model, "left"), model).withColumns({name: F.coalesce(name, F.array()) for name in arrays})
+    packed = models.join(unseen.agg(*(array.alias(name) for name, array in arrays.items())), model, "left")
+    return spread(packed, model).withColumns({name: F.coalesce(name, F.array()) for name in arrays})
 
 
 def with_weights(models: DataFrame) -> DataFrame:
@@ -66,31 +75,31 @@ def with_history(models: DataFrame) -> DataFrame:
     """Absorb ``new_values``. ``history`` then holds all ``values`` and ``errors``, new and remembered, newest first."""
     values = F.concat(F.reverse("new_values"), "last_values")
     errors = absorbed_errors(F.col("weights"), values, F.col("last_errors"), F.size("new_values"))
-    return with_weights(models).select("*", computed_once(history=F.struct(values.alias("values"), errors.alias("errors"))))
-
-
-def _state_after(n_days: Column) -> dict[str, Column]:
-    """The state of a model ``with_history`` when it had absorbed ``n_days`` of the new days."""
-    start = F.size("new_values") - n_days + 1
-    return {
-        "days_absorbed": n_days,
-        "last_day": F.date_add("last_day", n_days),
-        "last_values": F.slice("history.values", start, F.size("last_values")),
-        "last_errors": F.slice("history.errors", start, F.size("last_errors")),
-    }
+    history = F.struct(values.alias("values"), errors.alias("errors"))
+    return with_weights(models).select("*", computed_once(history=history))
 
 
 def roll_forward(models: DataFrame) -> DataFrame:
     """Move each model's state past all of its ``new_values``, and count them in ``days_absorbed``."""
-    return with_history(models).withColumns(_state_after(F.size("new_values"))).drop("history", "new_values", "filled_days")
+    n_new, errors = F.size("new_values"), F.slice("history.errors", 1, F.size("last_errors"))
+    state = {
+        "days_absorbed": n_new,
+        "last_day": F.date_add("last_day", n_new),
+        "last_values": F.slice("history.values", 1, F.size("last_values")),
+        "last_errors": F.when(n_new > 0, F.transform(errors, denoise)).otherwise(errors),
+    }
+    return with_history(models).withColumns(state).drop("history", "new_values", "filled_days")
 
 
 def forecast(models: DataFrame, steps: int = HORIZON) -> DataFrame:
-    """One row per model and ``horizon``, with ``forecast_date`` and ``predicted``. Dates follow the model, not today."""
+    """One row per model and ``horizon``, with ``predicted`` and a ``forecast_date`` counted from the model's day."""
     path = forecast_path(F.col("weights"), F.col("last_values"), F.col("last_errors"), steps)
-    days = with_weights(models).select("*", F.posexplode(F.coalesce(path, F.lit([None] * steps))).alias("ahead", "predicted"))
-    horizon = F.col("ahead") + 1
-    return days.withColumns({"horizon": horizon, "forecast_date": F.date_add("last_day", horizon)}).drop("ahead")
+    return (
+        with_weights(models)
+        .select("*", F.posexplode(F.coalesce(path, F.lit([None] * steps))).alias("horizon", "predicted"))
+        .withColumn("horizon", F.col("horizon") + 1)
+        .withColumn("forecast_date", F.date_add("last_day", "horizon"))
+    )
 
 
 def std_error() -> Column:

@@ -28,7 +28,9 @@ def _entries(**values: Column) -> Column:
     return F.map_filter(F.create_map(*pairs), lambda _, value: value.isNotNull())
 
 
-def _runs(rows: DataFrame, experiment: str, name: str, start_time: datetime, finished: Column, **maps: Column) -> DataFrame:
+def _runs(
+    rows: DataFrame, experiment: str, name: str, start_time: datetime, finished: Column, **maps: Column
+) -> DataFrame:
     return rows.select(
         "run_id",
         "city",

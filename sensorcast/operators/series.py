@@ -23,7 +23,9 @@ def observed(readings: DataFrame, value: str = "temperature", time: str = "ts")
     return readings.where(is_finite(value) & F.col(time).isNotNull()).withColumn("day", F.to_date(time))
 
 
-def daily_means(readings: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature", time: str = "ts") -> DataFrame:
+def daily_means(
+    readings: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature", time: str = "ts"
+) -> DataFrame:
     """The plain mean and ``n_readings`` of each day that has any; every reading weighs the same."""
     days = observed(readings, value, time).groupBy(*keys, "day")
     return days.agg(F.avg(value).alias(value), F.count("*").alias("n_readings"))
@@ -35,7 +37,9 @@ def daily_metric_means(readings: DataFrame, keys: Sequence[str] = CITY, metrics:
     return days.agg(*(F.avg(finite(metric)).alias(metric) for metric in metrics)).dropna("all", subset=list(metrics))
 
 
-def plausible_daily_means(readings: DataFrame, keys: Sequence[str] = CITY, metrics: Sequence[str] = METRICS) -> DataFrame:
+def plausible_daily_means(
+    readings: DataFrame, keys: Sequence[str] = CITY, metrics: Sequence[str] = METRICS
+) -> DataFrame:
     """``metric, day, value`` for every daily mean inside its metric's valid range."""
     means = daily_metric_means(readings, keys, metrics).repartition(*keys)
     long = means.select(*keys, "day", by_metric({metric: F.col(metric) for metric in metrics}))
@@ -49,7 +53,9 @@ def with_previous(daily: DataFrame, keys: Sequence[str] = CITY, value: str = "te
     )
 
 
-def fill_since_previous(daily: DataFrame, value: str = "temperature", counts: Sequence[str] = ("n_readings",)) -> DataFrame:
+def fill_since_previous(
+    daily: DataFrame, value: str = "temperature", counts: Sequence[str] = ("n_readings",)
+) -> DataFrame:
     """Before each row of ``with_previous``, insert the missing days on the line from the previous row."""
     span = F.coalesce(F.datediff("day", "previous_day"), F.lit(1))
     steps = daily.withColumn("span", span).withColumn("step", F.explode(F.sequence(F.lit(1), "span")))
@@ -71,7 +77,9 @@ def fill_calendar(
     return fill_since_previous(with_previous(daily, keys, value), value, counts)
 
 
-def daily_series(readings: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature", time: str = "ts") -> DataFrame:
+def daily_series(
+    readings: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature", time: str = "ts"
+) -> DataFrame:
     """``keys, day, value, n_readings, is_imputed`` for every day from a series' first reading to its last.
 
     Null is a key like any other, and no keys at all pool every reading into one series.
@@ -110,11 +118,17 @@ def gap_coverage(holes: DataFrame, offered: DataFrame, keys: Sequence[str] = CIT
     return (
         days.join(offers, day_key, "left")
         .groupBy(*keys, "first_missing", "last_missing", "n_days")
-        .agg(F.count("covered").alias("n_covered"), F.min(still_open).alias("first_open"), F.max(still_open).alias("last_open"))
+        .agg(
+            F.count("covered").alias("n_covered"),
+            F.min(still_open).alias("first_open"),
+            F.max(still_open).alias("last_open"),
+        )
     )
 
 
-def revised_days(series: DataFrame, touched: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature") -> DataFrame:
+def revised_days(
+    series: DataFrame, touched: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature"
+) -> DataFrame:
     """The rows of a daily series that must be rewritten once the daily means ``touched`` are put into it.
 
     These are the touched days and the filled days that lean on them. Each comes with its ``old_<value>``

@@ -86,4 +86,5 @@ def winning_points(points: DataFrame, decisions: DataFrame, trial: Sequence[str]
     """The test series of every winner that passed, with its signed ``error``."""
     passed = decisions.where(F.col("quality_check") == PASSED)
     kept = points.select(*trial, "candidate", "test_day", "actual", "predicted").distinct()
-    return kept.join(passed, [*trial, "candidate"], "left_semi").withColumn("error", F.col("predicted") - F.col("actual"))
+    error = F.col("predicted") - F.col("actual")
+    return kept.join(passed, [*trial, "candidate"], "left_semi").withColumn("error", error)

@@ -54,12 +54,12 @@ def run_cycle(warehouse: Warehouse, folders: FeedFolders, now: datetime | None =
 
     Only cities that pass this cycle's validation are trained; the others go on with the model they have.
     """
-    spark = warehouse.spark
+    spark, table = warehouse.spark, warehouse.readings
     now = now or _unfinished_cycle(warehouse) or datetime.now()
     steps = {
-        "history": lambda: loading.load_log_folder(folders.logs, warehouse.readings),
-        "gap_fill": lambda: loading.load_gap_deliveries(feeds.read_gap_folder(spark, folders.gap_fill), warehouse.readings),
-        "observations": lambda: loading.load_response_folder(folders.responses, warehouse.readings, warehouse.quarantine),
+        "history": lambda: loading.load_log_folder(folders.logs, table),
+        "gap_fill": lambda: loading.load_gap_deliveries(feeds.read_gap_folder(spark, folders.gap_fill), table),
+        "observations": lambda: loading.load_response_folder(folders.responses, table, warehouse.quarantine),
         "validation": lambda: validation.validate(warehouse, now),
         "training": lambda: training.train(warehouse, now, _of_cycle(warehouse.runs.read(), runs.VALIDATION, now)),
         "forecast": lambda: forecasting.forecast(warehouse, now),
@@ -83,13 +83,16 @@ def summarise(warehouse: Warehouse, now: datetime) -> DataFrame:
     earlier_promotions = promotions.join(_of_cycle(versions, runs.PRODUCTION, now), VERSION, "left_anti")
     check = F.coalesce(runs.param("quality_check"), F.lit(trials.ERROR))
     batch = warehouse.forecasts.read(now.date(), now.date()).where(F.col("created_at") == wall_time(now))
+    by_date = batch.withColumnRenamed("forecast_date", "day")
+
+    def serving(promoted: DataFrame, name: str) -> DataFrame:
+        return registry.production_models(versions, promoted).select("city", F.col("version_no").alias(name))
+
     facts = [
         _of_cycle(warehouse.runs.read(), runs.VALIDATION, now).select("city", check.alias("quality_check")),
-        registry.production_models(versions, earlier_promotions).select("city", F.col("version_no").alias("old_version")),
-        registry.production_models(versions, promotions).select("city", F.col("version_no").alias("serving_version")),
-        batch.withColumnRenamed("forecast_date", "day")
-        .groupBy("city")
-        .agg(series.in_day_order("predicted_temperature").alias("forecasts")),
+        serving(earlier_promotions, "old_version"),
+        serving(promotions, "serving_version"),
+        by_date.groupBy("city").agg(series.in_day_order("predicted_temperature").alias("forecasts")),
     ]
     cities = series.spans(series.observed(warehouse.readings.read()))
     for fact in facts:

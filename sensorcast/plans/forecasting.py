@@ -37,7 +37,8 @@ def forecast(warehouse: Warehouse, now: datetime | None = None, steps: int = HOR
         F.lit(FORECAST_LABEL).alias("model_version"),
         wall_time(now or datetime.now()).alias("created_at"),
     )
-    batch = materialize(with_new_ids(days, "id", warehouse.forecasts.read(), ["city"], ["horizon"]).select("id", *days.columns))
+    numbered = with_new_ids(days, "id", warehouse.forecasts.read(), ["city"], ["horizon"])
+    batch = materialize(numbered.select("id", *days.columns))
     warehouse.forecasts.append_absent(batch, unit=["city", "created_at"])
     unserved = materialize(warehouse.readings.read().select("city").distinct()).join(batch, "city", "left_anti")
     return finish("forecast", batch, {"cities_without_model": unserved}, forecasts=batch)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.operators import gap_files, logs, readings, responses, series
+from sensorcast.operators.gap_files import DELIVERY
 from sensorcast.operators.readings import KEY
 from sensorcast.plans.results import JobResult, finish
 from sensorcast.runtime import materialize
@@ -67,11 +68,12 @@ def load_gap_deliveries(deliveries: DataFrame, table: StoredTable) -> JobResult:
     """Load gap-fill files in order of delivery, each whole or not at all, with their values unchecked."""
     records = materialize(gap_files.parse_records(deliveries))
     verdicts = materialize(gap_files.audit(records, table.matching(records)))
-    sound = records.where(F.col("ts").isNotNull()).join(verdicts.where(F.col("verdict") == "ok"), "file_id", "left_semi")
+    sound_files = verdicts.where(F.col("verdict") == "ok")
+    sound = records.where(F.col("ts").isNotNull()).join(sound_files, DELIVERY, "left_semi")
     overlapping = materialize(gap_files.overlapping_files(sound))
-    loaded = materialize(readings.conform(sound.join(overlapping, "file_id", "left_anti"), GAP_FILL_SOURCE, ["file_id"]))
-    table.append(loaded, unit=["file_id"])
-    too_late = verdicts.join(overlapping, "file_id", "left_semi").withColumn("verdict", F.lit("earlier_file"))
+    loaded = materialize(readings.conform(sound.join(overlapping, DELIVERY, "left_anti"), GAP_FILL_SOURCE, ["file_id"]))
+    table.append(loaded, unit=DELIVERY)
+    too_late = verdicts.join(overlapping, DELIVERY, "left_semi").withColumn("verdict", F.lit("earlier_file"))
     refused = verdicts.where(F.col("verdict") != "ok").unionByName(too_late)
     return finish("load gap fill", loaded, {"refused_files": refused}, files_found=verdicts, rows_loaded=loaded)
 

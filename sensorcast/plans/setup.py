@@ -23,7 +23,8 @@ def set_up(warehouse: Warehouse, database: str) -> None:
     a table, to point the catalog at the table's new folder.
     """
     spark = warehouse.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION ?", [files.qualified(spark, warehouse.root)])
+    root = files.qualified(spark, warehouse.root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION ?", [root])
     spark.sql(f"DROP TABLE IF EXISTS {sql_name(database, LEGACY_TABLE)}")
     for table in (warehouse.readings, warehouse.forecasts):
         name, folder = sql_name(database, table.layout.name), files.qualified(spark, table.folder)

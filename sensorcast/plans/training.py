@@ -22,7 +22,8 @@ def promote(versions: DataFrame, warehouse: Warehouse, now: datetime | None = No
     A promotion is a single appended row, so a city never has two production models or loses its only one.
     """
     stamped = versions.select(*VERSION, wall_time(now or datetime.now()).alias("promoted_at"))
-    promotions = materialize(with_new_ids(stamped, "promotion_id", warehouse.promotions.read(), ["city"], ["version_no"]))
+    log = warehouse.promotions.read()
+    promotions = materialize(with_new_ids(stamped, "promotion_id", log, ["city"], ["version_no"]))
     warehouse.promotions.append(promotions)
     return promotions
 
@@ -36,7 +37,8 @@ def train(warehouse: Warehouse, now: datetime | None = None, validations: DataFr
     now = now or datetime.now()
     versions, promotions = warehouse.versions.read(), warehouse.promotions.read()
     packed = series.pack(series.daily_series(warehouse.readings.read()))
-    fits = fitting.fit_models(runs.with_validated_orders(packed, warehouse.runs.read() if validations is None else validations))
+    run_log = warehouse.runs.read() if validations is None else validations
+    fits = fitting.fit_models(runs.with_validated_orders(packed, run_log))
 
     succeeded = F.col("loglik").isNotNull()
     outcome = F.when(succeeded, "promoted").when(F.col("outcome") == "ok", "fit_failed").otherwise(F.col("outcome"))
@@ -66,7 +68,11 @@ def resume_promotions(warehouse: Warehouse, now: datetime | None = None) -> JobR
 
 
 def fit_and_store(
-    readings: DataFrame, table: StoredTable, order: Sequence[int], seasonal_order: Sequence[int], min_days: int = MIN_DAYS
+    readings: DataFrame,
+    table: StoredTable,
+    order: Sequence[int],
+    seasonal_order: Sequence[int],
+    min_days: int = MIN_DAYS,
 ) -> JobResult:
     """Fit one pair of orders to every city, outside the registry, and store the fits ready to forecast."""
     packed = series.pack(series.daily_series(readings), min_days=min_days)

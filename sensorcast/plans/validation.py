@@ -60,8 +60,8 @@ def validate(
     packed = materialize(series.pack(series.daily_series(warehouse.readings.read())))
     held_out = series.hold_out(packed.where(F.col("n_days") >= min_days))
     incumbents = registry.production_models(warehouse.versions.read(), warehouse.promotions.read())
-    points = backtests.trial_points(held_out, incumbents).withColumn("run_id", runs.run_id(runs.VALIDATION, wall_time(now)))
-    points = materialize(points)
+    run_id = runs.run_id(runs.VALIDATION, wall_time(now))
+    points = materialize(backtests.trial_points(held_out, incumbents).withColumn("run_id", run_id))
 
     trial = [*CITY, "run_id", "series_days"]
     decisions = materialize(trials.decide(trials.score_candidates(points, trial), trial, min_gain, max_mae))
@@ -101,7 +101,7 @@ def log_trials(points: DataFrame, warehouse: Warehouse, now: datetime | None = N
 
 
 def keep_winning_backtests(points: DataFrame, warehouse: Warehouse) -> JobResult:
-    """Store the test series of each passed trial's winner once, under the id of the run that ``log_trials`` gives it."""
+    """Store the test series of each passed trial's winner once, under the run id that ``log_trials`` gives it."""
     decisions = trials.decide(trials.score_candidates(points))
     evidence = materialize(_with_trial_run_id(trials.winning_points(points, decisions)))
     warehouse.backtests.append_absent(evidence, unit=["run_id"])

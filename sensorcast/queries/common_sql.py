@@ -66,7 +66,7 @@ log_lines AS (
              WHEN f[7] = 'P1' THEN 'pm10' END AS metric
     FROM (SELECT *, string_split(line, ';') AS f FROM sensor_log_lines)),
 measurements AS (
-    SELECT city, sensor_id, ts, metric, value FROM log_lines
+    SELECT city, file_name, sensor_id, ts, metric, value FROM log_lines
     WHERE file_name LIKE '%.csv' AND ts IS NOT NULL AND metric IS NOT NULL AND value IS NOT NULL),
 log_days AS (
     SELECT city, metric, ts::DATE AS day, avg(mean) AS y, sum(n)::BIGINT AS n

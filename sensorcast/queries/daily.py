@@ -15,7 +15,8 @@ def daily_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same gap-free series for other keys and values, here each user's events of each type."""
-    return series.daily_series(read_table(spark, data_dir, EVENTS), keys=["user_id", "event_type"], value="value", time="ts")
+    events = read_table(spark, data_dir, EVENTS)
+    return series.daily_series(events, keys=["user_id", "event_type"], value="value", time="ts")
 
 
 def pooled_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ centres AS (
     FROM days GROUP BY city HAVING count(*) >= 50
     UNION ALL
     SELECT city, step + 1, avg(h) FILTER (h <= (dry + wet) / 2 + 1e-9),
-        coalesce(avg(h) FILTER (h > (dry + wet) / 2 + 1e-9), wet), count(*) FILTER (h > (dry + wet) / 2 + 1e-9) AS now_wet
+        coalesce(avg(h) FILTER (h > (dry + wet) / 2 + 1e-9), wet),
+        count(*) FILTER (h > (dry + wet) / 2 + 1e-9) AS now_wet
     FROM centres JOIN days USING (city) GROUP BY city, step, wet, n_wet HAVING now_wet <> n_wet)
 SELECT city, CASE WHEN h > midpoint + 1e-9 THEN 'wet' ELSE 'dry' END AS regime, count(*)::INT AS n_days,
     avg(h) AS humidity, avg(t) AS temperature

@@ -34,7 +34,7 @@ def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copied_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log files that repeat another file of their city, and so give its devices a double say in the daily means."""
+    """Log files that repeat measurements of another file, and so give those a double say in the means."""
     return logs.copied_files(read_table(spark, data_dir, SENSOR_LOG_LINES))
 
 

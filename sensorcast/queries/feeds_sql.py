@@ -24,11 +24,16 @@ SELECT city, file_name, outcome, count(*) AS n_lines, count(*) FILTER (fate = 't
 FROM judged GROUP BY ALL
 """
 
-COPIED_LOG_FILES = """
-SELECT city, file_name, min(file_name) OVER (PARTITION BY city, lines) AS original, len(lines) AS n_lines
-FROM (SELECT city, file_name, list(line ORDER BY line) AS lines FROM sensor_log_lines
-      WHERE file_name LIKE '%.csv' GROUP BY ALL)
-QUALIFY file_name <> original
+COPIED_LOG_FILES = f"""
+WITH {LOG_LINES},
+traced AS (
+    SELECT city, file_name,
+        (SELECT min(file_name) FROM measurements o
+         WHERE o.city = m.city AND o.sensor_id = m.sensor_id AND o.ts = m.ts AND o.metric = m.metric
+           AND o.value = m.value AND o.file_name < m.file_name) AS earlier
+    FROM measurements m)
+SELECT city, file_name, min(earlier) AS original, count(*) AS n_measurements, count(earlier) AS n_copied
+FROM traced GROUP BY ALL HAVING n_copied > 0
 """
 
 PIVOT_SENSOR_METRICS = f"""

@@ -18,7 +18,8 @@ from sensorcast.sources.snapshot import read_table, read_tables, sandbox
 def backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trial candidate's mean absolute error over its whole test span and over its last three days."""
     scores = trials.score_candidates(read_table(spark, data_dir, BACKTEST_POINTS))
-    return scores.select("trial_id", "candidate", "city", "n_days", "first_day", "last_day", "n_broken", "mae", "recent_mae")
+    figures = "n_days", "first_day", "last_day", "n_broken", "mae", "recent_mae"
+    return scores.select("trial_id", "candidate", "city", *figures)
 
 
 def select_and_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the responses that give no reading, and return each with its reason."""
-    result = loading.quarantine_responses(read_table(spark, data_dir, API_RESPONSES), sandbox(spark, data_dir).quarantine)
+    quarantine = sandbox(spark, data_dir).quarantine
+    result = loading.quarantine_responses(read_table(spark, data_dir, API_RESPONSES), quarantine)
     return result.rows.select("response_id", "city", "received_at", "http_status", "reason")
 
 

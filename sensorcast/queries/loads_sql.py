@@ -2,7 +2,8 @@
 
 from sensorcast.queries.common_sql import GAP_FILES, HISTORY, RESPONSES, SERIES, filled
 
-_GAP_READING = "ts, city, temperature, humidity, NULL::DOUBLE AS pm2_5, NULL::DOUBLE AS pm10, 'visual_crossing' AS source"
+_GAP_READING = """
+    ts, city, temperature, humidity, NULL::DOUBLE AS pm2_5, NULL::DOUBLE AS pm10, 'visual_crossing' AS source"""
 
 LOAD_HISTORY = f"""
 WITH {HISTORY}

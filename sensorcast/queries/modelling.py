@@ -22,7 +22,10 @@ def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_sarima_models(
-    spark: SparkSession, data_dir: str, order: Sequence[int] = (1, 1, 1), seasonal_order: Sequence[int] = (1, 0, 0, SEASON)
+    spark: SparkSession,
+    data_dir: str,
+    order: Sequence[int] = (1, 1, 1),
+    seasonal_order: Sequence[int] = (1, 0, 0, SEASON),
 ) -> DataFrame:
     """Fit and store one pair of orders for every city, and return each fit's leading coefficients and scores."""
     table = sandbox(spark, data_dir).table(schemas.FITTED_MODELS)
@@ -56,7 +59,8 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search, fit and run a seasonal model for every metric of every city, not only for temperature."""
     keys = ["city", "metric"]
-    days = series.fill_calendar(series.plausible_daily_means(read_table(spark, data_dir, SENSOR_DATA)), keys, "value", ())
+    means = series.plausible_daily_means(read_table(spark, data_dir, SENSOR_DATA))
+    days = series.fill_calendar(means, keys, "value", counts=())
     return fitting.search_and_forecast(series.pack(days, keys, "value", MIN_DAYS), keys)
 
 

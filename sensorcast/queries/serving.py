@@ -37,7 +37,8 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored forecast beside the mean temperature that was then measured."""
     forecasts, actuals = _forecasts_and_actuals(spark, data_dir)
     paired = accuracy.with_actuals(accuracy.with_horizon(forecasts), actuals)
-    return paired.select("id", "city", "forecast_date", "horizon", "predicted_temperature", "actual", "n_readings", "error")
+    outcome = "predicted_temperature", "actual", "n_readings", "error"
+    return paired.select("id", "city", "forecast_date", "horizon", *outcome)
 
 
 def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,13 @@ T = TypeVar("T")
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-# What the jobs run best with. None of them changes a result, and a cluster's own value wins.
-SESSION_DEFAULTS = {
+# What the jobs run best with; none of these changes a result. The first are fixed when a session starts.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+STREAMING_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -25,11 +30,11 @@ SESSION_DEFAULTS = {
 
 
 def open_session() -> SparkSession:
-    """The running session, or a new one with the ``SESSION_DEFAULTS`` that the cluster leaves unset."""
+    """The running session, or a new one with those ``STREAMING_DEFAULTS`` that the cluster leaves unset."""
     if spark := SparkSession.getActiveSession():
         return spark
-    spark = SparkSession.builder.appName("sensorcast").getOrCreate()
-    for key, value in SESSION_DEFAULTS.items():
+    spark = SparkSession.builder.appName("sensorcast").config(map=STARTUP_SETTINGS).getOrCreate()
+    for key, value in STREAMING_DEFAULTS.items():
         if not spark.sparkContext.getConf().contains(key):
             spark.conf.set(key, value)
     return spark

@@ -63,7 +63,8 @@ def read_gap_files(spark: SparkSession, paths: Sequence[str], city: str) -> Data
         elif files.is_folder(spark, path):
             raise ValueError(f"{path} is a folder; name its files one by one.")
         else:
-            content = spark.read.text(path, wholetext=True).agg(F.coalesce(F.first("value"), F.lit("")).alias("csv_text"))
+            text_or_empty = F.coalesce(F.first("value"), F.lit("")).alias("csv_text")
+            content = spark.read.text(path, wholetext=True).agg(text_or_empty)
         labels = {"file_id": F.lit(file_id).cast("bigint"), "city": F.lit(city), "file_name": F.lit(path)}
         return content.withColumns(labels).select(*labels, "csv_text")
 
@@ -103,7 +104,9 @@ def _file_stream(spark: SparkSession, schema: str, max_files: int | None) -> Dat
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
-def follow_log_folder(spark: SparkSession, folder: str, city: str | None = None, max_files: int | None = None) -> DataFrame:
+def follow_log_folder(
+    spark: SparkSession, folder: str, city: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """``read_log_folder`` as a stream that takes each new file once."""
     reader = _file_stream(spark, _log_schema(city), max_files)
     return _log_lines(reader.text(folder, pathGlobFilter=f"*{LOG_SUFFIX}"), city)
@@ -120,11 +123,10 @@ def follow_table(spark: SparkSession, folder: str, layout: Layout, max_files: in
 
 
 def write_log_folder(lines: DataFrame, folder: str) -> None:
-    """Restore archived log lines as files in one folder per city."""
-    logs = lines.where(F.col("file_name").endswith(LOG_SUFFIX))
-    spread(logs, ["city", "file_name"]).select("city", "line").write.mode("append").partitionBy("city").options(
-        **_VERBATIM_LINES
-    ).csv(folder)
+    """Restore archived log lines as files in one folder per city. A very long file is written in parts."""
+    logs = lines.where(F.col("file_name").endswith(LOG_SUFFIX)).withColumn("part", F.shiftright("line_no", 20))
+    writer = spread(logs, ["city", "file_name", "part"]).select("city", "line").write
+    writer.mode("append").partitionBy("city").options(**_VERBATIM_LINES).csv(folder)
 
 
 def write_gap_folder(deliveries: DataFrame, folder: str) -> None:

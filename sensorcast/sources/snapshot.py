@@ -27,8 +27,12 @@ def open_table(spark: SparkSession, data_dir: str, layout: Layout) -> StoredTabl
     return StoredTable(spark, _path(data_dir, layout), layout, read_only=True)
 
 
-def sandbox(spark: SparkSession, data_dir: str, copy: Sequence[Layout] = (), borrow: Sequence[Layout] = ()) -> Warehouse:
-    """A new warehouse in the shared folder, with copies of the tables that a job writes; those it only reads stay put."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), [open_table(spark, data_dir, layout) for layout in borrow])
-    side_by_side(spark, *(partial(warehouse.table(layout).append, read_table(spark, data_dir, layout)) for layout in copy))
+def sandbox(
+    spark: SparkSession, data_dir: str, copy: Sequence[Layout] = (), borrow: Sequence[Layout] = ()
+) -> Warehouse:
+    """A new warehouse in the shared folder. It has a ``copy`` of the tables that a job writes, and borrows others."""
+    borrowed = [open_table(spark, data_dir, layout) for layout in borrow]
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), borrowed)
+    copying = (partial(warehouse.table(layout).append, read_table(spark, data_dir, layout)) for layout in copy)
+    side_by_side(spark, *copying)
     return warehouse

@@ -116,7 +116,8 @@ class StoredTable:
         """A column in its declared type. A null key or an overlong text fails the write, which then stores nothing."""
         value, label = F.col(name).cast(sql_type), f"{self.layout.name}.{name}"
         if limit := self.layout.max_lengths.get(name):
-            value = F.when(F.length(value) > limit, F.raise_error(f"{label} exceeds {limit} characters")).otherwise(value)
+            refusal = F.raise_error(f"{label} exceeds {limit} characters")
+            value = F.when(F.length(value) > limit, refusal).otherwise(value)
         if name in self.layout.key:
             value = F.coalesce(value, F.raise_error(f"{label} must not be null"))
         return value.alias(name)

@@ -10,9 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def backfill(
-    archive: DataFrame, order: Column, land: Callable[[DataFrame], None], start: Callable[[], StreamingQuery], portions: int = 2
+    archive: DataFrame,
+    order: Column,
+    land: Callable[[DataFrame], None],
+    start: Callable[[], StreamingQuery],
+    portions: int = 2,
 ) -> None:
-    """Land the archive in portions of about equal size, by rising numeric ``order``, and let the job catch up with each.
+    """Land the archive in about equal portions by rising numeric ``order``, and let the job catch up with each.
 
     ``start`` starts the job anew from its checkpoint every time, as a scheduler would. Rows that tie in
     ``order`` land together.

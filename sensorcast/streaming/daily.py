@@ -15,10 +15,14 @@ from sensorcast.streaming.sinks import cached, for_each_batch, keep_current, sta
 
 def _running_daily_means(readings: DataFrame) -> DataFrame:
     days = series.observed(readings).groupBy("city", "day")
-    return days.agg(F.avg("temperature").alias("temperature"), F.count("*").alias("n_readings"), F.max("ts").alias("last_ts"))
+    return days.agg(
+        F.avg("temperature").alias("temperature"), F.count("*").alias("n_readings"), F.max("ts").alias("last_ts")
+    )
 
 
-def track_daily_means(readings: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def track_daily_means(
+    readings: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each city's mean temperature per day, the unfinished newest day included."""
     return upsert_into(_running_daily_means(readings), table, checkpoint, every)
 
@@ -29,7 +33,9 @@ def track_forecast_errors(
     """Keep the error of each day's served forecast against the readings so far; a late one may clear an alert."""
 
     def store(changed_days: DataFrame, _: int) -> None:
-        keep_current(table, accuracy.daily_misses(changed_days, forecasts))
+        dates = changed_days.withColumnRenamed("day", "forecast_date")
+        relevant = forecasts.join(dates, ["city", "forecast_date"], "left_semi")
+        keep_current(table, accuracy.daily_misses(changed_days, relevant))
 
     return for_each_batch(_running_daily_means(readings), store, checkpoint, every, "update")
 

@@ -4,6 +4,7 @@ A day closes when a reading of a later day arrives for its city. Readings must a
 batch to batch; one for a day that has closed comes too late to count.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from itertools import islice
@@ -41,6 +42,11 @@ class _LiveModel:
     total: float = 0.0
     n: int = 0
 
+    @classmethod
+    def as_registered(cls, row) -> "_LiveModel":
+        last_day, values = int(row.last_day), row.last_values.tolist()
+        return cls(last_day, values[0], values, row.last_errors.tolist(), open_day=last_day)
+
     def close_day(self, on_values: np.ndarray, on_errors: np.ndarray) -> bool:
         """Absorb the open day and the gap before it. The day that the model was trained up to only anchors."""
         mean = self.total / self.n if self.n else self.anchor
@@ -63,26 +69,32 @@ def _sum_by_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _advance(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Take in one city's new sums, and give out its model's state after each day that they close."""
-    sums = []
+    totals, counts = Counter(), Counter()
     for frame in frames:
         for row in frame.itertuples():
-            sums += zip(row.day.tolist(), row.at_midnight.tolist(), row.total.tolist(), row.n.tolist())
-    stored = int(row.last_day), float(row.last_values[0]), row.last_values.tolist(), row.last_errors.tolist()
-    model = _LiveModel(*state.get) if state.exists else _LiveModel(*stored, open_day=stored[0])
+            parts = list(zip(row.day.tolist(), row.at_midnight.tolist()))
+            totals.update(dict(zip(parts, row.total.tolist())))
+            counts.update(dict(zip(parts, row.n.tolist())))
+    model = _LiveModel(*state.get) if state.exists else _LiveModel.as_registered(row)
     closed = []
-    for day, at_midnight, total, n in sorted(sums):
+    for (day, at_midnight), n in sorted(counts.items()):
         if day < model.open_day or (at_midnight and day == model.last_day):
             continue
         if day > model.open_day and model.close_day(row.on_values, row.on_errors):
             closed.append((*key, model.last_day, model.values, model.errors))
-        model.open_day, model.total, model.n = day, model.total + total, model.n + n
+        model.open_day, model.total, model.n = day, model.total + totals[day, at_midnight], model.n + n
     state.update(astuple(model))
     if closed:
         yield pd.DataFrame(closed, columns=["city", "version_no", "origin", "last_values", "last_errors"])
 
 
 def issue_forecasts(
-    readings: DataFrame, models: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None, steps: int = HORIZON
+    readings: DataFrame,
+    models: DataFrame,
+    table: StoredTable,
+    checkpoint: str,
+    every: str | None = None,
+    steps: int = HORIZON,
 ) -> StreamingQuery:
     """Append ``steps`` forecasts per city for each day with readings that closes after its model's ``last_day``.
 
@@ -90,12 +102,14 @@ def issue_forecasts(
     own stored state, and the other cities go on from the checkpoint.
     """
     ship_task_code()
-    models = materialize(rolling.with_weights(models).select("city", "version_no", "weights", "last_day", "last_values", "last_errors"))
+    state = "last_day", "last_values", "last_errors"
+    models = materialize(rolling.with_weights(models).select("city", "version_no", "weights", *state))
     seeds = models.select("*", "weights.*").withColumn("last_day", F.unix_date("last_day")).drop("weights")
     at_midnight = F.col("ts") == F.col("day").cast("timestamp_ntz")
-    days = series.observed(readings).select("city", F.unix_date("day").alias("day"), at_midnight.alias("at_midnight"), "temperature")
     states = (
-        days.mapInArrow(_sum_by_day, _SUMS)
+        series.observed(readings)
+        .select("city", F.unix_date("day").alias("day"), at_midnight.alias("at_midnight"), "temperature")
+        .mapInArrow(_sum_by_day, _SUMS)
         .join(seeds, "city")
         .groupBy("city", "version_no")
         .applyInPandasWithState(_advance, _ISSUED, _STATE, "append", GroupStateTimeout.NoTimeout)

@@ -24,7 +24,9 @@ def append_readings(
     return for_each_batch(responses.classify(landed), store, checkpoint, every)
 
 
-def track_current_readings(landed: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def track_current_readings(
+    landed: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each city's most recently received valid response, the lowest id on a tie, whenever it lands."""
     reading = F.struct("response_id", "ts", "temperature", "humidity")
     newest = F.max_by(reading, F.struct("ts", F.bitwise_not("response_id"))).alias("newest")

@@ -26,13 +26,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def start(stream: DataFrame, handle: Handler, checkpoint: str, every: str | None, mode: str = "append") -> StreamingQuery:
+def start(
+    stream: DataFrame, handle: Handler, checkpoint: str, every: str | None, mode: str = "append"
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", str(checkpoint)).trigger(**trigger)
     return writer.foreachBatch(handle).start()
 
 
-def for_each_batch(stream: DataFrame, handle: Handler, checkpoint: str, every: str | None, mode: str = "append") -> StreamingQuery:
+def for_each_batch(
+    stream: DataFrame, handle: Handler, checkpoint: str, every: str | None, mode: str = "append"
+) -> StreamingQuery:
     """Compute each batch once and in full, and pass it to ``handle`` unless it is empty."""
 
     def handle_computed(batch: DataFrame, batch_id: int) -> None:

@@ -84,7 +84,8 @@ def stop_before_writing(name: str, write: str = "append"):
 
 
 def arrow_table(rows, schema: str) -> pa.Table:
-    fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in (column.split(" ") for column in schema.split(", "))])
+    columns = (column.split(" ") for column in schema.split(", "))
+    fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
 
 
@@ -120,14 +121,16 @@ def duckdb_rows(sql: str, data_dir: str) -> list[dict]:
 
 
 def _order(values) -> list:
-    return [(value is not None and value == value, value if value is not None and value == value else 0) for value in values]
+    """A sort key that puts nulls and NaNs first."""
+    return [(0,) if value is None or value != value else (1, value) for value in values]
 
 
 def is_close(left, right, tolerance: float = 1e-9) -> bool:
     if isinstance(left, list) and isinstance(right, list):
         return len(left) == len(right) and all(is_close(a, b, tolerance) for a, b in zip(left, right))
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
 
 

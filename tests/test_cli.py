@@ -46,7 +46,8 @@ def test_one_city_from_files_to_dashboard(warehouse, tmp_path):
 
 
 def test_an_export_is_imported_once(warehouse, tmp_path):
-    export = put(tmp_path / "export.csv", "timestamp,temperature,humidity,pm2_5,pm10,source\n2024-03-01 06:00:00,20,,,,api")
+    header = "timestamp,temperature,humidity,pm2_5,pm10,source"
+    export = put(tmp_path / "export.csv", f"{header}\n2024-03-01 06:00:00,20,,,,api")
     arguments = "import-table", "sensor_data", export, warehouse.root, "--source-format", "csv", "--city", "Alder"
     arguments += "--option", "header=true", "--rename", "timestamp=ts"
     assert run(*arguments) == 0

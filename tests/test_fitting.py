@@ -19,7 +19,8 @@ PACKED = "city string, n_days int, last_day date, values array<double>"
 
 
 def packed(spark, **cities):
-    return frame(spark, [(city, len(values), day(len(values)), list(values)) for city, values in cities.items()], PACKED)
+    rows = [(city, len(values), day(len(values)), list(values)) for city, values in cities.items()]
+    return frame(spark, rows, PACKED)
 
 
 def by_city(rows, order):

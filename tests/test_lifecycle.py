@@ -7,13 +7,14 @@ import pytest
 
 from sensorcast.operators import registry, rolling, runs, trials
 from sensorcast.plans import cycle, forecasting, training, validation
-from sensorcast.queries import governance, governance_sql, modelling
+from sensorcast.queries import governance, governance_sql, loads_sql, modelling
 from sensorcast.sources import schemas
 from sensorcast.sources.snapshot import read_table, sandbox
 from sensorcast.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.brute_force import Model, polynomials, simulate
 from tests.support import (
+    SNAPSHOT_TABLES,
     assert_rows,
     at,
     day,
@@ -25,9 +26,12 @@ from tests.support import (
     records,
     stop_before_writing,
     tuples,
+    write_snapshot,
 )
 
-SCORES = "city string, candidate string, order_text string, seasonal_text string, n_days int, mae double, recent_mae double"
+SCORES = (
+    "city string, candidate string, order_text string, seasonal_text string, n_days int, mae double, recent_mae double"
+)
 
 
 def seed(warehouse: Warehouse) -> Warehouse:
@@ -43,17 +47,19 @@ def seed(warehouse: Warehouse) -> Warehouse:
 
 
 def stages(warehouse: Warehouse):
-    return tuples(registry.stages(warehouse.versions.read(), warehouse.promotions.read()), "city", "version_no", "stage")
+    versions = registry.stages(warehouse.versions.read(), warehouse.promotions.read())
+    return tuples(versions, "city", "version_no", "stage")
 
 
 def test_both_thresholds_are_strict(spark):
-    cases = {"alone": (None, 1.0, 2.0), "better": (1.0, 0.94, 2.01), "broken": (1.0, None, 1), "equal": (1.0, 0.95, 2.0)}
+    cases = {"alone": (None, 1.0, 2), "better": (1.0, 0.94, 2.01), "broken": (1.0, None, 1), "equal": (1.0, 0.95, 2)}
     scores = [
         (city, candidate, candidate, "", 9, mae, recent if mae else None)
         for city, (*maes, recent) in cases.items()
         for candidate, mae in zip(("Current", "New"), maes)
     ]
-    assert tuples(trials.decide(frame(spark, scores, SCORES), ["city"]), "city", "winner", "quality_check", "best_order") == [
+    decisions = trials.decide(frame(spark, scores, SCORES), ["city"])
+    assert tuples(decisions, "city", "winner", "quality_check", "best_order") == [
         ("alone", "New (Default)", "PASSED", "New"),
         ("better", "New (New Params)", "FAILED", None),
         ("broken", None, "ERROR", None),
@@ -99,7 +105,8 @@ def test_stored_fits_can_forecast_later(warehouse):
     table = warehouse.table(schemas.FITTED_MODELS)
     result = training.fit_and_store(seed(warehouse).readings.read(), table, (1, 1, 1), (0, 0, 1, 7))
     assert tuples(result.reports["failed_fits"]) == [("Flat", 80)]
-    expected = [(row["city"], h, value) for row in records(table.read()) for h, value in enumerate(Model(row).forecast(), 1)]
+    stored = records(table.read())
+    expected = [(row["city"], h, value) for row in stored for h, value in enumerate(Model(row).forecast(), start=1)]
     assert_rows(rolling.forecast(table.read()).select("city", "horizon", "predicted"), expected)
 
 
@@ -130,16 +137,34 @@ def test_a_cycle_stopped_again_and_again_stores_what_an_unbroken_one_does(spark,
         assert tuples(stopped.table(layout).read()) == tuples(unbroken.table(layout).read()), layout.name
 
 
-def test_cycle_on_the_sample_serves_every_city_that_has_a_model(spark, small_sample_dir):
-    models = brute_force.production_models(small_sample_dir)
-    rows = records(modelling.run_forecast_cycle(spark, small_sample_dir))
-    assert {row["city"] for row in rows} >= brute_force.daily_series(small_sample_dir).keys()
-    assert {"PASSED", "SKIPPED"} <= {row["quality_check"] for row in rows}
+def test_cycle_on_the_sample_forecasts_from_what_the_three_loads_stored(spark, sample_dir, tmp_path):
+    tables = {layout.name: brute_force.table(sample_dir, layout.name) for layout in SNAPSHOT_TABLES}
+
+    def snapshot() -> str:
+        columns = {name: schemas.LAYOUTS[name].columns for name in tables}
+        rows = {name: [[row[column] for column in columns[name]] for row in tables[name]] for name in tables}
+        return write_snapshot(tmp_path, **rows)
+
+    for load in (f"FROM ({loads_sql.LOAD_HISTORY}) WHERE loaded", loads_sql.LOAD_GAP_FILL, loads_sql.LOAD_OBSERVATIONS):
+        tables["sensor_data"] += duckdb_rows(load, snapshot())
+    loaded = snapshot()
+    series, models = brute_force.daily_series(loaded), brute_force.production_models(loaded)
+
+    rows = records(modelling.run_forecast_cycle(spark, sample_dir))
+    spans = {city: (len(days), days.index[-1].date()) for city, days in series.items()}
+    assert {row["city"]: (row["n_days"], row["last_day"]) for row in rows} == spans
+    assert {"PASSED", "FAILED", "SKIPPED"} <= {row["quality_check"] for row in rows}
+    assert any(row["old_version"] and row["quality_check"] == "FAILED" for row in rows)
     for row in rows:
         assert row["old_version"] == models.get(row["city"], {}).get("version_no")
         assert (row["quality_check"] == "SKIPPED") == (row["n_days"] < 50)
         assert (row["quality_check"] == "PASSED") == (row["serving_version"] != row["old_version"])
         assert len(row["forecasts"] or []) == (3 if row["serving_version"] else 0)
+        if row["old_version"] and row["serving_version"] == row["old_version"]:
+            model = Model(models[row["city"]])
+            for _, value, _ in brute_force.new_days(model.row, brute_force.finite_readings(loaded)):
+                model.absorb(value)
+            assert row["forecasts"] == pytest.approx(model.forecast(), rel=1e-9)
 
 
 def test_searched_models_hold_up_on_held_out_days(spark, sample_dir):
@@ -168,7 +193,7 @@ def test_training_explains_more_than_differencing_alone(spark, sample_dir):
     assert sum(row["outcome"] == "promoted" for row in rows) >= 9 * sum(row["outcome"] == "fit_failed" for row in rows)
     for row in rows:
         city = row["city"]
-        assert (row["arima_order"], row["seasonal_order"]) == (orders[city]["arima_order"], orders[city]["seasonal_order"])
+        assert all(row[name] == orders[city][name] for name in ("arima_order", "seasonal_order"))
         if row["outcome"] != "promoted":
             assert row["outcome"] == orders[city]["outcome"].replace("ok", "fit_failed")
             assert [row[name] for name in ("version_no", "coef", "sigma2", "loglik", "aic")] == [None] * 5

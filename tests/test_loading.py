@@ -77,7 +77,8 @@ def test_feeds_survive_the_trip_through_files(spark, awkward_dir, tmp_path):
     feeds.write_log_folder(lines, f"{tmp_path}/logs")
     feeds.write_gap_folder(deliveries, f"{tmp_path}/gaps")
     feeds.write_responses(landed, f"{tmp_path}/landed")
-    restored_lines, restored_gaps = feeds.read_log_folder(spark, f"{tmp_path}/logs"), feeds.read_gap_folder(spark, f"{tmp_path}/gaps")
+    restored_lines = feeds.read_log_folder(spark, f"{tmp_path}/logs")
+    restored_gaps = feeds.read_gap_folder(spark, f"{tmp_path}/gaps")
     assert tuples(logs.measurements(restored_lines)) == tuples(logs.measurements(lines))
     restored, original = (gap_files.parse_records(files).drop("file_name") for files in (restored_gaps, deliveries))
     assert tuples(restored) == tuples(original)
@@ -103,6 +104,14 @@ def test_gap_files_load_whole_or_are_refused_with_a_reason(warehouse, tmp_path):
     ]
 
 
+def test_cities_may_number_their_deliveries_alike(spark, warehouse, tmp_path):
+    deliveries = {("A", 1): "2024-03-01", ("A", 2): "2024-03-01", ("B", 1): "2024-03-01\nsoon", ("B", 2): "2024-03-01"}
+    for (city, file_id), body in deliveries.items():
+        put(tmp_path / f"gaps/city={city}/file_id={file_id}/gap.csv", f"datetime,temp,humidity\n{body}")
+    result = loading.load_gap_deliveries(feeds.read_gap_folder(spark, f"{tmp_path}/gaps"), warehouse.readings)
+    assert tuples(result.rows, "city", "file_id") == [("A", 1), ("B", 2)]
+
+
 @pytest.mark.parametrize("max_claims", [0, 20, gap_files.MAX_CLAIMS_PER_TASK])
 def test_overlaps_are_settled_alike_by_joins_and_by_walking(spark, max_claims):
     rng = random.Random(1)
@@ -112,7 +121,7 @@ def test_overlaps_are_settled_alike_by_joins_and_by_walking(spark, max_claims):
     for file_id, (city, days) in enumerate(files):
         keys = {(city, n) for n in days}
         if keys & taken:
-            expected.append((file_id,))
+            expected.append((file_id, city))
         else:
             taken |= keys
     rows = [(file_id, city, at(n)) for file_id, (city, days) in enumerate(files) for n in days]

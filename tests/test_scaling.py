@@ -55,7 +55,14 @@ def test_raw_text_is_parsed_once(plan_of, name, parser):
 
 @pytest.mark.parametrize(
     "name",
-    ["forecast_intervals", "multi_step_backtest", "promotion_gate_audit", "accuracy_by_model_version", "model_freshness"],
+    [
+        "forecast_intervals",
+        "multi_step_backtest",
+        "promotion_gate_audit",
+        "accuracy_by_model_version",
+        "model_stages",
+        "model_freshness",
+    ],
 )
 def test_no_python_and_no_nested_loop(plan_of, name):
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan_of(name))

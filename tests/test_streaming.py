@@ -41,7 +41,8 @@ def test_a_key_is_stored_once_however_late_it_repeats(spark, warehouse, tmp_path
 
     put(tmp_path / "landing/1.json", f"{envelope(1, 'A', at(1), 20)}\n{envelope(2, 'A', at(400), 21)}\ngarbage")
     run_with_a_crash(start, monkeypatch, "append")
-    restored = put(tmp_path / "landing/2.json", f"{envelope(3, 'A', at(1), 99)}\n{envelope(4, 'A', at(2), 22)}\ngarbage")
+    late = f"{envelope(3, 'A', at(1), 99)}\n{envelope(4, 'A', at(2), 22)}\ngarbage"
+    restored = put(tmp_path / "landing/2.json", late)
     os.utime(restored, (1e9, 1e9))
     start().awaitTermination()
     assert tuples(warehouse.readings.read(), "ts", "temperature") == [(at(1), 20), (at(2), 22), (at(400), 21)]

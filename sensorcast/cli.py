@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,6 +32,8 @@ ARGUMENTS = {
     "name": {"choices": schemas.LAYOUTS, "metavar": "name", "help": "name of a table"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "see list-queries"},
     "checkpoint": {"help": "folder in which the stream saves its progress"},
+    "model_city": {"metavar": "city", "help": "the city whose model it is"},
+    "version": {"type": int, "help": "number of a registered version"},
     "--city": {"help": "the city that all the input belongs to"},
     "--database": {"default": "weather", "help": "catalog database for SQL users"},
     "--quarantine": {"help": "folder of a table for invalid responses"},
@@ -38,6 +41,8 @@ ARGUMENTS = {
     "--min-days": {"type": int, "default": settings.MIN_DAYS, "help": "shortest series that is validated"},
     "--min-gain": {"type": float, "default": settings.MIN_GAIN, "help": "gain in error that unseats the incumbent"},
     "--max-mae": {"type": float, "default": settings.MAX_RECENT_MAE, "help": "greatest recent error that passes"},
+    "--order": {"type": int, "nargs": 3, "default": [1, 1, 1], "metavar": ("p", "d", "q")},
+    "--seasonal-order": {"type": int, "nargs": 4, "default": [1, 0, 0, 7], "metavar": ("P", "D", "Q", "s")},
     "--steps": {"type": int, "default": settings.HORIZON, "help": "days to forecast"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; by default stop when caught up"},
     "--max-files": {"type": int, "help": "most files per batch"},
@@ -74,6 +79,13 @@ def import_table(name, folder, warehouse, source_format, option, rename, city, o
     return loading.append_batch(rows, warehouse.table(schemas.LAYOUTS[name]), on_conflict)
 
 
+@command
+def show_table(name, warehouse, city):
+    """Show a table, or one city's rows of it."""
+    rows = warehouse.table(schemas.LAYOUTS[name]).read()
+    return rows if city is None else rows.where(F.col("city") == city)
+
+
 @command
 def compact(name, warehouse):
     """Fold a table's upserts into a new version of it."""
@@ -83,24 +95,20 @@ def compact(name, warehouse):
 @command
 def load_history(folder, table, city):
     """Load the *.csv sensor logs in FOLDER/city=NAME, or with --city those in FOLDER, as clean daily rows."""
-    return loading.load_log_folder(folder, table, city)
+    return loading.load_history(folder, table, city)
 
 
 @command
 def load_gap_fill(paths, table, city):
     """Load one city's CSV files, or without --city a folder of city=NAME/file_id=N deliveries."""
-    if city is not None:
-        return loading.load_gap_files(paths, city, table)
-    if len(paths) > 1:
-        raise SystemExit("Several paths need --city.")
-    return loading.load_gap_deliveries(feeds.read_gap_folder(table.spark, paths[0]), table)
+    return loading.load_gap_fill(paths, table, city)
 
 
 @command
 def load_observations(folder, table, quarantine):
     """Append the readings of the weather-service responses in a landing folder."""
     rejects = StoredTable(table.spark, quarantine, schemas.QUARANTINE) if quarantine else None
-    return loading.load_response_folder(folder, table, rejects)
+    return loading.load_observations(folder, table, rejects)
 
 
 @command
@@ -156,6 +164,19 @@ def resume_promotions(warehouse, now):
     return training.resume_promotions(warehouse, now)
 
 
+@command
+def promote(warehouse, model_city, version, now):
+    """Make a registered version its city's production model, such as to roll back."""
+    return training.return_to_version(warehouse, model_city, version, now)
+
+
+@command
+def fit_models(warehouse, order, seasonal_order):
+    """Fit one pair of orders to every city and store the fits, without registering them."""
+    table = warehouse.table(schemas.FITTED_MODELS)
+    return training.fit_and_store(warehouse.readings.read(), table, order, seasonal_order)
+
+
 @command
 def forecast(warehouse, now, steps):
     """Catch the production models up and store a batch of forecasts."""
@@ -180,7 +201,7 @@ def run_cycle(folder, warehouse, now):
     return cycle.run_cycle(warehouse, cycle.FeedFolders.under(folder), now)
 
 
-def _new_readings(warehouse: Warehouse, max_files: int | None):
+def _new_readings(warehouse: Warehouse, max_files: int | None) -> DataFrame:
     return feeds.follow_table(warehouse.spark, warehouse.readings.folder, schemas.SENSOR_DATA, max_files)
 
 
@@ -236,13 +257,9 @@ def list_queries():
 
 
 @command
-def run_query(query, folder, output):
+def run_query(query, folder):
     """Run a named query on a snapshot: a folder that holds each table as NAME.parquet."""
-    rows = QUERIES[query](open_session(), folder)
-    if output:
-        rows.write.parquet(output)
-    else:
-        rows.show(truncate=False)
+    return QUERIES[query](open_session(), folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -256,13 +273,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=60)
+
+
 def _report(result: JobResult, output: str | None) -> None:
     for name, rows in result.reports.items():
         print(f"{name.replace('_', ' ')}: {result.counts[name]}")
-        if output:
-            rows.write.parquet(f"{output}/{name}")
-        elif result.counts[name]:
-            rows.show(10, truncate=60)
+        if output or result.counts[name]:
+            _deliver(rows, output and f"{output}/{name}")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -284,6 +306,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return EXIT_KEY_CONFLICT
     if isinstance(result, JobResult):
         _report(result, values["output"])
+    elif isinstance(result, DataFrame):
+        _deliver(result, values["output"])
     elif isinstance(result, StreamingQuery):
         result.awaitTermination()
     return exit_code

@@ -16,7 +16,7 @@ from sensorcast.operators.registry import VERSION
 from sensorcast.plans import dashboard, forecasting, loading, training, validation
 from sensorcast.plans.results import JobResult, log
 from sensorcast.runtime import materialize
-from sensorcast.sources import feeds, files
+from sensorcast.sources import files
 from sensorcast.sources.warehouse import Warehouse
 
 SKIPPED = "SKIPPED"
@@ -57,9 +57,9 @@ def run_cycle(warehouse: Warehouse, folders: FeedFolders, now: datetime | None =
     spark, table = warehouse.spark, warehouse.readings
     now = now or _unfinished_cycle(warehouse) or datetime.now()
     steps = {
-        "history": lambda: loading.load_log_folder(folders.logs, table),
-        "gap_fill": lambda: loading.load_gap_deliveries(feeds.read_gap_folder(spark, folders.gap_fill), table),
-        "observations": lambda: loading.load_response_folder(folders.responses, table, warehouse.quarantine),
+        "history": lambda: loading.load_history(folders.logs, table),
+        "gap_fill": lambda: loading.load_gap_fill(folders.gap_fill, table),
+        "observations": lambda: loading.load_observations(folders.responses, table, warehouse.quarantine),
         "validation": lambda: validation.validate(warehouse, now),
         "training": lambda: training.train(warehouse, now, _of_cycle(warehouse.runs.read(), runs.VALIDATION, now)),
         "forecast": lambda: forecasting.forecast(warehouse, now),

@@ -47,8 +47,12 @@ def append_batch(rows: DataFrame, table: StoredTable, on_conflict: str = "error"
     return finish(f"append to {table.layout.name}", batch, rows_loaded=batch, keys_skipped=taken)
 
 
-def load_log_lines(lines: DataFrame, table: StoredTable) -> JobResult:
-    """Load raw log lines as clean daily rows. A city with any stored key is refused whole: ``loaded`` is false."""
+def load_history(archive: str | DataFrame, table: StoredTable, city: str | None = None) -> JobResult:
+    """Load raw sensor logs as clean daily rows. A city with any stored key is refused whole: ``loaded`` is false.
+
+    ``archive`` is the folder of the cities' folders, the plain folder of one ``city``, or the files' lines as a table.
+    """
+    lines = archive if isinstance(archive, DataFrame) else feeds.read_log_folder(table.spark, archive, city)
     digest = materialize(logs.digest(lines))
     days = materialize(logs.history_rows(digest))
     refused = materialize(table.matching(days).groupBy("city").agg(F.count("*").alias("n_stored_keys")))
@@ -59,13 +63,15 @@ def load_log_lines(lines: DataFrame, table: StoredTable) -> JobResult:
     return finish("load history", rows, left_out, files_found=found, rows_loaded=rows.where("loaded"))
 
 
-def load_log_folder(folder: str, table: StoredTable, city: str | None = None) -> JobResult:
-    """``load_log_lines`` for the ``*.csv`` files in the cities' folders, or in the plain folder of one ``city``."""
-    return load_log_lines(feeds.read_log_folder(table.spark, folder, city), table)
-
+def load_gap_fill(
+    deliveries: str | Sequence[str] | DataFrame, table: StoredTable, city: str | None = None
+) -> JobResult:
+    """Load gap-fill files in order of delivery, each whole or not at all, with their values unchecked.
 
-def load_gap_deliveries(deliveries: DataFrame, table: StoredTable) -> JobResult:
-    """Load gap-fill files in order of delivery, each whole or not at all, with their values unchecked."""
+    ``deliveries`` is the folder of all cities' deliveries, the paths of one ``city``'s files, or the files as a table.
+    """
+    if not isinstance(deliveries, DataFrame):
+        deliveries = feeds.read_deliveries(table.spark, deliveries, city)
     records = materialize(gap_files.parse_records(deliveries))
     verdicts = materialize(gap_files.audit(records, table.matching(records)))
     sound_files = verdicts.where(F.col("verdict") == "ok")
@@ -78,11 +84,6 @@ def load_gap_deliveries(deliveries: DataFrame, table: StoredTable) -> JobResult:
     return finish("load gap fill", loaded, {"refused_files": refused}, files_found=verdicts, rows_loaded=loaded)
 
 
-def load_gap_files(paths: Sequence[str], city: str, table: StoredTable) -> JobResult:
-    """``load_gap_deliveries`` for one city's files; one that does not exist is reported as ``missing_file``."""
-    return load_gap_deliveries(feeds.read_gap_files(table.spark, paths, city), table)
-
-
 def _sift(landed: DataFrame) -> DataFrame:
     """Parse the responses once, and keep only the bodies that the quarantine needs."""
     classified = responses.classify(landed)
@@ -93,9 +94,12 @@ def _unstored(live: DataFrame, table: StoredTable) -> DataFrame:
     return materialize(live.join(table.matching(live), KEY, "left_anti"))
 
 
-def load_responses(landed: DataFrame, table: StoredTable, quarantine: StoredTable | None = None) -> JobResult:
-    """Append the readings of valid responses. An invalid one, or one whose key is taken, harms no other."""
-    classified = _sift(landed)
+def load_observations(landed: str | DataFrame, table: StoredTable, quarantine: StoredTable | None = None) -> JobResult:
+    """Append the readings of valid responses. An invalid one, or one whose key is taken, harms no other.
+
+    ``landed`` is a landing folder of JSON lines, or the responses as a table.
+    """
+    classified = _sift(landed if isinstance(landed, DataFrame) else feeds.read_responses(table.spark, landed))
     loaded = _unstored(responses.live_readings(classified), table)
     table.append(loaded)
     invalid = responses.rejected(classified)
@@ -107,11 +111,6 @@ def load_responses(landed: DataFrame, table: StoredTable, quarantine: StoredTabl
     return finish("load observations", rows, left_out, rows_loaded=rows)
 
 
-def load_response_folder(folder: str, table: StoredTable, quarantine: StoredTable | None = None) -> JobResult:
-    """``load_responses`` for the JSON lines in a landing folder."""
-    return load_responses(feeds.read_responses(table.spark, folder), table, quarantine)
-
-
 def quarantine_responses(landed: DataFrame, quarantine: StoredTable) -> JobResult:
     """Store each response that gives no reading once, with its body unchanged and the reason."""
     invalid = materialize(responses.rejected(responses.classify(landed)))
@@ -166,8 +165,11 @@ def refresh_series(landed: DataFrame, table: StoredTable, stored_series: StoredT
     """Load live responses, and rewrite just the days of the stored series that they affect.
 
     The series is written first and from absolute means. If the job stops before the readings are stored,
-    a rerun finds them new again and writes the same days once more.
+    a rerun finds them new again and writes the same days once more. Readings that other jobs load
+    reach the series only through ``build_series``.
     """
+    if stored_series.read().isEmpty():
+        build_series(table, stored_series)
     arrived = _unstored(materialize(responses.live_readings(responses.classify(landed))), table)
     measured = series.observed(arrived)
     same_days = table.matching(measured, ["city", "day"]).unionByName(measured.select(table.layout.columns))

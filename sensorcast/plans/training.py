@@ -28,6 +28,15 @@ def promote(versions: DataFrame, warehouse: Warehouse, now: datetime | None = No
     return promotions
 
 
+def return_to_version(warehouse: Warehouse, city: str, version_no: int, now: datetime | None = None) -> JobResult:
+    """Put one registered version back into production by hand."""
+    version = warehouse.versions.read().where((F.col("city") == city) & (F.col("version_no") == version_no))
+    if version.isEmpty():
+        raise LookupError(f"{city!r} has no version {version_no}.")
+    promoted = promote(version, warehouse, now)
+    return finish("return to version", promoted, models_promoted=promoted)
+
+
 def train(warehouse: Warehouse, now: datetime | None = None, validations: DataFrame | None = None) -> JobResult:
     """Fit each city's last validated orders to its whole series, then log, register and promote the fit.
 

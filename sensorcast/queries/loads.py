@@ -15,7 +15,7 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ``sensorcast load-history`` runs the same job on folders of log files.
     """
     table = sandbox(spark, data_dir, copy=[SENSOR_DATA]).readings
-    return loading.load_log_lines(read_table(spark, data_dir, SENSOR_LOG_LINES), table).rows
+    return loading.load_history(read_table(spark, data_dir, SENSOR_LOG_LINES), table).rows
 
 
 def load_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def load_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     ``sensorcast load-gap-fill`` runs the same job on CSV files.
     """
     table = sandbox(spark, data_dir, copy=[SENSOR_DATA]).readings
-    return loading.load_gap_deliveries(read_table(spark, data_dir, GAP_FILL_FILES), table).rows
+    return loading.load_gap_fill(read_table(spark, data_dir, GAP_FILL_FILES), table).rows
 
 
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     ``sensorcast load-observations`` runs the same job on a landing folder.
     """
     table = sandbox(spark, data_dir, copy=[SENSOR_DATA]).readings
-    return loading.load_responses(read_table(spark, data_dir, API_RESPONSES), table).rows
+    return loading.load_observations(read_table(spark, data_dir, API_RESPONSES), table).rows
 
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:

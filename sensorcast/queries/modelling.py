@@ -10,7 +10,7 @@ from sensorcast.plans import cycle, training, validation
 from sensorcast.queries.daily import daily_temperature_series
 from sensorcast.runtime import scratch_path, side_by_side
 from sensorcast.settings import MIN_DAYS, SEASON
-from sensorcast.sources import feeds, schemas
+from sensorcast.sources import restore, schemas
 from sensorcast.sources.schemas import DAILY_FORECASTS, MODEL_PROMOTIONS, MODEL_VERSIONS, SENSOR_DATA, TRACKING_RUNS
 from sensorcast.sources.snapshot import read_table, read_tables, sandbox
 
@@ -80,8 +80,8 @@ def run_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, *_ = side_by_side(
         spark,
         lambda: sandbox(spark, data_dir, copy=[SENSOR_DATA, DAILY_FORECASTS, TRACKING_RUNS, *_REGISTRY]),
-        lambda: feeds.write_log_folder(read_table(spark, data_dir, schemas.SENSOR_LOG_LINES), folders.logs),
-        lambda: feeds.write_gap_folder(read_table(spark, data_dir, schemas.GAP_FILL_FILES), folders.gap_fill),
-        lambda: feeds.write_responses(read_table(spark, data_dir, schemas.API_RESPONSES), folders.responses),
+        lambda: restore.write_log_folder(read_table(spark, data_dir, schemas.SENSOR_LOG_LINES), folders.logs),
+        lambda: restore.write_gap_folder(read_table(spark, data_dir, schemas.GAP_FILL_FILES), folders.gap_fill),
+        lambda: restore.write_responses(read_table(spark, data_dir, schemas.API_RESPONSES), folders.responses),
     )
     return cycle.run_cycle(warehouse, folders).rows

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorcast.operators import registry
 from sensorcast.runtime import scratch_path
-from sensorcast.sources import feeds, schemas
+from sensorcast.sources import feeds, restore, schemas
 from sensorcast.sources.schemas import API_RESPONSES, SENSOR_DATA, SENSOR_LOG_LINES, Layout
 from sensorcast.sources.snapshot import read_table, read_tables, sandbox
 from sensorcast.streaming import daily, forecasts, observations
@@ -32,7 +32,7 @@ def _backfill_responses(spark: SparkSession, data_dir: str, order: Column, job:
     backfill(
         read_table(spark, data_dir, API_RESPONSES),
         order,
-        land=lambda rows: feeds.write_responses(rows, landing),
+        land=lambda rows: restore.write_responses(rows, landing),
         start=lambda: job(feeds.follow_responses(spark, landing), checkpoint),
     )
 

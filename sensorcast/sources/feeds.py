@@ -4,17 +4,17 @@
 * Gap-fill deliveries: ``<folder>/city=<name>/file_id=<number>/<one file>``, or single files of one city.
 * Weather-service responses: JSON lines in a landing folder, one envelope per response.
 
-A missing or empty folder reads as no rows.
+A city's name may be percent-encoded. A missing or empty folder reads as no rows, and a file of zero bytes
+in a folder is passed over.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from sensorcast.runtime import spread
 from sensorcast.settings import LOG_SUFFIX
 from sensorcast.sources import files
 from sensorcast.sources.schemas import API_RESPONSES, Layout
@@ -24,21 +24,25 @@ _GAP_FILES = "file_id bigint, city string, file_name string, csv_text string"
 _ENVELOPE = f"{API_RESPONSES.schema}, unreadable string"
 _ENVELOPE_OPTIONS = {"columnNameOfCorruptRecord": "unreadable"}
 
-# With line breaks as its special characters, which no line holds, the CSV writer leaves lines as they are.
-_VERBATIM_LINES = {
-    "sep": "\n",
-    "quote": "\r",
-    "escape": "\r",
-    "comment": "\n",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+
+def _file_name() -> Column:
+    """The name of a row's file, which Spark gives percent-encoded."""
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
+
+
+def _folder_city() -> Column:
+    """The city that a row's folder names. Spark reads each ``%XX`` as a character, but they spell UTF-8 bytes."""
+    name = F.coalesce("city", F.lit(""))
+    may_be_bytes = (F.octet_length(name) > F.length(name)) & ~name.rlike(r"[^\x00-\xff]")
+    decoded = F.try_validate_utf8(F.encode(name, "ISO-8859-1").cast("string"))
+    return F.coalesce(F.when(may_be_bytes, decoded), name)
 
 
 def _log_lines(text: DataFrame, city: str | None) -> DataFrame:
-    name = F.coalesce("city", F.lit("")) if city is None else F.lit(city)
-    return text.select(name.alias("city"), F.col("_metadata.file_name"), F.col("value").alias("line"))
+    name = _folder_city() if city is None else F.lit(city)
+    return text.select(name.alias("city"), _file_name(), F.col("value").alias("line"))
 
 
 def _log_schema(city: str | None) -> str:
@@ -77,11 +81,21 @@ def read_gap_folder(spark: SparkSession, folder: str) -> DataFrame:
     if files.exists(spark, folder):
         text = spark.read.schema("value string, city string, file_id string").text(folder, wholetext=True)
         if files.count_inputs(text):
-            file_id, city = F.col("file_id").cast("bigint"), F.coalesce("city", F.lit("")).alias("city")
-            return text.select(file_id, city, F.col("_metadata.file_name"), F.col("value").alias("csv_text"))
+            file_id, city = F.col("file_id").cast("bigint"), _folder_city().alias("city")
+            return text.select(file_id, city, _file_name(), F.col("value").alias("csv_text"))
     return files.no_rows(spark, _GAP_FILES)
 
 
+def read_deliveries(spark: SparkSession, paths: str | Sequence[str], city: str | None = None) -> DataFrame:
+    """``read_gap_files`` for the files of a named ``city``, else ``read_gap_folder`` for a single folder."""
+    paths = [paths] if isinstance(paths, str) else paths
+    if city is not None:
+        return read_gap_files(spark, paths, city)
+    if len(paths) != 1:
+        raise ValueError("Name the city that these files belong to.")
+    return read_gap_folder(spark, paths[0])
+
+
 def _responses(envelopes: DataFrame) -> DataFrame:
     """A line that is no envelope stays, without an id and with its text as the body, for the quarantine."""
     return envelopes.withColumns(
@@ -120,22 +134,3 @@ def follow_responses(spark: SparkSession, folder: str, max_files: int | None = N
 def follow_table(spark: SparkSession, folder: str, layout: Layout, max_files: int | None = None) -> DataFrame:
     """The rows appended to a folder of Parquet files, such as a warehouse table, as a stream."""
     return _file_stream(spark, layout.schema, max_files).parquet(folder)
-
-
-def write_log_folder(lines: DataFrame, folder: str) -> None:
-    """Restore archived log lines as files in one folder per city. A very long file is written in parts."""
-    logs = lines.where(F.col("file_name").endswith(LOG_SUFFIX)).withColumn("part", F.shiftright("line_no", 20))
-    writer = spread(logs, ["city", "file_name", "part"]).select("city", "line").write
-    writer.mode("append").partitionBy("city").options(**_VERBATIM_LINES).csv(folder)
-
-
-def write_gap_folder(deliveries: DataFrame, folder: str) -> None:
-    """Restore archived gap-fill deliveries as one file each."""
-    texts = spread(deliveries, ["file_id"]).select("city", "file_id", "csv_text")
-    texts.write.mode("append").partitionBy("city", "file_id").text(folder)
-
-
-def write_responses(responses: DataFrame, folder: str) -> None:
-    """Land responses as JSON lines."""
-    envelopes = responses.select(API_RESPONSES.columns)
-    envelopes.write.mode("append").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(folder)

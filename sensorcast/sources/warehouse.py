@@ -10,6 +10,7 @@ Files are therefore only ever added:
 A numbered folder counts once Spark has marked it ``_SUCCESS``. Each table takes one writer at a time.
 """
 
+import secrets
 from collections.abc import Iterator, Sequence
 from datetime import date
 
@@ -131,7 +132,12 @@ class StoredTable:
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.read_only:
             raise PermissionError(f"{self.path} is read-only.")
-        options = {"maxRecordsPerFile": "0", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        options = {
+            "maxRecordsPerFile": 0,
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+            # Under a shared attempt number, Hadoop would also publish the files that a killed write left behind.
+            "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
+        }
         rows.write.options(**options).mode("append").parquet(folder)
 
 

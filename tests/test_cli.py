@@ -1,6 +1,7 @@
 """The commands, run as an operator would. All feed contents here are made up."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,7 @@ from sensorcast import cli
 from sensorcast.queries.catalog import QUERIES
 from sensorcast.sources import schemas
 from tests.brute_force import simulate
-from tests.support import at, day, envelope, put, tuples
+from tests.support import at, day, envelope, frame, put, tuples
 
 
 def run(*arguments) -> int:
@@ -45,6 +46,41 @@ def test_one_city_from_files_to_dashboard(warehouse, tmp_path):
     assert warehouse.table(schemas.DAILY_MEANS).read().count() == 62
 
 
+@pytest.mark.parametrize(
+    "words",
+    [
+        "merge-feeds {folder} {root}/sensor_data",
+        "upsert-observations {folder} {root}/sensor_data",
+        "build-series {root}",
+        "refresh-series {folder} {root}",
+        "log-trials {folder} {root}",
+        "resume-promotions {root}",
+        "fit-models {root} --order 0 1 1",
+        "roll-forward {root}",
+        "compact sensor_data {root}",
+        "show-table sensor_data {root} --city Alder",
+        "stream-observations {folder} {root} {root}/progress",
+        "stream-current-readings {folder} {root} {root}/progress",
+        "stream-sensor-logs {folder} {root} {root}/progress",
+        "stream-forecast-errors {root} {root}/progress",
+        "stream-forecasts {root} {root}/progress",
+    ],
+)
+def test_commands_succeed_with_nothing_to_do(warehouse, tmp_path, words):
+    for folder in (tmp_path / "feed", Path(warehouse.readings.path)):
+        folder.mkdir(parents=True)
+    assert run(*(word.format(folder=tmp_path / "feed", root=warehouse.root) for word in words.split())) == 0
+
+
+def test_only_a_registered_version_can_be_promoted(spark, warehouse):
+    model = "r", at(1), [0, 1, 0], [0, 0, 0, 7], [], 1.0, day(1), [25.0], []
+    warehouse.versions.append(frame(spark, [("A", 1, *model), ("A", 2, *model)], schemas.MODEL_VERSIONS))
+    assert run("promote", warehouse.root, "A", 2) == run("promote", warehouse.root, "A", 1) == 0
+    with pytest.raises(LookupError):
+        run("promote", warehouse.root, "A", 3)
+    assert [row[1] for row in tuples(warehouse.promotions.read(), "promotion_id", "version_no")] == [2, 1]
+
+
 def test_an_export_is_imported_once(warehouse, tmp_path):
     header = "timestamp,temperature,humidity,pm2_5,pm10,source"
     export = put(tmp_path / "export.csv", f"{header}\n2024-03-01 06:00:00,20,,,,api")

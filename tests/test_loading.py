@@ -4,10 +4,10 @@ import random
 
 import pytest
 
-from sensorcast.operators import gap_files, logs, series
+from sensorcast.operators import gap_files, series
 from sensorcast.plans import loading
 from sensorcast.queries import loads_sql
-from sensorcast.sources import feeds
+from sensorcast.sources import feeds, restore
 from sensorcast.sources.schemas import API_RESPONSES, DAILY_SERIES, GAP_FILL_FILES, SENSOR_DATA, SENSOR_LOG_LINES
 from sensorcast.sources.snapshot import read_table, read_tables, sandbox
 from tests.support import (
@@ -52,18 +52,24 @@ def test_history_loads_each_city_whole_and_only_once(spark, warehouse, tmp_path)
     (folder / "city=Empty").mkdir()
     table.append(frame(spark, [stored], SENSOR_DATA))
 
-    result = loading.load_log_folder(str(folder), table)
+    result = loading.load_history(str(folder), table)
     assert result.counts == {"files_found": 3, "rows_loaded": 3, "corrupt_files": 1, "refused_cities": 1}
     assert tuples(result.reports["corrupt_files"]) == [("007", "error.csv")]
     assert tuples(result.reports["refused_cities"]) == [("Taken", 1)]
-    assert loading.load_log_folder(str(folder), table).counts["rows_loaded"] == 0
+    assert loading.load_history(str(folder), table).counts["rows_loaded"] == 0
     assert tuples(table.read()) == sorted([*history_of("007"), stored])
 
 
+def test_folder_names_may_be_plain_or_percent_encoded(spark, tmp_path):
+    for name in ("S%C3%A3o%20A", "São B", "Rọyã"):
+        put(tmp_path / f"city={name}" / "a.csv", "x")
+    assert tuples(feeds.read_log_folder(spark, str(tmp_path)), "city") == [("Rọyã",), ("São A",), ("São B",)]
+
+
 def test_history_of_one_city_loads_from_a_plain_folder(warehouse, tmp_path):
     put(tmp_path / "logs" / "march.csv", LOG)
     put(tmp_path / "logs" / "old" / "april.csv", LOG.replace("-03-", "-04-"))
-    loading.load_log_folder(str(tmp_path / "logs"), warehouse.readings, city="Alder")
+    loading.load_history(str(tmp_path / "logs"), warehouse.readings, city="Alder")
     assert tuples(warehouse.readings.read()) == history_of("Alder")
 
 
@@ -74,17 +80,24 @@ def test_missing_and_empty_folders_read_as_no_rows(spark, tmp_path, read):
 
 def test_feeds_survive_the_trip_through_files(spark, awkward_dir, tmp_path):
     lines, deliveries, landed = read_tables(spark, awkward_dir, SENSOR_LOG_LINES, GAP_FILL_FILES, API_RESPONSES)
-    feeds.write_log_folder(lines, f"{tmp_path}/logs")
-    feeds.write_gap_folder(deliveries, f"{tmp_path}/gaps")
-    feeds.write_responses(landed, f"{tmp_path}/landed")
-    restored_lines = feeds.read_log_folder(spark, f"{tmp_path}/logs")
-    restored_gaps = feeds.read_gap_folder(spark, f"{tmp_path}/gaps")
-    assert tuples(logs.measurements(restored_lines)) == tuples(logs.measurements(lines))
-    restored, original = (gap_files.parse_records(files).drop("file_name") for files in (restored_gaps, deliveries))
-    assert tuples(restored) == tuples(original)
+    restore.write_log_folder(lines, f"{tmp_path}/my logs")
+    restore.write_gap_folder(deliveries, f"{tmp_path}/gaps")
+    restore.write_responses(landed, f"{tmp_path}/landed")
+    logs, texts = lines.where("file_name LIKE '%.csv'").drop("line_no"), deliveries.where("csv_text <> ''")
+    delivery = "file_id", "city", "csv_text"
+    assert tuples(feeds.read_log_folder(spark, f"{tmp_path}/my logs")) == tuples(logs)
+    assert tuples(feeds.read_gap_folder(spark, f"{tmp_path}/gaps"), *delivery) == tuples(texts, *delivery)
     assert tuples(feeds.read_responses(spark, f"{tmp_path}/landed")) == tuples(landed)
 
 
+def test_a_long_log_is_restored_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(restore, "LINES_PER_PART", 2)
+    lines = frame(spark, [("A", "a.csv", n, str(n)) for n in (3, 2, 1)], SENSOR_LOG_LINES)
+    restore.write_log_folder(lines, str(tmp_path))
+    texts = {path.name: path.read_text() for path in (tmp_path / "city=A").iterdir()}
+    assert texts == {"a.csv": "1\n2\n", "part1-a.csv": "3\n"}
+
+
 def test_gap_files_load_whole_or_are_refused_with_a_reason(warehouse, tmp_path):
     texts = [
         "humidity,note,datetime,temp\n42.0,x,2024-03-01,28.3\n37.0,y,2024-03-02,99",
@@ -94,10 +107,10 @@ def test_gap_files_load_whole_or_are_refused_with_a_reason(warehouse, tmp_path):
         "",
     ]
     paths = [put(tmp_path / f"{i}.csv", text) for i, text in enumerate(texts)] + [str(tmp_path / "absent.csv")]
-    result = loading.load_gap_files(paths, "Alder", warehouse.readings)
+    result = loading.load_gap_fill(paths, warehouse.readings, "Alder")
     refusals = [(2, "earlier_file"), (4, "bad_time"), (5, "missing_column"), (6, "missing_file")]
     assert tuples(result.reports["refused_files"], "file_id", "verdict") == refusals
-    assert loading.load_gap_files(paths, "Alder", warehouse.readings).counts["rows_loaded"] == 0
+    assert loading.load_gap_fill(paths, warehouse.readings, "Alder").counts["rows_loaded"] == 0
     assert tuples(warehouse.readings.read()) == [
         (at(n), "Alder", temperature, humidity, None, None, "visual_crossing")
         for n, temperature, humidity in ((1, 28.3, 42), (2, 99, 37), (3, None, 5))
@@ -108,7 +121,7 @@ def test_cities_may_number_their_deliveries_alike(spark, warehouse, tmp_path):
     deliveries = {("A", 1): "2024-03-01", ("A", 2): "2024-03-01", ("B", 1): "2024-03-01\nsoon", ("B", 2): "2024-03-01"}
     for (city, file_id), body in deliveries.items():
         put(tmp_path / f"gaps/city={city}/file_id={file_id}/gap.csv", f"datetime,temp,humidity\n{body}")
-    result = loading.load_gap_deliveries(feeds.read_gap_folder(spark, f"{tmp_path}/gaps"), warehouse.readings)
+    result = loading.load_gap_fill(f"{tmp_path}/gaps", warehouse.readings)
     assert tuples(result.rows, "city", "file_id") == [("A", 1), ("B", 2)]
 
 
@@ -140,7 +153,7 @@ def test_responses_load_once_and_bad_ones_are_quarantined(warehouse, tmp_path):
     ]
     put(tmp_path / "landing" / "poll.json", "\n".join(lines))
     arguments = str(tmp_path / "landing"), warehouse.readings, warehouse.quarantine
-    first, second = loading.load_response_folder(*arguments), loading.load_response_folder(*arguments)
+    first, second = loading.load_observations(*arguments), loading.load_observations(*arguments)
     assert first.counts == {"rows_loaded": 2, "invalid_responses": 3, "refused_responses": 1}
     assert second.counts == {"rows_loaded": 0, "invalid_responses": 3, "refused_responses": 3}
     assert tuples(warehouse.readings.read(), "ts", "temperature") == [(at(1), 99), (at(2), None)]

@@ -57,6 +57,14 @@ def test_a_half_written_upsert_or_replacement_is_invisible(spark, warehouse, kin
     assert tuples(table.read()) == [reading("A", at(1), 2)]
 
 
+def test_task_output_of_a_killed_append_is_not_published_by_the_rerun(spark, warehouse):
+    table, rows = warehouse.readings, readings(spark, reading("A", at(1), 1))
+    rows.write.parquet(f"{table.path}/_temporary/0/task_202403010000_0001_m_000000")
+    assert tuples(table.read()) == []
+    table.append_absent(rows)
+    assert tuples(table.read()) == [reading("A", at(1), 1)]
+
+
 def test_rows_of_one_unit_share_a_file(spark, warehouse):
     rows = [reading(city, at(n), 20) for n in range(50) for city in "ABCDEFG"]
     warehouse.readings.append(readings(spark, *rows).repartition(8), unit=["city"])

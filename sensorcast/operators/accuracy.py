@@ -15,7 +15,10 @@ BAND_ACCURACY = 1000
 
 
 def with_horizon(forecasts: DataFrame) -> DataFrame:
-    """Add ``horizon``, which is 1 on the earliest date of a batch: the rows of one city and ``created_at``."""
+    """Add ``horizon``, which is 1 on the earliest date of a batch: the rows of one city and ``created_at``.
+
+    A batch is the few days that one run forecast, so this window stays small however many batches a city has.
+    """
     first_date = F.min("forecast_date").over(Window.partitionBy("city", "created_at"))
     return forecasts.withColumn("horizon", F.datediff("forecast_date", first_date) + 1)
 

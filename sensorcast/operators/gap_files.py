@@ -71,7 +71,7 @@ def readable_records(records: DataFrame) -> DataFrame:
 
 
 def audit(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Judge each file alone: its first flaw, else ``repeated_key``, ``stored_key`` against ``stored``, or ``ok``."""
+    """A verdict on each file alone: its first flaw, else ``repeated_key``, ``stored_key`` or ``ok``."""
     times = records.groupBy(*FILE, "ts").agg(F.count("record_no").alias("n"), F.min("flaw").alias("flaw"))
     checked = times.join(stored.select(*KEY, F.lit(True).alias("stored")), KEY, "left")
     verdict = (

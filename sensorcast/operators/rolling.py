@@ -43,7 +43,10 @@ def unseen_days(
     )
     is_new = F.col("day") > F.col("last_day")
     usable = F.when(is_new, F.col("whole_day")).when(F.col("day") == F.col("last_day"), F.col("rest_of_day"))
-    known = days.join(clocks, list(keys)).withColumn(value, usable).where(F.col(value).isNotNull())
+    # The weekday salts the join, for a series that has very many versions.
+    salted = clocks.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    paired = days.withColumn("weekday", F.weekday("day")).join(salted, [*keys, "weekday"])
+    known = paired.withColumn(value, usable).where(F.col(value).isNotNull())
     anchored = (
         with_previous(known, [*keys, "version_no"], value)
         .withColumn("previous_day", F.coalesce("previous_day", "last_day"))

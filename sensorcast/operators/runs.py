@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorcast.functions.text import format_order, parse_order
@@ -103,19 +103,24 @@ def with_validated_orders(cities: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def summarise_validations(runs: DataFrame) -> DataFrame:
-    """Per city, how its validations ended, how often the orders changed and how long ago one passed."""
+    """Per city, how its validations ended, how often the orders changed and how long ago one passed.
+
+    A city's last pass is joined to its runs day by day, so that a city with most of the runs fills no single task.
+    """
     checks = validations(runs).select(
         "city",
         "position",
+        F.to_date("start_time").alias("day"),
         (param("quality_check") == PASSED).alias("passed"),
         (param("quality_check") == FAILED).alias("failed"),
         (param("winner") == WON_BY_GAIN).alias("replaced"),
         finite(F.try_element_at("metrics", F.lit("val_mae"))).alias("val_mae"),
     )
     passed, position, last_pass = F.col("passed"), F.col("position"), F.col("last_pass")
-    last_passes = checks.where(passed).groupBy("city").agg(F.max(position).alias("last_pass"))
+    days = checks.groupBy("city", "day").agg(F.max(F.when(passed, position)).alias("last_pass"))
+    last_passes = days.withColumn("last_pass", F.max(last_pass).over(Window.partitionBy("city")))
     return (
-        checks.join(last_passes, "city", "left")
+        checks.join(last_passes, ["city", "day"])
         .groupBy("city")
         .agg(
             F.count("*").alias("n_runs"),

@@ -88,7 +88,10 @@ def daily_series(
 
 
 def pooled_series(readings: DataFrame, value: str = "temperature") -> DataFrame:
-    """One daily series over all cities, in which a city weighs by its readings, with ``n_cities`` per day."""
+    """One daily series over all cities, in which a city weighs by its readings, with ``n_cities`` per day.
+
+    Only the final interpolation runs in one task, and it sees one row per calendar day.
+    """
     cities = observed(readings, value).groupBy("day", "city").agg(F.sum(value).alias("total"), F.count("*").alias("n"))
     days = cities.groupBy("day").agg(
         (F.sum("total") / F.sum("n")).alias(value), F.sum("n").alias("n_readings"), F.count("*").alias("n_cities")

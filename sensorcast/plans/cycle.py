@@ -6,6 +6,7 @@ only what is missing under that stamp, and leaves a mark in the warehouse's ``_c
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,10 @@ def _of_cycle(rows: DataFrame, experiment: str, now: datetime) -> DataFrame:
     return rows.where(F.col("run_id") == runs.run_id(experiment, wall_time(now)))
 
 
+def _validations(warehouse: Warehouse, now: datetime) -> DataFrame:
+    return _of_cycle(warehouse.runs.read(), runs.VALIDATION, now)
+
+
 def run_cycle(warehouse: Warehouse, folders: FeedFolders, now: datetime | None = None) -> JobResult:
     """Run the cycle stamped ``now``. Without a stamp, resume the last cycle if it was stopped, else start one.
 
@@ -56,12 +61,17 @@ def run_cycle(warehouse: Warehouse, folders: FeedFolders, now: datetime | None =
     """
     spark, table = warehouse.spark, warehouse.readings
     now = now or _unfinished_cycle(warehouse) or datetime.now()
+
+    @cache
+    def loaded_series() -> DataFrame:
+        return validation.packed_series(warehouse)
+
     steps = {
         "history": lambda: loading.load_history(folders.logs, table),
         "gap_fill": lambda: loading.load_gap_fill(folders.gap_fill, table),
         "observations": lambda: loading.load_observations(folders.responses, table, warehouse.quarantine),
-        "validation": lambda: validation.validate(warehouse, now),
-        "training": lambda: training.train(warehouse, now, _of_cycle(warehouse.runs.read(), runs.VALIDATION, now)),
+        "validation": lambda: validation.validate(warehouse, now, packed=loaded_series()),
+        "training": lambda: training.train(warehouse, now, _validations(warehouse, now), loaded_series()),
         "forecast": lambda: forecasting.forecast(warehouse, now),
         _LAST_STEP: lambda: dashboard.refresh(warehouse),
     }
@@ -73,11 +83,11 @@ def run_cycle(warehouse: Warehouse, folders: FeedFolders, now: datetime | None =
         else:
             step()
             files.make_folder(spark, f"{marks}/{name}")
-    summary = materialize(summarise(warehouse, now))
+    summary = materialize(_summarise(warehouse, loaded_series(), now))
     return validation.finish_trials("cycle", summary, summary)
 
 
-def summarise(warehouse: Warehouse, now: datetime) -> DataFrame:
+def _summarise(warehouse: Warehouse, packed: DataFrame, now: datetime) -> DataFrame:
     """Per city with temperatures, what the latest cycle, stamped ``now``, decided and forecast."""
     versions, promotions = warehouse.versions.read(), warehouse.promotions.read()
     earlier_promotions = promotions.join(_of_cycle(versions, runs.PRODUCTION, now), VERSION, "left_anti")
@@ -89,12 +99,12 @@ def summarise(warehouse: Warehouse, now: datetime) -> DataFrame:
         return registry.production_models(versions, promoted).select("city", F.col("version_no").alias(name))
 
     facts = [
-        _of_cycle(warehouse.runs.read(), runs.VALIDATION, now).select("city", check.alias("quality_check")),
+        _validations(warehouse, now).select("city", check.alias("quality_check")),
         serving(earlier_promotions, "old_version"),
         serving(promotions, "serving_version"),
         by_date.groupBy("city").agg(series.in_day_order("predicted_temperature").alias("forecasts")),
     ]
-    cities = series.spans(series.observed(warehouse.readings.read()))
+    cities = packed.select("city", "n_days", "last_day")
     for fact in facts:
         cities = cities.join(fact, "city", "left")
     return cities.fillna({"quality_check": SKIPPED})

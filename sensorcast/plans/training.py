@@ -37,15 +37,20 @@ def return_to_version(warehouse: Warehouse, city: str, version_no: int, now: dat
     return finish("return to version", promoted, models_promoted=promoted)
 
 
-def train(warehouse: Warehouse, now: datetime | None = None, validations: DataFrame | None = None) -> JobResult:
+def train(
+    warehouse: Warehouse,
+    now: datetime | None = None,
+    validations: DataFrame | None = None,
+    packed: DataFrame | None = None,
+) -> JobResult:
     """Fit each city's last validated orders to its whole series, then log, register and promote the fit.
 
-    ``validations`` narrows the runs that count; by default the whole log does. A city without orders or
-    fit keeps its model. Running again with the same ``now`` completes the steps that a stop left out.
+    A city without orders or fit keeps its model. Running again with the same ``now`` completes the steps that
+    a stop left out. ``validations`` narrows the runs that count, and ``packed`` saves building the series again.
     """
     now = now or datetime.now()
     versions, promotions = warehouse.versions.read(), warehouse.promotions.read()
-    packed = series.pack(series.daily_series(warehouse.readings.read()))
+    packed = series.pack(series.daily_series(warehouse.readings.read())) if packed is None else packed
     run_log = warehouse.runs.read() if validations is None else validations
     fits = fitting.fit_models(runs.with_validated_orders(packed, run_log))
 

@@ -45,19 +45,26 @@ def split_series(readings: DataFrame, min_days: int = MIN_DAYS) -> JobResult:
     return finish("split series", rows, {"short_series": series.too_short(days, min_days=min_days)})
 
 
+def packed_series(warehouse: Warehouse) -> DataFrame:
+    """Every city's daily temperatures as one row, computed once for all the steps that model them."""
+    return materialize(series.pack(series.daily_series(warehouse.readings.read())))
+
+
 def validate(
     warehouse: Warehouse,
     now: datetime | None = None,
     min_days: int = MIN_DAYS,
     min_gain: float = MIN_GAIN,
     max_mae: float = MAX_RECENT_MAE,
+    packed: DataFrame | None = None,
 ) -> JobResult:
     """Backtest every city's production orders against newly searched ones, gate the winner and log the run.
 
     Cities with too short a series get no run. Running again with the same ``now`` logs nothing twice.
+    A caller that has the ``packed_series`` already passes them as ``packed``.
     """
     now = now or datetime.now()
-    packed = materialize(series.pack(series.daily_series(warehouse.readings.read())))
+    packed = packed_series(warehouse) if packed is None else packed
     held_out = series.hold_out(packed.where(F.col("n_days") >= min_days))
     incumbents = registry.production_models(warehouse.versions.read(), warehouse.promotions.read())
     run_id = runs.run_id(runs.VALIDATION, wall_time(now))

@@ -47,6 +47,7 @@ def track_log_days(
 
     A later file can add to any instant, so sums per instant must be remembered. They are too many for a
     state store: each batch appends its own to ``instants``, and rebuilds only the days that it touches.
+    Like a state store, ``instants`` belongs to its ``checkpoint``; start both anew or neither.
     """
 
     def store(measured: DataFrame, batch_id: int) -> None:

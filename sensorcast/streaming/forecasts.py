@@ -99,7 +99,7 @@ def issue_forecasts(
     """Append ``steps`` forecasts per city for each day with readings that closes after its model's ``last_day``.
 
     ``models`` is read when the stream starts. After a restart a newly promoted version takes over from its
-    own stored state, and the other cities go on from the checkpoint.
+    own stored state, and interpolates any later days that the stream has consumed already.
     """
     ship_task_code()
     state = "last_day", "last_values", "last_errors"

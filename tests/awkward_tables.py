@@ -74,6 +74,8 @@ def _log_lines(rng):
                 fields = [sensor, "x", "x", "0", "0", time, metric, value, "extra"]
                 lines.append(";".join(fields[: rng.choice([5, 6, 7, 8, 8, 8, 8, 8, 9])]))
             yield from ((city, name, number, line) for number, line in enumerate(lines, start=1))
+        for name in ("e.csv", "e again.csv"):
+            yield from ((city, name, number, line) for number, line in enumerate(lines[len(name) : 40], start=1))
         yield city, "cut.csv", 1, "1;x;x;0;0;2024-03-05;temperature"
     for number, hour in enumerate([0, 0, 0.5, 23.99, 24, 25, 25, 48, 49, 50], start=1):
         yield "Stuck", "a.csv", number, f"9;x;x;0;0;{at(192, hour).isoformat()};P1;{'7.0' if hour < 50 else '7.5'}"

@@ -42,16 +42,16 @@ def with_orders(packed: DataFrame, order: Sequence[int], seasonal_order: Sequenc
     return packed.withColumns({"arima_order": F.lit(list(order)), "seasonal_order": F.lit(list(seasonal_order))})
 
 
-def information_criterion(penalty: Column | float) -> Column:
+def _criterion(n_coef: Column, penalty: Column | float) -> Column:
     """Minus twice the log-likelihood of a fit, plus ``penalty`` for each coefficient and for the variance."""
-    return (F.size("coef") + 1) * penalty - 2 * F.col("loglik")
+    return (n_coef + 1) * penalty - 2 * F.col("loglik")
 
 
-def fit_in_place(series: DataFrame, warmup: int | None = None) -> DataFrame:
+def fit_in_place(series: DataFrame) -> DataFrame:
     """``fit_models`` for series that are spread over the cluster already."""
 
     def fit_one(values, order, seasonal):
-        fit = None if order is None else estimate(values, Orders(*order.tolist(), *seasonal.tolist()), warmup)
+        fit = None if order is None else estimate(values, Orders(*order.tolist(), *seasonal.tolist()))
         return fit or (None, None, None, None)
 
     @F.pandas_udf(_FIT)
@@ -61,18 +61,17 @@ def fit_in_place(series: DataFrame, warmup: int | None = None) -> DataFrame:
     ship_task_code()
     fits = series.select("*", computed_once(fit=fit_batch("values", "arima_order", "seasonal_order")))
     state = F.when(F.col("coef").isNotNull(), F.slice(F.reverse("values"), 1, state_length()))
-    models = fits.select("*", "fit.*").withColumns({"last_values": state, "aic": information_criterion(2)})
+    models = fits.select("*", "fit.*").withColumns({"last_values": state, "aic": _criterion(F.size("coef"), 2)})
     return models.drop("fit", "values")
 
 
-def fit_models(series: DataFrame, keys: Sequence[str] = CITY, warmup: int | None = None) -> DataFrame:
+def fit_models(series: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
     """Fit each row's ``arima_order`` and ``seasonal_order`` to its ``values`` by maximum likelihood.
 
     ``values`` gives way to ``coef, sigma2, loglik, aic`` and the state ``last_values, last_errors``. A fit that
-    fails has nulls and disturbs no other; one without error variance has no ``loglik`` or ``aic``. The
-    likelihood covers the days after the first ``warmup``, by default as few as the orders need.
+    fails has nulls and disturbs no other; one without error variance has no ``loglik`` or ``aic``.
     """
-    return fit_in_place(spread(series, keys), warmup)
+    return fit_in_place(spread(series, keys))
 
 
 def with_differencing(packed: DataFrame, period: int = SEASON) -> DataFrame:
@@ -83,6 +82,10 @@ def with_differencing(packed: DataFrame, period: int = SEASON) -> DataFrame:
     return seasonal.select("*", computed_once(d=kpss_differences(remainder).d))
 
 
+def _is_scored(fit: Fit | None) -> bool:
+    return fit is not None and fit.loglik is not None
+
+
 def _carried_over(coef: np.ndarray, old_terms: tuple, new_terms: tuple) -> np.ndarray:
     """Starting values for a neighbour: the same coefficients, cut or padded with zeros to its orders."""
     *factors, constant = np.split(coef, np.cumsum(old_terms))
@@ -103,7 +106,7 @@ def _stepwise(values: np.ndarray, d: int, seasonal_d: int, period: int) -> Itera
         orders = Orders(terms[0], d, terms[1], terms[2], seasonal_d, terms[3], period)
         start = None if terms in FIRST_TERMS else _carried_over(best_coef, best_terms, terms)
         fit = estimate(values, orders, warmup, constant=d + seasonal_d < 2, start=start, tolerance=AIC_PRECISION)
-        aic = 2 * (len(fit.coef) + 1) - 2 * fit.loglik if fit and fit.loglik is not None else None
+        aic = 2 * (len(fit.coef) + 1) - 2 * fit.loglik if _is_scored(fit) else None
         yield {"step": len(tried), "arima_order": list(orders[:3]), "seasonal_order": list(orders[3:]), "aic": aic}
         if aic is not None and aic < best_aic:
             best_terms, best_coef, best_aic = terms, fit.coef, aic
@@ -146,27 +149,39 @@ def search_and_forecast(packed: DataFrame, keys: Sequence[str] = CITY) -> DataFr
     return rolling.forecast(fit_in_place(whole)).select(*keys, "horizon", "n_days", "forecast_date", *results)
 
 
+def _grid(values: np.ndarray, d: int, warmup: int) -> Iterator[dict]:
+    """Fit from small to large. A fit that ends below a model it contains was stuck, and restarts from that model."""
+    scored = {}
+    for p, q in product(range(MAX_TERMS[0] + 1), range(MAX_TERMS[1] + 1)):
+        orders = Orders(p, d, q, 0, 0, 0, SEASON)
+        fit = estimate(values, orders, warmup)
+        for smaller in ((p - 1, q), (p, q - 1)):
+            if _is_scored(fit) and smaller in scored and fit.loglik < scored[smaller].loglik:
+                fit = estimate(values, orders, warmup, start=_carried_over(scored[smaller].coef, smaller, (p, q)))
+        if _is_scored(fit):
+            scored[p, q] = fit
+        yield {"p": p, "q": q, "loglik": fit.loglik if fit else None}
+
+
 def rank_grid(packed: DataFrame, keys: Sequence[str] = CITY, d: int = 1, warmup: int = 5) -> DataFrame:
-    """Fit every non-seasonal (p, d, q) within the search's bounds on the same days, and rank by AIC and by BIC."""
+    """Fit every non-seasonal (p, d, q) within the search's bounds after the same ``warmup``; rank by AIC and BIC."""
     if warmup < MAX_TERMS[0] + d:
         raise ValueError("The warm-up must cover the longest autoregression, or the fits cannot be compared.")
-    grid = (
-        spread(packed, keys, _SEARCHES_PER_CORE)
-        .withColumn("p", F.explode(F.sequence(F.lit(0), F.lit(MAX_TERMS[0]))))
-        .withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(MAX_TERMS[1]))))
-        .withColumns(
-            {
-                "arima_order": F.array("p", F.lit(d), "q"),
-                "seasonal_order": F.lit([0, 0, 0, SEASON]),
-                "n_scored": F.size("values") - warmup,
-            }
-        )
-    )
-    bic = information_criterion(F.log("n_scored")).alias("bic")
-    scores = fit_in_place(grid, warmup).select(*keys, "p", "q", "n_scored", "loglik", "aic", bic)
+
+    @F.pandas_udf("array<struct<p: int, q: int, loglik: double>>")
+    def grid_batch(values: pd.Series) -> pd.Series:
+        return pd.Series([list(_grid(one, d, warmup)) for one in values], dtype=object)
 
     def rank(score: str) -> Column:
         best_first = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(score), "p", "q")
         return F.when(F.col(score).isNotNull(), F.row_number().over(best_first))
 
-    return scores.withColumns({"aic_rank": rank("aic"), "bic_rank": rank("bic")})
+    ship_task_code()
+    n_coef = F.col("p") + F.col("q")
+    return (
+        spread(packed, keys, _SEARCHES_PER_CORE)
+        .select(*keys, (F.size("values") - warmup).alias("n_scored"), F.inline(grid_batch("values")))
+        .select(*keys, "p", "q", "n_scored", "loglik")
+        .withColumns({"aic": _criterion(n_coef, 2), "bic": _criterion(n_coef, F.log("n_scored"))})
+        .withColumns({"aic_rank": rank("aic"), "bic_rank": rank("bic")})
+    )

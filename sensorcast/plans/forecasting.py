@@ -15,19 +15,26 @@ from sensorcast.sources.schemas import ROLLED_MODELS
 from sensorcast.sources.warehouse import Warehouse
 
 
-def _caught_up(warehouse: Warehouse) -> DataFrame:
-    """The production models after the days since their training; older readings are not read."""
-    models = materialize(registry.production_models(warehouse.versions.read(), warehouse.promotions.read()))
+def _production_models(warehouse: Warehouse) -> DataFrame:
+    return materialize(registry.production_models(warehouse.versions.read(), warehouse.promotions.read()))
+
+
+def _caught_up(models: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The models after the days since their training; older readings are not read."""
     readings = warehouse.readings.read(first_day=models.agg(F.min("last_day")).first()[0])
     return rolling.roll_forward(rolling.with_unseen_days(models, readings))
 
 
 def forecast(warehouse: Warehouse, now: datetime | None = None, steps: int = HORIZON) -> JobResult:
-    """Append one batch of forecasts per city, stamped ``now``.
+    """Append one batch of forecasts per city, stamped ``now``, and return the appended rows.
 
     A city's batch is written whole or not at all, and a rerun with the same ``now`` adds only the missing ones.
     """
-    days = rolling.forecast(_caught_up(warehouse), steps).select(
+    now = now or datetime.now()
+    models = _production_models(warehouse)
+    served = warehouse.forecasts.read(now.date(), now.date()).where(F.col("created_at") == wall_time(now))
+    waiting = _caught_up(models, warehouse).join(served, "city", "left_anti")
+    days = rolling.forecast(waiting, steps).select(
         "city",
         "horizon",
         "version_no",
@@ -35,18 +42,18 @@ def forecast(warehouse: Warehouse, now: datetime | None = None, steps: int = HOR
         "forecast_date",
         F.col("predicted").alias("predicted_temperature"),
         F.lit(FORECAST_LABEL).alias("model_version"),
-        wall_time(now or datetime.now()).alias("created_at"),
+        wall_time(now).alias("created_at"),
     )
     numbered = with_new_ids(days, "id", warehouse.forecasts.read(), ["city"], ["horizon"])
     batch = materialize(numbered.select("id", *days.columns))
-    warehouse.forecasts.append_absent(batch, unit=["city", "created_at"])
-    unserved = materialize(warehouse.readings.read().select("city").distinct()).join(batch, "city", "left_anti")
+    warehouse.forecasts.append(batch, unit=["city"])
+    unserved = materialize(warehouse.readings.read().select("city").distinct()).join(models, "city", "left_anti")
     return finish("forecast", batch, {"cities_without_model": unserved}, forecasts=batch)
 
 
 def save_rolled_models(warehouse: Warehouse) -> JobResult:
     """Store the production models' current states in a table of their own, from which they can forecast or roll on."""
     table = warehouse.table(ROLLED_MODELS)
-    table.replace(_caught_up(warehouse))
+    table.replace(_caught_up(_production_models(warehouse), warehouse))
     rolled = table.read()
     return finish("roll models forward", rolled, models_advanced=rolled.where(F.col("days_absorbed") > 0))

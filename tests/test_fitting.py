@@ -112,6 +112,9 @@ def test_grid_is_scored_on_the_same_days_and_ranked(spark, data_dir):
         assert grid[0, 0]["loglik"] == pytest.approx(-n * (math.log(math.tau * np.mean(changes**2)) + 1) / 2, rel=1e-9)
         fitted = [row for row in grid.values() if row["loglik"] is not None]
         assert min(row["loglik"] for row in fitted) >= grid[0, 0]["loglik"] - 1e-6
+        for small, large in product(fitted, repeat=2):
+            if small["p"] <= large["p"] and small["q"] <= large["q"]:
+                assert large["loglik"] >= small["loglik"] - 1e-6
         for score, penalty in (("aic", 2), ("bic", math.log(n))):
             for rank, row in enumerate(sorted(fitted, key=lambda row: (row[score], row["p"], row["q"])), start=1):
                 assert row[score] == pytest.approx((row["p"] + row["q"] + 1) * penalty - 2 * row["loglik"])

@@ -95,9 +95,10 @@ def test_only_a_passed_city_is_trained_and_each_training_archives_the_last(wareh
 def test_a_forecast_batch_is_stored_once_per_stamp(warehouse):
     first = forecasting.forecast(seed(warehouse), at(81))
     assert tuples(first.reports["cities_without_model"]) == [("Calm",), ("Flat",), ("Young",)]
-    forecasting.forecast(warehouse, at(81))
+    assert tuples(forecasting.forecast(warehouse, at(81)).rows) == []
     forecasting.forecast(warehouse, at(82), steps=1)
     stored = tuples(warehouse.forecasts.read(), "id", "created_at", "forecast_date", "predicted_temperature")
+    assert [row[:1] for row in stored[:3]] == tuples(first.rows, "id")
     assert [row[1:] for row in stored] == [*((at(81), day(n), 35) for n in (81, 82, 83)), (at(82), day(81), 35)]
 
 

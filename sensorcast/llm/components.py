@@ -1,0 +1,89 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sensorcast.llm.frames import Stored, map_batches, store
+
+EDGES_PER_TASK = 1_000_000
+EDGE_SCHEMA = "node bigint, root bigint"
+
+
+def as_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest edges that connect the same nodes: one from each node to the smallest that it reaches."""
+    nodes, ends = np.unique(np.concatenate((left, right)), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+        ends = roots[ends]
+    moved = roots != np.arange(len(nodes))
+    return nodes[moved], nodes[roots[moved]]
+
+
+def _combine(edges: Stored, edges_per_task: int) -> Stored:
+    """Let each task shorten the paths among a bounded share of the edges, which saves most steps."""
+
+    def contract(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+        return as_stars(*(column.to_numpy() for column in pa.Table.from_batches(batches).columns))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_per_task:
+                yield contract(held)
+                held = []
+        if held:
+            yield contract(held)
+
+    n_tasks = math.ceil(edges.n_rows / edges_per_task)
+    return store(map_batches(edges.rows.coalesce(n_tasks), task, EDGE_SCHEMA))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    ends = edges.select("node", F.lit(1).alias("leaves")).union(edges.select("root", F.lit(0)))
+    degrees = ends.groupBy("node").agg(F.sum("leaves").alias("leaves"), F.count("*").alias("all"))
+    return degrees.where("leaves > 0 AND all > 1").isEmpty()
+
+
+def _lowest_roots(edges: DataFrame) -> Stored:
+    return store(edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("lowest")))
+
+
+def _large_star(edges: DataFrame) -> Stored:
+    joined = edges.join(_lowest_roots(edges).lookup, F.col("root") == F.col("via"), "left")
+    return store(joined.select("node", F.coalesce("lowest", "root").alias("root")).distinct())
+
+
+def _small_star(edges: DataFrame) -> Stored:
+    joined = edges.join(_lowest_roots(edges).lookup, F.col("node") == F.col("via"))
+    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    return store(joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct())
+
+
+def connect(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Stored:
+    """``(node, root)`` for every node that reaches a smaller one by ``links``, pairs of ids in either order.
+
+    The root is the smallest id of the component, and has no row itself.
+    """
+    edges = store(links.toDF("node", "root").selectExpr("bigint(node) AS node", "bigint(root) AS root"))
+    while edges.n_rows:
+        fit_one_task = edges.n_rows <= edges_per_task
+        edges = _combine(edges, edges_per_task)
+        if fit_one_task or _are_stars(edges.rows):
+            break
+        edges = _small_star(_large_star(edges.rows).rows)
+    return edges
+
+
+def with_root(rows: DataFrame, stars: Stored, node: str, name: str) -> DataFrame:
+    """Add as ``name`` the root of the id in the column ``node``; an id without links is its own root."""
+    joined = rows.join(stars.lookup.toDF(node, name), node, "left")
+    return joined.withColumn(name, F.coalesce(name, node))

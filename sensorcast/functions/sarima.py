@@ -61,13 +61,17 @@ def _weighted(terms: Column, history: Column, skip: Column | int) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term.weight * history[skip + term.place])
 
 
-def absorbed_errors(weights: Column, values: Column, errors: Column, n_new: Column) -> Column:
-    """``errors`` extended by the one-step errors on the newest ``n_new`` of ``values``."""
+def absorbed_errors(weights: Column, values: Column, errors: Column, n_new: Column, keep_all: bool = True) -> Column:
+    """``errors`` extended by the one-step errors on the newest ``n_new`` of ``values``.
+
+    Without ``keep_all`` the oldest make way, so that a day costs the same however many came before it.
+    """
 
     def recursion(model):
         def absorb(history, age):
             prediction = _weighted(model.ar, model.y, age + 1) + _weighted(model.ma, history, 0)
-            return F.concat(F.array(model.y[age] - prediction), history)
+            extended = F.concat(F.array(model.y[age] - prediction), history)
+            return extended if keep_all else F.slice(extended, 1, F.size(history))
 
         oldest_first = drop(F.sequence(n_new, F.lit(0)), 1)
         return F.aggregate(oldest_first, errors.cast("array<double>"), absorb)
@@ -76,6 +80,32 @@ def absorbed_errors(weights: Column, values: Column, errors: Column, n_new: Colu
     return let(F.struct(ar.alias("ar"), ma.alias("ma"), values.alias("y")), recursion)
 
 
+def earlier_forecasts(weights: Column, values: Column, errors: Column, n_new: Column, steps: int) -> Column:
+    """The ``forecast_path`` from just before each of the newest ``n_new`` days, oldest first.
+
+    Each reads only the values and errors that were known then, so that no later value can touch it by rounding.
+    """
+
+    def paths(model):
+        def path(age):
+            def extend(ahead, n_ahead):
+                def add_value(so_far, term):
+                    known = model.y[age + 1 + term.place - n_ahead]
+                    return so_far + term.weight * F.when(term.place < n_ahead, ahead[term.place]).otherwise(known)
+
+                known_errors = F.filter(model.ma, lambda term: term.place >= n_ahead)
+                from_errors = _weighted(known_errors, model.e, age + 1 - n_ahead)
+                return F.concat(F.array(F.aggregate(model.ar, F.lit(0.0), add_value) + from_errors), ahead)
+
+            nothing = F.array().cast("array<double>")
+            return F.reverse(F.aggregate(F.sequence(F.lit(0), F.lit(steps - 1)), nothing, extend))
+
+        return F.transform(drop(F.sequence(n_new, F.lit(0)), 1), path)
+
+    ar, ma = _nonzero(weights.on_values), _nonzero(weights.on_errors)
+    return let(F.struct(ar.alias("ar"), ma.alias("ma"), values.alias("y"), errors.alias("e")), paths)
+
+
 def forecast_path(weights: Column, values: Column, errors: Column, steps: int) -> Column:
     """The next ``steps`` days in date order. Each forecast stands in for its value, with an error of 0."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.functions.arrays import dot
-from sensorcast.functions.sarima import absorbed_errors, forecast_path, impulse_response, lag_weights
+from sensorcast.functions.sarima import absorbed_errors, earlier_forecasts, forecast_path, impulse_response, lag_weights
 from sensorcast.functions.values import computed_once, denoise
 from sensorcast.operators.series import fill_since_previous, in_day_order, observed, with_previous
 from sensorcast.runtime import spread
@@ -74,24 +74,49 @@ def with_weights(models: DataFrame) -> DataFrame:
     return models if "weights" in models.columns else models.select("*", computed_once(weights=lag_weights()))
 
 
-def with_history(models: DataFrame) -> DataFrame:
+def with_history(models: DataFrame, all_errors: bool = True) -> DataFrame:
     """Absorb ``new_values``. ``history`` then holds all ``values`` and ``errors``, new and remembered, newest first."""
     values = F.concat(F.reverse("new_values"), "last_values")
-    errors = absorbed_errors(F.col("weights"), values, F.col("last_errors"), F.size("new_values"))
+    errors = absorbed_errors(F.col("weights"), values, F.col("last_errors"), F.size("new_values"), all_errors)
     history = F.struct(values.alias("values"), errors.alias("errors"))
     return with_weights(models).select("*", computed_once(history=history))
 
 
+def _state_after(n_days: Column) -> dict[str, Column]:
+    """The state of a model ``with_history`` when it had absorbed the first ``n_days`` of its new values."""
+    newest = F.size("new_values") - n_days + 1
+    errors = F.slice("history.errors", newest, F.size("last_errors"))
+    return {
+        "days_absorbed": n_days,
+        "last_day": F.date_add("last_day", n_days),
+        "last_values": F.slice("history.values", newest, F.size("last_values")),
+        "last_errors": F.when(n_days > 0, F.transform(errors, denoise)).otherwise(errors),
+    }
+
+
 def roll_forward(models: DataFrame) -> DataFrame:
     """Move each model's state past all of its ``new_values``, and count them in ``days_absorbed``."""
-    n_new, errors = F.size("new_values"), F.slice("history.errors", 1, F.size("last_errors"))
-    state = {
-        "days_absorbed": n_new,
-        "last_day": F.date_add("last_day", n_new),
-        "last_values": F.slice("history.values", 1, F.size("last_values")),
-        "last_errors": F.when(n_new > 0, F.transform(errors, denoise)).otherwise(errors),
-    }
-    return with_history(models).withColumns(state).drop("history", "new_values", "filled_days")
+    rolled = with_history(models, all_errors=False).withColumns(_state_after(F.size("new_values")))
+    return rolled.drop("history", "new_values", "filled_days")
+
+
+def roll_to_days(models: DataFrame) -> DataFrame:
+    """One row for each ``run_day`` in a model's ``run_days``, with the state that a run on that day reached.
+
+    That is the state after the last day with readings up to then: a gap that was still open is not filled.
+    """
+
+    def on_day(run_day: Column) -> Column:
+        reached = F.array_max(F.filter("measured", lambda n_days: n_days <= F.datediff(run_day, "last_day")))
+        state = (value.alias(name) for name, value in _state_after(reached).items())
+        return F.struct(run_day.alias("run_day"), *state)
+
+    filled = F.transform("filled_days", lambda day: F.datediff(day, "last_day"))
+    measured = F.array_except(F.sequence(F.lit(0), F.size("new_values")), filled)
+    replaced = {"run_days", "new_values", "filled_days", "last_day", "last_values", "last_errors"}
+    kept = [name for name in with_weights(models).columns if name not in replaced]
+    traced = with_history(models).select("*", computed_once(measured=measured))
+    return traced.select(*kept, F.inline(F.transform("run_days", on_day)))
 
 
 def forecast(models: DataFrame, steps: int = HORIZON) -> DataFrame:
@@ -122,26 +147,25 @@ def replay(models: DataFrame, steps: int = 1) -> DataFrame:
     """Forecast before each of the ``new_values`` is absorbed, as if the days came one by one.
 
     There is one row per new ``day`` and ``horizon`` from which it was forecast, with its ``actual`` value and
-    the ``predicted`` one, null for a model without coefficients. A forecast misses by exactly the one-step errors
-    since its origin, weighted by the impulse ``response``, so one pass gives every origin and horizon.
+    the ``predicted`` one, null for a model without coefficients. Rows keep their model's impulse ``response``.
     """
 
-    def new_day(value, index):
-        return F.struct(
-            F.date_add("last_day", index + 1).alias("day"),
-            value.alias("actual"),
-            F.least(index + 1, F.lit(steps)).alias("n_origins"),
-            F.slice("history.errors", F.size("new_values") - index, steps).alias("errors"),
-        )
+    def issued(path: Column, n_absorbed: Column) -> Column:
+        def new_day(value: Column, index: Column) -> Column:
+            return F.struct(
+                F.date_add("last_day", n_absorbed + index + 1).alias("day"),
+                value.alias("actual"),
+                (index + 1).alias("horizon"),
+                path[index].alias("predicted"),
+            )
 
-    def echo(age: int) -> Column:
-        return F.when(F.col("horizon") > age, F.get("response", age) * F.get("errors", age)).otherwise(0.0)
+        return F.transform(F.slice("new_values", n_absorbed + 1, steps), new_day)
 
+    history = F.col("history.values"), F.col("history.errors")
+    paths = earlier_forecasts(F.col("weights"), *history, F.size("new_values"), steps)
     return (
         with_history(models)
         .withColumn("response", impulse_response(F.col("weights"), steps))
-        .select("*", F.inline(F.transform("new_values", new_day)))
-        .withColumn("horizon", F.explode(F.sequence(F.lit(1), "n_origins")))
-        .withColumn("predicted", F.col("actual") - sum(map(echo, range(steps))))
-        .drop("history", "errors", "n_origins", "new_values", "last_values", "last_errors")
+        .select("*", F.inline(F.flatten(F.transform(paths, issued))))
+        .drop("history", "new_values", "last_values", "last_errors")
     )

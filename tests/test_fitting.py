@@ -8,7 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from sensorcast.operators import backtests, fitting, series
+from sensorcast.operators import backtests, fitting, likelihood, rolling, series
 from sensorcast.queries import exploration, modelling
 from sensorcast.settings import VALID_RANGES
 from tests import brute_force
@@ -39,13 +39,31 @@ def test_walk_forward_of_a_worked_case(spark):
 
 def test_no_prediction_depends_on_its_own_or_a_later_day(spark):
     values = 25 + simulate([1, 0, 1], [0, 0, 0, 7], [0.7, 0.3], 100, seed=1)
-    held_out = series.hold_out(packed(spark, A=values, B=np.append(values[:90], values[90:] + 9)))
+    held_out = series.hold_out(packed(spark, A=values, B=np.append(values[:90], [3.4e38] * 10)))
     cities = by_city(backtests.walk_forward(fitting.with_orders(held_out, (1, 1, 1), (0, 0, 1, 7))), "day")
     original, altered = ([row["predicted"] for row in cities[city]] for city in "AB")
-    assert altered[:11] == pytest.approx(original[:11], abs=1e-12)
+    assert altered[:11] == original[:11]
     assert altered[11] != pytest.approx(original[11])
 
 
+def test_a_random_walk_forecasts_exactly_the_last_known_value(spark):
+    held_out = series.hold_out(packed(spark, A=[18, 19, 17, 21.21, 1e12, 0.1, 3.4e38, 5]), train_fraction=0.5)
+    models = fitting.fit_models(fitting.with_orders(held_out, (0, 1, 0), (0, 0, 0, 7)))
+    known = {4: 21.21, 5: 1e12, 6: 0.1, 7: 3.4e38}
+    expected = [(day(n + ahead), ahead, value) for n, value in known.items() for ahead in (1, 2, 3) if n + ahead <= 8]
+    assert tuples(rolling.replay(models, steps=3), "day", "horizon", "predicted") == sorted(expected)
+
+
+def test_fits_converge_or_count_as_failed(sample_dir, monkeypatch):
+    orders = likelihood.Orders(3, 1, 3, 0, 0, 0, 7)
+    all_series = [days.to_numpy() for days in brute_force.daily_series(sample_dir, 50).values()]
+    finished = [likelihood.estimate(values, orders) for values in all_series]
+    monkeypatch.setattr(likelihood, "MAX_STEPS", 20)
+    hurried = [likelihood.estimate(values, orders) for values in all_series]
+    assert all(finished) and not all(hurried)
+    assert all(short.loglik == full.loglik for short, full in zip(hurried, finished) if short)
+
+
 def test_search_is_unmoved_by_other_series_and_survives_hopeless_ones(spark):
     values = 25 + simulate([1, 1, 1], [1, 0, 0, 7], [0.5, -0.2, 0.6], 200, seed=2)
     alone = by_city(fitting.search_trace(fitting.search_orders(packed(spark, A=values))), "step")

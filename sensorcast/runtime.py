@@ -1,20 +1,26 @@
 """How jobs use the cluster: shared scratch space, reliable checkpoints, checked broadcasts and task code."""
 
+import math
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
 MAX_BROADCAST_BYTES = 64 << 20
 
+_PARTITION_BYTES = 64 << 20
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # What the jobs run best with; none of these changes a result. The first are fixed when a session starts.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -82,21 +88,67 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 
 def byte_size(rows: DataFrame) -> Column:
-    """An aggregate that bounds the memory taken by ``rows``, whose columns are text or of fixed width."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    return F.zeroifnull(F.sum(sum(texts, F.lit(32 + 16 * len(rows.columns)))))
+    """An aggregate that bounds the memory taken by ``rows``, which hold texts, fixed-width values and their arrays."""
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    arrays = [16 + 8 * F.array_size(name).cast("long") for name, kind in rows.dtypes if kind.startswith("array")]
+    return F.zeroifnull(F.sum(sum(map(F.zeroifnull, texts + arrays), F.lit(32 + 16 * len(rows.columns)).cast("long"))))
 
 
 def fits_broadcast(size: int) -> bool:
     return size <= MAX_BROADCAST_BYTES
 
 
+class Stored(NamedTuple):
+    """Rows in the shared folder, with their number and a bound on their size in memory."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows as a join side: broadcast if they are small, else shuffled, where Spark splits hot keys."""
+        return F.broadcast(self.rows) if fits_broadcast(self.n_bytes) else self.rows
+
+
+def store(rows: DataFrame) -> Stored:
+    """``materialize`` and measure rows.
+
+    Nothing reads the shuffle files behind a checkpoint again, so Spark is asked to drop them when it is written.
+    It takes that setting from the moment at which a DataFrame is made.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_DROP_SHUFFLE_FILES)
+    conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows = rows.select("*")
+    finally:
+        conf.set(_DROP_SHUFFLE_FILES, before)
+    rows = materialize(rows)
+    n_rows, n_bytes = rows.agg(F.count("*"), byte_size(rows)).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return Stored(rows.coalesce(max(cores, math.ceil(n_bytes / _PARTITION_BYTES))), n_rows, n_bytes)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and measure ``rows``; a join broadcasts them if they are small and shuffles them otherwise."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if fits_broadcast(rows.agg(byte_size(rows)).first()[0]) else rows
+    return store(rows).lookup
 
 
 def ship_task_code() -> None:
     """Send this package's functions along with the tasks that use them, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
+def map_batches(
+    rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str | StructType
+) -> DataFrame:
+    """``mapInArrow`` for a task that yields lists of Arrow or NumPy columns."""
+    ship_task_code()
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = schema.names
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(columns), names=names) for columns in task(batches))
+
+    return rows.mapInArrow(named, schema)

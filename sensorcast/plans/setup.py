@@ -29,7 +29,8 @@ def set_up(warehouse: Warehouse, database: str) -> None:
     for table in (warehouse.readings, warehouse.forecasts):
         name, folder = sql_name(database, table.layout.name), files.qualified(spark, table.folder)
         files.make_folder(spark, folder)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.layout.ddl}) USING parquet LOCATION ?", [folder])
+        storage = "USING parquet OPTIONS (recursiveFileLookup true) LOCATION ?"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.layout.ddl}) {storage}", [folder])
         if table.folder != table.path:
             spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [folder])
         spark.catalog.refreshTable(name)

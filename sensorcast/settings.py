@@ -1,6 +1,8 @@
 """The domain's names and default thresholds."""
 
 import math
+import re
+from dataclasses import dataclass
 
 # The columns that tell one series from another unless a caller names others.
 CITY = ("city",)
@@ -43,3 +45,34 @@ PREVIEW_ROWS = 10
 # Differences up to NOISE and sums of squares below NO_VARIANCE are floating-point dust.
 NOISE = 1e-9
 NO_VARIANCE = 1e-12
+
+
+@dataclass(frozen=True)
+class Model:
+    """What a named model forecasts: the ``value`` of each series of ``keys``, under a gate of ``max_mae``.
+
+    Without keys, all readings are pooled into one series.
+    """
+
+    name: str = "city_temperature"
+    keys: tuple[str, ...] = CITY
+    value: str = "temperature"
+    max_mae: float = MAX_RECENT_MAE
+
+    def __post_init__(self):
+        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", self.name, re.ASCII):
+            raise ValueError(f"A model's name is made of letters, digits, _ and -, unlike {self.name!r}.")
+        if self.is_default and (tuple(self.keys), self.value) != (Model.keys, Model.value):
+            raise ValueError("A model of other keys or another value needs a name of its own.")
+
+    @property
+    def is_default(self) -> bool:
+        return self.name == Model.name
+
+
+CITY_TEMPERATURE = Model()
+NETWORK_TEMPERATURE = Model("network_temperature", keys=())
+CITY_HUMIDITY = Model("city_humidity", value="humidity", max_mae=5.0)
+
+# The name of the only series of a model without keys.
+POOLED_SERIES = "all"

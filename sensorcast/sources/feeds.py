@@ -1,13 +1,15 @@
 """The three feeds as files.
 
-* Sensor logs: ``<folder>/city=<name>/*.csv``, or a plain folder of one city's files.
+* Sensor logs: ``<folder>/city=<name>/*.csv``, or a plain folder of one city's files. A log may also be a folder
+  ``file_name=<name>.csv`` of parts, as Spark writes it.
 * Gap-fill deliveries: ``<folder>/city=<name>/file_id=<number>/<one file>``, or single files of one city.
 * Weather-service responses: JSON lines in a landing folder, one envelope per response.
 
-A city's name may be percent-encoded. A missing or empty folder reads as no rows, and a file of zero bytes
-in a folder is passed over.
+Names after ``=`` may be percent-encoded. Any other subfolder is left unread, and a missing or empty folder reads
+as no rows.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -18,44 +20,53 @@ from pyspark.sql.streaming import DataStreamReader
 from sensorcast.settings import LOG_SUFFIX
 from sensorcast.sources import files
 from sensorcast.sources.schemas import API_RESPONSES, Layout
+from sensorcast.sources.warehouse import StoredTable
 
 _LOG_LINES = "city string, file_name string, line string"
 _GAP_FILES = "file_id bigint, city string, file_name string, csv_text string"
 _ENVELOPE = f"{API_RESPONSES.schema}, unreadable string"
 _ENVELOPE_OPTIONS = {"columnNameOfCorruptRecord": "unreadable"}
 
+# How Spark names the folder of an empty partition value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-def _file_name() -> Column:
-    """The name of a row's file, which Spark gives percent-encoded."""
-    name = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
 
+def _unescaped(name: Column) -> Column:
+    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(name.contains("%"), decoded), name)
 
-def _folder_city() -> Column:
-    """The city that a row's folder names. Spark reads each ``%XX`` as a character, but they spell UTF-8 bytes."""
-    name = F.coalesce("city", F.lit(""))
-    may_be_bytes = (F.octet_length(name) > F.length(name)) & ~name.rlike(r"[^\x00-\xff]")
-    decoded = F.try_validate_utf8(F.encode(name, "ISO-8859-1").cast("string"))
-    return F.coalesce(F.when(may_be_bytes, decoded), name)
 
+def _value_of(folder: Column, key: str) -> Column:
+    """What a folder ``<key>=<value>`` in a URI names. The URI escapes once more what the folder's name does."""
+    value = _unescaped(_unescaped(F.substr(folder, F.lit(len(key) + 2))))
+    return F.when(folder == f"{key}={_NO_VALUE}", "").otherwise(value)
 
-def _log_lines(text: DataFrame, city: str | None) -> DataFrame:
-    name = _folder_city() if city is None else F.lit(city)
-    return text.select(name.alias("city"), _file_name(), F.col("value").alias("line"))
 
+def _below(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+    """The part of a file's URI that follows ``folder``. Spark applies filters on it before it opens the file."""
+    prefix = files.uri_path(spark, folder).rstrip("/") + "/"
+    return F.substr(uri, F.instr(uri, prefix) + len(prefix))
 
-def _log_schema(city: str | None) -> str:
-    return "value string, city string" if city is None else "value string"
+
+def _log_lines(text: DataFrame, folder: str, city: str | None) -> DataFrame:
+    path, suffix = _below(text.sparkSession, folder), re.escape(LOG_SUFFIX)
+    city_folder = "city=[^/]*/" if city is None else ""
+    logs = text.where(path.rlike(rf"^{city_folder}([^/]*{suffix}|file_name=[^/]*{suffix}/[^/]+)$"))
+    steps = logs.select(F.split(path, "/").alias("steps"), F.col("value").alias("line"))
+    depth = int(city is None)
+    log, is_in_parts = F.get("steps", depth), F.size("steps") > depth + 1
+    return steps.select(
+        (_value_of(F.get("steps", 0), "city") if city is None else F.lit(city)).alias("city"),
+        F.when(is_in_parts, _value_of(log, "file_name")).otherwise(_unescaped(log)).alias("file_name"),
+        "line",
+    )
 
 
 def read_log_folder(spark: SparkSession, folder: str, city: str | None = None) -> DataFrame:
     """``city, file_name, line`` of every log file in the cities' folders, or in one ``city``'s plain folder."""
-    if files.exists(spark, folder):
-        text = spark.read.schema(_log_schema(city)).text(folder, pathGlobFilter=f"*{LOG_SUFFIX}")
-        if files.count_inputs(text):
-            return _log_lines(text, city)
-    return files.no_rows(spark, _LOG_LINES)
+    if not files.exists(spark, folder):
+        return files.no_rows(spark, _LOG_LINES)
+    return _log_lines(spark.read.text(folder, recursiveFileLookup=True), folder, city)
 
 
 def read_gap_files(spark: SparkSession, paths: Sequence[str], city: str) -> DataFrame:
@@ -77,13 +88,23 @@ def read_gap_files(spark: SparkSession, paths: Sequence[str], city: str) -> Data
 
 
 def read_gap_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id, city, file_name, csv_text`` of every delivery to every city."""
-    if files.exists(spark, folder):
-        text = spark.read.schema("value string, city string, file_id string").text(folder, wholetext=True)
-        if files.count_inputs(text):
-            file_id, city = F.col("file_id").cast("bigint"), _folder_city().alias("city")
-            return text.select(file_id, city, _file_name(), F.col("value").alias("csv_text"))
-    return files.no_rows(spark, _GAP_FILES)
+    """``file_id, city, file_name, csv_text`` of every delivery to every city, also of an empty one."""
+    if not files.exists(spark, folder):
+        return files.no_rows(spark, _GAP_FILES)
+
+    def deliveries(rows: DataFrame, path: Column, *content: Column) -> DataFrame:
+        city, file_id, name = (F.get(F.split(path, "/"), step) for step in range(3))
+        return rows.where(path.rlike("^city=[^/]*/file_id=-?[0-9]+/[^/]+$")).select(
+            _value_of(file_id, "file_id").try_cast("bigint").alias("file_id"),
+            _value_of(city, "city").alias("city"),
+            _unescaped(name).alias("file_name"),
+            *content,
+        )
+
+    scan = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    listed = deliveries(files.listed_inputs(scan), _below(spark, folder, "uri"))
+    texts = deliveries(scan, _below(spark, folder), F.col("value").alias("csv_text"))
+    return listed.join(texts, listed.columns, "left").fillna({"csv_text": ""})
 
 
 def read_deliveries(spark: SparkSession, paths: str | Sequence[str], city: str | None = None) -> DataFrame:
@@ -122,8 +143,8 @@ def follow_log_folder(
     spark: SparkSession, folder: str, city: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """``read_log_folder`` as a stream that takes each new file once."""
-    reader = _file_stream(spark, _log_schema(city), max_files)
-    return _log_lines(reader.text(folder, pathGlobFilter=f"*{LOG_SUFFIX}"), city)
+    reader = _file_stream(spark, "value string", max_files)
+    return _log_lines(reader.text(folder, recursiveFileLookup=True), folder, city)
 
 
 def follow_responses(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -132,5 +153,11 @@ def follow_responses(spark: SparkSession, folder: str, max_files: int | None = N
 
 
 def follow_table(spark: SparkSession, folder: str, layout: Layout, max_files: int | None = None) -> DataFrame:
-    """The rows appended to a folder of Parquet files, such as a warehouse table, as a stream."""
+    """The rows appended to a folder of Parquet files as a stream."""
     return _file_stream(spark, layout.schema, max_files).parquet(folder)
+
+
+def follow_arrivals(table: StoredTable, max_files: int | None = None, with_upserts: bool = False) -> DataFrame:
+    """The rows appended to a warehouse table as a stream, each once however often the table is compacted."""
+    reader = _file_stream(table.spark, table.layout.schema, max_files)
+    return reader.parquet(table.arrivals(with_upserts), recursiveFileLookup=True)

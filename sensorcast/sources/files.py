@@ -44,9 +44,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def count_inputs(scan: DataFrame) -> int:
-    """How many files a scan has listed, without fetching their names."""
-    return len(scan._jdf.inputFiles())
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The absolute path as it appears inside the URI of a file: without a scheme, and percent-encoded."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().getRawPath()
+
+
+def listed_inputs(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan, also of the empty ones that it will pass over."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("uri")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -1,78 +1,24 @@
-"""Restore feeds that were archived as tables into the folders that ``sensorcast.sources.feeds`` reads.
+"""Restore feeds that were archived as tables into the folders that ``sensorcast.sources.feeds`` reads."""
 
-Spark's writers cannot name their files, so tasks write the logs and deliveries themselves. Each file is
-renamed into place when it is complete, which makes a repeated task harmless.
-"""
-
-import re
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, groupby
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sensorcast.runtime import ship_task_code, spread
-from sensorcast.sources import files
 from sensorcast.sources.schemas import API_RESPONSES
 
-# A longer log is restored in parts, so that no single task has to write it.
-LINES_PER_PART = 1_000_000
-_LONGEST_NAME = 240
-
-
-def _escaped(name: str) -> str:
-    """A name percent-encoded, so that any locale can read it. If that gets too long, only its ASCII part is."""
-    escaped = quote(name, safe="")
-    if len(escaped) > _LONGEST_NAME:
-        escaped = "".join(quote(character, safe="") if character.isascii() else character for character in name)
-    return escaped or "__HIVE_DEFAULT_PARTITION__"
-
-
-def _write_files(pieces: DataFrame, file: Sequence[str], folder: str, path_of: Callable[..., str]) -> None:
-    """Write the ``text`` of the rows that agree on the columns ``file``, by ``position``, to ``path_of`` those."""
-    uri = re.sub("^s3a:", "s3:", files.qualified(pieces.sparkSession, folder)).removeprefix("file:")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        rows = chain.from_iterable(zip(*(column.to_numpy(False) for column in batch.columns)) for batch in batches)
-        for identity, own_rows in groupby(rows, key=lambda row: row[:-1]):
-            parent, _, name = f"{root}/{path_of(*identity)}".rpartition("/")
-            draft = f"{parent}/_{uuid.uuid4().hex}"
-            file_system.create_dir(parent)
-            with file_system.open_output_stream(draft) as stream:
-                stream.write("".join(row[-1] for row in own_rows).encode())
-            file_system.move(draft, f"{parent}/{name}")
-        return iter(())
-
-    ship_task_code()
-    in_order = spread(pieces, file).sortWithinPartitions(*file, "position").select(*file, "text")
-    in_order.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
+def _write_text(rows: DataFrame, folder: str) -> None:
+    """Write the last column as lines, in folders named by the others. Spark splits a large folder over tasks."""
+    *keys, _ = rows.columns
+    rows.hint("rebalance", *keys).write.partitionBy(keys).mode("append").text(folder)
 
 
 def write_log_folder(lines: DataFrame, folder: str) -> None:
-    """Write each log under its own name into its city's folder."""
-
-    def path_of(city: str, file_name: str, part: int) -> str:
-        name = f"part{part}-{file_name}" if part else file_name
-        return f"city={_escaped(city)}/{quote(name, safe=' ')}"
-
-    part, text = F.floor((F.col("line_no") - 1) / LINES_PER_PART), F.concat("line", F.lit("\n"))
-    pieces = lines.withColumns({"part": part, "position": F.col("line_no"), "text": text})
-    _write_files(pieces, ["city", "file_name", "part"], folder, path_of)
+    """Write each log as a folder of parts inside its city's folder. The order of its lines is not kept."""
+    _write_text(lines.select("city", "file_name", "line"), folder)
 
 
 def write_gap_folder(deliveries: DataFrame, folder: str) -> None:
-    """Write each gap-fill delivery into a numbered folder of its own."""
-
-    def path_of(city: str, file_id: int) -> str:
-        return f"city={_escaped(city)}/file_id={file_id}/delivery.csv"
-
-    pieces = deliveries.withColumns({"position": F.lit(0), "text": F.col("csv_text")})
-    _write_files(pieces, ["city", "file_id"], folder, path_of)
+    """Write each gap-fill delivery, followed by a line break, into a numbered folder of its own."""
+    _write_text(deliveries.select("city", "file_id", "csv_text"), folder)
 
 
 def write_responses(responses: DataFrame, folder: str) -> None:

@@ -1,17 +1,27 @@
 """The declared layout of every table. Nothing is inferred from data."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, its columns as SQL, its key, and the column that places a row in time, if any."""
+    """A table's name, its columns as SQL, its key, and the column that places a row in time, if any.
+
+    ``key_fixes_time`` says that rows of one key have one time, although the key does not name that column.
+    ``series`` are the columns by which the table keeps track of its last days.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...]
     time: str | None = None
+    key_fixes_time: bool = False
+    series: tuple[str, ...] = ()
+
+    def predicting(self, value: str) -> "Layout":
+        """The layout for a model of another value than temperature."""
+        return replace(self, ddl=self.ddl.replace("predicted_temperature", f"predicted_{value}"))
 
     @property
     def schema(self) -> str:
@@ -26,6 +36,10 @@ class Layout:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def measures(self) -> list[str]:
+        return [name for name, kind in self.types.items() if kind == "double"]
+
     @property
     def max_lengths(self) -> dict[str, int]:
         return {name: int(length) for name, length in re.findall(r"(\w+) varchar\((\d+)\)", self.ddl)}
@@ -53,6 +67,12 @@ BACKTEST_POINTS = Layout(
     "actual double, predicted double",
     key=("trial_id", "candidate", "test_day"),
 )
+READING_EXPORTS = Layout(
+    "reading_exports",
+    "export_id bigint, row_no bigint, replay boolean, ts timestamp_ntz, city string, temperature double, "
+    "humidity double, pm2_5 double, pm10 double, source string",
+    key=("export_id", "row_no"),
+)
 EVENTS = Layout("events", "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double", key=())
 
 # Readings and forecasts.
@@ -62,6 +82,7 @@ SENSOR_DATA = Layout(
     "source varchar(20)",
     key=("city", "ts"),
     time="ts",
+    series=("city",),
 )
 DAILY_FORECASTS = Layout(
     "daily_forecasts",
@@ -76,7 +97,13 @@ DAILY_SERIES = Layout(
     key=("city", "day"),
     time="day",
 )
-QUARANTINE = Layout("quarantine", f"fingerprint string, {API_RESPONSES.ddl}, reason string", key=("fingerprint",))
+QUARANTINE = Layout(
+    "quarantine",
+    f"fingerprint string, {API_RESPONSES.ddl}, reason string",
+    key=("fingerprint",),
+    time="received_at",
+    key_fixes_time=True,
+)
 
 # The run log and the model registry.
 _MODEL = (
@@ -167,4 +194,7 @@ LOG_DAYS = Layout(
     key=("city", "day"),
 )
 
+# The tables in which each named model has rows of its own.
+PER_MODEL = (DAILY_FORECASTS, TRACKING_RUNS, KEPT_BACKTESTS, MODEL_VERSIONS, MODEL_PROMOTIONS, ROLLED_MODELS)
+
 LAYOUTS = {value.name: value for value in list(globals().values()) if isinstance(value, Layout)}

@@ -8,16 +8,22 @@ Files are therefore only ever added:
 * ``replace`` writes the whole table anew to ``_versions/<n>``, which becomes the table's folder.
 
 A numbered folder counts once Spark has marked it ``_SUCCESS``. Each table takes one writer at a time.
+
+A table with a time column is partitioned by month, as in ``month=2024-03``. Rows that must appear together but
+span several months share a file under the last of them, in ``month=until-2024-03``.
 """
 
 import secrets
 from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorcast.functions.values import is_finite
 from sensorcast.runtime import byte_size, fits_broadcast
+from sensorcast.settings import CITY_TEMPERATURE, Model
 from sensorcast.sources import files, schemas
 from sensorcast.sources.schemas import Layout
 
@@ -28,6 +34,20 @@ SMALL_TABLE_BYTES = 8 << 20
 _DAY = "stored_day"
 _REVISION = "stored_revision"
 
+# The partition columns of appended rows and of those that ``replace`` wrote, which streams must not take again.
+_MONTH, _REWRITTEN_MONTH = "month", "rewritten_month"
+_UNTIL, _UNDATED = "until-", "none"
+
+_MAX_SUMMARY_FILES = 64
+
+
+def _in_reach(partition: str, first_day: date | None, last_day: date | None) -> bool:
+    label = partition.partition("=")[2]
+    first, last = (day.isoformat()[:7] for day in (first_day or date.min, last_day or date.max))
+    if len(month := label.removeprefix(_UNTIL)) != len(first):
+        return True
+    return first <= month and (month <= last or label.startswith(_UNTIL))
+
 
 class StoredTable:
     """One table. A DataFrame read from it keeps showing the rows of that moment, whatever is written later."""
@@ -40,12 +60,15 @@ class StoredTable:
         """Where the table's appended rows lie at present."""
         return next(self._complete_in(f"{self.path}/_versions"), self.path)
 
+    def arrivals(self, with_upserts: bool = False) -> str:
+        """A path pattern for every file that was ever appended. None of them moves, and no rewrite adds any."""
+        names = ["*.parquet", f"{_MONTH}=*", *(["_changes/*"] if with_upserts else [])]
+        return self.path + "/{" + ",".join(version + name for version in ("", "_versions/*/") for name in names) + "}"
+
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """The table's rows, or those of a span of days, for which only the row groups in reach are read."""
+        """The table's rows, or those not outside a span of days. Months out of reach are not even listed."""
         key, columns, folder = list(self.layout.key), self.layout.columns, self.folder
-        if not (self.read_only or files.exists(self.spark, folder)):
-            return files.no_rows(self.spark, self.layout.schema)
-        rows = self._scan([folder], first_day, last_day).select(columns)
+        rows = self._scan(self._parts(folder, first_day, last_day), first_day, last_day).select(columns)
         revisions = list(self._complete_in(f"{folder}/_changes"))
         if not revisions:
             return rows
@@ -60,42 +83,87 @@ class StoredTable:
         is read, and a batch that is measured to be small is broadcast, so that a small load shuffles no stored row.
         """
         on, time = list(on or self.layout.key), self.layout.time
-        probe, span = batch.select(on).distinct(), []
-        if files.size_of(self.spark, self.path) > SMALL_TABLE_BYTES:
-            dated = [name for name in (time, "day") if time and name in on][:1]
+        fixed = [*on, time] if self.layout.key_fixes_time and set(self.layout.key) <= set(on) else on
+        probe, span = batch.select(fixed).distinct(), []
+        if self._is_large():
+            dated = [name for name in (time, "day") if time and name in fixed][:1]
             bounds = [extreme(F.to_date(name)) for name in dated for extreme in (F.min, F.max)]
             size, *span = probe.agg(byte_size(probe), *bounds).first()
+            span = [day or date.max for day in span]
             probe = F.broadcast(probe) if fits_broadcast(size) else probe
         stored = self.read(*span)
         if time and "day" in on:
             stored = stored.withColumn("day", F.to_date(time))
         return stored.join(probe, on, "left_semi").select(self.layout.columns)
 
+    def last_days(self, keys: Sequence[str]) -> DataFrame:
+        """For each series of ``keys`` and each column of doubles, the last day with a finite value, or a later one.
+
+        A table whose layout names its ``series`` notes these days before every write, and is not read for them.
+        """
+        if self.read_only or not self.layout.series or not set(keys) <= set(self.layout.series):
+            return self._last_days_in(self.read(), keys)
+        written_by_others = [part for part in self._parts(self.folder) if "=" not in part.rpartition("/")[2]]
+        noted = self._summary().read().drop(*(name for name in self.layout.series if name not in keys))
+        days = noted.unionByName(self._last_days_in(self._scan(written_by_others), keys))
+        return days.groupBy(*keys).agg(*(F.max(name).alias(name) for name in self.layout.measures))
+
     def append(self, rows: DataFrame, unit: Sequence[str] = ()) -> None:
         """Add rows. Those that agree on the columns ``unit`` share one file, so they appear all or not at all."""
-        self._write(self._conformed(rows.repartition(*unit) if unit else rows), self.folder)
+        self._write_months(rows, self.folder, _MONTH, unit)
 
-    def append_absent(self, rows: DataFrame, unit: Sequence[str] | None = None) -> None:
+    def append_absent(self, rows: DataFrame, unit: Sequence[str] = ()) -> None:
         """Append the units, by default single keys, that the table lacks; doing so again adds nothing."""
-        unit = list(unit or self.layout.key)
-        self.append(rows.join(self.matching(rows, unit).select(unit), unit, "left_anti"), unit)
+        on = list(unit or self.layout.key)
+        self.append(rows.join(self.matching(rows, on).select(on), on, "left_anti"), unit)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite rows by key, all or none of them, without rewriting any other row."""
         parent = f"{self.folder}/_changes"
         revision = self._next_number(parent)
-        self._write(self._conformed(rows).withColumn(_REVISION, F.lit(revision)), f"{parent}/{revision:09d}")
+        self._note_last_days(rows := self._conformed(rows))
+        rows = rows.sortWithinPartitions(_DAY) if self.layout.time else rows
+        self._write(rows.withColumn(_REVISION, F.lit(revision)), f"{parent}/{revision:09d}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Readers see the previous rows until all new ones are written."""
         parent = f"{self.path}/_versions"
-        self._write(self._conformed(rows), f"{parent}/{self._next_number(parent):09d}")
+        self._write_months(rows, f"{parent}/{self._next_number(parent):09d}", _REWRITTEN_MONTH)
 
     def compact(self, min_upserts: int = 1) -> None:
         """Fold the upserts into a new version once there are ``min_upserts`` of them, to keep reads cheap."""
         if len(files.names_in(self.spark, f"{self.folder}/_changes")) >= min_upserts:
             self.replace(self.read())
 
+    def _parts(self, folder: str, first_day: date | None = None, last_day: date | None = None) -> list[str]:
+        """The paths to scan for a span of days: the months in reach, and files that SQL users put beside them."""
+        if self.read_only or self.layout.time is None:
+            return [folder] if self.read_only or files.exists(self.spark, folder) else []
+        visible = (name for name in files.names_in(self.spark, folder) if not name.startswith(("_", ".")))
+        return [f"{folder}/{name}" for name in visible if _in_reach(name, first_day, last_day)]
+
+    def _is_large(self) -> bool:
+        folder = self.folder
+        sizes = (files.size_of(self.spark, part) for part in [*self._parts(folder), f"{folder}/_changes"])
+        return any(total > SMALL_TABLE_BYTES for total in accumulate(sizes))
+
+    def _summary(self) -> "StoredTable":
+        series, types = self.layout.series, self.layout.types
+        columns = [*(f"{name} {types[name]}" for name in series), *(f"{name} date" for name in self.layout.measures)]
+        layout = Layout("last_days", ", ".join(columns), key=series)
+        return StoredTable(self.spark, f"{self.path}/_last_days", layout, self.read_only)
+
+    def _last_days_in(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        day = F.to_date(self.layout.time)
+        return rows.groupBy(*keys).agg(*(F.max(F.when(is_finite(c), day)).alias(c) for c in self.layout.measures))
+
+    def _note_last_days(self, rows: DataFrame) -> None:
+        if series := self.layout.series:
+            summary = self._summary()
+            summary.append(self._last_days_in(rows, series))
+            if len(files.names_in(self.spark, summary.folder)) > _MAX_SUMMARY_FILES:
+                summary.replace(self.last_days(series))
+
     def _complete_in(self, parent: str) -> Iterator[str]:
         """The completely written folders in ``parent``, newest first."""
         for name in reversed(files.names_in(self.spark, parent)):
@@ -105,13 +173,16 @@ class StoredTable:
     def _next_number(self, parent: str) -> int:
         return 1 + max((int(name) for name in files.names_in(self.spark, parent) if name.isdigit()), default=0)
 
-    def _scan(self, folders: list[str], first_day: date | None, last_day: date | None) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.layout.schema}, {_DAY} date, {_REVISION} int").parquet(*folders)
+    def _scan(self, paths: list[str], first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        schema = f"{self.layout.schema}, {_DAY} date, {_REVISION} int"
+        if not paths:
+            return files.no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=not self.read_only)
         if first_day is None and last_day is None:
             return rows
         span = [F.lit(day.isoformat()).cast("date") for day in (first_day or date.min, last_day or date.max)]
-        within_reach = F.col(_DAY).isNull() | F.col(_DAY).between(*span)
-        return rows.where(within_reach & F.to_date(self.layout.time).between(*span))
+        noted, exact = (day.isNull() | day.between(*span) for day in (F.col(_DAY), F.to_date(self.layout.time)))
+        return rows.where(noted & exact)
 
     def _checked(self, name: str, sql_type: str) -> Column:
         """A column in its declared type. A null key or an overlong text fails the write, which then stores nothing."""
@@ -123,13 +194,23 @@ class StoredTable:
             value = F.coalesce(value, F.raise_error(f"{label} must not be null"))
         return value.alias(name)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select([self._checked(name, sql_type) for name, sql_type in self.layout.types.items()])
+    def _conformed(self, rows: DataFrame, *extra: Column) -> DataFrame:
+        rows = rows.select(*(self._checked(name, sql_type) for name, sql_type in self.layout.types.items()), *extra)
+        return rows.withColumn(_DAY, F.to_date(self.layout.time)) if self.layout.time else rows
+
+    def _write_months(self, rows: DataFrame, folder: str, partition: str, unit: Sequence[str] = ()) -> None:
         if self.layout.time is None:
-            return rows
-        return rows.withColumn(_DAY, F.to_date(self.layout.time)).sortWithinPartitions(_DAY)
+            return self._write(self._conformed(rows.repartition(*unit) if unit else rows), folder)
+        self._note_last_days(self._conformed(rows))
+        month = F.date_format(F.to_date(self.layout.time).cast("timestamp_ntz"), "yyyy-MM")
+        if unit:
+            first, last = (extreme(month).over(Window.partitionBy(*unit)) for extreme in (F.min, F.max))
+            month = F.when(first == last, last).otherwise(F.concat(F.lit(_UNTIL), last))
+        rows = self._conformed(rows, F.coalesce(month, F.lit(_UNDATED)).alias(partition))
+        rows = rows if unit else rows.hint("rebalance", partition)
+        self._write(rows.sortWithinPartitions(partition, _DAY), folder, partition)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, partition: str | None = None) -> None:
         if self.read_only:
             raise PermissionError(f"{self.path} is read-only.")
         options = {
@@ -138,14 +219,20 @@ class StoredTable:
             # Under a shared attempt number, Hadoop would also publish the files that a killed write left behind.
             "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
         }
-        rows.write.options(**options).mode("append").parquet(folder)
+        rows.write.options(**options).mode("append").parquet(folder, partitionBy=partition)
 
 
 class Warehouse:
-    """The tables under one root folder, and any ``borrowed`` ones that lie elsewhere."""
+    """The tables under one root folder, and any ``borrowed`` ones that lie elsewhere, as one ``model`` sees them.
+
+    All models share the readings. Each table in ``schemas.PER_MODEL`` keeps the rows of the cities' temperature
+    model in its own folder, and those of any other in ``_models/<name>``. There, ``city`` is the name of a series.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, borrowed: Sequence[StoredTable] = ()):
-        self.spark, self.root = spark, str(root).rstrip("/")
+    def __init__(
+        self, spark: SparkSession, root: str, borrowed: Sequence[StoredTable] = (), model: Model = CITY_TEMPERATURE
+    ):
+        self.spark, self.root, self.model = spark, str(root).rstrip("/"), model
         self._borrowed = {table.layout: table for table in borrowed}
         self.readings = self.table(schemas.SENSOR_DATA)
         self.forecasts = self.table(schemas.DAILY_FORECASTS)
@@ -155,5 +242,21 @@ class Warehouse:
         self.versions = self.table(schemas.MODEL_VERSIONS)
         self.promotions = self.table(schemas.MODEL_PROMOTIONS)
 
+    def for_model(self, model: Model) -> "Warehouse":
+        return Warehouse(self.spark, self.root, list(self._borrowed.values()), model)
+
     def table(self, layout: Layout) -> StoredTable:
-        return self._borrowed.get(layout) or StoredTable(self.spark, f"{self.root}/{layout.name}", layout)
+        path = f"{self.root}/{layout.name}"
+        if layout in schemas.PER_MODEL and not self.model.is_default:
+            return StoredTable(self.spark, f"{path}/_models/{self.model.name}", layout.predicting(self.model.value))
+        return self._borrowed.get(layout) or StoredTable(self.spark, path, layout)
+
+    def of_all_models(self, layout: Layout) -> DataFrame:
+        """The whole run log, or all versions or promotions in the registry, with their ``model_name``."""
+        parent = f"{self.root}/{layout.name}/_models"
+        rows = self.for_model(CITY_TEMPERATURE).table(layout).read()
+        rows = rows.withColumn("model_name", F.lit(CITY_TEMPERATURE.name))
+        for name in files.names_in(self.spark, parent):
+            own = StoredTable(self.spark, f"{parent}/{name}", layout).read()
+            rows = rows.union(own.withColumn("model_name", F.lit(name)))
+        return rows

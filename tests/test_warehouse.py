@@ -8,7 +8,7 @@ import pytest
 from sensorcast import runtime
 from sensorcast.plans import loading, setup
 from sensorcast.sources import warehouse as storage
-from sensorcast.sources.schemas import DAILY_FORECASTS, SENSOR_DATA
+from sensorcast.sources.schemas import DAILY_FORECASTS, QUARANTINE, SENSOR_DATA
 from sensorcast.sources.snapshot import open_table
 from tests.support import at, day, frame, reading, tuples
 
@@ -104,6 +104,43 @@ def test_matching_in_a_large_table_with_and_without_a_broadcast(spark, warehouse
     assert tuples(table.matching(batch.limit(0))) == []
 
 
+def months_read(rows) -> set[str]:
+    return {Path(uri).parent.name for uri in rows.inputFiles()}
+
+
+def test_a_span_or_a_probe_scans_only_the_months_in_reach(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "SMALL_TABLE_BYTES", 0)
+    table = warehouse.readings
+    table.append(readings(spark, *(reading("A", at(n), n) for n in (1, 40, 70, 100))))
+    table.append(readings(spark, reading("B", at(1), 1), reading("B", at(70), 2), reading("C", at(1), 3)), ["city"])
+    assert months_read(table.read(day(100))) == {"month=2024-06"}
+    found = table.matching(readings(spark, reading("A", at(40), 0)))
+    assert months_read(found) == {"month=2024-04", "month=until-2024-05"}
+    assert tuples(found, "temperature") == [(40,)]
+    assert tuples(table.read(day(1), day(2)), "city") == [("A",), ("B",), ("C",)]
+
+
+def test_the_quarantine_is_probed_by_time_of_receipt(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "SMALL_TABLE_BYTES", 0)
+    rows = [(str(n), n, "A", n and at(n), None, 500, None, "http_error") for n in (1, 40, None)]
+    warehouse.quarantine.append(frame(spark, rows, QUARANTINE))
+    found = warehouse.quarantine.matching(frame(spark, rows[1:], QUARANTINE))
+    assert (months_read(found), found.count()) == ({"month=2024-04", "month=none"}, 2)
+    assert months_read(warehouse.quarantine.matching(frame(spark, rows[2:], QUARANTINE))) == {"month=none"}
+
+
+def test_last_days_are_known_without_reading_the_months(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "_MAX_SUMMARY_FILES", 2)
+    table = warehouse.readings
+    table.append(readings(spark, reading("A", at(1), 1), reading("A", at(50), None), reading("B", at(2), 1)))
+    table.upsert(readings(spark, reading("B", at(60), 1)))
+    table.append(readings(spark, reading("C", at(3), None)))
+    readings(spark, reading("D", at(4), 1)).write.mode("append").parquet(table.path)
+    last_days = table.last_days(["city"])
+    assert tuples(last_days, "city", "temperature") == [("A", day(1)), ("B", day(60)), ("C", None), ("D", day(4))]
+    assert not any(name.startswith("month=") for name in months_read(last_days))
+
+
 def test_a_key_conflict_refuses_the_batch_unless_it_is_a_replay(spark, warehouse):
     table, old, new = warehouse.readings, reading("A", at(1), 1), reading("A", at(2), 2)
     loading.append_batch(readings(spark, old), table)

@@ -1,14 +1,14 @@
 """Bought CSV files that fill holes in the record: ``file_id, city, file_name, csv_text`` in, checked records out."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.functions.arrays import drop
 from sensorcast.functions.text import csv_fields, is_blank, parse_number, parse_time, unquote
 from sensorcast.functions.values import computed_once
+from sensorcast.operators.claims import refused_turns, rival_sets
 from sensorcast.operators.readings import KEY
-from sensorcast.runtime import materialize, ship_task_code, spread
+from sensorcast.runtime import spread
 
 # A file's id gives its turn among its city's deliveries; other cities may use the same ids.
 DELIVERY = ["file_id", "city"]
@@ -20,9 +20,6 @@ WANTED_COLUMNS = ("datetime", "temp", "humidity")
 # What makes a file unreadable, in the order in which it is reported.
 FLAWS = ("missing_file", "missing_column", "bad_time", "bad_number")
 
-# The most contested keys of one city that a single task may settle.
-MAX_CLAIMS_PER_TASK = 1_000_000
-
 
 def _record_lines(files: DataFrame) -> DataFrame:
     """Each ``line`` after the header, with the ``positions`` of the wanted columns in that header, -1 if absent."""
@@ -88,37 +85,10 @@ def audit(records: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _contested(claims: DataFrame) -> DataFrame:
-    """The claims on keys that several files want, with the ``first_file`` that wants the key."""
-    keys = claims.groupBy(KEY).agg(F.min("file_id").alias("first_file"), F.count("*").alias("n"))
-    return claims.select("file_id", *KEY).join(keys.where(F.col("n") > 1).drop("n"), KEY)
-
-
-def _refuse_in_order(claims: pa.Table) -> pa.Table:
-    files = claims.group_by("file_id", use_threads=False).aggregate([("ts", "list")]).sort_by("file_id")
-    taken, refused = set(), []
-    for file_id, times in zip(files["file_id"].to_pylist(), files["ts_list"].cast(pa.list_(pa.int64())).to_pylist()):
-        if taken.isdisjoint(times):
-            taken.update(times)
-        else:
-            refused.append(file_id)
-    return pa.table({"file_id": pa.array(refused, pa.int64()), "city": claims["city"][: len(refused)]})
-
-
-def overlapping_files(claims: DataFrame, max_claims: int = MAX_CLAIMS_PER_TASK) -> DataFrame:
+def overlapping_files(claims: DataFrame) -> DataFrame:
     """``file_id, city`` of each file that shares a key with an earlier one that loads; refused files block nothing.
 
-    ``claims`` holds ``file_id, city, ts`` of files that are sound by themselves. Whether a file loads can
-    hang on a chain of earlier ones, so one task per city walks the contested keys in delivery order. While
-    a city has more than ``max_claims`` of them, joins settle the files first on all their keys, and their rivals.
+    ``claims`` holds ``file_id, city, ts`` of files that are sound by themselves.
     """
-    ship_task_code()
-    claims = materialize(_contested(claims))
-    refused = claims.select(DELIVERY).limit(0)
-    while (claims.groupBy("city").count().agg(F.max("count")).first()[0] or 0) > max_claims:
-        preceded = claims.where(F.col("file_id") != F.col("first_file")).select(DELIVERY).distinct()
-        won = claims.join(preceded, DELIVERY, "left_anti").select(KEY)
-        beaten = claims.where(F.col("file_id") != F.col("first_file")).join(won, KEY, "left_semi").select(DELIVERY)
-        refused = materialize(refused.union(beaten).distinct())
-        claims = materialize(_contested(claims.join(refused, DELIVERY, "left_anti")))
-    return refused.union(claims.groupBy("city").applyInArrow(_refuse_in_order, "file_id bigint, city string"))
+    sets = rival_sets(claims, KEY, "file_id", yields=F.lit(False), keep=["city"])
+    return refused_turns(sets, "city").select(F.col("turn").alias("file_id"), "city")

@@ -1,50 +1,106 @@
 """Load the three feeds into the readings table, whose key is ``(city, ts)``.
 
 Every load checks its keys against the stored ones first, and writes what belongs together into one file.
-A load that was stopped can therefore simply be run again.
+An import, which may be too large for that, is set aside in full before it is appended. A load that was stopped can
+therefore simply be run again.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorcast.operators import gap_files, logs, readings, responses, series
+from sensorcast.operators import exports, gap_files, logs, readings, responses, series
 from sensorcast.operators.gap_files import DELIVERY
 from sensorcast.operators.readings import KEY
 from sensorcast.plans.results import JobResult, finish
-from sensorcast.runtime import materialize
+from sensorcast.runtime import materialize, store
 from sensorcast.settings import GAP_FILL_SOURCE, HISTORY_SOURCE, LIVE_SOURCE
-from sensorcast.sources import feeds
+from sensorcast.sources import feeds, files
 from sensorcast.sources.warehouse import StoredTable
 
 _REJECTION = ["response_id", "city", "received_at", "http_status", "reason"]
+_APPENDED = "_appended"
 
 
 class KeyConflict(ValueError):
     """A batch was refused because it repeats a key or holds one that is stored."""
 
 
+def _set_aside(table: StoredTable) -> StoredTable:
+    """Where the rows of a table's latest import are kept. Its folder is marked once they are all appended."""
+    layout = replace(table.layout, time=None, key_fixes_time=False, series=())
+    return StoredTable(table.spark, f"{table.path}/_imported", layout, table.read_only)
+
+
+def _append_whole(rows: DataFrame, table: StoredTable) -> None:
+    """Append rows in many files, such that ``_complete_stopped_import`` can add those that a stop leaves out."""
+    (kept := _set_aside(table)).replace(rows)
+    table.append(rows)
+    files.make_folder(table.spark, f"{kept.folder}/{_APPENDED}")
+
+
+def _complete_stopped_import(table: StoredTable) -> DataFrame:
+    """Append what is missing of an import that was accepted but stopped, and return all of its rows."""
+    kept = _set_aside(table)
+    if kept.folder == kept.path or files.exists(table.spark, f"{kept.folder}/{_APPENDED}"):
+        return files.no_rows(table.spark, table.layout.schema)
+    table.append_absent(kept.read())
+    files.make_folder(table.spark, f"{kept.folder}/{_APPENDED}")
+    return kept.read()
+
+
+def _with_content(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("content", F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyyMMddHHmmss.SSSSSS"}))
+
+
 def append_batch(rows: DataFrame, table: StoredTable, on_conflict: str = "error") -> JobResult:
     """Append ready-made rows under the table's key.
 
     With ``error`` one conflict refuses the whole batch. With ``ignore`` stored keys are skipped and exact
     copies count once, so a batch can be replayed; different rows under one new key are still an error.
+    If the last import was stopped, it is completed first, and its rows are no conflict.
     """
     if on_conflict not in ("error", "ignore"):
         raise ValueError(f"on_conflict is 'error' or 'ignore', not {on_conflict!r}.")
     key = list(table.layout.key)
-    batch = materialize(rows.select([F.col(name).cast(kind) for name, kind in table.layout.types.items()]))
+    resumed = _complete_stopped_import(table)
+    typed = rows.select([F.col(name).cast(kind) for name, kind in table.layout.types.items()])
+    batch = materialize(_with_content(typed).join(_with_content(resumed), "content", "left_anti").drop("content"))
     taken = table.matching(batch).select(key)
     if on_conflict == "ignore":
-        unseen = batch.join(taken, key, "left_anti").withColumn("content", F.to_json(F.struct("*")))
+        unseen = _with_content(batch.join(taken, key, "left_anti"))
         batch = materialize(unseen.dropDuplicates(["content"]).drop("content"))
     conflict = batch.select(key).unionByName(taken).groupBy(key).count().where(F.col("count") > 1).first()
     if conflict:
         raise KeyConflict(f"{table.layout.name} would hold this key twice: {tuple(conflict)[:-1]}")
-    table.append(batch)
-    return finish(f"append to {table.layout.name}", batch, rows_loaded=batch, keys_skipped=taken)
+    _append_whole(batch, table)
+    loaded = resumed.unionByName(batch)
+    return finish(f"append to {table.layout.name}", loaded, rows_loaded=loaded, keys_skipped=taken)
+
+
+def import_readings(exported: DataFrame, table: StoredTable, replay: bool | None = None) -> JobResult:
+    """Append exports in order of ``export_id``, and return the appended readings with their export and row.
+
+    An export is refused whole if a row lacks its time or city, or, unless it is a replay, if one of its keys is
+    taken or comes twice. A replay appends its first row for each free key. ``replay`` overrides what the exports
+    say of themselves. If the last import was stopped, it is completed first and reported as ``rows_resumed``.
+    """
+    resumed = _complete_stopped_import(table)
+    exported = exported if replay is None else exported.withColumn("replay", F.lit(replay))
+    claimed = materialize(exports.claims(exported, table.matching(exported)))
+    flawed = store(exports.flawed(claimed))
+    sound = claimed.join(flawed.lookup, "export_id", "left_anti")
+    outrun = store(exports.outrun(sound.where("NOT is_stored")))
+    accepted = sound.join(outrun.lookup, "export_id", "left_anti")
+    loaded = materialize(exports.first_claims(accepted.where("NOT is_stored")))
+    _append_whole(loaded, table)
+    replayed = exported.where("replay").join(flawed.lookup, "export_id", "left_anti")
+    skipped = replayed.join(loaded, ["export_id", "row_no"], "left_anti")
+    left_out = {"refused_exports": flawed.rows.union(outrun.rows)}
+    return finish("import readings", loaded, left_out, rows_loaded=loaded, rows_skipped=skipped, rows_resumed=resumed)
 
 
 def load_history(archive: str | DataFrame, table: StoredTable, city: str | None = None) -> JobResult:

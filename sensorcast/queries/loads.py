@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorcast.operators.readings import KEY
 from sensorcast.plans import loading
 from sensorcast.runtime import broadcast_if_small
-from sensorcast.sources.schemas import API_RESPONSES, DAILY_SERIES, GAP_FILL_FILES, SENSOR_DATA, SENSOR_LOG_LINES
+from sensorcast.sources.schemas import (
+    API_RESPONSES,
+    DAILY_SERIES,
+    GAP_FILL_FILES,
+    READING_EXPORTS,
+    SENSOR_DATA,
+    SENSOR_LOG_LINES,
+)
 from sensorcast.sources.snapshot import read_table, sandbox
 
 
@@ -36,6 +43,15 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_observations(read_table(spark, data_dir, API_RESPONSES), table).rows
 
 
+def import_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import other sites' exports, each whole or not at all unless it is a replay, and return the appended readings.
+
+    ``sensorcast import-readings`` runs the same job on a Parquet folder.
+    """
+    table = sandbox(spark, data_dir, copy=[SENSOR_DATA]).readings
+    return loading.import_readings(read_table(spark, data_dir, READING_EXPORTS), table).rows
+
+
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the responses that give no reading, and return each with its reason."""
     quarantine = sandbox(spark, data_dir).quarantine

@@ -193,10 +193,21 @@ def _events(rng):
         yield from [(1, time, rng.choice([None, 1, 2]), rng.choice([None, "", "a"]), value)] * rng.randint(1, 2)
 
 
+def _exports(rng, stored):
+    """A long chain of overlaps through two cities, then small exports that collide with everything."""
+    batches = [(False, [(at(900 + n + step), f"Chain{(n + step) % 2}") for step in (0, 1)]) for n in range(41)]
+    keys = [*(row[:2] for row in stored[:5]), (None, "New"), (at(1), None)]
+    keys += [(at(n), city) for n in range(40) for city in ("New", "new", "New ")]
+    batches += [(rng.random() < 0.3, rng.choices(keys, k=rng.randint(1, 8))) for _ in range(60)]
+    for export_id, (replay, batch) in enumerate(batches):
+        for row_no, key in enumerate(batch, start=1):
+            yield export_id, row_no, replay, *key, rng.choice([*NON_FINITE, 20.0, 999.0]), row_no, None, None, "api"
+
+
 def build(seed: int) -> dict[str, list]:
     rng = random.Random(seed)
     versions, promotions, runs = _registry(rng)
-    return {
+    tables = {
         "sensor_log_lines": list(_log_lines(rng)),
         "gap_fill_files": _gap_files(rng),
         "api_responses": list(_responses(rng)),
@@ -208,3 +219,4 @@ def build(seed: int) -> dict[str, list]:
         "backtest_points": list(_backtest_points(rng)),
         "events": list(_events(rng)),
     }
+    return {**tables, "reading_exports": list(_exports(rng, tables["sensor_data"]))}

@@ -25,6 +25,7 @@ SNAPSHOT_TABLES = (
     schemas.MODEL_VERSIONS,
     schemas.MODEL_PROMOTIONS,
     schemas.BACKTEST_POINTS,
+    schemas.READING_EXPORTS,
     schemas.EVENTS,
 )
 

@@ -3,13 +3,15 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from sensorcast.operators import gap_files, series
+from sensorcast.operators import claims, gap_files, series
 from sensorcast.plans import loading
 from sensorcast.queries import loads_sql
 from sensorcast.sources import feeds, restore
 from sensorcast.sources.schemas import API_RESPONSES, DAILY_SERIES, GAP_FILL_FILES, SENSOR_DATA, SENSOR_LOG_LINES
 from sensorcast.sources.snapshot import read_table, read_tables, sandbox
+from sensorcast.streaming import sinks
 from tests.support import (
     assert_same_rows,
     at,
@@ -83,19 +85,45 @@ def test_feeds_survive_the_trip_through_files(spark, awkward_dir, tmp_path):
     restore.write_log_folder(lines, f"{tmp_path}/my logs")
     restore.write_gap_folder(deliveries, f"{tmp_path}/gaps")
     restore.write_responses(landed, f"{tmp_path}/landed")
-    logs, texts = lines.where("file_name LIKE '%.csv'").drop("line_no"), deliveries.where("csv_text <> ''")
+    logs = lines.where("file_name LIKE '%.csv'").drop("line_no")
+    texts = deliveries.selectExpr("file_id", "city", r"csv_text || '\n' AS csv_text")
     delivery = "file_id", "city", "csv_text"
     assert tuples(feeds.read_log_folder(spark, f"{tmp_path}/my logs")) == tuples(logs)
     assert tuples(feeds.read_gap_folder(spark, f"{tmp_path}/gaps"), *delivery) == tuples(texts, *delivery)
     assert tuples(feeds.read_responses(spark, f"{tmp_path}/landed")) == tuples(landed)
 
 
-def test_a_long_log_is_restored_in_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(restore, "LINES_PER_PART", 2)
-    lines = frame(spark, [("A", "a.csv", n, str(n)) for n in (3, 2, 1)], SENSOR_LOG_LINES)
-    restore.write_log_folder(lines, str(tmp_path))
-    texts = {path.name: path.read_text() for path in (tmp_path / "city=A").iterdir()}
-    assert texts == {"a.csv": "1\n2\n", "part1-a.csv": "3\n"}
+def test_a_log_in_many_parts_keeps_its_name_and_lines(spark, warehouse, tmp_path):
+    texts = {"x.csv": [*LOG.splitlines()[1:5], "1;cut"], "part1-x.csv": LOG.splitlines()[5:7]}
+    rows = [("A/é%20", name, n, line) for name, lines in texts.items() for n, line in enumerate(lines, start=1)]
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    try:
+        restore.write_log_folder(frame(spark, rows, SENSOR_LOG_LINES), f"{tmp_path}/logs")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert len(list(tmp_path.rglob("part-*.txt"))) == 7
+    assert tuples(feeds.read_log_folder(spark, f"{tmp_path}/logs")) == sorted((*row[:2], row[3]) for row in rows)
+    counts = loading.load_history(f"{tmp_path}/logs", warehouse.readings).counts
+    assert (counts["files_found"], counts["corrupt_files"]) == (2, 0)
+
+
+def test_nested_folders_are_neither_read_nor_fatal(spark, tmp_path):
+    for path in ("city=A", "city=A/old", "city=A/year=2024", "city=A/city=B", "backup/city=A", "."):
+        put(tmp_path / "logs" / path / "a.csv", path)
+    assert tuples(feeds.read_log_folder(spark, f"{tmp_path}/logs")) == [("A", "a.csv", "city=A")]
+    streamed = []
+    lines = feeds.follow_log_folder(spark, f"{tmp_path}/logs")
+    sinks.start(lines, lambda batch, _: streamed.extend(tuples(batch)), f"{tmp_path}/progress", None).awaitTermination()
+    assert streamed == [("A", "a.csv", "city=A")]
+
+
+def test_an_empty_delivery_in_a_folder_is_reported(warehouse, tmp_path):
+    put(tmp_path / "gaps/city=São A/file_id=1/empty one.csv", "")
+    put(tmp_path / "gaps/city=São A/file_id=2/gap é.csv", "datetime,temp,humidity\n2024-03-01,20,40")
+    put(tmp_path / "gaps/city=São A/file_id=2/old/gap.csv", "datetime,temp,humidity\n2024-03-02,20,40")
+    result = loading.load_gap_fill(f"{tmp_path}/gaps", warehouse.readings)
+    assert result.counts == {"files_found": 2, "rows_loaded": 1, "refused_files": 1}
+    assert tuples(result.reports["refused_files"], "file_name", "verdict") == [("empty one.csv", "missing_column")]
 
 
 def test_gap_files_load_whole_or_are_refused_with_a_reason(warehouse, tmp_path):
@@ -125,8 +153,13 @@ def test_cities_may_number_their_deliveries_alike(spark, warehouse, tmp_path):
     assert tuples(result.rows, "city", "file_id") == [("A", 1), ("B", 2)]
 
 
-@pytest.mark.parametrize("max_claims", [0, 20, gap_files.MAX_CLAIMS_PER_TASK])
-def test_overlaps_are_settled_alike_by_joins_and_by_walking(spark, max_claims):
+def test_a_long_chain_in_a_large_city_is_walked_without_its_keys(spark):
+    wanted = spark.range(300 * 4000).selectExpr("id DIV 4000 AS file_id", "'A' AS city", "id - file_id * 2000 AS ts")
+    assert claims.rival_sets(wanted, ["city", "ts"], "file_id", F.lit(False), ["city"]).count() == 299
+    assert tuples(gap_files.overlapping_files(wanted)) == [(file_id, "A") for file_id in range(1, 300, 2)]
+
+
+def test_overlaps_are_settled_in_order_of_delivery(spark):
     rng = random.Random(1)
     files = [("Chain", {n, n + 1}) for n in range(7)] + [("Copies", {1, 2, 3})] * 15
     files += [("Tangle", set(rng.sample(range(30), 3))) for _ in range(25)]
@@ -138,8 +171,8 @@ def test_overlaps_are_settled_alike_by_joins_and_by_walking(spark, max_claims):
         else:
             taken |= keys
     rows = [(file_id, city, at(n)) for file_id, (city, days) in enumerate(files) for n in days]
-    claims = frame(spark, rows, "file_id bigint, city string, ts timestamp_ntz")
-    assert tuples(gap_files.overlapping_files(claims, max_claims)) == expected
+    wanted = frame(spark, rows, "file_id bigint, city string, ts timestamp_ntz")
+    assert tuples(gap_files.overlapping_files(wanted)) == expected
 
 
 def test_responses_load_once_and_bad_ones_are_quarantined(warehouse, tmp_path):

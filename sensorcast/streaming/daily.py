@@ -1,43 +1,93 @@
 """Streams that keep daily figures current.
 
-They set no watermark, because a late reading must correct its day however old that is. Their state is one
-small row per city and day, like the table they maintain; the RocksDB state store keeps it off the heap.
+They set no watermark, because a late reading must correct its day however old that is. Over any feed, their state
+is one small row per city and day, like the table they maintain; the RocksDB state store keeps it off the heap.
+Over a warehouse they need no state: the days that a batch touches are read again, so that corrections count too.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorcast.operators import accuracy, cleaning, logs, series
 from sensorcast.sources.warehouse import StoredTable
-from sensorcast.streaming.sinks import cached, for_each_batch, keep_current, start, upsert_into
+from sensorcast.streaming.sinks import cached, keep_current, start
 
 
-def _running_daily_means(readings: DataFrame) -> DataFrame:
+def _daily_means(readings: DataFrame) -> DataFrame:
     days = series.observed(readings).groupBy("city", "day")
     return days.agg(
         F.avg("temperature").alias("temperature"), F.count("*").alias("n_readings"), F.max("ts").alias("last_ts")
     )
 
 
+def _reread_days(arrived: DataFrame, stored: StoredTable) -> DataFrame:
+    """The present means of the stored days that rows have ``arrived`` for; a day without temperatures has none."""
+    touched = arrived.select("city", F.to_date("ts").alias("day")).distinct()
+    means = _daily_means(stored.matching(touched, ["city", "day"]))
+    return touched.join(means, ["city", "day"], "left").fillna({"n_readings": 0})
+
+
+def _track_days(
+    readings: DataFrame,
+    stored: StoredTable | None,
+    figures: Callable[[DataFrame], DataFrame],
+    table: StoredTable,
+    checkpoint: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Keep in ``table`` the ``figures`` of each day whose mean changes. A day that loses its mean is blanked."""
+
+    def store_reread(arrived: DataFrame, _: int) -> None:
+        with cached(_reread_days(arrived, stored)) as days:
+            emptied = days.where("n_readings = 0").select("city", "day", "n_readings")
+            blanks = emptied.join(table.matching(emptied), ["city", "day"], "left_semi")
+            keep_current(table, figures(days.where("n_readings > 0")).unionByName(blanks, allowMissingColumns=True))
+
+    def store_running(days: DataFrame, _: int) -> None:
+        with cached(days):
+            keep_current(table, figures(days))
+
+    if stored:
+        return start(readings, store_reread, checkpoint, every)
+    return start(_daily_means(readings), store_running, checkpoint, every, "update")
+
+
 def track_daily_means(
-    readings: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None
+    readings: DataFrame,
+    table: StoredTable,
+    checkpoint: str,
+    every: str | None = None,
+    stored: StoredTable | None = None,
 ) -> StreamingQuery:
-    """Keep each city's mean temperature per day, the unfinished newest day included."""
-    return upsert_into(_running_daily_means(readings), table, checkpoint, every)
+    """Keep each city's mean temperature per day, the unfinished newest day included.
+
+    ``stored`` is the warehouse table that the ``readings`` are appended or upserted to, if there is one.
+    """
+    return _track_days(readings, stored, lambda days: days, table, checkpoint, every)
 
 
 def track_forecast_errors(
-    readings: DataFrame, forecasts: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None
+    readings: DataFrame,
+    forecasts: DataFrame,
+    table: StoredTable,
+    checkpoint: str,
+    every: str | None = None,
+    stored: StoredTable | None = None,
 ) -> StreamingQuery:
-    """Keep the error of each day's served forecast against the readings so far; a late one may clear an alert."""
+    """Keep the error of each day's served forecast against the readings so far; a late one may clear an alert.
+
+    A batch scans only the forecasts for its own span of days. ``stored`` is as for ``track_daily_means``.
+    """
 
-    def store(changed_days: DataFrame, _: int) -> None:
-        dates = changed_days.withColumnRenamed("day", "forecast_date")
-        relevant = forecasts.join(dates, ["city", "forecast_date"], "left_semi")
-        keep_current(table, accuracy.daily_misses(changed_days, relevant))
+    def errors(days: DataFrame) -> DataFrame:
+        in_span = forecasts.where(F.col("forecast_date").between(*days.agg(F.min("day"), F.max("day")).first()))
+        relevant = in_span.join(days.withColumnRenamed("day", "forecast_date"), ["city", "forecast_date"], "left_semi")
+        return accuracy.daily_misses(days, relevant)
 
-    return for_each_batch(_running_daily_means(readings), store, checkpoint, every, "update")
+    return _track_days(readings, stored, errors, table, checkpoint, every)
 
 
 def track_log_days(

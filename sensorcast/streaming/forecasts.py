@@ -1,12 +1,13 @@
 """Hold the production models in a stream's state, and forecast whenever a city's day closes.
 
-A day closes when a reading of a later day arrives for its city. Readings must arrive in time order from
-batch to batch; one for a day that has closed comes too late to count.
+A day closes when a reading of a later day arrives for its city. Beside the model, the state holds the city's sums
+per day, 15 kB for each year. From them the model is rolled anew when another version takes over or a reading comes
+late, so it always stands where a fresh stream would put it. Forecasts that were issued stay as they are.
 """
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, field
 from itertools import islice
 
 import numpy as np
@@ -23,67 +24,69 @@ from sensorcast.settings import HORIZON
 from sensorcast.sources.warehouse import StoredTable
 from sensorcast.streaming.sinks import for_each_batch
 
-# Days are counted from 1970-01-01 on the Python side.
-_SUMS = "city string, day array<int>, at_midnight array<boolean>, total array<double>, n array<bigint>"
-_STATE = "last_day int, anchor double, values array<double>, errors array<double>, open_day int, total double, n bigint"
+# Days are counted from 1970-01-01 on the Python side. A day has two slots: 2 * day for midnight and the next for
+# the rest, because only the rest of the day that a model was trained up to anchors the gap after it.
+_SUMS = "city string, slots array<int>, totals array<double>, counts array<bigint>"
+_STATE = (
+    "slots array<int>, totals array<double>, counts array<bigint>, "
+    "version_no bigint, last_day int, anchor double, values array<double>, errors array<double>"
+)
 _ISSUED = "city string, version_no bigint, origin int, last_values array<double>, last_errors array<double>"
 _ARROW_BATCHES_PER_SUM = 100
 
 
 @dataclass
 class _LiveModel:
-    """A model's state, the value that a gap after ``last_day`` leans on, and the sums of the day still open."""
+    """A version's state, and the value that a gap after ``last_day`` leans on. Version 0 stands for no model."""
 
-    last_day: int
-    anchor: float
-    values: list[float]
-    errors: list[float]
-    open_day: int
-    total: float = 0.0
-    n: int = 0
+    version_no: int = 0
+    last_day: int = 0
+    anchor: float = 0.0
+    values: list[float] = field(default_factory=list)
+    errors: list[float] = field(default_factory=list)
 
     @classmethod
-    def as_registered(cls, row) -> "_LiveModel":
-        last_day, values = int(row.last_day), row.last_values.tolist()
-        return cls(last_day, values[0], values, row.last_errors.tolist(), open_day=last_day)
-
-    def close_day(self, on_values: np.ndarray, on_errors: np.ndarray) -> bool:
-        """Absorb the open day and the gap before it. The day that the model was trained up to only anchors."""
-        mean = self.total / self.n if self.n else self.anchor
-        days = np.linspace(self.anchor, mean, self.open_day - self.last_day + 1)[1:].tolist()
-        for value in days:
+    def as_registered(cls, row, totals: Counter, counts: Counter) -> "_LiveModel":
+        values, rest = row.last_values.tolist(), 2 * int(row.last_day) + 1
+        anchor = totals[rest] / counts[rest] if counts[rest] else values[0]
+        return cls(int(row.version_no), int(row.last_day), anchor, values, row.last_errors.tolist())
+
+    def close_day(self, day: int, mean: float, on_values: np.ndarray, on_errors: np.ndarray) -> None:
+        """Absorb a day and the gap before it."""
+        for value in np.linspace(self.anchor, mean, day - self.last_day + 1)[1:].tolist():
             error = value - on_values @ self.values[: len(on_values)] - on_errors @ self.errors
             self.values, self.errors = [value, *self.values][:-1], [float(error), *self.errors][:-1]
-        self.last_day, self.anchor, self.total, self.n = self.open_day, mean, 0.0, 0
-        return bool(days)
+        self.last_day, self.anchor = day, mean
 
 
 def _sum_by_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Combine readings before the shuffle, since no streaming aggregate may precede a stateful function."""
     while chunk := list(islice(batches, _ARROW_BATCHES_PER_SUM)):
-        days = pa.Table.from_batches(chunk).group_by(["city", "day", "at_midnight"], use_threads=False)
+        days = pa.Table.from_batches(chunk).group_by(["city", "slot"], use_threads=False)
         sums = days.aggregate([("temperature", "sum"), ("temperature", "count")])
         cities = sums.group_by("city", use_threads=False).aggregate([(name, "list") for name in sums.column_names[1:]])
-        yield from cities.rename_columns(["city", "day", "at_midnight", "total", "n"]).to_batches()
+        yield from cities.rename_columns(["city", "slots", "totals", "counts"]).to_batches()
 
 
 def _advance(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Take in one city's new sums, and give out its model's state after each day that they close."""
-    totals, counts = Counter(), Counter()
+    slots, old_totals, old_counts, *saved = state.get if state.exists else ([], [], [])
+    totals, counts = (Counter(dict(zip(slots, sums))) for sums in (old_totals, old_counts))
+    model, is_late = _LiveModel(*saved), False
     for frame in frames:
         for row in frame.itertuples():
-            parts = list(zip(row.day.tolist(), row.at_midnight.tolist()))
-            totals.update(dict(zip(parts, row.total.tolist())))
-            counts.update(dict(zip(parts, row.n.tolist())))
-    model = _LiveModel(*state.get) if state.exists else _LiveModel.as_registered(row)
+            totals.update(dict(zip(row.slots.tolist(), row.totals.tolist())))
+            counts.update(dict(zip(row.slots.tolist(), row.counts.tolist())))
+            is_late |= row.slots.min() // 2 <= model.last_day
+    if is_late or row.version_no != model.version_no:
+        model = _LiveModel.as_registered(row, totals, counts) if row.version_no else _LiveModel()
     closed = []
-    for (day, at_midnight), n in sorted(counts.items()):
-        if day < model.open_day or (at_midnight and day == model.last_day):
-            continue
-        if day > model.open_day and model.close_day(row.on_values, row.on_errors):
-            closed.append((*key, model.last_day, model.values, model.errors))
-        model.open_day, model.total, model.n = day, model.total + totals[day, at_midnight], model.n + n
-    state.update(astuple(model))
+    for day in sorted({slot // 2 for slot in counts})[:-1]:
+        if model.version_no and day > model.last_day:
+            mean = (totals[2 * day] + totals[2 * day + 1]) / (counts[2 * day] + counts[2 * day + 1])
+            model.close_day(day, mean, row.on_values, row.on_errors)
+            closed.append((*key, model.version_no, day, model.values, model.errors))
+    state.update((list(counts), [totals[slot] for slot in counts], list(counts.values()), *astuple(model)))
     if closed:
         yield pd.DataFrame(closed, columns=["city", "version_no", "origin", "last_values", "last_errors"])
 
@@ -98,20 +101,21 @@ def issue_forecasts(
 ) -> StreamingQuery:
     """Append ``steps`` forecasts per city for each day with readings that closes after its model's ``last_day``.
 
-    ``models`` is read when the stream starts. After a restart a newly promoted version takes over from its
-    own stored state, and interpolates any later days that the stream has consumed already.
+    ``models`` is read when the stream starts. After a restart, a newly promoted version replaces the old one's
+    state with its city's next reading, and issues the days that have no forecast yet.
     """
     ship_task_code()
     state = "last_day", "last_values", "last_errors"
     models = materialize(rolling.with_weights(models).select("city", "version_no", "weights", *state))
     seeds = models.select("*", "weights.*").withColumn("last_day", F.unix_date("last_day")).drop("weights")
-    at_midnight = F.col("ts") == F.col("day").cast("timestamp_ntz")
+    slot = 2 * F.unix_date("day") + (F.col("ts") > F.col("day").cast("timestamp_ntz")).cast("int")
     states = (
         series.observed(readings)
-        .select("city", F.unix_date("day").alias("day"), at_midnight.alias("at_midnight"), "temperature")
+        .select("city", slot.alias("slot"), "temperature")
         .mapInArrow(_sum_by_day, _SUMS)
-        .join(seeds, "city")
-        .groupBy("city", "version_no")
+        .join(seeds, "city", "left")
+        .fillna({"version_no": _LiveModel.version_no})
+        .groupBy("city")
         .applyInPandasWithState(_advance, _ISSUED, _STATE, "append", GroupStateTimeout.NoTimeout)
     )
 

@@ -31,7 +31,7 @@ def arrive(spark, warehouse):
 
 
 def arrivals(warehouse):
-    return feeds.follow_table(warehouse.spark, warehouse.readings.folder, schemas.SENSOR_DATA)
+    return feeds.follow_arrivals(warehouse.readings)
 
 
 def test_a_key_is_stored_once_however_late_it_repeats(spark, warehouse, tmp_path, monkeypatch):
@@ -118,3 +118,43 @@ def test_forecasts_are_issued_once_per_closed_day(spark, warehouse, arrive, tmp_
     arrive(reading("A", at(14), 0))
     start().awaitTermination()
     assert tuples(table.read()) == [("A", day(12), 1, 1, day(13), 31.5), ("A", day(13), 1, 1, day(14), 33)]
+
+
+def test_a_promoted_version_and_late_readings_give_the_forecasts_of_a_fresh_stream(spark, warehouse, arrive, tmp_path):
+    def model(city, version_no):
+        return city, version_no, "r", at(1), [0, 1, 1], [0, 0, 0, 7], [0.25 * version_no], 1.0, day(10), [20.0], [0.0]
+
+    def issued(name, *models):
+        table = StoredTable(spark, tmp_path / name, schemas.LIVE_FORECASTS)
+        in_production = frame(spark, models, schemas.MODEL_VERSIONS)
+        forecasts.issue_forecasts(arrivals(warehouse), in_production, table, f"{table.path}-saved").awaitTermination()
+        return tuples(table.read())
+
+    arrive(*(reading(city, at(n, 6), value) for city in "AB" for n, value in ((11, 30), (12, 14), (14, 27))))
+    before = issued("live", model("A", 1))
+    arrive(*(reading(city, at(n, 12), value) for city in "AB" for n, value in ((14, 21), (15, 19))))
+    promoted = issued("live", model("A", 2), model("B", 1))
+    fresh = issued("fresh", model("A", 2), model("B", 1))
+    assert len(before) == 6 and promoted == before + fresh[6:]
+    arrive(reading("A", at(12, 12), 40), reading("A", at(16), 22))
+    last_day = [row for row in issued("live", model("A", 2)) if row[1] == day(15)]
+    assert last_day and last_day == [row for row in issued("again", model("A", 2)) if row[1] == day(15)]
+
+
+@pytest.mark.parametrize("with_upserts, first_day", [(False, (25, 2, at(1, 12))), (True, (20, 2, at(1, 12)))])
+def test_streams_survive_compaction(spark, warehouse, arrive, tmp_path, with_upserts, first_day):
+    table, stored = warehouse.table(schemas.DAILY_MEANS), warehouse.readings
+
+    def catch_up():
+        readings = feeds.follow_arrivals(stored, with_upserts=with_upserts)
+        options = {"stored": stored} if with_upserts else {}
+        daily.track_daily_means(readings, table, f"{tmp_path}/progress", **options).awaitTermination()
+
+    arrive(reading("A", at(1), 20), reading("A", at(2), 5))
+    catch_up()
+    stored.upsert(frame(spark, [reading("A", at(1), 10), reading("A", at(2), None)], schemas.SENSOR_DATA))
+    stored.compact()
+    arrive(reading("A", at(1, 12), 30))
+    catch_up()
+    second_day = (None, 0, None) if with_upserts else (5, 1, at(2))
+    assert tuples(table.read()) == [("A", day(1), *first_day), ("A", day(2), *second_day)]

@@ -40,6 +40,9 @@ ARGUMENTS = {
     "--now": {"type": datetime.fromisoformat, "help": "time stamp of the run; repeat it to complete a stopped run"},
     "--min-days": {"type": int, "default": settings.MIN_DAYS, "help": "shortest series that is validated"},
     "--min-gain": {"type": float, "default": settings.MIN_GAIN, "help": "gain in error that unseats the incumbent"},
+    "--model": {"default": settings.CITY_TEMPERATURE.name, "help": "name of the model in the registry"},
+    "--keys": {"nargs": "*", "default": settings.CITY, "help": "columns that tell its series apart; none pools all"},
+    "--value": {"choices": settings.METRICS, "default": "temperature", "help": "what it forecasts"},
     "--max-mae": {"type": float, "default": settings.MAX_RECENT_MAE, "help": "greatest recent error that passes"},
     "--order": {"type": int, "nargs": 3, "default": [1, 1, 1], "metavar": ("p", "d", "q")},
     "--seasonal-order": {"type": int, "nargs": 4, "default": [1, 0, 0, 7], "metavar": ("P", "D", "Q", "s")},
@@ -50,10 +53,15 @@ ARGUMENTS = {
     "--option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "option of the data source"},
     "--rename": {"action": "append", "default": [], "metavar": "OLD=NEW", "help": "rename an input column"},
     "--on-conflict": {"choices": ["error", "ignore"], "default": "error", "help": "what a stored key does"},
+    "--replay": {"action": argparse.BooleanOptionalAction, "help": "skip taken keys; by default each export says"},
     "--output": {"help": "new folder for the full result or reports as Parquet; by default a few rows are shown"},
 }
 
+# A model command also takes what defines a model, and gets the warehouse as that model sees it.
+MODEL_ARGUMENTS = ("model", "keys", "value", "max_mae")
+
 COMMANDS: dict[str, Callable] = {}
+MODEL_COMMANDS: set[Callable] = set()
 
 
 def command(function: Callable) -> Callable:
@@ -61,6 +69,11 @@ def command(function: Callable) -> Callable:
     return function
 
 
+def model_command(function: Callable) -> Callable:
+    MODEL_COMMANDS.add(function)
+    return command(function)
+
+
 def _pairs(assignments: Sequence[str]) -> dict[str, str]:
     return dict(assignment.split("=", 1) for assignment in assignments)
 
@@ -80,6 +93,13 @@ def import_table(name, folder, warehouse, source_format, option, rename, city, o
 
 
 @command
+def import_readings(folder, table, replay):
+    """Append the exports in a Parquet folder in order; one that has a taken key is refused unless it is a replay."""
+    exported = table.spark.read.schema(schemas.READING_EXPORTS.schema).parquet(folder)
+    return loading.import_readings(exported.fillna({"replay": False}), table, replay)
+
+
+@model_command
 def show_table(name, warehouse, city):
     """Show a table, or one city's rows of it."""
     rows = warehouse.table(schemas.LAYOUTS[name]).read()
@@ -138,10 +158,10 @@ def refresh_series(folder, warehouse):
     return loading.refresh_series(landed, warehouse.readings, warehouse.table(schemas.DAILY_SERIES))
 
 
-@command
-def validate(warehouse, now, min_days, min_gain, max_mae):
+@model_command
+def validate(warehouse, now, min_days, min_gain):
     """Backtest, gate and log every city's model orders. Exits with 3 if any city does not pass."""
-    return validation.require_passes(validation.validate(warehouse, now, min_days, min_gain, max_mae))
+    return validation.require_passes(validation.validate(warehouse, now, min_days, min_gain))
 
 
 @command
@@ -152,19 +172,19 @@ def log_trials(folder, warehouse, now):
     return validation.log_trials(points, warehouse, now)
 
 
-@command
+@model_command
 def train(warehouse, now):
     """Refit every city's last validated orders, register the fits and promote them."""
     return training.train(warehouse, now)
 
 
-@command
+@model_command
 def resume_promotions(warehouse, now):
     """Promote the versions that a stopped training left registered."""
     return training.resume_promotions(warehouse, now)
 
 
-@command
+@model_command
 def promote(warehouse, model_city, version, now):
     """Make a registered version its city's production model, such as to roll back."""
     return training.return_to_version(warehouse, model_city, version, now)
@@ -177,13 +197,31 @@ def fit_models(warehouse, order, seasonal_order):
     return training.fit_and_store(warehouse.readings.read(), table, order, seasonal_order)
 
 
-@command
+@model_command
 def forecast(warehouse, now, steps):
     """Catch the production models up and store a batch of forecasts."""
     return forecasting.forecast(warehouse, now, steps)
 
 
+@model_command
+def backfill_forecasts(warehouse, steps):
+    """Store the batches of the days on which no forecast was made, each as of its day."""
+    return forecasting.backfill(warehouse, steps)
+
+
+@model_command
+def run_model(warehouse, now):
+    """Validate, train and forecast one named model; resumes a stop."""
+    return cycle.run_models(warehouse, [warehouse.model], now)
+
+
 @command
+def show_registry(warehouse):
+    """Show the registered versions of all named models."""
+    return warehouse.of_all_models(schemas.MODEL_VERSIONS)
+
+
+@model_command
 def roll_forward(warehouse):
     """Store the production models' states after the newest readings."""
     return forecasting.save_rolled_models(warehouse)
@@ -201,10 +239,6 @@ def run_cycle(folder, warehouse, now):
     return cycle.run_cycle(warehouse, cycle.FeedFolders.under(folder), now)
 
 
-def _new_readings(warehouse: Warehouse, max_files: int | None) -> DataFrame:
-    return feeds.follow_table(warehouse.spark, warehouse.readings.folder, schemas.SENSOR_DATA, max_files)
-
-
 @command
 def stream_observations(folder, warehouse, checkpoint, every, max_files):
     """Append readings as responses land."""
@@ -229,16 +263,18 @@ def stream_sensor_logs(folder, warehouse, checkpoint, city, every, max_files):
 
 @command
 def stream_daily_means(warehouse, checkpoint, every, max_files):
-    """Keep daily mean temperatures as readings are appended to the warehouse."""
+    """Keep daily mean temperatures as readings are appended to the warehouse or corrected there."""
+    readings = feeds.follow_arrivals(warehouse.readings, max_files, with_upserts=True)
     table = warehouse.table(schemas.DAILY_MEANS)
-    return daily.track_daily_means(_new_readings(warehouse, max_files), table, checkpoint, every)
+    return daily.track_daily_means(readings, table, checkpoint, every, warehouse.readings)
 
 
 @command
 def stream_forecast_errors(warehouse, checkpoint, every, max_files):
-    """Keep the served forecasts' errors as readings are appended to the warehouse."""
-    readings, table = _new_readings(warehouse, max_files), warehouse.table(schemas.FORECAST_ERRORS)
-    return daily.track_forecast_errors(readings, warehouse.forecasts.read(), table, checkpoint, every)
+    """Keep the served forecasts' errors as readings are appended to the warehouse or corrected there."""
+    readings = feeds.follow_arrivals(warehouse.readings, max_files, with_upserts=True)
+    served, table = warehouse.forecasts.read(), warehouse.table(schemas.FORECAST_ERRORS)
+    return daily.track_forecast_errors(readings, served, table, checkpoint, every, warehouse.readings)
 
 
 @command
@@ -246,7 +282,7 @@ def stream_forecasts(warehouse, checkpoint, every, steps):
     """Forecast whenever the readings appended to the warehouse close a city's day."""
     models = registry.production_models(warehouse.versions.read(), warehouse.promotions.read())
     table = warehouse.table(schemas.LIVE_FORECASTS)
-    return forecasts.issue_forecasts(_new_readings(warehouse, None), models, table, checkpoint, every, steps)
+    return forecasts.issue_forecasts(feeds.follow_arrivals(warehouse.readings), models, table, checkpoint, every, steps)
 
 
 @command
@@ -267,7 +303,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
         arguments = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for parameter in dict.fromkeys([*inspect.signature(function).parameters, "output"]):
+        of_model = MODEL_ARGUMENTS if function in MODEL_COMMANDS else ()
+        for parameter in [*inspect.signature(function).parameters, *of_model, "output"]:
             spelling = parameter if parameter in ARGUMENTS else "--" + parameter.replace("_", "-")
             arguments.add_argument(spelling, **ARGUMENTS[spelling])
     return parser
@@ -293,6 +330,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     if "warehouse" in values:
         values["warehouse"] = Warehouse(open_session(), values["warehouse"])
+    if "model" in values:
+        values["warehouse"] = values["warehouse"].for_model(settings.Model(*map(values.get, MODEL_ARGUMENTS)))
     if "table" in values:
         values["table"] = StoredTable(open_session(), values["table"], schemas.SENSOR_DATA)
     function, exit_code = COMMANDS[values["command"]], 0

@@ -1,6 +1,6 @@
 """The model registry: numbered versions per city, and an append-only log of promotions that decides their stages."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorcast.functions.text import format_order
@@ -17,6 +17,24 @@ def production_models(versions: DataFrame, promotions: DataFrame) -> DataFrame:
     return versions.join(current, VERSION)
 
 
+def versions_by_day(promotions: DataFrame, ends: DataFrame) -> DataFrame:
+    """``city, run_day, version_no``: the version in production at the end of each day.
+
+    A city's days run from that of its first promotion through its ``end_day`` in ``ends``.
+    """
+    in_time = Window.partitionBy("city").orderBy("since")
+    days = promotions.groupBy("city", F.to_date("promoted_at").alias("since"))
+    terms = days.agg(F.max(F.struct("promotion_id", "version_no")).alias("latest")).select(
+        "city",
+        "since",
+        F.max("latest").over(in_time)["version_no"].alias("version_no"),
+        F.date_sub(F.lead("since").over(in_time), 1).alias("until"),
+    )
+    begun = terms.join(ends, "city").where(F.col("since") <= F.col("end_day"))
+    run_days = F.explode(F.sequence("since", F.least("until", "end_day")))
+    return begun.select("city", run_days.alias("run_day"), "version_no")
+
+
 def next_version_numbers(versions: DataFrame, promotions: DataFrame) -> DataFrame:
     """Per known city, ``next_version``. Promotions count too, so the number of a deleted version is not reused."""
     used = versions.select(VERSION).unionByName(promotions.select(VERSION))

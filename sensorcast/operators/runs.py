@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 from sensorcast.functions.text import format_order, parse_order
 from sensorcast.functions.values import finite, wall_time
 from sensorcast.operators.trials import FAILED, PASSED, WON_BY_GAIN
+from sensorcast.settings import CITY_TEMPERATURE, Model
 
 # The two experiments and the names of their runs.
 VALIDATION, VALIDATION_RUN = "validation", "Current_vs_New"
 PRODUCTION, PRODUCTION_RUN = "production", "Production_Build"
 
 
-def run_id(experiment: str, occasion: Column) -> Column:
-    """32 hex digits that follow from the experiment, the row's city and the ``occasion``, so a rerun repeats them."""
-    return F.md5(F.concat_ws("|", F.lit(experiment), occasion.cast("string"), "city"))
+def run_id(experiment: str, occasion: Column, model: Model = CITY_TEMPERATURE) -> Column:
+    """32 hex digits that follow from the arguments and the row's city, so that a rerun repeats them."""
+    scope = experiment if model.is_default else f"{model.name}/{experiment}"
+    return F.md5(F.concat_ws("|", F.lit(scope), occasion.cast("string"), "city"))
+
+
+def stamped(rows: DataFrame, experiment: str, now: datetime, model: Model = CITY_TEMPERATURE) -> DataFrame:
+    """The runs or versions that the job stamped ``now`` has stored."""
+    return rows.where(F.col("run_id") == run_id(experiment, wall_time(now), model))
 
 
 def param(name: str) -> Column:

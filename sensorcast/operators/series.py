@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 
 from sensorcast.functions.arrays import drop
 from sensorcast.functions.values import as_column, by_metric, finite, in_range, is_finite
-from sensorcast.settings import CITY, METRICS, MIN_DAYS, TRAIN_FRACTION
+from sensorcast.settings import CITY, METRICS, MIN_DAYS, POOLED_SERIES, TRAIN_FRACTION
 
 
 def by_day(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("day")
 
 
+def named(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put into ``city`` the name by which the registry knows each row's series: its key, or a JSON array of several."""
+    parts = [F.coalesce(F.col(key).cast("string"), F.lit("")) for key in keys] or [F.lit(POOLED_SERIES)]
+    name = F.to_json(F.array(*parts)) if len(parts) > 1 else parts[0]
+    return rows if tuple(keys) == CITY else rows.withColumn("city", name)
+
+
 def observed(readings: DataFrame, value: str = "temperature", time: str = "ts") -> DataFrame:
     """The readings that have a time and a finite value, with their calendar ``day``."""
     return readings.where(is_finite(value) & F.col(time).isNotNull()).withColumn("day", F.to_date(time))

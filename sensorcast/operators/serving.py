@@ -23,12 +23,12 @@ def newest_readings(readings: DataFrame, keys: Sequence[str] = CITY, n: int = HI
     return ranked.where(F.col("recency") <= n).withColumn("in_preview", F.col("recency") <= PREVIEW_ROWS)
 
 
-def newest_batch(forecasts: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
+def newest_batch(forecasts: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature") -> DataFrame:
     """All forecasts with the greatest ``created_at``, however old, numbered by date in ``ordinal``."""
     series = Window.partitionBy(*keys)
     newest = forecasts.withColumn("age", F.rank().over(series.orderBy(F.desc("created_at")))).where(F.col("age") == 1)
     ordinal = F.row_number().over(series.orderBy("forecast_date", "id"))
-    return newest.select("id", *keys, ordinal.alias("ordinal"), "forecast_date", "predicted_temperature", "created_at")
+    return newest.select("id", *keys, ordinal.alias("ordinal"), "forecast_date", f"predicted_{value}", "created_at")
 
 
 def chart(history: DataFrame, batch: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:

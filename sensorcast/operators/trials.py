@@ -23,11 +23,12 @@ PASSED, FAILED, ERROR = "PASSED", "FAILED", "ERROR"
 def score_candidates(points: DataFrame, trial: Sequence[str] = TRIAL, recent_days: int = RECENT_DAYS) -> DataFrame:
     """Each candidate's ``mae`` over all test days and ``recent_mae`` over the last; a broken fit gets neither."""
     candidate = [*trial, "candidate", "order_text", "seasonal_text"]
-    days = points.select(*candidate, "test_day", F.abs(F.col("actual") - finite("predicted")).alias("miss")).distinct()
+    days = points.select(*candidate, "test_day", F.abs(F.col("actual") - finite("predicted")).alias("miss"))
     age = F.row_number().over(Window.partitionBy(candidate).orderBy(F.desc("test_day")))
     n_broken = F.count_if(F.col("miss").isNull())
     return (
         days.repartition(*trial)
+        .distinct()
         .withColumn("age", age)
         .groupBy(candidate)
         .agg(

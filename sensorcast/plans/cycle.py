@@ -4,19 +4,21 @@ A cycle is known by its time stamp, from which its run ids and its forecast batc
 only what is missing under that stamp, and leaves a mark in the warehouse's ``_cycles`` folder when done.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cache
+from functools import cache, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorcast.functions.values import wall_time
-from sensorcast.operators import registry, runs, series, trials
+from sensorcast.operators import registry, runs, series, serving, trials
 from sensorcast.operators.registry import VERSION
 from sensorcast.plans import dashboard, forecasting, loading, training, validation
 from sensorcast.plans.results import JobResult, log
-from sensorcast.runtime import materialize
+from sensorcast.runtime import materialize, side_by_side
+from sensorcast.settings import Model
 from sensorcast.sources import files
 from sensorcast.sources.warehouse import Warehouse
 
@@ -38,20 +40,16 @@ class FeedFolders:
         return cls(f"{root}/logs", f"{root}/gap_fill", f"{root}/responses")
 
 
-def _unfinished_cycle(warehouse: Warehouse) -> datetime | None:
-    folder = f"{warehouse.root}/_cycles"
-    for newest in files.names_in(warehouse.spark, folder)[-1:]:
-        if not files.exists(warehouse.spark, f"{folder}/{newest}/{_LAST_STEP}"):
+def _unfinished(spark: SparkSession, folder: str, last_step: str) -> datetime | None:
+    """The stamp of the newest run that left marks in ``folder``, if it was stopped."""
+    for newest in files.names_in(spark, folder)[-1:]:
+        if not files.exists(spark, f"{folder}/{newest}/{last_step}"):
             return datetime.strptime(newest, _STAMP)
     return None
 
 
-def _of_cycle(rows: DataFrame, experiment: str, now: datetime) -> DataFrame:
-    return rows.where(F.col("run_id") == runs.run_id(experiment, wall_time(now)))
-
-
 def _validations(warehouse: Warehouse, now: datetime) -> DataFrame:
-    return _of_cycle(warehouse.runs.read(), runs.VALIDATION, now)
+    return runs.stamped(warehouse.runs.read(), runs.VALIDATION, now, warehouse.model)
 
 
 def run_cycle(warehouse: Warehouse, folders: FeedFolders, now: datetime | None = None) -> JobResult:
@@ -60,7 +58,7 @@ def run_cycle(warehouse: Warehouse, folders: FeedFolders, now: datetime | None =
     Only cities that pass this cycle's validation are trained; the others go on with the model they have.
     """
     spark, table = warehouse.spark, warehouse.readings
-    now = now or _unfinished_cycle(warehouse) or datetime.now()
+    now = now or _unfinished(spark, f"{warehouse.root}/_cycles", _LAST_STEP) or datetime.now()
 
     @cache
     def loaded_series() -> DataFrame:
@@ -90,21 +88,64 @@ def run_cycle(warehouse: Warehouse, folders: FeedFolders, now: datetime | None =
 def _summarise(warehouse: Warehouse, packed: DataFrame, now: datetime) -> DataFrame:
     """Per city with temperatures, what the latest cycle, stamped ``now``, decided and forecast."""
     versions, promotions = warehouse.versions.read(), warehouse.promotions.read()
-    earlier_promotions = promotions.join(_of_cycle(versions, runs.PRODUCTION, now), VERSION, "left_anti")
     check = F.coalesce(runs.param("quality_check"), F.lit(trials.ERROR))
     batch = warehouse.forecasts.read(now.date(), now.date()).where(F.col("created_at") == wall_time(now))
     by_date = batch.withColumnRenamed("forecast_date", "day")
 
-    def serving(promoted: DataFrame, name: str) -> DataFrame:
+    def in_production(promoted: DataFrame, name: str) -> DataFrame:
         return registry.production_models(versions, promoted).select("city", F.col("version_no").alias(name))
 
     facts = [
         _validations(warehouse, now).select("city", check.alias("quality_check")),
-        serving(earlier_promotions, "old_version"),
-        serving(promotions, "serving_version"),
-        by_date.groupBy("city").agg(series.in_day_order("predicted_temperature").alias("forecasts")),
+        in_production(validation.promotions_before(warehouse, now), "old_version"),
+        in_production(promotions, "serving_version"),
+        by_date.groupBy("city").agg(series.in_day_order(f"predicted_{warehouse.model.value}").alias("forecasts")),
     ]
+    return _per_series(packed, facts)
+
+
+def _per_series(packed: DataFrame, facts: Sequence[DataFrame]) -> DataFrame:
     cities = packed.select("city", "n_days", "last_day")
     for fact in facts:
         cities = cities.join(fact, "city", "left")
     return cities.fillna({"quality_check": SKIPPED})
+
+
+def _run_model(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Validate, train and forecast the warehouse's model; per series, what was decided and what is served."""
+    model, packed = warehouse.model, validation.packed_series(warehouse)
+    decided = validation.validate(warehouse, now, packed=packed).rows
+    training.train(warehouse, now, _validations(warehouse, now), packed)
+    forecasting.forecast(warehouse, now)
+
+    def winning(orders: str) -> Column:
+        retained = F.col("winner") == trials.RETAINED
+        return F.when(retained, F.col(f"current_{orders}")).otherwise(F.col(f"new_{orders}"))
+
+    orders = winning("order").alias("arima_order"), winning("seasonal").alias("seasonal_order")
+    in_production = registry.production_models(warehouse.versions.read(), warehouse.promotions.read())
+    served = serving.newest_batch(warehouse.forecasts.read(now.date()), value=model.value)
+    by_date = served.withColumnRenamed("forecast_date", "day").groupBy("city")
+    facts = [
+        decided.select("city", *orders, "val_mae", "check_mae", "quality_check"),
+        in_production.select(*VERSION, "coef", "last_values", "last_errors"),
+        by_date.agg(series.in_day_order(f"predicted_{model.value}").alias("forecasts")),
+    ]
+    summary = _per_series(packed, facts).withColumnRenamed("city", "series")
+    return summary.select(F.lit(model.name).alias("model_name"), "*")
+
+
+def run_models(warehouse: Warehouse, models: Sequence[Model], now: datetime | None = None) -> JobResult:
+    """Take each named model from validation to its served forecast. A failed gate or fit blocks only its series.
+
+    Without a stamp, the last run is repeated if it was stopped, which stores only what it left out.
+    """
+    if not models or len({model.name for model in models}) < len(models):
+        raise ValueError("Name at least one model, and each only once.")
+    spark, folder = warehouse.spark, f"{warehouse.root}/_model_runs"
+    now = now or _unfinished(spark, folder, "served") or datetime.now()
+    files.make_folder(spark, marks := f"{folder}/{now:{_STAMP}}")
+    summaries = side_by_side(spark, *(partial(_run_model, warehouse.for_model(model), now) for model in models))
+    summary = materialize(reduce(DataFrame.unionByName, summaries))
+    files.make_folder(spark, f"{marks}/served")
+    return validation.finish_trials("run models", summary, summary)

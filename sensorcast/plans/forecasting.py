@@ -1,13 +1,14 @@
 """Catch the production models up with the latest readings, and forecast. No model is refitted or altered."""
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.functions.values import wall_time
-from sensorcast.operators import registry, rolling
+from sensorcast.operators import registry, rolling, series
 from sensorcast.operators.ordering import with_new_ids
+from sensorcast.operators.registry import VERSION
 from sensorcast.plans.results import JobResult, finish
 from sensorcast.runtime import materialize
 from sensorcast.settings import FORECAST_LABEL, HORIZON
@@ -15,45 +16,90 @@ from sensorcast.sources.schemas import ROLLED_MODELS
 from sensorcast.sources.warehouse import Warehouse
 
 
-def _production_models(warehouse: Warehouse) -> DataFrame:
-    return materialize(registry.production_models(warehouse.versions.read(), warehouse.promotions.read()))
+def _known_series(warehouse: Warehouse) -> DataFrame:
+    """Every series that has readings or a production model: that model, if any, and its ``newest_day`` of data."""
+    model = warehouse.model
+    last_days = series.named(warehouse.readings.last_days(model.keys), model.keys)
+    newest = last_days.groupBy("city").agg(F.max(model.value).alias("newest_day"))
+    models = registry.production_models(warehouse.versions.read(), warehouse.promotions.read())
+    return materialize(models.join(newest, "city", "full"))
 
 
-def _caught_up(models: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The models after the days since their training; older readings are not read."""
-    readings = warehouse.readings.read(first_day=models.agg(F.min("last_day")).first()[0])
-    return rolling.roll_forward(rolling.with_unseen_days(models, readings))
+def _with_unseen_days(models: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Read only from the oldest ``last_day`` that has anything after it, so a series that has ended costs nothing."""
+    behind = models.where(F.col("newest_day") > F.col("last_day"))
+    readings = warehouse.readings.read(first_day=behind.agg(F.min("last_day")).first()[0] or date.max)
+    return rolling.with_unseen_days(models, series.named(readings, warehouse.model.keys), value=warehouse.model.value)
 
 
-def forecast(warehouse: Warehouse, now: datetime | None = None, steps: int = HORIZON) -> JobResult:
-    """Append one batch of forecasts per city, stamped ``now``, and return the appended rows.
+def _caught_up(known: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return rolling.roll_forward(_with_unseen_days(known.dropna(subset=["version_no"]), warehouse))
 
-    A city's batch is written whole or not at all, and a rerun with the same ``now`` adds only the missing ones.
-    """
-    now = now or datetime.now()
-    models = _production_models(warehouse)
-    served = warehouse.forecasts.read(now.date(), now.date()).where(F.col("created_at") == wall_time(now))
-    waiting = _caught_up(models, warehouse).join(served, "city", "left_anti")
-    days = rolling.forecast(waiting, steps).select(
-        "city",
+
+def _append_batches(
+    models: DataFrame, batch: list[str], created_at: Column, warehouse: Warehouse, steps: int
+) -> DataFrame:
+    """Forecast from each row of ``models``, which the columns ``batch`` tell apart, and store each batch whole."""
+    days = rolling.forecast(models, steps).select(
+        *batch,
         "horizon",
         "version_no",
         "days_absorbed",
         "forecast_date",
-        F.col("predicted").alias("predicted_temperature"),
+        F.col("predicted").alias(f"predicted_{warehouse.model.value}"),
         F.lit(FORECAST_LABEL).alias("model_version"),
-        wall_time(now).alias("created_at"),
+        created_at.alias("created_at"),
     )
-    numbered = with_new_ids(days, "id", warehouse.forecasts.read(), ["city"], ["horizon"])
-    batch = materialize(numbered.select("id", *days.columns))
-    warehouse.forecasts.append(batch, unit=["city"])
-    unserved = materialize(warehouse.readings.read().select("city").distinct()).join(models, "city", "left_anti")
+    numbered = with_new_ids(days, "id", warehouse.forecasts.read(), batch, ["horizon"])
+    rows = materialize(numbered.select("id", *days.columns))
+    warehouse.forecasts.append(rows, unit=batch)
+    return rows
+
+
+def forecast(warehouse: Warehouse, now: datetime | None = None, steps: int = HORIZON) -> JobResult:
+    """Append one batch of forecasts per city, stamped ``now``, and return the appended rows.
+
+    A city's batch is written whole or not at all, and a rerun with the same ``now`` adds only the missing ones.
+    """
+    now = now or datetime.now()
+    known = _known_series(warehouse)
+    served = warehouse.forecasts.read(now.date(), now.date()).where(F.col("created_at") == wall_time(now))
+    waiting = _caught_up(known, warehouse).join(served, "city", "left_anti")
+    batch = _append_batches(waiting, ["city"], wall_time(now), warehouse, steps)
+    unserved = known.where(F.col("version_no").isNull()).select("city")
     return finish("forecast", batch, {"cities_without_model": unserved}, forecasts=batch)
 
 
+def backfill(warehouse: Warehouse, steps: int = HORIZON) -> JobResult:
+    """Append the batch that each missed daily run would have stored, and return the appended rows.
+
+    A day from a city's first promotion to its last reading is missed if no batch was created on it. Its batch comes
+    from the version then in production and the readings up to its end, and is stamped with its last second. The day
+    is skipped if that version is gone or was trained on later days. Each version absorbs its days only once.
+    """
+    model = warehouse.model
+    measured = series.observed(series.named(warehouse.readings.read(), model.keys), model.value)
+    ends = measured.groupBy("city").agg(F.max("day").alias("end_day"))
+    served = warehouse.forecasts.read().select("city", F.to_date("created_at").alias("run_day")).distinct()
+    versions = warehouse.versions.read()
+    missed = materialize(
+        registry.versions_by_day(warehouse.promotions.read(), ends)
+        .join(served, ["city", "run_day"], "left_anti")
+        .join(versions.select(*VERSION, "last_day"), VERSION, "left")
+        .select(*VERSION, "run_day", F.expr("(last_day <= run_day) IS TRUE").alias("has_model"))
+    )
+    run_days = F.collect_list("run_day").alias("run_days"), F.max("run_day").alias("newest_day")
+    models = versions.join(missed.where("has_model").groupBy(VERSION).agg(*run_days), VERSION)
+    last_second = F.expr("CAST(run_day AS timestamp_ntz) + INTERVAL '23:59:59' HOUR TO SECOND")
+    as_of_run_days = rolling.roll_to_days(_with_unseen_days(materialize(models), warehouse))
+    batches = _append_batches(as_of_run_days, ["city", "run_day"], last_second, warehouse, steps)
+    skipped = missed.where("NOT has_model").drop("has_model")
+    return finish("backfill forecasts", batches, {"days_without_model": skipped}, forecasts=batches)
+
+
 def save_rolled_models(warehouse: Warehouse) -> JobResult:
     """Store the production models' current states in a table of their own, from which they can forecast or roll on."""
     table = warehouse.table(ROLLED_MODELS)
-    table.replace(_caught_up(_production_models(warehouse), warehouse))
+    table.replace(_caught_up(_known_series(warehouse), warehouse))
     rolled = table.read()
     return finish("roll models forward", rolled, models_advanced=rolled.where(F.col("days_absorbed") > 0))

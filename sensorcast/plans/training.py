@@ -11,6 +11,7 @@ from sensorcast.operators import fitting, registry, runs, series
 from sensorcast.operators.ordering import with_new_ids
 from sensorcast.operators.registry import VERSION
 from sensorcast.plans.results import JobResult, finish
+from sensorcast.plans.validation import packed_series
 from sensorcast.runtime import materialize
 from sensorcast.settings import MIN_DAYS
 from sensorcast.sources.warehouse import StoredTable, Warehouse
@@ -50,7 +51,7 @@ def train(
     """
     now = now or datetime.now()
     versions, promotions = warehouse.versions.read(), warehouse.promotions.read()
-    packed = series.pack(series.daily_series(warehouse.readings.read())) if packed is None else packed
+    packed = packed_series(warehouse) if packed is None else packed
     run_log = warehouse.runs.read() if validations is None else validations
     fits = fitting.fit_models(runs.with_validated_orders(packed, run_log))
 
@@ -58,7 +59,7 @@ def train(
     outcome = F.when(succeeded, "promoted").when(F.col("outcome") == "ok", "fit_failed").otherwise(F.col("outcome"))
     fit_columns = ["version_no", "coef", "sigma2", "loglik", "aic"]
     results = materialize(
-        fits.withColumn("run_id", runs.run_id(runs.PRODUCTION, wall_time(now)))
+        fits.withColumn("run_id", runs.run_id(runs.PRODUCTION, wall_time(now), warehouse.model))
         .join(versions.select(*VERSION, "run_id"), ["city", "run_id"], "left")
         .join(registry.next_version_numbers(versions, promotions), "city", "left")
         .withColumn("version_no", F.coalesce("version_no", "next_version", F.lit(1)))

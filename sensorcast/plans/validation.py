@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorcast.functions.text import parse_order
@@ -10,7 +10,7 @@ from sensorcast.functions.values import wall_time
 from sensorcast.operators import backtests, registry, runs, series, trials
 from sensorcast.plans.results import JobResult, finish
 from sensorcast.runtime import materialize
-from sensorcast.settings import CITY, MAX_RECENT_MAE, MIN_DAYS, MIN_GAIN
+from sensorcast.settings import CITY, MIN_DAYS, MIN_GAIN
 from sensorcast.sources.warehouse import Warehouse
 
 
@@ -46,8 +46,15 @@ def split_series(readings: DataFrame, min_days: int = MIN_DAYS) -> JobResult:
 
 
 def packed_series(warehouse: Warehouse) -> DataFrame:
-    """Every city's daily temperatures as one row, computed once for all the steps that model them."""
-    return materialize(series.pack(series.daily_series(warehouse.readings.read())))
+    """Each series of the warehouse's model as one row of daily values, computed once for all steps that need it."""
+    readings, value = series.named(warehouse.readings.read(), warehouse.model.keys), warehouse.model.value
+    return materialize(series.pack(series.daily_series(readings, value=value), value=value))
+
+
+def promotions_before(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """The promotions without those of versions trained under the stamp ``now``, which a repeated run must not meet."""
+    trained = runs.stamped(warehouse.versions.read(), runs.PRODUCTION, now, warehouse.model)
+    return warehouse.promotions.read().join(trained, registry.VERSION, "left_anti")
 
 
 def validate(
@@ -55,19 +62,20 @@ def validate(
     now: datetime | None = None,
     min_days: int = MIN_DAYS,
     min_gain: float = MIN_GAIN,
-    max_mae: float = MAX_RECENT_MAE,
+    max_mae: float | None = None,
     packed: DataFrame | None = None,
 ) -> JobResult:
     """Backtest every city's production orders against newly searched ones, gate the winner and log the run.
 
     Cities with too short a series get no run. Running again with the same ``now`` logs nothing twice.
-    A caller that has the ``packed_series`` already passes them as ``packed``.
+    A caller that has the ``packed_series`` already passes them as ``packed``. The warehouse's ``model`` says what the
+    series are, and sets the gate unless ``max_mae`` does.
     """
-    now = now or datetime.now()
+    now, max_mae = now or datetime.now(), warehouse.model.max_mae if max_mae is None else max_mae
     packed = packed_series(warehouse) if packed is None else packed
     held_out = series.hold_out(packed.where(F.col("n_days") >= min_days))
-    incumbents = registry.production_models(warehouse.versions.read(), warehouse.promotions.read())
-    run_id = runs.run_id(runs.VALIDATION, wall_time(now))
+    incumbents = registry.production_models(warehouse.versions.read(), promotions_before(warehouse, now))
+    run_id = runs.run_id(runs.VALIDATION, wall_time(now), warehouse.model)
     points = materialize(backtests.trial_points(held_out, incumbents).withColumn("run_id", run_id))
 
     trial = [*CITY, "run_id", "series_days"]
@@ -100,9 +108,19 @@ def _with_trial_run_id(rows: DataFrame) -> DataFrame:
 
 
 def log_trials(points: DataFrame, warehouse: Warehouse, now: datetime | None = None) -> JobResult:
-    """Decide trials that were backtested elsewhere and log each once. Returns their runs as stored."""
-    decisions = materialize(_with_trial_run_id(trials.decide(trials.score_candidates(points))))
-    warehouse.runs.append_absent(runs.validation_runs(decisions, now or datetime.now()))
+    """Decide trials that were backtested elsewhere and log each once. Returns their runs as stored.
+
+    Training reads a city's newest run, so its trials start a microsecond apart, by last test day and then by id.
+    They are written together, so that a stop cannot leave an earlier trial to be logged after a later one.
+    """
+    scores = materialize(trials.score_candidates(points))
+    in_turn = Window.partitionBy(*CITY).orderBy("last_day", "trial_id")
+    ends = scores.groupBy(*trials.TRIAL).agg(F.max("last_day").alias("last_day"))
+    turns = _with_trial_run_id(ends).select("run_id", (F.row_number().over(in_turn) - 1).alias("turn"))
+    decisions = materialize(_with_trial_run_id(trials.decide(scores)))
+    started = runs.validation_runs(decisions, now or datetime.now()).join(turns, "run_id")
+    staggered = started.withColumn("start_time", F.expr("start_time + turn * INTERVAL 1 MICROSECOND"))
+    warehouse.runs.append(staggered.join(warehouse.runs.matching(decisions), "run_id", "left_anti"), unit=CITY)
     logged = warehouse.runs.read().join(decisions.select("run_id", "trial_id"), "run_id")
     return finish_trials("log trials", logged, decisions.drop("current", "new"))
 

@@ -9,7 +9,7 @@ from sensorcast.operators import backtests, fitting, registry, series
 from sensorcast.plans import cycle, training, validation
 from sensorcast.queries.daily import daily_temperature_series
 from sensorcast.runtime import scratch_path, side_by_side
-from sensorcast.settings import MIN_DAYS, SEASON
+from sensorcast.settings import CITY_HUMIDITY, MIN_DAYS, NETWORK_TEMPERATURE, SEASON
 from sensorcast.sources import restore, schemas
 from sensorcast.sources.schemas import DAILY_FORECASTS, MODEL_PROMOTIONS, MODEL_VERSIONS, SENSOR_DATA, TRACKING_RUNS
 from sensorcast.sources.snapshot import read_table, read_tables, sandbox
@@ -74,6 +74,15 @@ def train_production_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train(sandbox(spark, data_dir, copy=[TRACKING_RUNS, *_REGISTRY], borrow=[SENSOR_DATA])).rows
 
 
+def run_named_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take a network-wide temperature model and each city's humidity model from validation to served forecast.
+
+    They join a copy of the registry of the cities' temperature models. ``sensorcast run-model`` runs any other.
+    """
+    warehouse = sandbox(spark, data_dir, copy=[TRACKING_RUNS, *_REGISTRY], borrow=[SENSOR_DATA])
+    return cycle.run_models(warehouse, [NETWORK_TEMPERATURE, CITY_HUMIDITY]).rows
+
+
 def run_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the snapshot as a warehouse and folders of feed files, and run the whole cycle on them."""
     folders = cycle.FeedFolders.under(scratch_path(spark, "feeds"))

@@ -34,6 +34,12 @@ def generate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast(sandbox(spark, data_dir, copy=[DAILY_FORECASTS], borrow=_MODEL_INPUTS)).rows
 
 
+def backfill_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the batches of the days on which the daily run was missed, each as of its day."""
+    warehouse = sandbox(spark, data_dir, copy=[DAILY_FORECASTS], borrow=_MODEL_INPUTS)
+    return forecasting.backfill(warehouse).rows.drop("model_version")
+
+
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's current three-day forecast with 95% prediction intervals."""
     current = rolling.roll_forward(rolling.with_unseen_days(*_models_and_readings(spark, data_dir)))

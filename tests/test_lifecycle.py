@@ -3,11 +3,13 @@
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from sensorcast.operators import registry, rolling, runs, trials
+from sensorcast import settings
+from sensorcast.operators import likelihood, registry, rolling, runs, trials
 from sensorcast.plans import cycle, forecasting, training, validation
-from sensorcast.queries import governance, governance_sql, loads_sql, modelling
+from sensorcast.queries import governance, governance_sql, loads_sql, modelling, stored_models
 from sensorcast.sources import schemas
 from sensorcast.sources.snapshot import read_table, sandbox
 from sensorcast.sources.warehouse import Warehouse
@@ -102,6 +104,83 @@ def test_a_forecast_batch_is_stored_once_per_stamp(warehouse):
     assert [row[1:] for row in stored] == [*((at(81), day(n), 35) for n in (81, 82, 83)), (at(82), day(81), 35)]
 
 
+def test_an_ended_city_does_not_widen_the_read(spark, warehouse, monkeypatch):
+    ended = "Young", 1, "old", at(20), [0, 1, 0], [0, 0, 0, 7], [], 1.0, day(20), [25.0], []
+    seed(warehouse).versions.append(frame(spark, [ended], schemas.MODEL_VERSIONS))
+    training.return_to_version(warehouse, "Young", 1)
+    spans, read = [], warehouse.readings.read
+    monkeypatch.setattr(warehouse.readings, "read", lambda first_day=None: spans.append(first_day) or read(first_day))
+    batch = forecasting.forecast(warehouse, at(81), steps=1).rows
+    assert spans == [day(70)]
+    assert tuples(batch, "city", "forecast_date") == [("Stormy", day(81)), ("Young", day(21))]
+
+
+def test_missed_days_get_the_batches_of_their_time(spark, data_dir):
+    readings, log = brute_force.finite_readings(data_dir), brute_force.table(data_dir, "model_promotions")
+    versions = {(row["city"], row["version_no"]): row for row in brute_force.table(data_dir, "model_versions")}
+    stored = brute_force.table(data_dir, "daily_forecasts")
+    served, expected = {(row["city"], row["created_at"].date()) for row in stored}, {}
+    for city in {row["city"] for row in log} & readings.keys():
+        own = sorted((r["promotion_id"], r["promoted_at"].date(), r["version_no"]) for r in log if r["city"] == city)
+        for run_day in pd.date_range(min(since for _, since, _ in own), readings[city].index.max()).date:
+            version = versions.get((city, [number for _, since, number in own if since <= run_day][-1]))
+            if version and version["last_day"] <= run_day and (city, run_day) not in served:
+                expected[city, run_day] = version
+    rows = records(stored_models.backfill_forecasts(spark, data_dir).orderBy("city", "run_day", "horizon"))
+    assert [(row["city"], row["run_day"]) for row in rows] == sorted([*expected] * 3)
+    assert len(ids := {row["id"] for row in rows}) == len(rows) and min(ids) > max(old["id"] for old in stored)
+    for start in range(0, len(rows), 3 * max(len(expected) // 300, 1)):
+        city, run_day = key = rows[start]["city"], rows[start]["run_day"]
+        model, known = Model(expected[key]), {city: readings[city][readings[city].index.date <= run_day]}
+        absorbed = [model.absorb(value) for _, value, _ in brute_force.new_days(model.row, known)]
+        for row, predicted in zip(rows[start : start + 3], model.forecast()):
+            assert (row["version_no"], row["days_absorbed"]) == (model.row["version_no"], len(absorbed))
+            assert (row["forecast_date"] - model.row["last_day"]).days == len(absorbed) + row["horizon"]
+            assert row["predicted_temperature"] == pytest.approx(predicted, rel=1e-7)
+            assert row["created_at"].date() == run_day
+
+
+def test_a_second_backfill_adds_nothing(spark, warehouse):
+    seed(warehouse).promotions.append(frame(spark, [(10, "Stormy", 99, at(79))], schemas.MODEL_PROMOTIONS))
+    assert forecasting.backfill(warehouse).counts == {"forecasts": 27, "days_without_model": 2}
+    assert forecasting.backfill(warehouse).counts == {"forecasts": 0, "days_without_model": 2}
+
+
+def test_named_models_forecast_from_their_own_series(spark, sample_dir):
+    pooled = {"all": pd.concat(brute_force.finite_readings(sample_dir).values())}
+    measured = {"network_temperature": pooled, "city_humidity": brute_force.finite_readings(sample_dir, "humidity")}
+    rows = records(modelling.run_named_models(spark, sample_dir))
+    assert {(row["model_name"], row["series"]) for row in rows} == {(n, key) for n in measured for key in measured[n]}
+    for row in rows:
+        days = measured[row["model_name"]][row["series"]].resample("D").mean().interpolate()
+        assert (row["n_days"], row["last_day"]) == (len(days), days.index[-1].date())
+        assert (row["quality_check"] == "SKIPPED") == (len(days) < 50)
+        if row["check_mae"] is not None:
+            limit = 5 if row["model_name"] == "city_humidity" else 2
+            assert row["quality_check"] == ("PASSED" if row["check_mae"] <= limit else "FAILED")
+        assert row["version_no"] == (1 if row["quality_check"] == "PASSED" else None)
+        if row["version_no"]:
+            assert row["last_values"] == pytest.approx(days.to_numpy()[::-1][: len(row["last_values"])])
+            assert row["forecasts"] == pytest.approx(Model(row).forecast(), rel=1e-9)
+    assert any(row["version_no"] for row in rows)
+
+
+def test_named_models_share_the_registry_and_resume_after_a_stop(warehouse):
+    models = [settings.Model("pooled", keys=(), max_mae=9), settings.Model("by_source", keys=("city", "source"))]
+    given = tuples(seed(warehouse).versions.read())
+    with stop_before_writing("daily_forecasts"):
+        cycle.run_models(warehouse, models)
+    served = cycle.run_models(warehouse, models).rows.where("forecasts IS NOT NULL")
+    promoted = [("by_source", '["Calm","api"]', 1), ("pooled", "all", 1)]
+    assert tuples(served, "model_name", "series", "version_no") == promoted
+    for layout in (schemas.MODEL_VERSIONS, schemas.MODEL_PROMOTIONS):
+        registered = tuples(warehouse.of_all_models(layout), "model_name", "city", "version_no")
+        assert registered == sorted([*promoted, ("city_temperature", "Stormy", 4)])
+    assert len(set(tuples(warehouse.of_all_models(schemas.TRACKING_RUNS), "run_id"))) == 6
+    assert warehouse.for_model(models[0]).forecasts.read().count() == 3
+    assert tuples(warehouse.versions.read()) == given and warehouse.runs.read().isEmpty()
+
+
 def test_stored_fits_can_forecast_later(warehouse):
     table = warehouse.table(schemas.FITTED_MODELS)
     result = training.fit_and_store(seed(warehouse).readings.read(), table, (1, 1, 1), (0, 0, 1, 7))
@@ -168,10 +247,22 @@ def test_cycle_on_the_sample_forecasts_from_what_the_three_loads_stored(spark, s
             assert row["forecasts"] == pytest.approx(model.forecast(), rel=1e-9)
 
 
+def one_step_misses(days: np.ndarray, order: list[int], seasonal: list[int]) -> np.ndarray:
+    """The absolute errors on the test days, by the model equation with the coefficients of the training days."""
+    training_days, test_days = np.split(days, [len(days) * 4 // 5])
+    fit = likelihood.estimate(training_days, likelihood.Orders(*order, *seasonal))
+    state = {"last_values": training_days[::-1].tolist(), "last_errors": fit.last_errors.tolist()}
+    model = Model({"arima_order": order, "seasonal_order": seasonal, "coef": fit.coef, **state})
+    for value in test_days:
+        model.absorb(value)
+    return np.abs(model.errors[: len(test_days)][::-1])
+
+
 def test_searched_models_hold_up_on_held_out_days(spark, sample_dir):
     expected, models = brute_force.daily_series(sample_dir, 50), brute_force.production_models(sample_dir)
     rows = {row["city"]: row for row in records(modelling.validate_models(spark, sample_dir))}
     assert rows.keys() == expected.keys()
+    chosen = {row["city"]: row for row in records(modelling.search_sarima_orders(spark, sample_dir).where("chosen"))}
     good = 0
     for city, days in expected.items():
         row, n_test = rows[city], len(days) - len(days) * 4 // 5
@@ -181,6 +272,12 @@ def test_searched_models_hold_up_on_held_out_days(spark, sample_dir):
             retained = row["current_mae"] is not None and not row["new_mae"] < row["current_mae"] - 0.05
             assert row["val_mae"] == row["current_mae" if retained else "new_mae"]
             assert (row["quality_check"] == "FAILED") == (row["check_mae"] > 2)
+            assert row["new_order"] == chosen[city]["arima_order"]
+            assert row["new_seasonal"] == chosen[city]["seasonal_order"]
+            scored = [name for name in ("current", "new") if row[f"{name}_mae"] is not None]
+            misses = {n: one_step_misses(days.to_numpy(), row[f"{n}_order"], row[f"{n}_seasonal"]) for n in scored}
+            assert [row[f"{n}_mae"] for n in scored] == pytest.approx([misses[n].mean() for n in scored], rel=1e-4)
+            assert row["check_mae"] == pytest.approx(misses["current" if retained else "new"][-3:].mean(), rel=1e-4)
             good += row["new_mae"] <= 1.1 * np.abs(np.diff(days)[-n_test:]).mean()
     assert good >= 0.7 * len(rows)
 
@@ -246,3 +343,19 @@ def test_no_trial_is_logged_or_kept_twice(spark, awkward_dir):
     assert warehouse.backtests.read().count() == kept.counts["days_kept"]
     passed = warehouse.runs.read().where(runs.param("quality_check") == "PASSED")
     assert set(tuples(warehouse.backtests.read(), "run_id")) == set(tuples(passed, "run_id"))
+
+
+def test_training_reads_the_trial_that_ended_last(spark, warehouse):
+    def trial(trial_id, city, last_day, miss):
+        return trial_id, city, "New", "(1, 1, 0)", "(0, 0, 0, 7)", day(last_day), 20.0, 20.0 + miss
+
+    points = []
+    for n in range(10):
+        points += [trial(10 * n + 2, f"Worse{n}", 5, 0), trial(10 * n + 1, f"Worse{n}", 6, 9)]
+        points += [trial(10 * n + 3, f"Better{n}", 5, 9), trial(10 * n + 4, f"Better{n}", 5, 0)]
+    logged = validation.log_trials(frame(spark, points, schemas.BACKTEST_POINTS), warehouse).rows
+    outcomes = runs.with_validated_orders(logged.select("city").distinct(), warehouse.runs.read())
+    assert {(city[:-1], outcome) for city, outcome in tuples(outcomes, "city", "outcome")} == {
+        ("Worse", "no_orders"),
+        ("Better", "ok"),
+    }

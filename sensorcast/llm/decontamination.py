@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.llm.arrays import expand, find, offsets_of, portions, sums
-from sensorcast.llm.frames import BATCH_BYTES, by_bytes, map_batches, one_per_id, store, whole_text
+from sensorcast.llm.frames import BATCH_BYTES, by_bytes, one_per_id, whole_text
 from sensorcast.llm.words import Words, bare_words, ngrams
+from sensorcast.runtime import map_batches, store
 
 BLOCK_BYTES = 2 << 20
 

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.llm.arrays import GOLDEN, expand, mix, offsets_of, portions, run_offsets
-from sensorcast.llm.components import EDGE_SCHEMA, connect
-from sensorcast.llm.frames import map_batches, store
 from sensorcast.llm.neighbours import bucket_weights, map_tiles, tiles
+from sensorcast.operators.components import EDGE_SCHEMA, connect
+from sensorcast.runtime import map_batches, store
 
 BLOCK_LINES = 1024
 

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.llm.arrays import as_matrix, overlaps, pack_bits, rows_as_lists
-from sensorcast.llm.components import as_stars, connect, with_root
-from sensorcast.llm.frames import map_batches, one_per_id, store
+from sensorcast.llm.frames import one_per_id
 from sensorcast.llm.neighbours import bucket_weights, map_tiles, sides, sketch_radius, tiles, window_pairs
+from sensorcast.operators.components import as_stars, connect, with_root
+from sensorcast.runtime import map_batches, store
 
 _KEY_BITS = 48
 _SECTION_BITS = 6

@@ -1,63 +1,18 @@
-"""What the operators share on the Spark side: passes over texts, measured checkpoints and unique ids."""
+"""What the operators share on the Spark side: passes over texts, and unique ids."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from sensorcast.llm.arrays import portions
-from sensorcast.runtime import fits_broadcast, materialize, ship_task_code
+from sensorcast.runtime import map_batches, store
 
 BATCH_BYTES = 1 << 20
 
-_PARTITION_BYTES = 64 << 20
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-class Stored(NamedTuple):
-    """Rows in the shared folder, with their number and a bound on their size in memory."""
-
-    rows: DataFrame
-    n_rows: int
-    n_bytes: int
-
-    @property
-    def lookup(self) -> DataFrame:
-        """The rows as a join side: broadcast if they are small, else shuffled, where Spark splits hot keys."""
-        return F.broadcast(self.rows) if fits_broadcast(self.n_bytes) else self.rows
-
-
-def _byte_size(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return 16 + F.zeroifnull(F.octet_length(field.name)).cast("long")
-    if isinstance(field.dataType, ArrayType):
-        return 32 + 8 * F.zeroifnull(F.array_size(field.name)).cast("long")
-    return F.lit(8)
-
-
-def store(rows: DataFrame) -> Stored:
-    """Checkpoint and measure rows of numbers, texts and arrays of numbers.
-
-    Nothing reads the shuffle files behind a checkpoint again, so Spark is asked to drop them when it is written.
-    """
-    conf = rows.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLE_FILES)
-    conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        rows = rows.select("*")
-    finally:
-        conf.set(_DROP_SHUFFLE_FILES, before)
-    rows = materialize(rows)
-    size = sum(map(_byte_size, rows.schema), F.lit(32))
-    n_rows, n_bytes = rows.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return Stored(rows.coalesce(max(cores, math.ceil(n_bytes / _PARTITION_BYTES))), n_rows, n_bytes)
-
 
 def one_per_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Leave out rows without an id. Of rows that share one, keep the first in the order of their JSON form.
@@ -86,20 +41,6 @@ def by_bytes(batches: Iterable[pa.RecordBatch], max_bytes: int, row_bytes: int =
             yield batch[rows]
 
 
-def map_batches(
-    rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str | StructType
-) -> DataFrame:
-    """``mapInArrow`` for a task that yields lists of Arrow or NumPy columns."""
-    ship_task_code()
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    names = schema.names
-
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(columns), names=names) for columns in task(batches))
-
-    return rows.mapInArrow(named, schema)
-
-
 def map_texts(
     docs: DataFrame,
     compute: Callable[[pa.Array], Sequence],

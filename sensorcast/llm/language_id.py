@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.llm.arrays import GOLDEN, mix, offsets_of, rows_as_lists
-from sensorcast.llm.frames import by_bytes, map_batches, map_texts, whole_text
-from sensorcast.runtime import MAX_BROADCAST_BYTES
+from sensorcast.llm.frames import by_bytes, map_texts, whole_text
+from sensorcast.runtime import MAX_BROADCAST_BYTES, map_batches
 
 UNDETERMINED = "und"
 

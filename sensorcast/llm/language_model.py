@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from sensorcast.llm.arrays import GOLDEN, as_lists, expand, find, mix, offsets_of, run_offsets, sums
 from sensorcast.llm.bloom_counts import MAX_ORDER, Shard, build_filter, shard_offsets
-from sensorcast.llm.frames import by_bytes, map_batches, map_texts, store, whole_text
+from sensorcast.llm.frames import by_bytes, map_texts, whole_text
 from sensorcast.llm.words import spaced_words
+from sensorcast.runtime import map_batches, store
 
 MAX_MODEL_BROADCAST_BYTES = 256 << 20
 TEXT_BYTES_PER_SHARD = 8 << 20

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.llm.edit_join import BLOCK_LINES, similar_lines
-from sensorcast.llm.frames import one_per_id, store, whole_text
+from sensorcast.llm.frames import one_per_id, whole_text
+from sensorcast.runtime import store
 
 
 def _lines(docs: DataFrame) -> DataFrame:

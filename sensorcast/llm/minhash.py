@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.llm.arrays import GOLDEN, as_lists, expand, mix, offsets_of, overlaps, pack_bits, rows_as_lists, sums
-from sensorcast.llm.components import EDGE_SCHEMA, as_stars, connect, with_root
-from sensorcast.llm.frames import Stored, map_texts, one_per_id, store
+from sensorcast.llm.frames import map_texts, one_per_id
 from sensorcast.llm.neighbours import bucket_weights, map_tiles, sides, sketch_radius, tiles, window_pairs
 from sensorcast.llm.words import Words, ngrams, spaced_words
+from sensorcast.operators.components import EDGE_SCHEMA, as_stars, connect, with_root
+from sensorcast.runtime import Stored, store
 
 # Below its root prefix a tree has this many levels, each labelled by a byte of one more minimum hash.
 _LEVELS = 8

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorcast.llm.arrays import as_lists, expand, offsets_of
-from sensorcast.llm.frames import by_bytes, map_batches, store, whole_text
+from sensorcast.llm.frames import by_bytes, whole_text
 from sensorcast.llm.tokens import ENCODING_BATCH_BYTES, share_encoder
+from sensorcast.runtime import map_batches, store
 
 _MIN_LANES = 64
 _PIECES_PER_LANE = 1_000_000

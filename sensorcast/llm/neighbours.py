@@ -34,7 +34,7 @@ def window_pairs(entries: DataFrame, window: int, radius: int) -> DataFrame:
         for batch in batches:
             n_held, batch = sum(map(len, held)), pa.concat_batches([*held, batch])
             sections, keys, ids = (batch[name].to_numpy() for name in ("section", "key", "id"))
-            sketches, found = as_matrix(batch["sketch"]), []
+            sketches, found = as_matrix(batch["sketch"]).astype(np.uint64), []
             for lag in range(1, window + 1):
                 later = np.arange(max(n_held, lag), len(batch))
                 later = later[sections[later] == sections[later - lag]]

@@ -5,10 +5,8 @@ them. The benchmark is indexed by its seeds, its shortest matchable word sequenc
 bounded size. Documents are never shuffled, and only pairs whose shared seeds could cover enough are tiled.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.llm.arrays import expand, find, offsets_of, portions, sums
-from sensorcast.llm.frames import BATCH_BYTES, by_bytes, one_per_id, whole_text
+from sensorcast.llm.frames import BATCH_BYTES, by_bytes, one_per_id, whole_text, without_ids
 from sensorcast.llm.words import Words, bare_words, ngrams
-from sensorcast.runtime import map_batches, store
+from sensorcast.runtime import map_batches, materialize
+from sensorcast.sources.files import no_rows
 
-BLOCK_BYTES = 2 << 20
+# The index of a block takes 40 bytes a word: about 50 MB for prose, and 170 MB if every word is one letter.
+BLOCK_BYTES = 8 << 20
 
 _MODULUS, _RADIX = (1 << 61) - 1, 1_000_003
 _SCREEN_BITS = 22
 _SEEDS_AT_ONCE = 1 << 20
+_ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 _TILES = pa.list_(pa.struct([(name, pa.int32()) for name in ("item_start", "doc_start", "length")]))
 _MATCH_SCHEMA = (
     "doc_id bigint, item_id bigint, coverage double, tiles array<struct<item_start:int,doc_start:int,length:int>>"
@@ -170,11 +171,24 @@ def _match_block(texts: DataFrame, index: _Index, min_match: int) -> DataFrame:
                 ids = [batch["doc_id"].take(rows), block.item_ids.take(items)]
                 yield [*ids, pa.array(coverages), pa.array(tiles, _TILES)]
 
-    matches = store(map_batches(texts, task, _MATCH_SCHEMA)).rows
+    matches = materialize(map_batches(texts, task, _MATCH_SCHEMA))
     shared.destroy()
     return matches
 
 
+def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """Fetch the items a partition at a time, and hand them on whenever they add up to ``block_bytes``."""
+    block, size = [], 0
+    for item in items.toLocalIterator():
+        block.append(item.asDict())
+        size += len(item.text.encode()) + 16
+        if size >= block_bytes:
+            yield pa.Table.from_pylist(block, _ITEMS)
+            block, size = [], 0
+    if block:
+        yield pa.Table.from_pylist(block, _ITEMS)
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -191,15 +205,11 @@ def benchmark_matches(
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1.")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    items = store(benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct())
-    n_blocks = math.ceil(items.n_bytes / block_bytes)
-    blocks = (items.rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == n) for n in range(n_blocks))
-    matches = (
-        _match_block(texts, _build_index(block, min_match, min_coverage), min_match)
-        for block in (rows.toArrow() for rows in blocks)
-        if len(block)
-    )
-    return reduce(lambda a, b: a.union(b), matches, docs.sparkSession.createDataFrame([], _MATCH_SCHEMA).limit(0))
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
+    matches = no_rows(docs.sparkSession, _MATCH_SCHEMA)
+    for block in _blocks(items, block_bytes):
+        matches = matches.union(_match_block(texts, _build_index(block, min_match, min_coverage), min_match))
+    return matches
 
 
 def flag_contaminated(
@@ -226,5 +236,4 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that ``flag_contaminated`` finds clean, with all their columns."""
     docs = one_per_id(docs)
-    leaked = store(benchmark_matches(docs, benchmark, min_match, min_coverage).select("doc_id").distinct())
-    return docs.join(leaked.lookup, "doc_id", "left_anti").to(docs.schema)
+    return without_ids(docs, benchmark_matches(docs, benchmark, min_match, min_coverage).select("doc_id").distinct())

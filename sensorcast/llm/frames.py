@@ -9,11 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorcast.llm.arrays import portions
-from sensorcast.runtime import map_batches, store
+from sensorcast.runtime import Stored, map_batches, materialize, store
 
 BATCH_BYTES = 1 << 20
 
 
+def _by_ids(rows: DataFrame, ids: Stored, id_column: str, how: str) -> DataFrame:
+    listed = ids.lookup.toDF("listed")
+    return rows.join(listed, F.col(id_column) == listed["listed"], how)
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is not in the one column of ``ids``. They are shuffled only if the ids are many."""
+    return _by_ids(docs, store(ids), "doc_id", "left_anti")
+
+
 def one_per_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Leave out rows without an id. Of rows that share one, keep the first in the order of their JSON form.
 
@@ -23,10 +33,10 @@ def one_per_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     repeated = rows.select(id_column).groupBy(id_column).count().where("count > 1").select(id_column)
     if repeated.isEmpty():
         return rows
-    repeated = store(repeated).lookup
-    copies = rows.join(repeated, id_column, "left_semi").select(F.struct("*").alias("row"))
+    repeated = store(repeated)
+    copies = _by_ids(rows, repeated, id_column, "left_semi").select(F.struct("*").alias("row"))
     chosen = copies.groupBy(f"row.{id_column}").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
-    return rows.join(repeated, id_column, "left_anti").unionByName(chosen).to(rows.schema)
+    return _by_ids(rows, repeated, id_column, "left_anti").union(materialize(chosen))
 
 
 def whole_text(column: str = "text") -> Column:

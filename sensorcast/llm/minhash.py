@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.llm.arrays import GOLDEN, as_lists, expand, mix, offsets_of, overlaps, pack_bits, rows_as_lists, sums
-from sensorcast.llm.frames import map_texts, one_per_id
+from sensorcast.llm.frames import map_texts, one_per_id, without_ids
 from sensorcast.llm.neighbours import bucket_weights, map_tiles, sides, sketch_radius, tiles, window_pairs
 from sensorcast.llm.words import Words, ngrams, spaced_words
 from sensorcast.operators.components import EDGE_SCHEMA, as_stars, connect, with_root
@@ -235,5 +235,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that ``near_duplicates`` keeps, with all their columns."""
     docs = one_per_id(docs)
-    copies = store(near_duplicates(docs, width, threshold, forest).where("NOT kept").select("doc_id"))
-    return docs.join(copies.lookup, "doc_id", "left_anti").to(docs.schema)
+    return without_ids(docs, near_duplicates(docs, width, threshold, forest).where("NOT kept").select("doc_id"))

@@ -41,7 +41,7 @@ def test_seeds_lose_no_pair_in_any_block(spark):
     covered = {pair: sum(n for *_, n in tiles) / len(items[pair[1]]) for pair, tiles in tilings.items() if tiles}
     expected = [(*pair, share, sorted(tilings[pair])) for pair, share in covered.items() if share >= 0.6]
     benchmark = frame(spark, list(enumerate(map(" ".join, items))), ITEMS)
-    found = benchmark_matches(documents(spark, map(" ".join, docs)), benchmark, 3, 0.6, block_bytes=600)
+    found = benchmark_matches(documents(spark, map(" ".join, docs)), benchmark, 3, 0.6, block_bytes=250)
     assert len(expected) > 20 and sorted(found.collect()) == expected
 
 

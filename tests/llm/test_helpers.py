@@ -61,8 +61,9 @@ def test_windows_reach_across_arrow_batches(spark):
 
 
 def test_one_row_stays_of_each_id(spark):
-    docs = documents(spark, [(1, "b"), (1, "a"), (1, "a"), (None, "c"), (2, None)], clashing=["row", "count"])
-    assert tuples(one_per_id(docs)) == [(1, "a", "row", "count"), (2, None, "row", "count")]
+    docs = documents(spark, [(1, "b"), (1, "a"), (1, "a"), (None, "c"), (2, None)], clashing=["row", "listed"])
+    kept = one_per_id(docs.select(F.lit(0).alias("a.b"), "*"))
+    assert tuples(kept) == [(0, 1, "a", "row", "listed"), (0, 2, None, "row", "listed")]
 
 
 def test_only_measured_small_rows_are_broadcast(spark):

@@ -12,11 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sensorcast.llm.arrays import GOLDEN, as_lists, expand, find, mix, offsets_of, run_offsets, sums
+from sensorcast.llm.arrays import GOLDEN, expand, mix, offsets_of, run_offsets, sums
 from sensorcast.llm.bloom_counts import MAX_ORDER, Shard, build_filter, shard_offsets
 from sensorcast.llm.frames import by_bytes, map_texts, whole_text
-from sensorcast.llm.words import spaced_words
+from sensorcast.llm.words import spaced_words, utf8_bytes
 from sensorcast.runtime import map_batches, store
 
 MAX_MODEL_BROADCAST_BYTES = 256 << 20
@@ -61,6 +62,16 @@ def _keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, offsets_of(sizes)
 
 
+def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Sequences of numbers as binary values, which Spark shuffles without looking at their elements."""
+    bounds = (offsets * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(values)])
+
+
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+
+
 def _count_blocks(texts: pa.Array, order: int, n_shards: int) -> list:
     """The counts of one batch, as a row for each shard. Inside a shard, 32 bits tell longer n-grams apart."""
     keys = _keys(texts, order)[0]
@@ -69,9 +80,7 @@ def _count_blocks(texts: pa.Array, order: int, n_shards: int) -> list:
     is_word, columns = keys & MAX_ORDER == 1, [shards]
     parts = ((keys, is_word), (counts, is_word), (keys, ~is_word), (counts, ~is_word))
     for (values, chosen), kind in zip(parts, _BLOCK_COLUMNS.values()):
-        values = values[chosen].astype(kind)
-        bounds = (offsets_of(chosen)[offsets] * values.itemsize).astype(np.int32)
-        columns.append(pa.Array.from_buffers(pa.binary(), len(shards), [None, *map(pa.py_buffer, (bounds, values))]))
+        columns.append(_as_bytes(values[chosen].astype(kind), offsets_of(chosen)[offsets]))
     return columns
 
 
@@ -101,8 +110,7 @@ def train_model(
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 1 and {MAX_ORDER}.")
     texts = docs.select(whole_text())
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    n_shards = math.ceil(n_bytes / text_bytes_per_shard)
+    n_shards = math.ceil(_text_bytes(texts) / text_bytes_per_shard)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         return (_count_blocks(batch["text"], order, n_shards) for batch in by_bytes(batches, _BATCH_BYTES))
@@ -149,54 +157,53 @@ def _score_by_broadcast(docs: DataFrame, model: NgramModel, score: Callable) ->
     return map_texts(docs, lambda texts: score(texts, counts_of), _SCORE_COLUMNS, max_bytes=_BATCH_BYTES)
 
 
-def _probe_shards(keys: DataFrame, model: NgramModel) -> DataFrame:
-    """``(key, count)`` for the keys that the model has. They are sorted in behind their shard and streamed past it."""
+def _probe_shards(questions: DataFrame, model: NgramModel) -> DataFrame:
+    """The ``counts`` for each row of ``(bundle, shard, keys)``. Rows are sorted in behind their shard and streamed."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         number, shard = None, None
         for batch in batches:
             offsets = run_offsets(batch["shard"].to_numpy())
             for start, end in zip(offsets, offsets[1:]):
-                if not batch["key"][start].is_valid:
+                if not batch["bundle"][start].is_valid:
                     number, shard = batch["shard"][start], Shard(*(batch[c][start].as_py() for c in Shard._fields))
-                if batch["shard"][start] == number:
-                    wanted = batch["key"][start:end].drop_null().to_numpy()
-                    counts = shard.counts(wanted.view(np.uint64))
-                    yield [wanted[counts > 0], counts[counts > 0]]
+                    start += 1
+                if len(asked := batch[start:end]):
+                    data, bounds = utf8_bytes(asked["keys"])
+                    keys = data.copy().view(np.uint64)
+                    counts = shard.counts(keys) if asked["shard"][0] == number else np.zeros(len(keys))
+                    yield [asked["bundle"], asked["shard"], _as_bytes(counts, bounds // keys.itemsize)]
 
-    routed = keys.withColumn("shard", F.shiftright(F.shiftrightunsigned("key", 32) * model.n_shards, 32))
-    merged = model.shards.unionByName(routed, allowMissingColumns=True).repartition("shard")
-    return map_batches(merged.sortWithinPartitions("shard", F.asc_nulls_first("key")), task, "key bigint, count double")
+    merged = model.shards.unionByName(questions, allowMissingColumns=True).repartition("shard")
+    ordered = merged.sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
+    return map_batches(ordered, task, "bundle bigint, shard bigint, counts binary")
 
 
 def _score_by_shuffle(docs: DataFrame, model: NgramModel, score: Callable) -> DataFrame:
-    order = model.order
-
-    def list_keys(texts: pa.Array) -> list:
-        keys, offsets = _keys(texts, order)
-        return [as_lists(keys.T.ravel().view(np.int64), offsets * order)]
-
-    def score_batch(batch: pa.RecordBatch) -> list:
-        known, places = np.unique(batch["keys"].flatten().to_numpy().view(np.uint64), return_index=True)
-        known_counts = batch["counts"].flatten().to_numpy()[places]
-
-        def counts_of(keys: np.ndarray) -> np.ndarray:
-            counts = np.zeros(len(keys))
-            found, at = find(known, keys)
-            counts[found] = known_counts[at]
-            return counts
-
-        return [batch["doc_id"], *score(batch["text"], counts_of)]
-
-    texts = docs.select("doc_id", whole_text()).withColumn("digest", F.unhex(F.md5("text")))
-    listed = map_texts(texts.select("digest", "text").distinct(), list_keys, "keys array<bigint>", carry="digest")
-    wanted = store(listed).rows.select("digest", F.explode(F.array_distinct("keys")).alias("key"))
-    answers = store(_probe_shards(wanted.select("key").distinct(), model)).rows
-    gathered = wanted.join(answers, "key").groupBy("digest").agg(F.collect_list(F.struct("key", "count")).alias("all"))
-    lists = store(gathered.selectExpr("digest", "all.key AS keys", "all.count AS counts")).rows
-    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, {_SCORE_COLUMNS}"
-    joined = texts.join(lists, "digest", "left")
-    return map_batches(joined, lambda batches: map(score_batch, by_bytes(batches, _BATCH_BYTES)), schema)
+    """Hash the texts into bundles of bounded size. Each asks the shards once for its distinct n-grams."""
+    order, n_shards = model.order, model.n_shards
+    texts = docs.select("doc_id", whole_text())
+    schema = StructType([texts.schema[0], *StructType.fromDDL(_SCORE_COLUMNS)])
+
+    def distinct_keys(bundle: pa.Table) -> np.ndarray:
+        keys = np.sort(_keys(bundle["text"].combine_chunks(), order)[0], axis=None)
+        return keys[run_offsets(keys)[:-1]]
+
+    def ask(bundle: pa.Table) -> pa.Table:
+        shards, offsets = shard_offsets(keys := distinct_keys(bundle), n_shards)
+        number = pa.repeat(bundle["bundle"][0], len(shards))
+        return pa.table({"bundle": number, "shard": shards, "keys": _as_bytes(keys, offsets)})
+
+    def conclude(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, counts = distinct_keys(bundle), np.frombuffer(b"".join(answers.sort_by("shard")["counts"].to_pylist()))
+        scores = score(bundle["text"].combine_chunks(), lambda wanted: counts[np.searchsorted(keys, wanted)])
+        return pa.table([bundle["doc_id"], *scores], names=schema.names)
+
+    bundle_number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(_text_bytes(texts) / _BATCH_BYTES)))
+    bundles = texts.withColumn("bundle", bundle_number)
+    questions = bundles.groupBy("bundle").applyInArrow(ask, "bundle bigint, shard bigint, keys binary")
+    answers = store(_probe_shards(questions, model)).rows
+    return bundles.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(conclude, schema)
 
 
 def score_documents(

@@ -7,6 +7,7 @@ verified. Only hashes are shuffled until it is known which lines meet any other.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -15,15 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.llm.arrays import GOLDEN, expand, mix, offsets_of, portions, run_offsets
-from sensorcast.llm.neighbours import bucket_weights, map_tiles, tiles
-from sensorcast.operators.components import EDGE_SCHEMA, connect
+from sensorcast.llm.neighbours import bucket_weights, map_tiles, outside_largest, tiles
+from sensorcast.operators.components import EDGE_SCHEMA, connect, with_root
 from sensorcast.runtime import map_batches, store
+from sensorcast.sources.files import no_rows
 
 BLOCK_LINES = 1024
 
+# Towards the size of a block, a line counts as its characters and this many more.
 _LINE_WEIGHT = 4096
 _SAMPLE_LINES = 64
 _PAIRS_AT_ONCE = 1 << 20
+_MEMBER = ("bucket", "id", "active", "n_chars")
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
@@ -123,13 +127,15 @@ def _split_crowded(members: DataFrame, crowded: DataFrame, max_edits: int) -> Da
             yield [batch["bucket"], pa.array(cuts, pa.list_(pa.int32()))]
 
     indexed = members.where("active").join(crowded, "bucket")
-    sample = indexed.where(F.pmod(F.xxhash64("line"), F.col("active_weight")) < _SAMPLE_LINES * _LINE_WEIGHT)
+    n_indexed = F.floor(F.col("active_weight") / (F.col("n_chars") + _LINE_WEIGHT))
+    sample = indexed.where(F.pmod(F.xxhash64("line"), n_indexed) < _SAMPLE_LINES)
     samples = sample.groupBy("bucket", "n_chars").agg(F.collect_list("line").alias("lines"))
     cuts = store(map_batches(samples, task, "bucket bigint, cuts array<int>")).lookup
     probes = _with_probes(members.join(cuts, "bucket"), max_edits).where("shorter_by = n_chars - indexed_length")
     start, end = (F.get("cuts", F.col("segment") + step) for step in (0, 1))
-    finer = {"bucket": _bucket(F.col("bucket"), start, end), "active": F.expr("active AND shift = 0")}
-    return members.join(cuts, "bucket", "left_anti").unionByName(probes.withColumns(finer).select(*members.columns))
+    recut = {"bucket": _bucket(F.col("bucket"), start, end), "active": F.expr("active AND shift = 0")}
+    finer = probes.withColumns(recut).select(*_MEMBER)
+    return finer.join(bucket_weights(finer, F.lit(1)).lookup, "bucket", "left_semi")
 
 
 def _parities(lines: list[str]) -> list[np.ndarray]:
@@ -173,21 +179,45 @@ def _verify(batch: pa.RecordBatch, max_edits: int) -> Iterator[np.ndarray]:
     yield np.array(links, np.int64).reshape(-1, 2).T
 
 
+def _link_neighbours(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Links between lines that follow each other when sorted from their start, or from their end.
+
+    That connects most of a dense family, such as lines with a counter, by two comparisons for each line.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            is_close = np.array([within_edits(*pair, max_edits) for pair in pairwise(batch["line"].to_pylist())], bool)
+            yield [batch["id"].to_numpy()[:-1][is_close], batch["id"].to_numpy()[1:][is_close]]
+
+    def by_order(line: Column) -> DataFrame:
+        ordered = lines.select("id", line.alias("line")).repartitionByRange("line").sortWithinPartitions("line")
+        return map_batches(ordered, task, EDGE_SCHEMA)
+
+    return by_order(F.col("line")).union(by_order(F.reverse("line")))
+
+
 def similar_lines(lines: DataFrame, max_edits: int, block_lines: int = BLOCK_LINES) -> DataFrame:
     """``(line, family)`` for each distinct value of ``line`` that is within ``max_edits`` edits of another.
 
-    Lines have the same arbitrary ``family`` number if a chain of such links connects them. No link is lost:
-    a bucket of more than about ``block_lines`` lines is partitioned again, and then compared in tiles of that size.
+    Lines have the same arbitrary ``family`` number if a chain of such links connects them. No link is lost. A bucket
+    of more than about ``block_lines`` lines is partitioned again and its obvious links are made. The lines outside
+    its largest family are then compared with all its lines, in tiles of that size.
     """
     suspects = _suspects(lines.select("line", F.length("line").alias("n_chars")), max_edits)
-    members = _even_buckets(suspects, max_edits)
+    probes = _even_buckets(suspects, max_edits)
+    members, known = probes.select(*_MEMBER), no_rows(lines.sparkSession, EDGE_SCHEMA)
     weight, block_weight = F.col("n_chars") + _LINE_WEIGHT, block_lines * _LINE_WEIGHT
     weights = bucket_weights(members, weight)
     crowded = weights.rows.where(F.col("active_weight") > block_weight)
     if not crowded.isEmpty():
-        members = _split_crowded(members, store(crowded).lookup, max_edits)
+        crowded = store(crowded).lookup
+        finer = store(_split_crowded(probes, crowded, max_edits)).rows
+        stars = connect(_link_neighbours(suspects.join(finer, "id", "left_semi"), max_edits))
+        unsettled = outside_largest(with_root(finer, stars, "id", "family"), "family")
+        members, known = store(members.join(crowded, "bucket", "left_anti").unionByName(unsettled)).rows, stars.rows
         weights = bucket_weights(members, weight)
-    tiled = tiles(members.select("bucket", "id", "active"), weights, block_weight).join(suspects, "id")
-    stars = connect(map_tiles(tiled, lambda batch: _verify(batch, max_edits), EDGE_SCHEMA))
+    tiled = tiles(members.drop("n_chars"), weights, block_weight).join(suspects, "id")
+    stars = connect(known.union(map_tiles(tiled, lambda batch: _verify(batch, max_edits), EDGE_SCHEMA)))
     families = stars.rows.select(F.explode(F.array("node", "root")).alias("id"), F.col("root").alias("family"))
     return suspects.join(families.distinct(), "id").select("line", "family")

@@ -3,7 +3,8 @@
 Equal vectors are reduced to one that counts for all. Each pass orders the rest by its own string of sign bits, and
 pairs each vector with the next few in that order. Pairs from all passes are united and verified by their cosine.
 A window cannot cover a longer run of vectors that share a hash prefix, so such crowds are compared in full, in
-tiles that report counts and a spanning forest but no pairs.
+tiles that report counts and a spanning forest but no pairs. Near copies spare even that: vectors within half the
+threshold's angle of one centre, a core, are all linked with each other and only need counting.
 
 A link is thus certain to be found if the two vectors share the prefix in any pass. With the default passes, that
 holds for 99.9 % of the pairs at a cosine of 0.98 whatever the size of the table, and the windows find more.
@@ -20,14 +21,23 @@ from pyspark.sql import functions as F
 
 from sensorcast.llm.arrays import as_matrix, overlaps, pack_bits, rows_as_lists
 from sensorcast.llm.frames import one_per_id
-from sensorcast.llm.neighbours import bucket_weights, map_tiles, sides, sketch_radius, tiles, window_pairs
+from sensorcast.llm.neighbours import (
+    bucket_weights,
+    map_tiles,
+    outside_largest,
+    sides,
+    sketch_radius,
+    tiles,
+    window_pairs,
+)
 from sensorcast.operators.components import as_stars, connect, with_root
-from sensorcast.runtime import map_batches, store
+from sensorcast.runtime import Stored, map_batches, store
 
 _KEY_BITS = 48
 _SECTION_BITS = 6
 _SKETCH_BITS = 256
 _VECTORS_AT_ONCE = 2048
+_ROUNDING = 1e-12
 _FOUND_SCHEMA = "id bigint, other bigint, n_links bigint"
 
 
@@ -83,29 +93,67 @@ def _entries(vectors: DataFrame, passes: Passes) -> DataFrame:
     return exploded.select("id", "sketch", "key", section.alias("section"), bucket.alias("bucket"))
 
 
-def _verify_pairs(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+def _at_least(pairs: DataFrame, cosine: float) -> DataFrame:
+    """The rows, without their vectors, whose ``embedding`` and ``partner`` have one length and this cosine or more."""
+    schema = pairs.drop("embedding", "partner").schema
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in _of_equal_length(batches):
             (one, one_norms), (other, other_norms) = _scaled(batch["embedding"]), _scaled(batch["partner"])
-            linked = batch.filter((one * other).sum(axis=1) / (one_norms * other_norms) >= threshold)
-            yield linked.select(["low", "high", "partner_copies"]).columns
-            yield linked.select(["high", "low", "copies"]).columns
+            is_close = (one * other).sum(axis=1) / (one_norms * other_norms) >= cosine
+            yield batch.select(schema.names).filter(is_close).columns
+
+    return map_batches(pairs.where("size(embedding) = size(partner)"), task, schema)
+
+
+def _verify_pairs(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    lows = vectors.selectExpr("id AS low", "label", "embedding", "copies AS low_copies")
+    highs = vectors.selectExpr("id AS high", "label", "embedding AS partner", "copies AS high_copies")
+    linked = _at_least(pairs.join(lows, "low").join(highs, ["high", "label"]).drop("label"), threshold)
+    return linked.selectExpr("stack(2, low, high, high_copies, high, low, low_copies) AS (id, other, n_links)")
+
 
-    lows = vectors.selectExpr("id AS low", "label", "embedding", "copies")
-    highs = vectors.selectExpr("id AS high", "label", "embedding AS partner", "copies AS partner_copies")
-    both = pairs.join(lows, "low").join(highs, ["high", "label"]).where("size(embedding) = size(partner)")
-    return map_batches(both.drop("label"), task, _FOUND_SCHEMA)
+def _cores(members: DataFrame, vectors: DataFrame, threshold: float) -> Stored:
+    """``(id, core, copies)`` for those of the ``(id, bucket, size)`` members of crowds that lie in a core.
 
+    Near copies fall into many crowds, which overlap. Each is measured against the centre of the largest crowd that
+    overlaps one of its own, so that they all try the same one. Any centre gives right results.
+    """
+    own = members.groupBy("id").agg(F.max(F.struct("size", "bucket")).alias("largest"))
+    overlapping = members.join(own, "id").groupBy("bucket").agg(F.max("largest").alias("largest"))
+    overlapping = store(overlapping.selectExpr("bucket", "largest.size AS core_size", "largest.bucket AS core"))
+    tried = members.join(overlapping.lookup, "bucket").groupBy("id")
+    tried = store(tried.agg(F.max(F.struct("core_size", "core"))["core"].alias("core"))).rows
+
+    in_largest = members.join(overlapping.lookup.select(F.col("core").alias("bucket")), "bucket", "left_semi")
+    peak = F.greatest(F.array_max("embedding"), -F.array_min("embedding")).alias("peak")
+    cells = in_largest.join(vectors, "id").select("*", peak).select("*", F.posexplode("embedding"))
+    means = cells.groupBy("bucket", "label", "pos").agg(F.avg(F.col("col") / F.col("peak")).alias("mean"))
+    centres = means.groupBy("bucket", "label").agg(F.array_sort(F.collect_list(F.struct("pos", "mean")))["mean"])
+    centres = store(centres.toDF("core", "label", "partner"))
+    beside_centre = tried.join(vectors, "id").join(centres.lookup, ["core", "label"])
+    half_angle = math.cos(math.acos(threshold) / 2) + _ROUNDING
+    return store(_at_least(beside_centre.select("id", "core", "copies", "embedding", "partner"), half_angle))
+
+
+def _count_cores(cores: DataFrame) -> DataFrame:
+    totals = store(cores.groupBy("core").agg(F.min("id").alias("other"), F.sum("copies").alias("total")))
+    return cores.join(totals.lookup, "core").selectExpr("id", "other", "total - copies AS n_links")
 
-def _verify_crowds(members: DataFrame, vectors: DataFrame, threshold: float, passes: Passes) -> DataFrame:
-    """Compare all vectors that share one of their ``crowds``. A pair counts in the first crowd that it shares."""
+
+def _verify_crowds(groups: DataFrame, vectors: DataFrame, threshold: float, passes: Passes) -> DataFrame:
+    """Compare the vectors of each crowd, but for the pairs inside its largest core.
+
+    ``groups`` lists each vector's core, then its crowds. A pair counts in the first that it shares.
+    """
 
     def compare(batch: pa.RecordBatch) -> Iterator[list]:
         for left, right in sides(batch):
             (one, one_norms), (other, other_norms) = _scaled(left["embedding"]), _scaled(right["embedding"])
             left_ids, right_ids = left["id"].to_numpy(), right["id"].to_numpy()
             linked = one @ other.T / np.outer(one_norms, other_norms) >= threshold
-            linked &= np.less.outer(left_ids, right_ids) & (overlaps(left["earlier"], right["earlier"]) == 0)
+            linked &= np.less.outer(left_ids, right_ids) | ~right["active"].to_numpy(zero_copy_only=False)
+            linked &= overlaps(left["earlier"], right["earlier"]) == 0
             ids = np.concatenate((left_ids, right_ids))
             counts = np.concatenate((linked @ right["copies"].to_numpy(), left["copies"].to_numpy() @ linked))
             yield [ids[counts > 0], ids[counts > 0], counts[counts > 0]]
@@ -113,28 +161,37 @@ def _verify_crowds(members: DataFrame, vectors: DataFrame, threshold: float, pas
             nodes, roots = as_stars(left_ids[rows], right_ids[columns])
             yield [nodes, roots, np.zeros_like(nodes)]
 
-    placed = members.select("id", "crowds", F.posexplode("crowds").alias("n_earlier", "bucket"))
-    placed = placed.selectExpr("id", "bucket", "true AS active", "slice(crowds, 1, n_earlier) AS earlier")
-    tiled = tiles(placed, bucket_weights(placed, F.lit(1)), passes.block_vectors)
+    placed = groups.select("*", F.posexplode("groups").alias("n_earlier", "bucket")).where("n_earlier > 0")
+    placed = placed.selectExpr("id", "bucket", "groups[0] AS core", "slice(groups, 1, n_earlier) AS earlier")
+    members = store(outside_largest(placed, "core")).rows
+    tiled = tiles(members, bucket_weights(members, F.lit(1)), passes.block_vectors)
     return map_tiles(tiled.join(vectors.drop("label"), "id"), compare, _FOUND_SCHEMA)
 
 
 def _links(vectors: DataFrame, threshold: float, passes: Passes) -> DataFrame:
     """Rows ``(id, other, n_links)`` that connect what is linked, and whose counts add up to each vector's links."""
     entries = _entries(vectors, passes)
-    long_runs = entries.groupBy("bucket").count().where(F.col("count") > passes.window + 1)
-    crowded = store(long_runs.select("bucket")).lookup
-    crowds = F.sort_array(F.collect_list("bucket")).alias("crowds")
-    members = store(entries.join(crowded, "bucket").groupBy("id").agg(crowds))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    crowded = store(sizes.where(F.col("size") > passes.window + 1))
     radius = sketch_radius(_SKETCH_BITS, math.acos(threshold) / math.pi)
-    pairs = (
-        window_pairs(entries.join(crowded, "bucket", "left_anti"), passes.window, radius)
-        .join(members.lookup.toDF("low", "low_crowds"), "low", "left")
-        .join(members.lookup.toDF("high", "high_crowds"), "high", "left")
-        .where("arrays_overlap(low_crowds, high_crowds) IS NOT TRUE")
+    pairs = window_pairs(entries.join(crowded.lookup, "bucket", "left_anti"), passes.window, radius)
+    if not crowded.n_rows:
+        return _verify_pairs(pairs.select("low", "high"), vectors, threshold)
+
+    members = store(entries.join(crowded.lookup, "bucket").select("id", "bucket", "size")).rows
+    cores = _cores(members, vectors, threshold)
+    crowds = members.groupBy("id").agg(F.sort_array(F.collect_list("bucket")).alias("crowds"))
+    # A vector outside all cores is a core of its own.
+    core = F.xxhash64(F.col("core").isNull(), F.coalesce("core", "id"))
+    with_core = crowds.join(cores.lookup, "id", "left")
+    groups = store(with_core.select("id", F.array_prepend("crowds", core).alias("groups")))
+    apart = (
+        pairs.join(groups.lookup.toDF("low", "low_groups"), "low", "left")
+        .join(groups.lookup.toDF("high", "high_groups"), "high", "left")
+        .where("arrays_overlap(low_groups, high_groups) IS NOT TRUE")
     )
-    found = _verify_pairs(pairs.select("low", "high"), vectors, threshold)
-    return found.union(_verify_crowds(members.rows, vectors, threshold, passes)) if members.n_rows else found
+    found = _verify_pairs(apart.select("low", "high"), vectors, threshold).union(_count_cores(cores.rows))
+    return found.union(_verify_crowds(groups.rows, vectors, threshold, passes))
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98, passes: Passes = Passes()) -> DataFrame:

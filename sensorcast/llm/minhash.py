@@ -22,13 +22,22 @@ from pyspark.sql import functions as F
 
 from sensorcast.llm.arrays import GOLDEN, as_lists, expand, mix, offsets_of, overlaps, pack_bits, rows_as_lists, sums
 from sensorcast.llm.frames import map_texts, one_per_id, without_ids
-from sensorcast.llm.neighbours import bucket_weights, map_tiles, sides, sketch_radius, tiles, window_pairs
+from sensorcast.llm.neighbours import (
+    bucket_weights,
+    map_tiles,
+    outside_largest,
+    sides,
+    sketch_radius,
+    tiles,
+    window_pairs,
+)
 from sensorcast.llm.words import Words, ngrams, spaced_words
 from sensorcast.operators.components import EDGE_SCHEMA, as_stars, connect, with_root
 from sensorcast.runtime import Stored, store
 
 # Below its root prefix a tree has this many levels, each labelled by a byte of one more minimum hash.
 _LEVELS = 8
+# Towards the size of a block, a document counts as its shingles and this many more.
 _DOCUMENT_WEIGHT = 512
 
 
@@ -180,10 +189,7 @@ def _settle_crowds(crowded: DataFrame, sets: DataFrame, stars: Stored, threshold
         return stars
     placed = crowds.rows.select(F.explode(F.array("node", "root")).alias("id"), F.col("root").alias("bucket"))
     placed = with_root(placed.distinct(), stars, "id", "component")
-    sizes = placed.groupBy("bucket", "component").count()
-    largest = store(sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest")))
-    flagged = placed.join(largest.lookup, "bucket").selectExpr("bucket", "id", "component != largest AS active")
-    full = store(flagged.join(sets, "id")).rows
+    full = store(outside_largest(placed, "component").join(sets, "id")).rows
     weights = bucket_weights(full, F.size("shingles") + _DOCUMENT_WEIGHT)
     links = map_tiles(tiles(full, weights, forest.block_documents * _DOCUMENT_WEIGHT), compare, EDGE_SCHEMA)
     return connect(stars.rows.union(links))

@@ -50,6 +50,17 @@ def window_pairs(entries: DataFrame, window: int, radius: int) -> DataFrame:
     return met.groupBy("low", "high").agg(F.sum("bits").alias("closeness"))
 
 
+def outside_largest(members: DataFrame, group: str) -> DataFrame:
+    """Replace the column ``group`` by ``active``: whether a member is outside the largest group of its bucket.
+
+    Pairs inside a group are settled, so every pair that is left has an active member.
+    """
+    sizes = members.groupBy("bucket", group).count()
+    largest = store(sizes.groupBy("bucket").agg(F.max(F.struct("count", group))[group].alias("largest")))
+    flagged = members.join(largest.lookup, "bucket").withColumn("active", F.col(group) != F.col("largest"))
+    return flagged.drop(group, "largest")
+
+
 def bucket_weights(members: DataFrame, weight: Column) -> Stored:
     """The total weight of all members and of the active ones, for each bucket that has a pair to compare."""
     totals = members.groupBy("bucket").agg(

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from sensorcast import runtime
+from sensorcast.llm import embedding_dedup
 from sensorcast.llm.embedding_dedup import Passes, near_duplicate_vectors
 from tests.llm.corpus import smallest_reachable
 from tests.support import frame, tuples
@@ -17,7 +18,7 @@ VECTORS = "vec_id bigint, embedding array<double>, label int"
 def test_links_and_components_match_all_pairs(spark, monkeypatch, passes, broadcast_bytes):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = np.random.default_rng(0)
-    groups = [(150, 0.05), (40, 0.0), (30, 0.13), *[(3, 0.14)] * 40, *[(1, 0.0)] * 100]
+    groups = [(150, 0.05), (150, 0.1), (40, 0.0), (30, 0.13), *[(3, 0.14)] * 40, *[(1, 0.0)] * 100]
     vectors = np.concatenate([rng.normal(size=48) + noise * rng.normal(size=(n, 48)) for n, noise in groups])
     vectors = rng.permutation(np.concatenate([vectors, vectors[::9]]))
     labels = (rng.random(len(vectors)) < 0.2).astype(int)
@@ -29,6 +30,16 @@ def test_links_and_components_match_all_pairs(spark, monkeypatch, passes, broadc
     assert tuples(near_duplicate_vectors(rows, passes=passes)) == expected
 
 
+def test_a_tight_cloud_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    tiled, compare = [], embedding_dedup.map_tiles
+    monkeypatch.setattr(embedding_dedup, "map_tiles", lambda rows, *rest: tiled.append(rows) or compare(rows, *rest))
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=32) + 0.02 * rng.normal(size=(5000, 32))
+    rows = frame(spark, [(key, vector, 0) for key, vector in enumerate(vectors.tolist())], VECTORS)
+    assert set(tuples(near_duplicate_vectors(rows), "n_links", "component_id")) == {(4999, 0)}
+    assert tiled[0].isEmpty()
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(100 + n, vector, 1) for n, vector in enumerate(unusable)] + [(7, [3.0, 4.0], None), (8, [3.0, 4.0], None)]

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorcast import runtime
+from sensorcast.llm import edit_join
 from sensorcast.llm.edit_join import _balanced_cuts, within_edits
 from sensorcast.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.llm.corpus import by_id, documents, prose, smallest_reachable
@@ -64,6 +65,15 @@ def test_lines_are_removed_as_by_comparing_all_pairs(spark, monkeypatch, max_edi
         assert found[doc] == (doc, text, len(removed), removed, [firsts[doc, at][0] for at in removed])
 
 
+def test_a_dense_template_is_settled_without_comparing_its_pairs(spark, monkeypatch):
+    tiled, compare = [], edit_join.map_tiles
+    monkeypatch.setattr(edit_join, "map_tiles", lambda rows, *rest: tiled.append(rows) or compare(rows, *rest))
+    text = "format_string('You are visitor number %04d of this very fine page', id) AS text"
+    found = dedup_lines(spark.range(10_000).selectExpr("id AS doc_id", text), block_lines=64)
+    assert tuples(found.where("n_removed = 0"), "doc_id") == [(0,)]
+    assert tiled[0].where("is_left").count() < 100
+
+
 def test_odd_rows_and_other_columns(spark):
     long = prose(random.Random(3), 50_000)
     texts = [(1, None), (2, ""), (None, "a"), (3, "a\na"), (3, "a\na"), (4, long), (5, f"x{long}x\nb"), (6, "a\n")]

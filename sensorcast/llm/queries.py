@@ -27,7 +27,9 @@ def tokenizer_file(name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table, dealt out to all cores if it is too small to give each of them a part to read."""
+    rows, cores = spark.read.parquet(f"{data_dir}/{name}.parquet"), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def held_out(n_folds: int) -> Column:
@@ -105,3 +107,17 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds half or more of a benchmark item, in any order."""
     return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+QUERIES = (
+    secret_spans,
+    document_languages,
+    packed_pieces,
+    page_texts,
+    deduplicated_lines,
+    document_duplicates,
+    document_scores,
+    token_counts,
+    embedding_duplicates,
+    benchmark_leaks,
+)

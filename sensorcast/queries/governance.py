@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorcast.operators import registry, runs, series, serving, trials
 from sensorcast.plans import training, validation
+from sensorcast.runtime import materialize
 from sensorcast.sources.schemas import (
     BACKTEST_POINTS,
     DAILY_FORECASTS,
@@ -71,4 +72,5 @@ def model_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each city's data, model and served forecast lag, to decide what to reload, retrain or rerun."""
     readings, forecasts = read_tables(spark, data_dir, SENSOR_DATA, DAILY_FORECASTS)
     models = registry.production_models(*read_tables(spark, data_dir, MODEL_VERSIONS, MODEL_PROMOTIONS))
-    return registry.freshness(series.spans(series.observed(readings)), models, serving.newest_batch(forecasts))
+    spans = materialize(series.spans(series.observed(readings)))
+    return registry.freshness(spans, models, serving.newest_batch(forecasts))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorcast.operators import accuracy, series, serving
 from sensorcast.plans import dashboard
+from sensorcast.runtime import materialize
 from sensorcast.sources.schemas import DAILY_FORECASTS, MODEL_PROMOTIONS, SENSOR_DATA
 from sensorcast.sources.snapshot import read_table, sandbox
 
@@ -48,7 +49,8 @@ def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFram
 
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each city's served forecasts beat simply repeating the last known day, per horizon."""
-    return accuracy.skill(*_forecasts_and_actuals(spark, data_dir))
+    forecasts, daily = _forecasts_and_actuals(spark, data_dir)
+    return accuracy.skill(forecasts, materialize(daily))
 
 
 def forecast_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

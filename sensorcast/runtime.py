@@ -2,14 +2,14 @@
 
 import math
 import sys
-import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import SparkFiles, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 _PARTITION_BYTES = 64 << 20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTINGS = threading.Lock()
 
 # What the jobs run best with; none of these changes a result. The first are fixed when a session starts.
 STARTUP_SETTINGS = {
@@ -47,13 +48,17 @@ def open_session() -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without that setting. It uses its own working folder under ``spark.local.dir``,
+    which Spark removes when the session ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="sensorcast-")
+        folder = f"file:{SparkFiles.getRootDirectory()}/sensorcast-shared"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -118,12 +123,13 @@ def store(rows: DataFrame) -> Stored:
     It takes that setting from the moment at which a DataFrame is made.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLE_FILES)
-    conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        rows = rows.select("*")
-    finally:
-        conf.set(_DROP_SHUFFLE_FILES, before)
+    with _CHANGING_SETTINGS:
+        before = conf.get(_DROP_SHUFFLE_FILES)
+        conf.set(_DROP_SHUFFLE_FILES, "true")
+        try:
+            rows = rows.select("*")
+        finally:
+            conf.set(_DROP_SHUFFLE_FILES, before)
     rows = materialize(rows)
     n_rows, n_bytes = rows.agg(F.count("*"), byte_size(rows)).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism

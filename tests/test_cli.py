@@ -57,6 +57,10 @@ def test_one_city_from_files_to_dashboard(warehouse, tmp_path):
         "resume-promotions {root}",
         "fit-models {root} --order 0 1 1",
         "roll-forward {root}",
+        "import-readings {folder} {root}/sensor_data --no-replay",
+        "backfill-forecasts {root}",
+        "run-model {root} --model dust --keys --value pm10 --max-mae 9",
+        "show-registry {root}",
         "compact sensor_data {root}",
         "show-table sensor_data {root} --city Alder",
         "stream-observations {folder} {root} {root}/progress",

@@ -116,8 +116,8 @@ class Stored(NamedTuple):
         return F.broadcast(self.rows) if fits_broadcast(self.n_bytes) else self.rows
 
 
-def store(rows: DataFrame) -> Stored:
-    """``materialize`` and measure rows.
+def store(rows: DataFrame, partition_bytes: int = _PARTITION_BYTES) -> Stored:
+    """``materialize`` and measure rows, and merge small partitions up to ``partition_bytes``.
 
     Nothing reads the shuffle files behind a checkpoint again, so Spark is asked to drop them when it is written.
     It takes that setting from the moment at which a DataFrame is made.
@@ -133,7 +133,7 @@ def store(rows: DataFrame) -> Stored:
     rows = materialize(rows)
     n_rows, n_bytes = rows.agg(F.count("*"), byte_size(rows)).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return Stored(rows.coalesce(max(cores, math.ceil(n_bytes / _PARTITION_BYTES))), n_rows, n_bytes)
+    return Stored(rows.coalesce(max(cores, math.ceil(n_bytes / partition_bytes))), n_rows, n_bytes)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

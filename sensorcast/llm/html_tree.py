@@ -163,7 +163,7 @@ def parse(html: str) -> Element:
     Hidden elements are left out with all they hold. Elements deeper than ``MAX_DEPTH`` only separate their texts.
     """
     builder, done = _Builder(), 0
-    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("﻿")
+    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\N{BYTE ORDER MARK}")
     while markup := _MARKUP.search(html, done):
         builder.text(_decode(html[done : markup.start()]))
         is_end, tag, attributes = markup.groups()

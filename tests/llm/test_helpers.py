@@ -45,7 +45,7 @@ def test_components_of_a_graph_that_no_task_sees_whole(spark):
 def test_tiles_bring_each_active_member_and_each_member_together_once(spark):
     members = frame(spark, [(n % 2, n, n % 3 == 0) for n in range(60)], "bucket bigint, id bigint, active boolean")
     tiled = tiles(members, bucket_weights(members, F.lit(1)), block_weight=4)
-    met = tiled.where("is_left").select("tile", "id").join(tiled.where("is_right").selectExpr("tile", "id AS b"), "tile")
+    met = tiled.where("is_left").join(tiled.where("is_right").selectExpr("tile", "id AS b"), "tile")
     assert tuples(met, "id", "b") == [(a, b) for a in range(0, 60, 3) for b in range(a % 2, 60, 2)]
     assert tiled.groupBy("tile").count().agg(F.max("count")).first()[0] < 16
 

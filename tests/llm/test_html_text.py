@@ -59,7 +59,7 @@ def test_deep_and_broken_pages_are_rendered_whole_and_fast(unit):
 def test_sample_pages_keep_all_their_visible_characters(spark, small_sample_dir):
     pages = read_table(spark, small_sample_dir, "pages").join(page_texts(spark, small_sample_dir), "page_id")
     for html, text in tuples(pages, "html", "text"):
-        shown = re.sub(r"<(script|style|title|noscript)\b.*?</\1>|<!--.*?-->|</?[a-z!][^>]*>?", "", html, flags=re.DOTALL)
+        shown = re.sub(r"(?s)<(script|style|title|noscript)\b.*?</\1>|<!--.*?-->|</?[a-z!][^>]*>?", "", html)
         assert re.sub(r"[\s*]", "", text) == re.sub(r"[\s*]", "", unescape(shown))
 
 

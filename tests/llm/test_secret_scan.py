@@ -37,7 +37,7 @@ def test_running_entropy_equals_counting_each_window():
 
 def test_known_forms_match_plain_regular_expressions(spark, tmp_path):
     rng = random.Random(1)
-    parts = ["PassWord", "token", "api_key", "toKen", "=", ": ", '"', " ", "é😀", "\n", "AKIA", "Z9" * 4, "0f" * 6]
+    parts = ["PassWord", "token", "api_key", "to\u212aen", "=", ": ", '"', " ", "é😀", "\n", "AKIA", "Z9" * 4, "0f" * 6]
     texts = [None, "", "token:token:abcdefg", *("".join(rng.choices(parts, k=120)) for _ in range(200))]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     rows = by_id(secret_spans(spark, str(tmp_path)))

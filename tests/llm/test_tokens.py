@@ -1,57 +1,57 @@
-import random
-from pathlib import Path
-
-import numpy as np
-import pyarrow as pa
-import pytest
-import sentencepiece
-import tokenizers
-
-from sensorcast.llm import tokens
-from sensorcast.llm.queries import read_table, token_counts
-from sensorcast.llm.tokens import Encoder, count_tokens
-from tests.llm.corpus import documents, prose, tokenizer
-from tests.support import tuples
-
-AWKWARD = [*"aeZ1 ,.'s\n\t\r\x00\x1c\x85\xa0é你▁́ 　ΣΑ😀", " ", " ", "the", "<s>", "<|endoftext|>", "'ll"]
-
-
-def library_encoder(name: str):
-    if name.endswith(".model"):
-        return sentencepiece.SentencePieceProcessor(model_file=tokenizer(name)).encode
-    model = tokenizers.Tokenizer.from_file(tokenizer(name))
-    return lambda text: model.encode(text, add_special_tokens=False).ids
-
-
-@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_cut_texts_get_the_ids_of_whole_ones(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_MEMO_BYTES", 100_000)
-    rng, whole = random.Random(0), library_encoder(name)
-    encoder = Encoder(Path(name).suffix, Path(tokenizer(name)).read_bytes())
-    assert len(encoder._cut(pa.array(["one two three"]))[0]) == 3
-    for _ in range(20):
-        texts = ["".join(rng.choices(AWKWARD, k=rng.randint(0, 25))) for _ in range(400)]
-        ids, offsets = encoder.ids(pa.array(texts))
-        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [whole(text) for text in texts]
-
-
-def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
-    vocabulary = {"e": 0, " ": 1, "e ": 2, "f": 3, "f ": 4}
-    model = tokenizers.Tokenizer(tokenizers.models.BPE(vocabulary, [("e", " "), ("f", " ")]))
-    assert Encoder(".json", model.to_str().encode()).ids(pa.array(["e e e"]))[0].tolist() == [2, 2, 0]
-
-
-def test_sample_counts_are_those_of_the_library(spark, small_sample_dir):
-    whole = library_encoder("piece_bpe_32k.model")
-    docs = tuples(read_table(spark, small_sample_dir, "documents"), "doc_id", "text")
-    expected = [(doc_id, len(text.encode()), n := len(whole(text)), n > 4096) for doc_id, text in docs]
-    assert tuples(token_counts(spark, small_sample_dir)) == expected
-
-
-def test_odd_rows(spark):
-    whole, long = library_encoder("piece_bpe_32k.model"), prose(random.Random(1), 60_000)
-    texts = [(None, "é"), (1, None), (2, ""), (3, long), (4, "x" * 20_000), (5, "a b"), (5, "a b")]
-    file = tokenizer("piece_bpe_32k.model")
-    counted = count_tokens(documents(spark, texts, clashing=["n_tokens"]), file, batch_bytes=1000)
-    assert tuples(counted) == [(key, len((text or "").encode()), len(whole(text or ""))) for key, text in texts]
-    assert count_tokens(documents(spark, []), file).collect() == []
+import\u0020random
+from\u0020pathlib\u0020import\u0020Path
+
+import\u0020numpy\u0020as\u0020np
+import\u0020pyarrow\u0020as\u0020pa
+import\u0020pytest
+import\u0020sentencepiece
+import\u0020tokenizers
+
+from\u0020sensorcast.llm\u0020import\u0020tokens
+from\u0020sensorcast.llm.queries\u0020import\u0020read_table,\u0020token_counts
+from\u0020sensorcast.llm.tokens\u0020import\u0020Encoder,\u0020count_tokens
+from\u0020tests.llm.corpus\u0020import\u0020documents,\u0020prose,\u0020tokenizer
+from\u0020tests.support\u0020import\u0020tuples
+
+AWKWARD\u0020=\u0020[*"aeZ1\u0020,.'s\n\t\r\x00\x1c\x85\xa0é你▁\u0301 \u3000ΣΑ😀",\u0020"\u0020",\u0020"\u0020",\u0020"the",\u0020"<s>",\u0020"<|endoftext|>",\u0020"'ll"]
+
+
+def\u0020library_encoder(name:\u0020str):
+\u0020\u0020\u0020\u0020if\u0020name.endswith(".model"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020sentencepiece.SentencePieceProcessor(model_file=tokenizer(name)).encode
+\u0020\u0020\u0020\u0020model\u0020=\u0020tokenizers.Tokenizer.from_file(tokenizer(name))
+\u0020\u0020\u0020\u0020return\u0020lambda\u0020text:\u0020model.encode(text,\u0020add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name",\u0020["piece_bpe_32k.model",\u0020"word_bpe_49k.json",\u0020"byte_bpe_50k.json"])
+def\u0020test_cut_texts_get_the_ids_of_whole_ones(name,\u0020monkeypatch):
+\u0020\u0020\u0020\u0020monkeypatch.setattr(tokens,\u0020"_MEMO_BYTES",\u0020100_000)
+\u0020\u0020\u0020\u0020rng,\u0020whole\u0020=\u0020random.Random(0),\u0020library_encoder(name)
+\u0020\u0020\u0020\u0020encoder\u0020=\u0020Encoder(Path(name).suffix,\u0020Path(tokenizer(name)).read_bytes())
+\u0020\u0020\u0020\u0020assert\u0020len(encoder._cut(pa.array(["one\u0020two\u0020three"]))[0])\u0020==\u00203
+\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(20):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020texts\u0020=\u0020["".join(rng.choices(AWKWARD,\u0020k=rng.randint(0,\u002025)))\u0020for\u0020_\u0020in\u0020range(400)]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ids,\u0020offsets\u0020=\u0020encoder.ids(pa.array(texts))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020[part.tolist()\u0020for\u0020part\u0020in\u0020np.split(ids,\u0020offsets[1:-1])]\u0020==\u0020[whole(text)\u0020for\u0020text\u0020in\u0020texts]
+
+
+def\u0020test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
+\u0020\u0020\u0020\u0020vocabulary\u0020=\u0020{"e":\u00200,\u0020"\u0020":\u00201,\u0020"e\u0020":\u00202,\u0020"f":\u00203,\u0020"f\u0020":\u00204}
+\u0020\u0020\u0020\u0020model\u0020=\u0020tokenizers.Tokenizer(tokenizers.models.BPE(vocabulary,\u0020[("e",\u0020"\u0020"),\u0020("f",\u0020"\u0020")]))
+\u0020\u0020\u0020\u0020assert\u0020Encoder(".json",\u0020model.to_str().encode()).ids(pa.array(["e\u0020e\u0020e"]))[0].tolist()\u0020==\u0020[2,\u00202,\u00200]
+
+
+def\u0020test_sample_counts_are_those_of_the_library(spark,\u0020small_sample_dir):
+\u0020\u0020\u0020\u0020whole\u0020=\u0020library_encoder("piece_bpe_32k.model")
+\u0020\u0020\u0020\u0020docs\u0020=\u0020tuples(read_table(spark,\u0020small_sample_dir,\u0020"documents"),\u0020"doc_id",\u0020"text")
+\u0020\u0020\u0020\u0020expected\u0020=\u0020[(doc_id,\u0020len(text.encode()),\u0020n\u0020:=\u0020len(whole(text)),\u0020n\u0020>\u00204096)\u0020for\u0020doc_id,\u0020text\u0020in\u0020docs]
+\u0020\u0020\u0020\u0020assert\u0020tuples(token_counts(spark,\u0020small_sample_dir))\u0020==\u0020expected
+
+
+def\u0020test_odd_rows(spark):
+\u0020\u0020\u0020\u0020whole,\u0020long\u0020=\u0020library_encoder("piece_bpe_32k.model"),\u0020prose(random.Random(1),\u002060_000)
+\u0020\u0020\u0020\u0020texts\u0020=\u0020[(None,\u0020"é"),\u0020(1,\u0020None),\u0020(2,\u0020""),\u0020(3,\u0020long),\u0020(4,\u0020"x"\u0020*\u002020_000),\u0020(5,\u0020"a\u0020b"),\u0020(5,\u0020"a\u0020b")]
+\u0020\u0020\u0020\u0020file\u0020=\u0020tokenizer("piece_bpe_32k.model")
+\u0020\u0020\u0020\u0020counted\u0020=\u0020count_tokens(documents(spark,\u0020texts,\u0020clashing=["n_tokens"]),\u0020file,\u0020batch_bytes=1000)
+\u0020\u0020\u0020\u0020assert\u0020tuples(counted)\u0020==\u0020[(key,\u0020len((text\u0020or\u0020"").encode()),\u0020len(whole(text\u0020or\u0020"")))\u0020for\u0020key,\u0020text\u0020in\u0020texts]
+\u0020\u0020\u0020\u0020assert\u0020count_tokens(documents(spark,\u0020[]),\u0020file).collect()\u0020==\u0020[]

@@ -54,14 +54,20 @@ def probe_filter(cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
 
 
 class Shard(NamedTuple):
-    """The counts of one range of keys, as the bytes of three arrays of 64-bit numbers."""
+    """The counts of one range of keys, as the bytes of three arrays. The word counts are as narrow as they can be."""
 
     words: bytes
     word_counts: bytes
     cells: bytes
 
+    @classmethod
+    def of(cls, words: np.ndarray, word_counts: np.ndarray, cells: np.ndarray) -> "Shard":
+        narrow = word_counts.astype(np.min_scalar_type(word_counts.max(initial=0)))
+        return cls(words.tobytes(), narrow.tobytes(), cells.tobytes())
+
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        words, word_counts, cells = (np.frombuffer(part, np.uint64) for part in self)
+        words, cells = np.frombuffer(self.words, np.uint64), np.frombuffer(self.cells, np.uint64)
+        word_counts = np.frombuffer(self.word_counts, f"u{len(self.word_counts) // len(words) if len(words) else 1}")
         counts, is_word = np.zeros(len(keys)), keys & MAX_ORDER == 1
         found, places = find(words, keys[is_word])
         counts[np.flatnonzero(is_word)[found]] = word_counts[places]

@@ -18,12 +18,15 @@ from sensorcast.llm.arrays import GOLDEN, expand, mix, offsets_of, run_offsets,
 from sensorcast.llm.bloom_counts import MAX_ORDER, Shard, build_filter, shard_offsets
 from sensorcast.llm.frames import by_bytes, map_texts, whole_text
 from sensorcast.llm.words import spaced_words, utf8_bytes
-from sensorcast.runtime import map_batches, store
+from sensorcast.runtime import map_batches, materialize, store
 
 MAX_MODEL_BROADCAST_BYTES = 256 << 20
 TEXT_BYTES_PER_SHARD = 8 << 20
 
 _BATCH_BYTES = 4 << 20
+# A worker that holds the whole model has less room for its batch, and shards are fetched a few at a time.
+_BATCH_BYTES_BESIDE_MODEL = 1 << 20
+_FETCH_BYTES = 4 << 20
 _BOUNDARY = 0
 
 # Witten-Bell smoothing needs the number of distinct words after a history, which is taken from its count by
@@ -93,7 +96,7 @@ def _build_shard(blocks: pa.Table, min_count: int) -> pa.Table:
     parts = [np.frombuffer(b"".join(blocks[name].to_pylist()), kind) for name, kind in _BLOCK_COLUMNS.items()]
     (words, word_counts), (ngrams, counts) = _add_up(*parts[:2]), _add_up(*parts[2:])
     kept = (ngrams & MAX_ORDER == 2) | (counts >= min_count)
-    shard = Shard(words.tobytes(), word_counts.tobytes(), build_filter(ngrams[kept], counts[kept]).tobytes())
+    shard = Shard.of(words, word_counts, build_filter(ngrams[kept], counts[kept]))
     totals = {"n_tokens": int(word_counts.sum()), "n_words": len(words)}
     return pa.Table.from_pylist([{"shard": blocks["shard"][0].as_py(), **shard._asdict(), **totals}])
 
@@ -119,7 +122,7 @@ def train_model(
         return _build_shard(blocks, min_count)
 
     blocks = map_batches(texts, count, ", ".join(["shard bigint", *(f"{name} binary" for name in _BLOCK_COLUMNS)]))
-    shards = store(blocks.groupBy("shard").applyInArrow(build, _SHARD_SCHEMA))
+    shards = store(blocks.groupBy("shard").applyInArrow(build, _SHARD_SCHEMA), _FETCH_BYTES)
     totals = shards.rows.agg(F.zeroifnull(F.sum("n_tokens")), F.zeroifnull(F.sum("n_words"))).first()
     return NgramModel(shards.rows.select("shard", *Shard._fields), n_shards, order, *totals, shards.n_bytes)
 
@@ -127,13 +130,11 @@ def train_model(
 def _score(texts: pa.Array, counts_of: Callable, order: int, unigram_total: int) -> list:
     """The score columns. ``counts_of`` gives the model's counts for sorted distinct keys."""
     keys, offsets = _keys(texts, order)
-    for n, level in enumerate(keys, start=1):
-        distinct, places = np.unique(level, return_inverse=True)
-        found = counts_of(distinct)[places]
-        if n == 1:
-            counts, chances = found, (found + 1) / unigram_total
-            n_known, base_score = sums((found > 0).astype(np.int64), offsets), sums(np.log10(chances), offsets)
-            continue
+    distinct, places = np.unique(keys, return_inverse=True)
+    counts, *longer = counts_of(distinct)[places]
+    chances = (counts + 1) / unigram_total
+    n_known, base_score = sums((counts > 0).astype(np.int64), offsets), sums(np.log10(chances), offsets)
+    for level, found in zip(keys[1:], longer):
         history = np.where(level != 0, np.roll(counts, 1), 0)
         # An n-gram is no more frequent than its two parts, which cancels most false positives of the filter.
         counts = np.minimum(found, np.minimum(history, counts))
@@ -154,7 +155,11 @@ def _score_by_broadcast(docs: DataFrame, model: NgramModel, score: Callable) ->
                 counts[start:end] = Shard(*shards[number].value).counts(keys[start:end])
         return counts
 
-    return map_texts(docs, lambda texts: score(texts, counts_of), _SCORE_COLUMNS, max_bytes=_BATCH_BYTES)
+    scored = map_texts(docs, lambda texts: score(texts, counts_of), _SCORE_COLUMNS, max_bytes=_BATCH_BYTES_BESIDE_MODEL)
+    scored = materialize(scored)
+    for shard in shards.values():
+        shard.destroy()
+    return scored
 
 
 def _probe_shards(questions: DataFrame, model: NgramModel) -> DataFrame:

@@ -27,10 +27,11 @@ from sensorcast.llm.neighbours import (
     outside_largest,
     sides,
     sketch_radius,
+    spanning_links,
     tiles,
     window_pairs,
 )
-from sensorcast.operators.components import as_stars, connect, with_root
+from sensorcast.operators.components import connect, with_root
 from sensorcast.runtime import Stored, map_batches, store
 
 _KEY_BITS = 48
@@ -157,8 +158,7 @@ def _verify_crowds(groups: DataFrame, vectors: DataFrame, threshold: float, pass
             ids = np.concatenate((left_ids, right_ids))
             counts = np.concatenate((linked @ right["copies"].to_numpy(), left["copies"].to_numpy() @ linked))
             yield [ids[counts > 0], ids[counts > 0], counts[counts > 0]]
-            rows, columns = np.nonzero(linked)
-            nodes, roots = as_stars(left_ids[rows], right_ids[columns])
+            nodes, roots = spanning_links(linked, left_ids, right_ids)
             yield [nodes, roots, np.zeros_like(nodes)]
 
     placed = groups.select("*", F.posexplode("groups").alias("n_earlier", "bucket")).where("n_earlier > 0")

@@ -28,11 +28,12 @@ from sensorcast.llm.neighbours import (
     outside_largest,
     sides,
     sketch_radius,
+    spanning_links,
     tiles,
     window_pairs,
 )
 from sensorcast.llm.words import Words, ngrams, spaced_words
-from sensorcast.operators.components import EDGE_SCHEMA, as_stars, connect, with_root
+from sensorcast.operators.components import EDGE_SCHEMA, connect, with_root
 from sensorcast.runtime import Stored, store
 
 # Below its root prefix a tree has this many levels, each labelled by a byte of one more minimum hash.
@@ -176,8 +177,7 @@ def _settle_crowds(crowded: DataFrame, sets: DataFrame, stars: Stored, threshold
         for left, right in sides(batch):
             sizes = [side["shingles"].value_lengths().to_numpy().astype(np.int64) for side in (left, right)]
             linked = _reaches(overlaps(left["shingles"], right["shingles"]), np.add.outer(*sizes), threshold)
-            rows, columns = np.nonzero(linked)
-            yield as_stars(left["id"].to_numpy()[rows], right["id"].to_numpy()[columns])
+            yield spanning_links(linked, left["id"].to_numpy(), right["id"].to_numpy())
 
     members = with_root(crowded.select("root", "id"), stars, "id", "component")
     unsettled = store(_divided(members).select("id").distinct())

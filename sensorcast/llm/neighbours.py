@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.llm.arrays import as_matrix, run_offsets
+from sensorcast.operators.components import as_stars
 from sensorcast.runtime import Stored, map_batches, store
 
 SKETCH_MISS_RATE = 1e-9
@@ -120,3 +121,16 @@ def sides(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatc
         left, right = tile.filter(tile["is_left"]), tile.filter(tile["is_right"])
         if len(left) and len(right):
             yield left, right
+
+
+def spanning_links(linked: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that connect what a tile's matrix connects.
+
+    Rows that share their first linked column are connected through it, so they are merged before links are listed.
+    """
+    rows = np.flatnonzero(linked.any(axis=1))
+    firsts = linked.argmax(axis=1)
+    rows = rows[np.argsort(firsts[rows])]
+    hubs, starts = np.unique(firsts[rows], return_index=True)
+    hub, columns = np.nonzero(np.logical_or.reduceat(linked[rows], starts))
+    return as_stars(np.append(left_ids[rows], right_ids[hubs[hub]]), right_ids[np.append(firsts[rows], columns)])

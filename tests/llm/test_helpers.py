@@ -2,15 +2,16 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sensorcast.llm.arrays import overlaps
 from sensorcast.llm.frames import one_per_id
-from sensorcast.llm.neighbours import bucket_weights, tiles, window_pairs
+from sensorcast.llm.neighbours import bucket_weights, spanning_links, tiles, window_pairs
 from sensorcast.llm.words import spaced_words
-from sensorcast.operators.components import connect
+from sensorcast.operators.components import as_stars, connect
 from sensorcast.runtime import store
 from tests.llm.corpus import documents, plain_words, smallest_reachable
 from tests.support import frame, tuples
@@ -50,6 +51,14 @@ def test_tiles_bring_each_active_member_and_each_member_together_once(spark):
     assert tiled.groupBy("tile").count().agg(F.max("count")).first()[0] < 16
 
 
+@pytest.mark.parametrize("density", [0, 0.02, 0.05, 0.9])
+def test_spanning_links_connect_what_all_links_do(density):
+    linked = np.random.default_rng(0).random((30, 40)) < density
+    left, right = np.arange(30), np.arange(20, 60)
+    rows, columns = np.nonzero(linked)
+    assert np.array_equal(spanning_links(linked, left, right), as_stars(left[rows], right[columns]))
+
+
 def test_windows_reach_across_arrow_batches(spark):
     entries = frame(spark, [(0, n, n, [0]) for n in range(20)], "section bigint, key bigint, id int, sketch array<int>")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)

@@ -1,5 +1,6 @@
 """How jobs use the cluster: shared scratch space, reliable checkpoints, checked broadcasts and task code."""
 
+import ctypes
 import math
 import sys
 import threading
@@ -20,6 +21,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 _PARTITION_BYTES = 64 << 20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHANGING_SETTINGS = threading.Lock()
 
 # What the jobs run best with; none of these changes a result. The first are fixed when a session starts.
@@ -146,15 +148,28 @@ def ship_task_code() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task, and would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow`` for a task that yields lists of Arrow or NumPy columns."""
+    """``mapInArrow`` for a task that yields lists of Arrow or NumPy columns.
+
+    A batch is held several times outside the JVM's heap, so the session's limit for it is lowered unless it was set.
+    """
     ship_task_code()
+    if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, "4m")
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = schema.names
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(columns), names=names) for columns in task(batches))
+        yield from (pa.record_batch(list(columns), names=names) for columns in task(batches))
+        release_memory()
 
     return rows.mapInArrow(named, schema)

@@ -1,14 +1,16 @@
 """What the operators share on the Spark side: passes over texts, and unique ids."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorcast.llm.arrays import portions
+from sensorcast.llm.arrays import offsets_of
 from sensorcast.runtime import Stored, map_batches, materialize, store
 
 BATCH_BYTES = 1 << 20
@@ -45,10 +47,12 @@ def whole_text(column: str = "text") -> Column:
 
 
 def by_bytes(batches: Iterable[pa.RecordBatch], max_bytes: int, row_bytes: int = 16) -> Iterator[pa.RecordBatch]:
-    """Cut batches to ``max_bytes`` of the column ``text``, counting ``row_bytes`` more for each row."""
+    """Cut batches into equal parts of about ``max_bytes`` of ``text``, counting ``row_bytes`` more for each row."""
     for batch in batches:
-        for rows in portions(pc.binary_length(batch["text"]).to_numpy() + row_bytes, max_bytes):
-            yield batch[rows]
+        offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy() + row_bytes)
+        n_parts = max(round(offsets[-1] / max_bytes), 1)
+        for start, end in pairwise(np.unique(np.searchsorted(offsets, np.linspace(0, offsets[-1], n_parts + 1)))):
+            yield batch[start:end]
 
 
 def map_texts(

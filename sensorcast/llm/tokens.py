@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorcast.llm.arrays import offsets_of, portions, sums
 from sensorcast.llm.frames import map_texts
 from sensorcast.llm.words import is_among, utf8_bytes
-from sensorcast.runtime import fits_broadcast
+from sensorcast.runtime import fits_broadcast, release_memory
 
 ENCODING_BATCH_BYTES = 4 << 20
 
@@ -79,6 +79,7 @@ class Encoder:
         """Where the memo holds each fragment of the texts, and the offsets at which their fragments begin."""
         if self._fragments.nbytes + self._ids.nbytes > _MEMO_BYTES:
             self._forget()
+        release_memory()
         fragments, offsets = self._cut(texts)
         coded = fragments.dictionary_encode()
         matches = pc.index_in(self._fragments, value_set=coded.dictionary)

@@ -15,8 +15,8 @@ from sensorcast.llm.packing import pack_documents
 from sensorcast.llm.queries import PACKING_TOKENIZER, SEQUENCE_TOKENS, read_table, tokenizer_file
 from sensorcast.runtime import scratch_path
 
-# Unrelated profiles of 2,048 dimensions have cosines of 0 +- 0.022; a text must stand out from that noise.
-MIN_LANGUAGE_SCORE = 0.07
+# A paragraph in a learned language scores about 0.9, a word or two about 0.1, and an unknown script about 0.
+MIN_LANGUAGE_SCORE = 0.15
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sensorcast.llm.arrays import find, mix
+from sensorcast.llm.arrays import GOLDEN, find, mix
 
 # A key is a 64-bit hash whose lowest bits are replaced by the order of its n-gram.
 MAX_ORDER = 7
 
 _BITS_PER_ENTRY = 12
 _BITS_PER_PROBE = 5
+_LEVEL_FACTORS = mix(np.arange(64, dtype=np.uint64) + GOLDEN) | 1
 
 
 def shard_offsets(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -23,32 +24,38 @@ def shard_offsets(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarr
     return shards.astype(np.int64), np.append(starts, len(keys))
 
 
-def _probes(fingerprints: np.ndarray, level: int, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell and the bits of each entry. They all lie in one 64-bit cell, so a probe is one memory access."""
-    hashes = mix(fingerprints.astype(np.uint64) + (level << 32))
+def _entries(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash and a mask for each fingerprint. A level sets the mask in one 64-bit cell, so a probe is one read."""
+    hashes = mix(fingerprints.astype(np.uint64) + GOLDEN)
     masks = np.zeros_like(hashes)
-    for probe in range(_BITS_PER_PROBE):
-        masks |= np.uint64(1) << (hashes >> 6 * probe & 63)
-    return ((hashes >> 32) * n_cells >> 32).view(np.int64), masks
+    for bit in range(_BITS_PER_PROBE):
+        masks |= np.uint64(1) << (hashes >> 6 * bit & 63)
+    return hashes, masks
+
+
+def _cells(hashes: np.ndarray, level: int, n_cells: int) -> np.ndarray:
+    return ((hashes * _LEVEL_FACTORS[level] >> 32) * n_cells >> 32).view(np.int64)
 
 
 def build_filter(fingerprints: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A filter for distinct 32-bit fingerprints, sized so that about 1 % of the probes for others succeed."""
-    _, levels = np.frexp(counts)
+    (hashes, masks), (_, levels) = _entries(fingerprints), np.frexp(counts)
     cells = np.zeros(int(levels.sum()) * _BITS_PER_ENTRY // 64 + 1, np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        fingerprints, levels = fingerprints[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(cells, *_probes(fingerprints, level, len(cells)))
+        hashes, masks, levels = (part[levels >= level] for part in (hashes, masks, levels))
+        np.bitwise_or.at(cells, _cells(hashes, level, len(cells)), masks)
     return cells
 
 
 def probe_filter(cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     """Each fingerprint's count, as the middle of the counts that share its level; 0 if it is absent."""
+    hashes, masks = _entries(fingerprints)
     counts, present = np.zeros(len(fingerprints)), np.arange(len(fingerprints))
-    for level in range(1, 64):
-        places, masks = _probes(fingerprints[present], level, len(cells))
-        if not (present := present[cells[places] & masks == masks]).size:
+    for level in range(1, len(_LEVEL_FACTORS)):
+        (found,) = (cells[_cells(hashes, level, len(cells))] & masks == masks).nonzero()
+        if not found.size:
             break
+        hashes, masks, present = hashes[found], masks[found], present[found]
         counts[present] = (2 ** (level - 1) + 2**level - 1) / 2
     return counts
 

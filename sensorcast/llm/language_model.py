@@ -27,6 +27,7 @@ _BATCH_BYTES = 4 << 20
 # A worker that holds the whole model has less room for its batch, and shards are fetched a few at a time.
 _BATCH_BYTES_BESIDE_MODEL = 1 << 20
 _FETCH_BYTES = 4 << 20
+_TASKS_PER_PARTITION = 4
 _BOUNDARY = 0
 
 # Witten-Bell smoothing needs the number of distinct words after a history, which is taken from its count by
@@ -101,6 +102,12 @@ def _build_shard(blocks: pa.Table, min_count: int) -> pa.Table:
     return pa.Table.from_pylist([{"shard": blocks["shard"][0].as_py(), **shard._asdict(), **totals}])
 
 
+def _dealt_evenly(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Give the shards to tasks in turn. They are few and large, so a hash would give some tasks many."""
+    n_tasks = min(n_shards, _TASKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.withColumn("shard", F.col("shard").cast("int")).repartitionById(n_tasks, "shard")
+
+
 def train_model(
     docs: DataFrame, order: int = 3, min_count: int = 2, text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD
 ) -> NgramModel:
@@ -122,7 +129,7 @@ def train_model(
         return _build_shard(blocks, min_count)
 
     blocks = map_batches(texts, count, ", ".join(["shard bigint", *(f"{name} binary" for name in _BLOCK_COLUMNS)]))
-    shards = store(blocks.groupBy("shard").applyInArrow(build, _SHARD_SCHEMA), _FETCH_BYTES)
+    shards = store(_dealt_evenly(blocks, n_shards).groupBy("shard").applyInArrow(build, _SHARD_SCHEMA), _FETCH_BYTES)
     totals = shards.rows.agg(F.zeroifnull(F.sum("n_tokens")), F.zeroifnull(F.sum("n_words"))).first()
     return NgramModel(shards.rows.select("shard", *Shard._fields), n_shards, order, *totals, shards.n_bytes)
 
@@ -179,9 +186,9 @@ def _probe_shards(questions: DataFrame, model: NgramModel) -> DataFrame:
                     counts = shard.counts(keys) if asked["shard"][0] == number else np.zeros(len(keys))
                     yield [asked["bundle"], asked["shard"], _as_bytes(counts, bounds // keys.itemsize)]
 
-    merged = model.shards.unionByName(questions, allowMissingColumns=True).repartition("shard")
+    merged = _dealt_evenly(model.shards.unionByName(questions, allowMissingColumns=True), model.n_shards)
     ordered = merged.sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
-    return map_batches(ordered, task, "bundle bigint, shard bigint, counts binary")
+    return map_batches(ordered, task, "bundle bigint, shard int, counts binary")
 
 
 def _score_by_shuffle(docs: DataFrame, model: NgramModel, score: Callable) -> DataFrame:

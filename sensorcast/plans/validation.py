@@ -72,6 +72,7 @@ def validate(
     series are, and sets the gate unless ``max_mae`` does.
     """
     now, max_mae = now or datetime.now(), warehouse.model.max_mae if max_mae is None else max_mae
+    warehouse.claim_model_name()
     packed = packed_series(warehouse) if packed is None else packed
     held_out = series.hold_out(packed.where(F.col("n_days") >= min_days))
     incumbents = registry.production_models(warehouse.versions.read(), promotions_before(warehouse, now))

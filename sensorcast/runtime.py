@@ -38,14 +38,23 @@ STREAMING_DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def use_streaming_defaults(spark: SparkSession) -> None:
+    """Apply those ``STREAMING_DEFAULTS`` that are unset. A stream's checkpoint keeps the store that it began with."""
+    for key, value in STREAMING_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def open_session() -> SparkSession:
-    """The running session, or a new one with those ``STREAMING_DEFAULTS`` that the cluster leaves unset."""
+    """The running session, or a new one with the settings above."""
     if spark := SparkSession.getActiveSession():
         return spark
     spark = SparkSession.builder.appName("sensorcast").config(map=STARTUP_SETTINGS).getOrCreate()
-    for key, value in STREAMING_DEFAULTS.items():
-        if not spark.sparkContext.getConf().contains(key):
-            spark.conf.set(key, value)
+    use_streaming_defaults(spark)
     return spark
 
 
@@ -58,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = f"file:{SparkFiles.getRootDirectory()}/sensorcast-shared"
     if context.getCheckpointDir() is None:

@@ -69,6 +69,10 @@ class Model:
     def is_default(self) -> bool:
         return self.name == Model.name
 
+    @property
+    def definition(self) -> str:
+        return "-per-".join([self.value, *self.keys])
+
 
 CITY_TEMPERATURE = Model()
 NETWORK_TEMPERATURE = Model("network_temperature", keys=())

@@ -2,23 +2,20 @@
 
 from pyspark.sql import DataFrame
 
+from sensorcast.runtime import spread
 from sensorcast.sources.schemas import API_RESPONSES
 
 
-def _write_text(rows: DataFrame, folder: str) -> None:
-    """Write the last column as lines, in folders named by the others. Spark splits a large folder over tasks."""
-    *keys, _ = rows.columns
-    rows.hint("rebalance", *keys).write.partitionBy(keys).mode("append").text(folder)
-
-
 def write_log_folder(lines: DataFrame, folder: str) -> None:
-    """Write each log as a folder of parts inside its city's folder. The order of its lines is not kept."""
-    _write_text(lines.select("city", "file_name", "line"), folder)
+    """Write each log as a folder of parts in its city's folder. Spark splits a long one over tasks, in any order."""
+    log = ["city", "file_name"]
+    lines.select(*log, "line").hint("rebalance", *log).write.partitionBy(log).mode("append").text(folder)
 
 
 def write_gap_folder(deliveries: DataFrame, folder: str) -> None:
     """Write each gap-fill delivery, followed by a line break, into a numbered folder of its own."""
-    _write_text(deliveries.select("city", "file_id", "csv_text"), folder)
+    delivery = ["city", "file_id"]
+    spread(deliveries.select(*delivery, "csv_text"), delivery).write.partitionBy(delivery).mode("append").text(folder)
 
 
 def write_responses(responses: DataFrame, folder: str) -> None:

@@ -234,6 +234,9 @@ class Warehouse:
     ):
         self.spark, self.root, self.model = spark, str(root).rstrip("/"), model
         self._borrowed = {table.layout: table for table in borrowed}
+        self._definitions = f"{self.root}/_model_definitions/{model.name}"
+        if not model.is_default and (other := set(files.names_in(spark, self._definitions)) - {model.definition}):
+            raise ValueError(f"{model.name} is a model of {other.pop()}, not of {model.definition}.")
         self.readings = self.table(schemas.SENSOR_DATA)
         self.forecasts = self.table(schemas.DAILY_FORECASTS)
         self.quarantine = self.table(schemas.QUARANTINE)
@@ -245,6 +248,11 @@ class Warehouse:
     def for_model(self, model: Model) -> "Warehouse":
         return Warehouse(self.spark, self.root, list(self._borrowed.values()), model)
 
+    def claim_model_name(self) -> None:
+        """Tie the model's name to its keys and value, so that no later job feeds it other series."""
+        if not self.model.is_default:
+            files.make_folder(self.spark, f"{self._definitions}/{self.model.definition}")
+
     def table(self, layout: Layout) -> StoredTable:
         path = f"{self.root}/{layout.name}"
         if layout in schemas.PER_MODEL and not self.model.is_default:

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorcast.runtime import is_local, use_streaming_defaults
 from sensorcast.sources.warehouse import StoredTable
 
 # A stream folds its upserts into one version of the table once there are this many.
@@ -29,6 +30,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def start(
     stream: DataFrame, handle: Handler, checkpoint: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
+    if not is_local(stream.sparkSession):
+        use_streaming_defaults(stream.sparkSession)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", str(checkpoint)).trigger(**trigger)
     return writer.foreachBatch(handle).start()

@@ -179,6 +179,8 @@ def test_named_models_share_the_registry_and_resume_after_a_stop(warehouse):
     assert len(set(tuples(warehouse.of_all_models(schemas.TRACKING_RUNS), "run_id"))) == 6
     assert warehouse.for_model(models[0]).forecasts.read().count() == 3
     assert tuples(warehouse.versions.read()) == given and warehouse.runs.read().isEmpty()
+    with pytest.raises(ValueError, match="not of humidity-per-city"):
+        warehouse.for_model(settings.Model("pooled", value="humidity"))
 
 
 def test_stored_fits_can_forecast_later(warehouse):

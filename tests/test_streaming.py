@@ -82,6 +82,21 @@ def test_a_late_reading_clears_an_alert(spark, warehouse, arrive, tmp_path):
         assert tuples(table.read(), "actual", "abs_error", "alert") == [expected]
 
 
+def test_a_correction_in_the_warehouse_clears_an_alert(spark, warehouse, arrive, tmp_path):
+    table, stored = warehouse.table(schemas.FORECAST_ERRORS), warehouse.readings
+    served = frame(spark, [(n, "A", day(n), 24, "x", at(0)) for n in (1, 2)], schemas.DAILY_FORECASTS)
+
+    def alerts():
+        readings = feeds.follow_arrivals(stored, with_upserts=True)
+        daily.track_forecast_errors(readings, served, table, f"{tmp_path}/progress", stored=stored).awaitTermination()
+        return tuples(table.read(), "day", "alert")
+
+    arrive(reading("A", at(1), 297), reading("A", at(2), 297))
+    assert alerts() == [(day(1), True), (day(2), True)]
+    stored.upsert(frame(spark, [reading("A", at(1), 24), reading("A", at(2), None)], schemas.SENSOR_DATA))
+    assert alerts() == [(day(1), False), (day(2), None)]
+
+
 def test_an_instant_spread_over_files_counts_once_in_its_day(spark, warehouse, tmp_path, monkeypatch):
     table = warehouse.table(schemas.LOG_DAYS)
 

@@ -1,11 +1,14 @@
 """Publish the small tables that a dashboard reads, so that it never waits for the warehouse or a model."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 from sensorcast.operators import serving
+from sensorcast.operators.readings import KEY
 from sensorcast.plans.results import JobResult, finish
-from sensorcast.runtime import side_by_side
-from sensorcast.sources import schemas
+from sensorcast.runtime import materialize, side_by_side
+from sensorcast.sources import files, schemas
 from sensorcast.sources.warehouse import Warehouse
 
 
@@ -30,6 +33,30 @@ def publish(readings: DataFrame, forecasts: DataFrame, warehouse: Warehouse) ->
     return finish("refresh dashboard", headlines, cities_served=headlines)
 
 
+def _contenders(stored: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The readings that can be among the newest: those last published, and those in files that came since.
+
+    Late rows and corrections come in new files too. After the table was rewritten, all of ``stored`` contends.
+    """
+    seen = warehouse.table(schemas.DASHBOARD_INPUTS).read()
+    listed = files.listed_inputs(stored)
+    if seen.isEmpty() or not seen.join(listed, "uri", "left_anti").isEmpty():
+        return stored
+    published = warehouse.table(schemas.DASHBOARD_READINGS).read().drop("recency", "in_preview")
+    new_files = [unquote(uri) for (uri,) in listed.join(seen, "uri", "left_anti").collect()]
+    if not new_files:
+        return published
+    arrived = warehouse.spark.read.schema(stored.schema).parquet(*new_files).dropDuplicates(KEY)
+    current = warehouse.readings.matching(keys := materialize(serving.newest_readings(arrived).select(KEY)))
+    return published.join(keys, KEY, "left_anti").unionByName(current.select(published.columns))
+
+
 def refresh(warehouse: Warehouse) -> JobResult:
-    """``publish`` from the warehouse's own readings and forecasts."""
-    return publish(warehouse.readings.read(), warehouse.forecasts.read(), warehouse)
+    """``publish`` from the warehouse's own readings and forecasts. Readings that were ranked before are not read.
+
+    The files that were taken in are noted last, so a refresh that was stopped takes them in again.
+    """
+    stored = warehouse.readings.read()
+    result = publish(_contenders(stored, warehouse), warehouse.forecasts.read(), warehouse)
+    warehouse.table(schemas.DASHBOARD_INPUTS).replace(files.listed_inputs(stored).coalesce(1))
+    return result

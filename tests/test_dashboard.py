@@ -2,9 +2,13 @@
 
 import math
 
+import pytest
+
+from sensorcast.operators.serving import newest_readings
 from sensorcast.plans import dashboard
 from sensorcast.queries import serving, serving_sql
 from sensorcast.sources import schemas
+from sensorcast.sources.warehouse import Warehouse
 from tests.support import at, day, duckdb_rows, frame, reading, records, tuples
 
 
@@ -38,3 +42,32 @@ def test_a_refresh_replaces_what_was_published(spark, warehouse):
         assert tuples(warehouse.table(schemas.DASHBOARD_FORECASTS).read(), "id") == [(i,) for i in ids]
     for layout, n_rows in ((schemas.DASHBOARD_READINGS, 90), (schemas.DASHBOARD_PREVIEW, 10)):
         assert tuples(warehouse.table(layout).read(), "temperature") == [(n,) for n in range(100 - n_rows, 100)]
+
+
+def test_a_refresh_merges_new_late_and_corrected_readings_without_the_old_months(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sensorcast.sources.warehouse.SMALL_TABLE_BYTES", 0)
+    warehouse = Warehouse(spark, tmp_path / "the warehouse")
+    table, ranked, publish = warehouse.readings, [], dashboard.publish
+    monkeypatch.setattr(dashboard, "publish", lambda rows, *rest: ranked.append(rows) or publish(rows, *rest))
+
+    def readings(*rows):
+        return frame(spark, rows, schemas.SENSOR_DATA)
+
+    def assert_refresh_equals_a_full_ranking():
+        dashboard.refresh(warehouse)
+        assert tuples(warehouse.table(schemas.DASHBOARD_READINGS).read()) == tuples(newest_readings(table.read()))
+
+    table.append(readings(reading("Ended", at(1), 5), *(reading("A", at(70, 2 * n), n) for n in range(100))))
+    dashboard.refresh(warehouse)
+    table.append(readings(reading("A", at(80), -1), reading("A", at(70, 101), -2), reading("New", at(71), -3)))
+    for value in (-4, -5):
+        table.upsert(readings(*(reading("A", at(70, 2 * n), value) for n in range(40, 100))))
+    with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
+        stop.setattr(dashboard, "finish", lambda *_, **__: 1 / 0)
+        dashboard.refresh(warehouse)
+    assert_refresh_equals_a_full_ranking()
+    assert not any("month=2024-03" in uri for uri in ranked[-1].inputFiles())
+    assert_refresh_equals_a_full_ranking()
+    assert not any("/sensor_data/" in uri for uri in ranked[-1].inputFiles())
+    table.replace(table.read().where("city != 'Ended'"))
+    assert_refresh_equals_a_full_ranking()

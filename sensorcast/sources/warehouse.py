@@ -40,6 +40,11 @@ _UNTIL, _UNDATED = "until-", "none"
 
 _MAX_SUMMARY_FILES = 64
 
+# Marks an upsert that repeats the newest rows of all earlier ones, which need not be read any more.
+_MERGED = "_merged"
+# A table is worth rewriting once its upserts take this share of the bytes of its other rows.
+_REWRITE_SHARE = 0.1
+
 
 def _in_reach(partition: str, first_day: date | None, last_day: date | None) -> bool:
     label = partition.partition("=")[2]
@@ -69,12 +74,11 @@ class StoredTable:
         """The table's rows, or those not outside a span of days. Months out of reach are not even listed."""
         key, columns, folder = list(self.layout.key), self.layout.columns, self.folder
         rows = self._scan(self._parts(folder, first_day, last_day), first_day, last_day).select(columns)
-        revisions = list(self._complete_in(f"{folder}/_changes"))
+        revisions = list(self._revisions(folder))
         if not revisions:
             return rows
         changes = self._scan(revisions, first_day, last_day)
-        newest = changes.groupBy(key).agg(F.max_by(F.struct(*columns), _REVISION).alias("row")).select("row.*")
-        return newest.unionByName(rows.join(changes, key, "left_anti"))
+        return self._newest(changes).unionByName(rows.join(changes, key, "left_anti"))
 
     def matching(self, batch: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The stored rows that agree with a row of ``batch`` on the key, or on the columns ``on``.
@@ -130,11 +134,38 @@ class StoredTable:
         parent = f"{self.path}/_versions"
         self._write_months(rows, f"{parent}/{self._next_number(parent):09d}", _REWRITTEN_MONTH)
 
-    def compact(self, min_upserts: int = 1) -> None:
-        """Fold the upserts into a new version once there are ``min_upserts`` of them, to keep reads cheap."""
-        if len(files.names_in(self.spark, f"{self.folder}/_changes")) >= min_upserts:
+    def compact(self) -> None:
+        """Fold the upserts, if there are any, into a new version."""
+        if files.names_in(self.spark, f"{self.folder}/_changes"):
             self.replace(self.read())
 
+    def merge_upserts(self, min_upserts: int) -> None:
+        """Keep reads cheap: once there are ``min_upserts``, make one of them, which rewrites only the changed rows.
+
+        The whole table is compacted only when the upserts have grown to a sizeable share of it.
+        """
+        folder = self.folder
+        revisions = list(self._revisions(folder))
+        if len(revisions) < min_upserts:
+            return
+        parts = [f"{folder}/{name}" for name in files.names_in(self.spark, folder) if not name.startswith("_")]
+        changed, others = (sum(files.size_of(self.spark, path) for path in paths) for paths in (revisions, parts))
+        if changed >= _REWRITE_SHARE * others:
+            return self.compact()
+        self.upsert(self._newest(self._scan(revisions)))
+        files.make_folder(self.spark, f"{next(self._revisions(folder))}/{_MERGED}")
+
+    def _revisions(self, folder: str) -> Iterator[str]:
+        """The upserts that a read needs, newest first."""
+        for revision in self._complete_in(f"{folder}/_changes"):
+            yield revision
+            if files.exists(self.spark, f"{revision}/{_MERGED}"):
+                return
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self.layout.columns), _REVISION)
+        return changes.groupBy(*self.layout.key).agg(newest.alias("row")).select("row.*")
+
     def _parts(self, folder: str, first_day: date | None = None, last_day: date | None = None) -> list[str]:
         """The paths to scan for a span of days: the months in reach, and files that SQL users put beside them."""
         if self.read_only or self.layout.time is None:

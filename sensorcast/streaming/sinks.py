@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorcast.runtime import is_local, use_streaming_defaults
 from sensorcast.sources.warehouse import StoredTable
 
-# A stream folds its upserts into one version of the table once there are this many.
+# A stream merges its upserts once there are this many.
 COMPACT_AFTER = 32
 
 Handler = Callable[[DataFrame, int], None]
@@ -52,7 +52,7 @@ def for_each_batch(
 
 def keep_current(table: StoredTable, rows: DataFrame) -> None:
     table.upsert(rows)
-    table.compact(COMPACT_AFTER)
+    table.merge_upserts(COMPACT_AFTER)
 
 
 def upsert_into(updates: DataFrame, table: StoredTable, checkpoint: str, every: str | None) -> StreamingQuery:

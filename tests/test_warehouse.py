@@ -8,7 +8,7 @@ import pytest
 from sensorcast import runtime
 from sensorcast.plans import loading, setup
 from sensorcast.sources import warehouse as storage
-from sensorcast.sources.schemas import DAILY_FORECASTS, QUARANTINE, SENSOR_DATA
+from sensorcast.sources.schemas import DAILY_FORECASTS, DAILY_MEANS, QUARANTINE, SENSOR_DATA
 from sensorcast.sources.snapshot import open_table
 from tests.support import at, day, frame, reading, tuples
 
@@ -43,6 +43,25 @@ def test_upserts_survive_compaction_and_no_file_is_ever_removed(spark, warehouse
     assert stored_files < set(Path(table.path).rglob("*.parquet"))
 
 
+def test_upserts_are_merged_without_rewriting_the_table_until_they_are_a_large_share_of_it(spark, warehouse):
+    def means(n_cities: int, temperature: str):
+        columns = ["md5(string(id)) AS city", "date'2024-03-01' AS day", "1 AS n_readings", "NULL AS last_ts"]
+        return spark.range(n_cities, numPartitions=1).selectExpr(*columns, f"{temperature} AS temperature")
+
+    table = warehouse.table(DAILY_MEANS)
+    table.append(means(20_000, "id"))
+    for n_cities in (5, 4, 3, 2, 1):
+        table.upsert(means(n_cities, f"-{n_cities}"))
+        table.merge_upserts(3)
+    assert table.folder == table.path
+    assert len({Path(uri).parent for uri in table.read().inputFiles() if "/_changes/" in uri}) == 1
+    assert tuples(table.read().where("temperature <= 0"), "temperature") == [(-5,), (-4,), (-3,), (-2,), (-1,)]
+    table.upsert(means(10_000, "-9"))
+    table.merge_upserts(2)
+    assert table.folder != table.path
+    assert tuples(table.read().selectExpr("count(*)", "count_if(temperature = -9)")) == [(20_000, 10_000)]
+
+
 @pytest.mark.parametrize("kind", ["_changes", "_versions"])
 def test_a_half_written_upsert_or_replacement_is_invisible(spark, warehouse, kind):
     table = warehouse.readings

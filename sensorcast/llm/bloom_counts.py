@@ -17,6 +17,9 @@ _BITS_PER_ENTRY = 12
 _BITS_PER_PROBE = 5
 _LEVEL_FACTORS = mix(np.arange(64, dtype=np.uint64) + GOLDEN) | 1
 
+# The count that each level stands for: the middle of those that share it, and 0 for an absent n-gram.
+LEVEL_COUNTS = np.array([0, *((2 ** (level - 1) + 2**level - 1) / 2 for level in range(1, 64))])
+
 
 def shard_offsets(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shards that sorted keys fall into by their upper half, and the offsets at which each one's keys begin."""
@@ -47,17 +50,22 @@ def build_filter(fingerprints: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return cells
 
 
-def probe_filter(cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    """Each fingerprint's count, as the middle of the counts that share its level; 0 if it is absent."""
+def probe_levels(cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    """For each fingerprint, one byte with the number of levels in a row at which the filter holds it."""
     hashes, masks = _entries(fingerprints)
-    counts, present = np.zeros(len(fingerprints)), np.arange(len(fingerprints))
+    levels, present = np.zeros(len(fingerprints), np.uint8), np.arange(len(fingerprints))
     for level in range(1, len(_LEVEL_FACTORS)):
         (found,) = (cells[_cells(hashes, level, len(cells))] & masks == masks).nonzero()
         if not found.size:
             break
         hashes, masks, present = hashes[found], masks[found], present[found]
-        counts[present] = (2 ** (level - 1) + 2**level - 1) / 2
-    return counts
+        levels[present] = level
+    return levels
+
+
+def probe_filter(cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    """Each fingerprint's count, as the middle of the counts that share its level; 0 if it is absent."""
+    return LEVEL_COUNTS[probe_levels(cells, fingerprints)]
 
 
 class Shard(NamedTuple):
@@ -72,11 +80,18 @@ class Shard(NamedTuple):
         narrow = word_counts.astype(np.min_scalar_type(word_counts.max(initial=0)))
         return cls(words.tobytes(), narrow.tobytes(), cells.tobytes())
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        words, cells = np.frombuffer(self.words, np.uint64), np.frombuffer(self.cells, np.uint64)
+    def exact_counts(self, wanted: np.ndarray) -> np.ndarray:
+        words = np.frombuffer(self.words, np.uint64)
         word_counts = np.frombuffer(self.word_counts, f"u{len(self.word_counts) // len(words) if len(words) else 1}")
+        counts, (found, places) = np.zeros(len(wanted), np.uint64), find(words, wanted)
+        counts[found] = word_counts[places]
+        return counts
+
+    def levels(self, fingerprints: np.ndarray) -> np.ndarray:
+        return probe_levels(np.frombuffer(self.cells, np.uint64), fingerprints)
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
         counts, is_word = np.zeros(len(keys)), keys & MAX_ORDER == 1
-        found, places = find(words, keys[is_word])
-        counts[np.flatnonzero(is_word)[found]] = word_counts[places]
-        counts[~is_word] = probe_filter(cells, keys[~is_word].astype(np.uint32))
+        counts[is_word] = self.exact_counts(keys[is_word])
+        counts[~is_word] = probe_filter(np.frombuffer(self.cells, np.uint64), keys[~is_word].astype(np.uint32))
         return counts

@@ -7,6 +7,7 @@ Otherwise the n-grams of the texts travel to the shards, which gives the same sc
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorcast.llm.arrays import GOLDEN, expand, mix, offsets_of, run_offsets, sums
-from sensorcast.llm.bloom_counts import MAX_ORDER, Shard, build_filter, shard_offsets
+from sensorcast.llm.bloom_counts import LEVEL_COUNTS, MAX_ORDER, Shard, build_filter, shard_offsets
 from sensorcast.llm.frames import by_bytes, map_texts, whole_text
 from sensorcast.llm.words import spaced_words, utf8_bytes
 from sensorcast.runtime import map_batches, materialize, store
@@ -29,6 +30,8 @@ _BATCH_BYTES_BESIDE_MODEL = 1 << 20
 _FETCH_BYTES = 4 << 20
 _TASKS_PER_PARTITION = 4
 _BOUNDARY = 0
+# Without a broadcast, texts are scored in this many parts, each of which frees its shuffle files for the next.
+_WAVES = 2
 
 # Witten-Bell smoothing needs the number of distinct words after a history, which is taken from its count by
 # Heaps' law: factor * count ** exponent.
@@ -72,6 +75,12 @@ def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(values)])
 
 
+def _from_bytes(binaries: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and offsets that ``_as_bytes`` was given."""
+    data, bounds = utf8_bytes(binaries)
+    return data.copy().view(kind), bounds // np.dtype(kind).itemsize
+
+
 def _text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
 
@@ -169,11 +178,47 @@ def _score_by_broadcast(docs: DataFrame, model: NgramModel, score: Callable) ->
     return scored
 
 
-def _probe_shards(questions: DataFrame, model: NgramModel) -> DataFrame:
-    """The ``counts`` for each row of ``(bundle, shard, keys)``. Rows are sorted in behind their shard and streamed."""
+def _bundles(texts: DataFrame) -> DataFrame:
+    """Each batch of texts as one compressed row. They are stored, so a retried task finds the same ``bundle``."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for batch in by_bytes(batches, _BATCH_BYTES):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+                writer.write_batch(batch)
+            yield [pa.array([sink.getvalue().to_pybytes()])]
+
+    compressed = map_batches(texts, compress, "texts binary")
+    return materialize(compressed.withColumn("bundle", F.monotonically_increasing_id()))
+
+
+def _opened(bundle: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(bundle.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
+def _questions(bundles: DataFrame, order: int, n_shards: int) -> DataFrame:
+    """What each bundle asks of each shard: its distinct words by their keys, and longer n-grams by 32 bits."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            for number, texts in zip(batch["bundle"], batch["texts"]):
+                keys = np.sort(_keys(_opened(texts)["text"], order)[0], axis=None)
+                keys = keys[run_offsets(keys)[:-1]]
+                (shards, offsets), is_word = shard_offsets(keys, n_shards), keys & MAX_ORDER == 1
+                word_offsets = offsets_of(is_word)[offsets]
+                words = _as_bytes(keys[is_word], word_offsets)
+                ngrams = _as_bytes(keys[~is_word].astype(np.uint32), offsets - word_offsets)
+                yield [pa.repeat(number, len(shards)), shards, words, ngrams]
+
+    return map_batches(bundles, ask, "bundle bigint, shard bigint, asked_words binary, asked_ngrams binary")
+
+
+def _answers(questions: DataFrame, model: NgramModel) -> DataFrame:
+    """The word counts and filter levels for each question. Questions are sorted in behind their shard and streamed."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        number, shard = None, None
+        number, shard, empty = None, None, Shard(b"", b"", bytes(8))
         for batch in batches:
             offsets = run_offsets(batch["shard"].to_numpy())
             for start, end in zip(offsets, offsets[1:]):
@@ -181,41 +226,40 @@ def _probe_shards(questions: DataFrame, model: NgramModel) -> DataFrame:
                     number, shard = batch["shard"][start], Shard(*(batch[c][start].as_py() for c in Shard._fields))
                     start += 1
                 if len(asked := batch[start:end]):
-                    data, bounds = utf8_bytes(asked["keys"])
-                    keys = data.copy().view(np.uint64)
-                    counts = shard.counts(keys) if asked["shard"][0] == number else np.zeros(len(keys))
-                    yield [asked["bundle"], asked["shard"], _as_bytes(counts, bounds // keys.itemsize)]
+                    source = shard if asked["shard"][0] == number else empty
+                    words, word_offsets = _from_bytes(asked["asked_words"], np.uint64)
+                    ngrams, ngram_offsets = _from_bytes(asked["asked_ngrams"], np.uint32)
+                    counts = _as_bytes(source.exact_counts(words), word_offsets)
+                    yield [asked["bundle"], asked["shard"], counts, _as_bytes(source.levels(ngrams), ngram_offsets)]
 
     merged = _dealt_evenly(model.shards.unionByName(questions, allowMissingColumns=True), model.n_shards)
     ordered = merged.sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
-    return map_batches(ordered, task, "bundle bigint, shard int, counts binary")
+    return map_batches(ordered, task, "bundle bigint, shard int, word_counts binary, levels binary")
 
 
 def _score_by_shuffle(docs: DataFrame, model: NgramModel, score: Callable) -> DataFrame:
-    """Hash the texts into bundles of bounded size. Each asks the shards once for its distinct n-grams."""
-    order, n_shards = model.order, model.n_shards
+    """Cut the texts into bundles of bounded size. Each asks the shards once for its distinct n-grams."""
     texts = docs.select("doc_id", whole_text())
     schema = StructType([texts.schema[0], *StructType.fromDDL(_SCORE_COLUMNS)])
 
-    def distinct_keys(bundle: pa.Table) -> np.ndarray:
-        keys = np.sort(_keys(bundle["text"].combine_chunks(), order)[0], axis=None)
-        return keys[run_offsets(keys)[:-1]]
+    def conclude(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        in_order = answers.sort_by("shard")
 
-    def ask(bundle: pa.Table) -> pa.Table:
-        shards, offsets = shard_offsets(keys := distinct_keys(bundle), n_shards)
-        number = pa.repeat(bundle["bundle"][0], len(shards))
-        return pa.table({"bundle": number, "shard": shards, "keys": _as_bytes(keys, offsets)})
+        def counts_of(keys: np.ndarray) -> np.ndarray:
+            counts, is_word = np.empty(len(keys)), keys & MAX_ORDER == 1
+            counts[is_word] = _from_bytes(in_order["word_counts"].combine_chunks(), np.uint64)[0]
+            counts[~is_word] = LEVEL_COUNTS[_from_bytes(in_order["levels"].combine_chunks(), np.uint8)[0]]
+            return counts
 
-    def conclude(bundle: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, counts = distinct_keys(bundle), np.frombuffer(b"".join(answers.sort_by("shard")["counts"].to_pylist()))
-        scores = score(bundle["text"].combine_chunks(), lambda wanted: counts[np.searchsorted(keys, wanted)])
-        return pa.table([bundle["doc_id"], *scores], names=schema.names)
-
-    bundle_number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(_text_bytes(texts) / _BATCH_BYTES)))
-    bundles = texts.withColumn("bundle", bundle_number)
-    questions = bundles.groupBy("bundle").applyInArrow(ask, "bundle bigint, shard bigint, keys binary")
-    answers = store(_probe_shards(questions, model)).rows
-    return bundles.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(conclude, schema)
+        batch = _opened(bundle["texts"][0])
+        return pa.table([batch["doc_id"], *score(batch["text"], counts_of)], names=schema.names)
+
+    def score_wave(wave: DataFrame) -> DataFrame:
+        answers = _answers(_questions(wave, model.order, model.n_shards), model)
+        return store(wave.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(conclude, schema)).rows
+
+    bundles, turn = _bundles(texts), F.pmod(F.xxhash64("bundle"), F.lit(_WAVES))
+    return reduce(DataFrame.union, (score_wave(bundles.where(turn == wave)) for wave in range(_WAVES)))
 
 
 def score_documents(

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from sensorcast.llm import language_model
 from sensorcast.llm.bloom_counts import build_filter, probe_filter
 from sensorcast.llm.language_model import _HEAPS_EXPONENT, _HEAPS_FACTOR, score_documents, train_model
 from sensorcast.llm.queries import document_scores, read_table
@@ -77,7 +78,15 @@ def test_odd_rows_score_alike_by_broadcast_and_by_shuffle(spark):
     assert_same_rows(records(score_documents(docs, model, max_broadcast_bytes=0)), rows)
 
 
-def test_no_documents(spark):
+def test_many_bundles_score_as_the_broadcast_does(spark, small_sample_dir, monkeypatch):
+    monkeypatch.setattr(language_model, "_BATCH_BYTES", 10_000)
+    docs = read_table(spark, small_sample_dir, "documents")
+    model = train_model(docs.where("doc_id % 3 != 0"), order=4, text_bytes_per_shard=30_000)
+    assert tuples(score_documents(docs, model, max_broadcast_bytes=0)) == tuples(score_documents(docs, model))
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [-1, 1 << 20])
+def test_no_documents(spark, max_broadcast_bytes):
     model = train_model(documents(spark, []))
-    assert score_documents(documents(spark, []), model).collect() == []
-    assert tuples(score_documents(documents(spark, ["a"]), model)) == [(0, 2, 0, 0.0, 0.0, 1.0)]
+    assert score_documents(documents(spark, []), model, max_broadcast_bytes).collect() == []
+    assert tuples(score_documents(documents(spark, ["a"]), model, max_broadcast_bytes)) == [(0, 2, 0, 0.0, 0.0, 1.0)]

@@ -108,8 +108,9 @@ def load_history(archive: str | DataFrame, table: StoredTable, city: str | None
 
     ``archive`` is the folder of the cities' folders, the plain folder of one ``city``, or the files' lines as a table.
     """
-    lines = archive if isinstance(archive, DataFrame) else feeds.read_log_folder(table.spark, archive, city)
-    digest = materialize(logs.digest(lines))
+    if not isinstance(archive, DataFrame):
+        archive = feeds.read_log_folder(table.spark, archive, city, padded=True)
+    digest = materialize(logs.digest(archive))
     days = materialize(logs.history_rows(digest))
     refused = materialize(table.matching(days).groupBy("city").agg(F.count("*").alias("n_stored_keys")))
     rows = days.join(refused, "city", "left").select(*days.columns, F.col("n_stored_keys").isNull().alias("loaded"))

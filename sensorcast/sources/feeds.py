@@ -26,6 +26,7 @@ _LOG_LINES = "city string, file_name string, line string"
 _GAP_FILES = "file_id bigint, city string, file_name string, csv_text string"
 _ENVELOPE = f"{API_RESPONSES.schema}, unreadable string"
 _ENVELOPE_OPTIONS = {"columnNameOfCorruptRecord": "unreadable"}
+_FILE_URI = "_metadata.file_path"
 
 # How Spark names the folder of an empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -42,14 +43,14 @@ def _value_of(folder: Column, key: str) -> Column:
     return F.when(folder == f"{key}={_NO_VALUE}", "").otherwise(value)
 
 
-def _below(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+def _below(spark: SparkSession, folder: str, uri: str = _FILE_URI) -> Column:
     """The part of a file's URI that follows ``folder``. Spark applies filters on it before it opens the file."""
     prefix = files.uri_path(spark, folder).rstrip("/") + "/"
     return F.substr(uri, F.instr(uri, prefix) + len(prefix))
 
 
-def _log_lines(text: DataFrame, folder: str, city: str | None) -> DataFrame:
-    path, suffix = _below(text.sparkSession, folder), re.escape(LOG_SUFFIX)
+def _log_lines(text: DataFrame, folder: str, city: str | None, uri: str = _FILE_URI) -> DataFrame:
+    path, suffix = _below(text.sparkSession, folder, uri), re.escape(LOG_SUFFIX)
     city_folder = "city=[^/]*/" if city is None else ""
     logs = text.where(path.rlike(rf"^{city_folder}([^/]*{suffix}|file_name=[^/]*{suffix}/[^/]+)$"))
     steps = logs.select(F.split(path, "/").alias("steps"), F.col("value").alias("line"))
@@ -62,11 +63,18 @@ def _log_lines(text: DataFrame, folder: str, city: str | None) -> DataFrame:
     )
 
 
-def read_log_folder(spark: SparkSession, folder: str, city: str | None = None) -> DataFrame:
-    """``city, file_name, line`` of every log file in the cities' folders, or in one ``city``'s plain folder."""
+def read_log_folder(spark: SparkSession, folder: str, city: str | None = None, padded: bool = False) -> DataFrame:
+    """``city, file_name, line`` of every log file in the cities' folders, or in one ``city``'s plain folder.
+
+    ``padded`` adds a blank line to each file, so that a file of zero bytes shows too.
+    """
     if not files.exists(spark, folder):
         return files.no_rows(spark, _LOG_LINES)
-    return _log_lines(spark.read.text(folder, recursiveFileLookup=True), folder, city)
+    scan = spark.read.text(folder, recursiveFileLookup=True)
+    lines = _log_lines(scan, folder, city)
+    if not padded:
+        return lines
+    return lines.union(_log_lines(files.listed_inputs(scan).withColumn("value", F.lit("")), folder, city, "uri"))
 
 
 def read_gap_files(spark: SparkSession, paths: Sequence[str], city: str) -> DataFrame:

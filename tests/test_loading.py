@@ -117,6 +117,16 @@ def test_nested_folders_are_neither_read_nor_fatal(spark, tmp_path):
     assert streamed == [("A", "a.csv", "city=A")]
 
 
+def test_a_log_of_zero_bytes_is_reported_as_corrupt(warehouse, tmp_path):
+    put(tmp_path / "logs/city=São A/empty one.csv", "")
+    put(tmp_path / "logs/city=São A/good é.csv", "1;DHT22;1;0;0;2024-03-01T10:00:00;temperature;20")
+    put(tmp_path / "logs/city=São A/old/empty.csv", "")
+    put(tmp_path / "logs/city=São A/notes.txt", "")
+    result = loading.load_history(f"{tmp_path}/logs", warehouse.readings)
+    assert (result.counts["files_found"], result.counts["rows_loaded"]) == (2, 1)
+    assert tuples(result.reports["corrupt_files"]) == [("São A", "empty one.csv")]
+
+
 def test_an_empty_delivery_in_a_folder_is_reported(warehouse, tmp_path):
     put(tmp_path / "gaps/city=São A/file_id=1/empty one.csv", "")
     put(tmp_path / "gaps/city=São A/file_id=2/gap é.csv", "datetime,temp,humidity\n2024-03-01,20,40")

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sensorcast.llm.arrays import GOLDEN, find, mix
+from sensorcast.llm.arrays import GOLDEN, find, mix, run_offsets
 
 # A key is a 64-bit hash whose lowest bits are replaced by the order of its n-gram.
 MAX_ORDER = 7
@@ -22,9 +22,10 @@ LEVEL_COUNTS = np.array([0, *((2 ** (level - 1) + 2**level - 1) / 2 for level in
 
 
 def shard_offsets(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that sorted keys fall into by their upper half, and the offsets at which each one's keys begin."""
-    shards, starts = np.unique((keys >> 32) * n_shards >> 32, return_index=True)
-    return shards.astype(np.int64), np.append(starts, len(keys))
+    """The shards of one or more keys that are sorted by their upper half, and the offsets at which each begins."""
+    shards = ((keys >> 32) * n_shards >> 32).view(np.int64)
+    offsets = run_offsets(shards)
+    return shards[offsets[:-1]], offsets
 
 
 def _entries(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

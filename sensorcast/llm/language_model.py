@@ -69,6 +69,22 @@ def _keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, offsets_of(sizes)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys to look up, in the order of their shards, and the place among them of each of ``keys``.
+
+    Each key carries its index in its lowest bits through a plain sort, which is much faster than an argsort. If
+    two keys agree in all higher bits, they are at worst looked up more than once.
+    """
+    flat, index_bits = keys.ravel(), keys.size.bit_length()
+    tagged = flat >> index_bits << index_bits | np.arange(keys.size, dtype=np.uint64)
+    tagged.sort()
+    tagged &= (1 << index_bits) - 1
+    ordered, places = flat[tagged.view(np.int64)], np.empty(keys.size, np.uint32)
+    is_new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
+    places[tagged.view(np.int64)] = np.cumsum(is_new, dtype=np.uint32) - 1
+    return ordered[is_new], places.reshape(keys.shape)
+
+
 def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """Sequences of numbers as binary values, which Spark shuffles without looking at their elements."""
     bounds = (offsets * values.itemsize).astype(np.int32)
@@ -97,14 +113,24 @@ def _count_blocks(texts: pa.Array, order: int, n_shards: int) -> list:
     return columns
 
 
-def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _add_up_words(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct, places = np.unique(keys, return_inverse=True)
     return distinct, np.bincount(places, counts, len(distinct)).astype(np.uint64)
 
 
+def _add_up_ngrams(fingerprints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A fingerprint and its count fit into one number, so they are sorted together."""
+    if not len(fingerprints):
+        return fingerprints, counts
+    pairs = np.stack((counts, fingerprints), axis=1).astype("<u4", copy=False)
+    pairs.view("<u8").ravel().sort()
+    starts = run_offsets(pairs[:, 1])[:-1]
+    return pairs[starts, 1], np.add.reduceat(pairs[:, 0], starts, dtype=np.uint64)
+
+
 def _build_shard(blocks: pa.Table, min_count: int) -> pa.Table:
     parts = [np.frombuffer(b"".join(blocks[name].to_pylist()), kind) for name, kind in _BLOCK_COLUMNS.items()]
-    (words, word_counts), (ngrams, counts) = _add_up(*parts[:2]), _add_up(*parts[2:])
+    (words, word_counts), (ngrams, counts) = _add_up_words(*parts[:2]), _add_up_ngrams(*parts[2:])
     kept = (ngrams & MAX_ORDER == 2) | (counts >= min_count)
     shard = Shard.of(words, word_counts, build_filter(ngrams[kept], counts[kept]))
     totals = {"n_tokens": int(word_counts.sum()), "n_words": len(words)}
@@ -144,9 +170,9 @@ def train_model(
 
 
 def _score(texts: pa.Array, counts_of: Callable, order: int, unigram_total: int) -> list:
-    """The score columns. ``counts_of`` gives the model's counts for sorted distinct keys."""
+    """The score columns. ``counts_of`` gives the model's counts for the ``_distinct`` keys."""
     keys, offsets = _keys(texts, order)
-    distinct, places = np.unique(keys, return_inverse=True)
+    distinct, places = _distinct(keys)
     counts, *longer = counts_of(distinct)[places]
     chances = (counts + 1) / unigram_total
     n_known, base_score = sums((counts > 0).astype(np.int64), offsets), sums(np.log10(chances), offsets)
@@ -203,8 +229,7 @@ def _questions(bundles: DataFrame, order: int, n_shards: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for number, texts in zip(batch["bundle"], batch["texts"]):
-                keys = np.sort(_keys(_opened(texts)["text"], order)[0], axis=None)
-                keys = keys[run_offsets(keys)[:-1]]
+                keys, _ = _distinct(_keys(_opened(texts)["text"], order)[0])
                 (shards, offsets), is_word = shard_offsets(keys, n_shards), keys & MAX_ORDER == 1
                 word_offsets = offsets_of(is_word)[offsets]
                 words = _as_bytes(keys[is_word], word_offsets)

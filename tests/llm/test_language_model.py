@@ -30,6 +30,12 @@ def test_filter_gives_counts_within_a_factor_of_two_and_seldom_errs():
     assert np.mean(probe_filter(cells, fingerprints[100_000:]) > 0) < 0.02
 
 
+def test_keys_that_differ_only_in_their_lowest_bits_are_not_mixed_up():
+    keys = np.array([[2**63 + 1, 2**63 + 2, 2**63 + 1], [0, 2**40, 2**40]], np.uint64)
+    distinct, places = language_model._distinct(keys)
+    assert (distinct[places] == keys).all() and (distinct >> 32).tolist() == [0, 2**8, 2**31, 2**31, 2**31]
+
+
 def test_sample_base_scores_are_exact(spark, small_sample_dir):
     texts = tuples(read_table(spark, small_sample_dir, "documents"), "doc_id", "text")
     docs = [(key, zlib.crc32(str(key).encode()) % 7 == 2, [*plain_words(text), None]) for key, text in texts]

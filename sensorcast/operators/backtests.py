@@ -46,7 +46,7 @@ def trial_points(held_out: DataFrame, incumbents: DataFrame, keys: Sequence[str]
 
 def _since_training(models: DataFrame, readings: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
     """The forecasts that frozen models would have made for the days with readings since their training."""
-    issued = rolling.replay(rolling.with_unseen_days(models, readings, keys), steps)
+    issued = rolling.replay(rolling.with_unseen_days(models, readings, keys, salted=True), steps)
     return issued.where(~F.array_contains("filled_days", F.col("day")))
 
 

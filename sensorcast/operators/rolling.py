@@ -21,13 +21,14 @@ Z_95 = 1.96
 
 
 def unseen_days(
-    models: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature"
+    models: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature", salted: bool = False
 ) -> DataFrame:
     """``keys, version_no, day, value, n_readings`` for each day with data after a model's ``last_day``.
 
     Gaps are filled linearly. A gap that follows ``last_day`` leans on that day's readings after midnight,
     or without any on the value that the model remembers. Readings are reduced to days before they meet
-    the models, and those older than every model are dropped at the scan.
+    the models, and those older than every model are dropped at the scan. If a series may have very many
+    models, ``salted`` spreads its days over tasks by their weekday.
     """
     clocks = models.select(*keys, "version_no", "last_day", F.col("last_values")[0].alias("remembered"))
     earliest = clocks.agg(F.min("last_day").cast("timestamp_ntz")).scalar()
@@ -43,9 +44,11 @@ def unseen_days(
     )
     is_new = F.col("day") > F.col("last_day")
     usable = F.when(is_new, F.col("whole_day")).when(F.col("day") == F.col("last_day"), F.col("rest_of_day"))
-    # The weekday salts the join, for a series that has very many versions.
-    salted = clocks.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
-    paired = days.withColumn("weekday", F.weekday("day")).join(salted, [*keys, "weekday"])
+    if salted:
+        by_weekday = clocks.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        paired = days.withColumn("weekday", F.weekday("day")).join(by_weekday, [*keys, "weekday"])
+    else:
+        paired = days.join(clocks, list(keys))
     known = paired.withColumn(value, usable).where(F.col(value).isNotNull())
     anchored = (
         with_previous(known, [*keys, "version_no"], value)
@@ -56,7 +59,7 @@ def unseen_days(
 
 
 def with_unseen_days(
-    models: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature"
+    models: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY, value: str = "temperature", salted: bool = False
 ) -> DataFrame:
     """Add each model's ``new_values``, and the ``filled_days`` among them, which had no readings."""
     model = [*keys, "version_no"]
@@ -64,7 +67,7 @@ def with_unseen_days(
         "new_values": in_day_order(value),
         "filled_days": F.collect_list(F.when(F.col("n_readings") == 0, F.col("day"))),
     }
-    unseen = unseen_days(models, readings, keys, value).groupBy(model)
+    unseen = unseen_days(models, readings, keys, value, salted).groupBy(model)
     packed = models.join(unseen.agg(*(array.alias(name) for name, array in arrays.items())), model, "left")
     return spread(packed, model).withColumns({name: F.coalesce(name, F.array()) for name in arrays})
 

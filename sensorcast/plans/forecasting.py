@@ -25,11 +25,12 @@ def _known_series(warehouse: Warehouse) -> DataFrame:
     return materialize(models.join(newest, "city", "full"))
 
 
-def _with_unseen_days(models: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _with_unseen_days(models: DataFrame, warehouse: Warehouse, salted: bool = False) -> DataFrame:
     """Read only from the oldest ``last_day`` that has anything after it, so a series that has ended costs nothing."""
     behind = models.where(F.col("newest_day") > F.col("last_day"))
     readings = warehouse.readings.read(first_day=behind.agg(F.min("last_day")).first()[0] or date.max)
-    return rolling.with_unseen_days(models, series.named(readings, warehouse.model.keys), value=warehouse.model.value)
+    named = series.named(readings, warehouse.model.keys)
+    return rolling.with_unseen_days(models, named, value=warehouse.model.value, salted=salted)
 
 
 def _caught_up(known: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -91,7 +92,7 @@ def backfill(warehouse: Warehouse, steps: int = HORIZON) -> JobResult:
     run_days = F.collect_list("run_day").alias("run_days"), F.max("run_day").alias("newest_day")
     models = versions.join(missed.where("has_model").groupBy(VERSION).agg(*run_days), VERSION)
     last_second = F.expr("CAST(run_day AS timestamp_ntz) + INTERVAL '23:59:59' HOUR TO SECOND")
-    as_of_run_days = rolling.roll_to_days(_with_unseen_days(materialize(models), warehouse))
+    as_of_run_days = rolling.roll_to_days(_with_unseen_days(materialize(models), warehouse, salted=True))
     batches = _append_batches(as_of_run_days, ["city", "run_day"], last_second, warehouse, steps)
     skipped = missed.where("NOT has_model").drop("has_model")
     return finish("backfill forecasts", batches, {"days_without_model": skipped}, forecasts=batches)

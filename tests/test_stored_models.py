@@ -12,7 +12,7 @@ from sensorcast.sources.schemas import MODEL_VERSIONS, SENSOR_DATA
 from sensorcast.sources.snapshot import read_table
 from tests import brute_force
 from tests.brute_force import Model, finite_readings, new_days, production_models
-from tests.support import assert_rows, at, day, frame, tuples
+from tests.support import assert_rows, assert_same_rows, at, day, frame, records, tuples
 
 
 def caught_up(data_dir):
@@ -52,6 +52,13 @@ def test_gap_after_training_leans_on_that_evening_or_else_on_the_state(spark, ev
     assert tuples(days, "day", "temperature", "n_readings") == [(day(11), filled, 0), (day(12), 30.0, 1)]
 
 
+def test_salting_changes_no_unseen_day(spark, awkward_dir):
+    tables = [read_table(spark, awkward_dir, layout) for layout in (MODEL_VERSIONS, SENSOR_DATA)]
+    plain, salted = (records(rolling.unseen_days(*tables, salted=salted)) for salted in (False, True))
+    assert plain
+    assert_same_rows(salted, plain)
+
+
 def test_rolling_in_portions_equals_rolling_once(spark, awkward_dir):
     def roll(states, values):
         return rolling.roll_forward(states.withColumn("new_values", F.lit(values).cast("array<double>")))

@@ -9,7 +9,7 @@ from sensorcast.operators.readings import KEY
 from sensorcast.plans.results import JobResult, finish
 from sensorcast.runtime import materialize, side_by_side
 from sensorcast.sources import files, schemas
-from sensorcast.sources.warehouse import Warehouse
+from sensorcast.sources.warehouse import StoredTable, Warehouse
 
 
 def publish(readings: DataFrame, forecasts: DataFrame, warehouse: Warehouse) -> JobResult:
@@ -33,12 +33,18 @@ def publish(readings: DataFrame, forecasts: DataFrame, warehouse: Warehouse) ->
     return finish("refresh dashboard", headlines, cities_served=headlines)
 
 
+def _ranked_files(warehouse: Warehouse) -> StoredTable:
+    """The job's progress: the files of readings that its last refresh took in."""
+    layout = schemas.Layout("dashboard_inputs", "uri string", key=("uri",))
+    return StoredTable(warehouse.spark, f"{warehouse.root}/_{layout.name}", layout)
+
+
 def _contenders(stored: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The readings that can be among the newest: those last published, and those in files that came since.
 
     Late rows and corrections come in new files too. After the table was rewritten, all of ``stored`` contends.
     """
-    seen = warehouse.table(schemas.DASHBOARD_INPUTS).read()
+    seen = _ranked_files(warehouse).read()
     listed = files.listed_inputs(stored)
     if seen.isEmpty() or not seen.join(listed, "uri", "left_anti").isEmpty():
         return stored
@@ -58,5 +64,5 @@ def refresh(warehouse: Warehouse) -> JobResult:
     """
     stored = warehouse.readings.read()
     result = publish(_contenders(stored, warehouse), warehouse.forecasts.read(), warehouse)
-    warehouse.table(schemas.DASHBOARD_INPUTS).replace(files.listed_inputs(stored).coalesce(1))
+    _ranked_files(warehouse).replace(files.listed_inputs(stored).coalesce(1))
     return result

@@ -157,7 +157,6 @@ DASHBOARD_HEADLINES = Layout(
     "next_temperature double, next_label string",
     key=("city",),
 )
-DASHBOARD_INPUTS = Layout("dashboard_inputs", "uri string", key=("uri",))
 
 # What the streams keep current.
 CURRENT_READINGS = Layout(

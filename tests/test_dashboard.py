@@ -71,3 +71,7 @@ def test_a_refresh_merges_new_late_and_corrected_readings_without_the_old_months
     assert not any("/sensor_data/" in uri for uri in ranked[-1].inputFiles())
     table.replace(table.read().where("city != 'Ended'"))
     assert_refresh_equals_a_full_ranking()
+
+
+def test_an_empty_warehouse_publishes_nothing(warehouse):
+    assert dashboard.refresh(warehouse).counts == {"cities_served": 0}

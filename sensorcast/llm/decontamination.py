@@ -5,7 +5,8 @@ them. The benchmark is indexed by its seeds, its shortest matchable word sequenc
 bounded size. Documents are never shuffled, and only pairs whose shared seeds could cover enough are tiled.
 """
 
-from collections import defaultdict
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -46,41 +47,47 @@ def _running_hashes(tokens: list, length: int) -> Iterator[tuple[int, int]]:
             yield end - length + 1, value
 
 
-def _longest_matches(item: list, doc: list, search_length: int) -> tuple[int, list[tuple[int, int]]]:
-    """The length and the starts of the longest unmarked matches, if they have ``search_length`` tokens."""
-    starts = defaultdict(list)
-    for start, value in _running_hashes(item, search_length):
-        starts[value].append(start)
-    longest, found = search_length, []
-    for at, value in _running_hashes(doc, search_length) if starts else ():
-        for start in starts.get(value, ()):
-            length, room = longest, min(len(item) - start, len(doc) - at)
-            if room < longest:
+def _shared_windows(item: list, doc: list, length: int) -> list[tuple[int, deque]]:
+    """The item's unmarked windows of ``length`` whose hash the document has: each start, with the starts there.
+
+    Equal windows share one queue of starts, so repetitive texts cost their length and not their pairs of matches.
+    """
+    windows = list(_running_hashes(item, length))
+    places = {value: deque() for _, value in windows}
+    for at, value in _running_hashes(doc, length) if places else ():
+        if value in places:
+            places[value].append(at)
+    return [(start, places[value]) for start, value in windows if places[value]]
+
+
+def _mark_tiles(item: list, doc: list, length: int) -> Iterator[tuple[int, int, int]]:
+    """Mark the matches of ``length``, earliest first. No tile so far is shorter, so none lies inside a window."""
+
+    def is_free(tokens: list, start: int) -> bool:
+        return tokens[start] is not None and tokens[start + length - 1] is not None
+
+    for start, places in _shared_windows(item, doc, length):
+        while places and not is_free(doc, places[0]):
+            places.popleft()
+        for at in places if is_free(item, start) else ():
+            if item[start : start + length] == doc[at : at + length]:
+                item[start : start + length] = doc[at : at + length] = [None] * length
+                yield start, at, length
                 break
-            if (shared := item[start : start + length]) != doc[at : at + length] or None in shared:
-                continue
-            while length < room and item[start + length] is not None and item[start + length] == doc[at + length]:
-                length += 1
-            if length > longest:
-                longest, found = length, []
-            found.append((start, at))
-    return longest, found
 
 
 def greedy_tiles(item: Sequence[int], doc: Sequence[int | None], min_match: int) -> list[tuple[int, int, int]]:
-    """``(item start, document start, length)`` of the tiles: longest first, and of equals the earliest."""
+    """``(item start, document start, length)`` of the tiles: longest first, and of equals the earliest.
+
+    The next length that has a match is found by bisection, with one pass of running hashes for each step.
+    """
     item, doc, tiles = list(item), list(doc), []
-    search_length = max(min_match, len(item) // 2)
-    while True:
-        length, matches = _longest_matches(item, doc, search_length)
-        for start, at in sorted(matches):
-            if None not in item[start : start + length] and None not in doc[at : at + length]:
-                item[start : start + length] = doc[at : at + length] = [None] * length
-                tiles.append((start, at, length))
-        if not matches:
-            if search_length == min_match:
-                return tiles
-            search_length = max(min_match, search_length // 2)
+    length = min(len(item), len(doc))
+    while length >= min_match:
+        tiles += _mark_tiles(item, doc, length)
+        shorter = range(min_match, length)
+        length = min_match - 1 + bisect_left(shorter, True, key=lambda n: not _shared_windows(item, doc, n))
+    return tiles
 
 
 class _Index(NamedTuple):

@@ -25,19 +25,21 @@ _PROBES = ("It's one, two... and e.g. 3.5 of the\nend.\n\n  Next\tline ", " a  b
 class Encoder:
     """A ``tokenizers`` (.json) or ``sentencepiece`` (.model) tokenizer that adds no special tokens.
 
-    Texts are cut into fragments at safe boundaries, which no token spans: for ``sentencepiece`` before a space that
-    ends a word, for ``tokenizers`` also before a line break there and between a letter and a comma or full stop.
-    The library thus never sees a long text, and each distinct fragment is encoded once and remembered. A stretch
-    without a boundary stays whole. So do all texts if the vocabulary or a trial shows that cuts would matter.
+    Texts are cut into fragments at safe boundaries, which no token spans: before a space or line break that ends a
+    word, and for ``tokenizers`` also between a letter and a comma or full stop. The library thus never sees a long
+    text, and each distinct fragment is encoded once and remembered. A stretch without a boundary stays whole. If
+    the vocabulary or a trial shows that these cuts would matter, texts are cut at spaces alone, or else not at all.
     """
 
     def __init__(self, suffix: str, content: bytes):
         self._restores_space = suffix == ".model"
-        self._encode, self._may_cut = (_open_sentencepiece if self._restores_space else _open_tokenizers)(content)
-        self._forget()
-        ids, _ = self.ids(pa.array(_PROBES))
-        if ids.tolist() != sum(self._encode(list(_PROBES)), []):
-            self._may_cut = False
+        self._encode, spanned = (_open_sentencepiece if self._restores_space else _open_tokenizers)(content)
+        expected = sum(self._encode(list(_PROBES)), [])
+        for marks in (" \n" if self._restores_space else " \n,.", " ", ""):
+            self._cut_before = set(marks.encode()) - set(map(ord, spanned))
+            self._forget()
+            if self.ids(pa.array(_PROBES))[0].tolist() == expected:
+                break
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         return self._count(*self._look_up(texts))
@@ -54,21 +56,28 @@ class Encoder:
         self._fragments, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def _boundaries(self, data: np.ndarray) -> np.ndarray:
-        # Multi-byte white space and sentencepiece's own mark for a space begin with C2, or with E1 to E3.
+        # Multi-byte white space and sentencepiece's own mark for a space begin with C2, E1 or E2, or are E3 80 80.
         ends_word = data > 0x20
         ends_word[1:] &= data[:-1] != 0xC2
-        ends_word[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+        ends_word[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3) | (data[:-2] == 0xE3) & (data[2:] != 0x80)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = ends_word[:-1] & is_among(data[1:], b" " if self._restores_space else b" \n")
-        if not self._restores_space:
-            cuts[1:-1] |= is_among(data[:-1], _LETTERS) & is_among(data[1:], b",.")
+        cuts[1:-1] = ends_word[:-1] & is_among(data[1:], bytes(self._cut_before & set(b" \n")))
+        if punctuation := bytes(self._cut_before & set(b",.")):
+            cuts[1:-1] |= is_among(data[:-1], _LETTERS) & is_among(data[1:], punctuation)
         return cuts
 
+    def _encode_fragments(self, fragments: list[str]) -> list[list[int]]:
+        """``sentencepiece`` puts a space before its input, which stands for a fragment's own or is taken off again."""
+        if not self._restores_space:
+            return self._encode(fragments)
+        encoded = self._encode([fragment.removeprefix(" ") for fragment in fragments])
+        return [ids if fragment[0] == " " else ids[1:] for fragment, ids in zip(fragments, encoded)]
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         if self._restores_space:
             texts = pc.utf8_replace_slice(texts, 0, 0, " ")
         data, offsets = utf8_bytes(texts)
-        cuts = self._boundaries(data) & self._may_cut
+        cuts = self._boundaries(data)
         cuts[offsets[1:] - 1] = False
         cuts[offsets] = True
         starts = np.flatnonzero(cuts).astype(np.int32)
@@ -87,23 +96,24 @@ class Encoder:
         places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid().to_numpy(zero_copy_only=False))
         new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._fragments) + np.arange(len(new))
-        plain = pc.utf8_slice_codeunits(new, 1) if self._restores_space else new
         calls = portions(pc.binary_length(new).to_numpy(), _CALL_BYTES)
-        encoded = [pa.array(self._encode(plain[call].to_pylist()), self._ids.type) for call in calls]
+        encoded = [pa.array(self._encode_fragments(new[call].to_pylist()), self._ids.type) for call in calls]
         self._fragments, self._ids = pa.concat_arrays([self._fragments, new]), pa.concat_arrays([self._ids, *encoded])
         return places[coded.indices.to_numpy()], offsets
 
 
-def _open_sentencepiece(content: bytes) -> tuple[Callable, bool]:
+def _open_sentencepiece(content: bytes) -> tuple[Callable, set[str]]:
+    """A batch encoder, and the characters that some token joins to the text before them."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     pieces = model.id_to_piece(list(range(len(model))))
-    spans_words = any("▁" in piece.lstrip("▁") for piece in pieces)
-    return lambda texts: model.encode(texts, num_threads=1), not spans_words
+    spanned = {char for piece in pieces if piece.strip("▁") for char in piece[1:].replace("▁", " ")}
+    return lambda texts: model.encode(texts, num_threads=1), spanned
 
 
-def _open_tokenizers(content: bytes) -> tuple[Callable, bool]:
+def _open_tokenizers(content: bytes) -> tuple[Callable, set[str]]:
+    """A batch encoder, and the characters that some added token joins to the text before them."""
     import tokenizers
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -111,12 +121,12 @@ def _open_tokenizers(content: bytes) -> tuple[Callable, bool]:
     model.no_truncation()
     model.no_padding()
     added = model.get_added_tokens_decoder().values()
-    spans_words = any(token.rstrip or set(token.content[1:]) & set(" \n,.") for token in added)
+    spanned = {char for token in added for char in token.content[1:] + " \n" * token.rstrip}
 
     def encode(texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return encode, not spans_words
+    return encode, spanned
 
 
 def share_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:

@@ -14,7 +14,7 @@ span several months share a file under the last of them, in ``month=until-2024-0
 """
 
 import secrets
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 from itertools import accumulate
 
@@ -46,12 +46,18 @@ _MERGED = "_merged"
 _REWRITE_SHARE = 0.1
 
 
-def _in_reach(partition: str, first_day: date | None, last_day: date | None) -> bool:
+def _month_of(time: str) -> Column:
+    return F.date_format(F.to_date(time).cast("timestamp_ntz"), "yyyy-MM")
+
+
+def _in_reach(partition: str, first_day: date | None, last_day: date | None, months: Collection[str] | None) -> bool:
     label = partition.partition("=")[2]
     first, last = (day.isoformat()[:7] for day in (first_day or date.min, last_day or date.max))
     if len(month := label.removeprefix(_UNTIL)) != len(first):
         return True
-    return first <= month and (month <= last or label.startswith(_UNTIL))
+    if label.startswith(_UNTIL):
+        return first <= month
+    return first <= month <= last and (months is None or month in months)
 
 
 class StoredTable:
@@ -72,30 +78,25 @@ class StoredTable:
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The table's rows, or those not outside a span of days. Months out of reach are not even listed."""
-        key, columns, folder = list(self.layout.key), self.layout.columns, self.folder
-        rows = self._scan(self._parts(folder, first_day, last_day), first_day, last_day).select(columns)
-        revisions = list(self._revisions(folder))
-        if not revisions:
-            return rows
-        changes = self._scan(revisions, first_day, last_day)
-        return self._newest(changes).unionByName(rows.join(changes, key, "left_anti"))
+        return self._read(first_day, last_day)
 
     def matching(self, batch: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The stored rows that agree with a row of ``batch`` on the key, or on the columns ``on``.
 
-        ``day`` may stand for the day of the table's time column. Of a large table only the batch's span of days
-        is read, and a batch that is measured to be small is broadcast, so that a small load shuffles no stored row.
+        ``day`` may stand for the day of the table's time column. Of a large table only the batch's months are read,
+        so one late row adds one month. A batch that is measured to be small is broadcast, and shuffles no stored row.
         """
         on, time = list(on or self.layout.key), self.layout.time
         fixed = [*on, time] if self.layout.key_fixes_time and set(self.layout.key) <= set(on) else on
-        probe, span = batch.select(fixed).distinct(), []
+        probe, span, months = batch.select(fixed).distinct(), (None, None), None
         if self._is_large():
             dated = [name for name in (time, "day") if time and name in fixed][:1]
             bounds = [extreme(F.to_date(name)) for name in dated for extreme in (F.min, F.max)]
-            size, *span = probe.agg(byte_size(probe), *bounds).first()
-            span = [day or date.max for day in span]
+            size, *reach = probe.agg(byte_size(probe), *bounds, *map(F.collect_set, map(_month_of, dated))).first()
+            if dated:
+                span, months = [day or date.max for day in reach[:2]], set(reach[2])
             probe = F.broadcast(probe) if fits_broadcast(size) else probe
-        stored = self.read(*span)
+        stored = self._read(*span, months)
         if time and "day" in on:
             stored = stored.withColumn("day", F.to_date(time))
         return stored.join(probe, on, "left_semi").select(self.layout.columns)
@@ -155,6 +156,16 @@ class StoredTable:
         self.upsert(self._newest(self._scan(revisions)))
         files.make_folder(self.spark, f"{next(self._revisions(folder))}/{_MERGED}")
 
+    def _read(self, first_day: date | None, last_day: date | None, months: Collection[str] | None = None) -> DataFrame:
+        """The rows of a span of days. If ``months`` are named, rows of other months may be left out."""
+        key, columns, folder = list(self.layout.key), self.layout.columns, self.folder
+        rows = self._scan(self._parts(folder, first_day, last_day, months), first_day, last_day).select(columns)
+        revisions = list(self._revisions(folder))
+        if not revisions:
+            return rows
+        changes = self._scan(revisions, first_day, last_day)
+        return self._newest(changes).unionByName(rows.join(changes, key, "left_anti"))
+
     def _revisions(self, folder: str) -> Iterator[str]:
         """The upserts that a read needs, newest first."""
         for revision in self._complete_in(f"{folder}/_changes"):
@@ -166,12 +177,18 @@ class StoredTable:
         newest = F.max_by(F.struct(*self.layout.columns), _REVISION)
         return changes.groupBy(*self.layout.key).agg(newest.alias("row")).select("row.*")
 
-    def _parts(self, folder: str, first_day: date | None = None, last_day: date | None = None) -> list[str]:
+    def _parts(
+        self,
+        folder: str,
+        first_day: date | None = None,
+        last_day: date | None = None,
+        months: Collection[str] | None = None,
+    ) -> list[str]:
         """The paths to scan for a span of days: the months in reach, and files that SQL users put beside them."""
         if self.read_only or self.layout.time is None:
             return [folder] if self.read_only or files.exists(self.spark, folder) else []
         visible = (name for name in files.names_in(self.spark, folder) if not name.startswith(("_", ".")))
-        return [f"{folder}/{name}" for name in visible if _in_reach(name, first_day, last_day)]
+        return [f"{folder}/{name}" for name in visible if _in_reach(name, first_day, last_day, months)]
 
     def _is_large(self) -> bool:
         folder = self.folder
@@ -233,7 +250,7 @@ class StoredTable:
         if self.layout.time is None:
             return self._write(self._conformed(rows.repartition(*unit) if unit else rows), folder)
         self._note_last_days(self._conformed(rows))
-        month = F.date_format(F.to_date(self.layout.time).cast("timestamp_ntz"), "yyyy-MM")
+        month = _month_of(self.layout.time)
         if unit:
             first, last = (extreme(month).over(Window.partitionBy(*unit)) for extreme in (F.min, F.max))
             month = F.when(first == last, last).otherwise(F.concat(F.lit(_UNTIL), last))

@@ -1,9 +1,11 @@
 import random
 import re
+import tracemalloc
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sensorcast.llm import decontamination
 from sensorcast.llm.decontamination import benchmark_matches, drop_contaminated, flag_contaminated, greedy_tiles
 from sensorcast.llm.queries import benchmark_leaks, read_table
 from tests.llm.corpus import documents, invented_words, prose
@@ -34,6 +36,14 @@ def test_running_hashes_give_the_greedy_tiles(item, doc, min_match):
     assert greedy_tiles(item, doc, min_match) == longest_first(item, doc, min_match)
 
 
+def test_colliding_hashes_change_no_tile(monkeypatch):
+    monkeypatch.setattr(decontamination, "_MODULUS", 7)
+    rng = random.Random(0)
+    for _ in range(300):
+        item, doc = rng.choices(range(3), k=20), rng.choices([0, 1, 2] * 4 + [None], k=30)
+        assert greedy_tiles(item, doc, 2) == longest_first(item, doc, 2)
+
+
 def test_seeds_lose_no_pair_in_any_block(spark):
     rng = random.Random(0)
     items, docs = ([rng.choices("abcd", k=rng.randint(0, most)) for _ in range(n)] for n, most in ((20, 16), (30, 40)))
@@ -68,3 +78,15 @@ def test_reordered_passages_odd_rows_and_ties(spark):
     assert tuples(drop_contaminated(docs, benchmark)) == [(*row, "item_id", "coverage") for row in texts[2:]]
     assert flag_contaminated(documents(spark, []), benchmark).collect() == []
     assert drop_contaminated(docs, frame(spark, [], ITEMS)).count() == 6
+
+
+def test_repetitive_texts_are_tiled_without_listing_their_pairs_of_matches():
+    item, doc = [0] * 600, ([0] * 10 + [1]) * 600
+    tracemalloc.start()
+    try:
+        tiles = greedy_tiles(item, doc, 4)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert tiles == [(10 * n, 11 * n, 10) for n in range(60)]
+    assert peak_bytes < 200 * (len(item) + len(doc))

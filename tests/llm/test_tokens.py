@@ -56,3 +56,18 @@ def test_odd_rows(spark):
     counted = count_tokens(documents(spark, texts, clashing=["n_tokens"]), file, batch_bytes=1000)
     assert tuples(counted) == [(key, len((text or "").encode()), len(whole(text or ""))) for key, text in texts]
     assert count_tokens(documents(spark, []), file).collect() == []
+
+
+@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_long_text_without_spaces_is_cut_at_its_lines(name):
+    text = "".join(f"第{number}行の天気は晴れです。\n" for number in range(2000))
+    encoder = Encoder(Path(name).suffix, Path(tokenizer(name)).read_bytes())
+    assert max(map(len, encoder._cut(pa.array([text]))[0].to_pylist())) < 20
+    assert encoder.ids(pa.array([text]))[0].tolist() == library_encoder(name)(text)
+
+
+def test_a_tokenizer_whose_tokens_span_line_ends_is_still_cut_at_spaces():
+    model = tokenizers.Tokenizer(tokenizers.models.BPE({"e": 0, " ": 1, ".": 2, "\n": 3, ".\n": 4}, [(".", "\n")]))
+    encoder, texts = Encoder(".json", model.to_str().encode()), pa.array(["e.\ne e"])
+    assert encoder._cut(texts)[0].to_pylist() == ["e.\ne", " e"]
+    assert encoder.ids(texts)[0].tolist() == [0, 4, 0, 1, 0]

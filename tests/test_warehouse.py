@@ -139,6 +139,19 @@ def test_a_span_or_a_probe_scans_only_the_months_in_reach(spark, warehouse, monk
     assert tuples(table.read(day(1), day(2)), "city") == [("A",), ("B",), ("C",)]
 
 
+def test_a_late_row_does_not_make_a_probe_scan_the_months_between(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "SMALL_TABLE_BYTES", 0)
+    table = warehouse.readings
+    table.append(readings(spark, *(reading("A", at(n), n) for n in (1, 40, 70, 100))))
+    batch = readings(spark, reading("A", at(1), 0), reading("A", at(100), 0)).selectExpr("*", "date(ts) AS day")
+    for on in (None, ["city", "day"]):
+        found = table.matching(batch, on)
+        assert months_read(found) == {"month=2024-03", "month=2024-06"}
+        assert tuples(found, "temperature") == [(1,), (100,)]
+    table.upsert(readings(spark, reading("A", at(1), 2), reading("A", at(40), 41)))
+    assert tuples(table.matching(batch), "temperature") == [(2,), (100,)]
+
+
 def test_the_quarantine_is_probed_by_time_of_receipt(spark, warehouse, monkeypatch):
     monkeypatch.setattr(storage, "SMALL_TABLE_BYTES", 0)
     rows = [(str(n), n, "A", n and at(n), None, 500, None, "http_error") for n in (1, 40, None)]

@@ -1,4 +1,4 @@
-"""Bought CSV files that fill holes in the record: ``file_id, city, file_name, csv_text`` in, checked records out."""
+"""Bought CSV files that fill holes in the record: their texts or their lines in, checked records out."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from sensorcast.functions.text import csv_fields, is_blank, parse_number, parse_
 from sensorcast.functions.values import computed_once
 from sensorcast.operators.claims import refused_turns, rival_sets
 from sensorcast.operators.readings import KEY
-from sensorcast.runtime import spread
+from sensorcast.runtime import materialize, spread, store
 
 # A file's id gives its turn among its city's deliveries; other cities may use the same ids.
 DELIVERY = ["file_id", "city"]
@@ -21,15 +21,19 @@ WANTED_COLUMNS = ("datetime", "temp", "humidity")
 FLAWS = ("missing_file", "missing_column", "bad_time", "bad_number")
 
 
+def _positions(header: Column) -> Column:
+    """Where a header line has each of the wanted columns, -1 if nowhere."""
+    names = F.transform(csv_fields(header), unquote)
+    return F.array(*(F.zeroifnull(F.array_position(names, name)).cast("int") - 1 for name in WANTED_COLUMNS))
+
+
 def _record_lines(files: DataFrame) -> DataFrame:
-    """Each ``line`` after the header, with the ``positions`` of the wanted columns in that header, -1 if absent."""
+    """Each ``line`` after the header, with the ``positions`` of the wanted columns in that header."""
     text = F.regexp_replace("csv_text", "^\N{BYTE ORDER MARK}", "")
-    positions = (F.zeroifnull(F.array_position("header", name)).cast("int") - 1 for name in WANTED_COLUMNS)
     records = F.posexplode_outer(drop(F.col("lines"), 1)).alias("record_no", "line")
     return (
         files.withColumn("lines", F.filter(F.split(text, "[\r\n]+"), lambda line: ~is_blank(line)))
-        .withColumn("header", F.transform(csv_fields(F.get("lines", 0)), unquote))
-        .withColumns({"absent": F.col("csv_text").isNull(), "positions": F.array(*positions)})
+        .withColumns({"absent": F.col("csv_text").isNull(), "positions": _positions(F.get("lines", 0))})
         .select(*FILE, "absent", "positions", records)
     )
 
@@ -37,9 +41,34 @@ def _record_lines(files: DataFrame) -> DataFrame:
 def parse_records(files: DataFrame) -> DataFrame:
     """One row per record, with ``record_no, ts, temperature, humidity`` and ``flaw``, an index into ``FLAWS``.
 
-    Each file is read by its own header, and a long one by many tasks. A file without records keeps one row,
-    whose ``record_no`` is null.
+    ``files`` holds ``file_id, city, file_name, csv_text``. Each is read by its own header, and a long one by many
+    tasks. A file without records keeps one row, whose ``record_no`` is null.
     """
+    return _parsed(spread(_record_lines(files), ["file_id", "record_no"]))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """``parse_records`` for files of any length, as ``sources.feeds`` reads them line by line.
+
+    Only the headers are gathered. Here ``record_no`` tells a file's records apart, but does not order them.
+    """
+    lines = materialize(lines)
+    is_filled = ~is_blank(F.col("line"))
+    place = F.when(is_filled, F.struct("block_start", "line_id"))
+    firsts = lines.groupBy(F.struct(*FILE).alias("file")).agg(
+        (F.count("line") == 0).alias("absent"),
+        (F.count_if(is_filled) > 1).alias("has_records"),
+        F.min_by("line", place).alias("header"),
+        F.min_by("line_id", place).alias("header_id"),
+    )
+    headers = store(firsts.withColumn("positions", _positions(F.col("header"))).select("file.*", "*").drop("file"))
+    of_file = headers.lookup.withColumn("file", F.struct(*FILE)).drop(*FILE)
+    headed = lines.where(is_filled).join(of_file, F.struct(*FILE) == F.col("file"))
+    records = headed.where("line_id != header_id").withColumnRenamed("line_id", "record_no")
+    return _parsed(records.unionByName(headers.rows.where("NOT has_records"), allowMissingColumns=True))
+
+
+def _parsed(record_lines: DataFrame) -> DataFrame:
     parsers = {"ts": parse_time, "temperature": parse_number, "humidity": parse_number}
     texts = {f"{name}_text": unquote(F.get("fields", F.col("positions")[i])) for i, name in enumerate(parsers)}
 
@@ -53,8 +82,7 @@ def parse_records(files: DataFrame) -> DataFrame:
         .when(is_garbled("temperature") | is_garbled("humidity"), FLAWS.index("bad_number"))
     )
     return (
-        spread(_record_lines(files), ["file_id", "record_no"])
-        .withColumn("fields", csv_fields("line"))
+        record_lines.withColumn("fields", csv_fields("line"))
         .withColumns(texts)
         .select("*", computed_once(**{name: parse(f"{name}_text") for name, parse in parsers.items()}))
         .select(*FILE, "record_no", *parsers, flaw.alias("flaw"))

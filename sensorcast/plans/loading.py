@@ -127,9 +127,10 @@ def load_gap_fill(
 
     ``deliveries`` is the folder of all cities' deliveries, the paths of one ``city``'s files, or the files as a table.
     """
-    if not isinstance(deliveries, DataFrame):
-        deliveries = feeds.read_deliveries(table.spark, deliveries, city)
-    records = materialize(gap_files.parse_records(deliveries))
+    if isinstance(deliveries, DataFrame):
+        records = materialize(gap_files.parse_records(deliveries))
+    else:
+        records = materialize(gap_files.parse_lines(feeds.read_deliveries(table.spark, deliveries, city)))
     verdicts = materialize(gap_files.audit(records, table.matching(records)))
     sound_files = verdicts.where(F.col("verdict") == "ok")
     sound = records.where(F.col("ts").isNotNull()).join(sound_files, DELIVERY, "left_semi")

@@ -11,19 +11,20 @@ as no rows.
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from sensorcast.runtime import store
 from sensorcast.settings import LOG_SUFFIX
 from sensorcast.sources import files
 from sensorcast.sources.schemas import API_RESPONSES, Layout
 from sensorcast.sources.warehouse import StoredTable
 
 _LOG_LINES = "city string, file_name string, line string"
-_GAP_FILES = "file_id bigint, city string, file_name string, csv_text string"
+_GAP_FILE = "file_id bigint, city string, file_name string"
+_GAP_LINES = f"{_GAP_FILE}, block_start bigint, line_id bigint, line string"
 _ENVELOPE = f"{API_RESPONSES.schema}, unreadable string"
 _ENVELOPE_OPTIONS = {"columnNameOfCorruptRecord": "unreadable"}
 _FILE_URI = "_metadata.file_path"
@@ -77,42 +78,61 @@ def read_log_folder(spark: SparkSession, folder: str, city: str | None = None, p
     return lines.union(_log_lines(files.listed_inputs(scan).withColumn("value", F.lit("")), folder, city, "uri"))
 
 
+def _placed_lines(scan: DataFrame) -> DataFrame:
+    """Each ``line`` with the ``uri`` of its file, and its place there: by ``block_start``, then ``line_id``."""
+    return scan.select(
+        F.col(_FILE_URI).alias("uri"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_gap_files(spark: SparkSession, paths: Sequence[str], city: str) -> DataFrame:
-    """``file_id, city, file_name, csv_text`` of one city's files, numbered as given. A missing one has no text."""
+    """The lines of one city's files, numbered as given, in one scan. A missing file has only a null line.
 
-    def delivery(file_id: int, path: str) -> DataFrame:
-        if not files.exists(spark, path):
-            content = spark.range(1).select(F.lit(None).cast("string").alias("csv_text"))
-        elif files.is_folder(spark, path):
+    The columns are those of ``read_gap_folder``.
+    """
+    paths = list(map(str, paths))
+    uris = {path: files.uri(spark, path) for path in paths if files.exists(spark, path)}
+    for path in uris:
+        if files.is_folder(spark, path):
             raise ValueError(f"{path} is a folder; name its files one by one.")
-        else:
-            text_or_empty = F.coalesce(F.first("value"), F.lit("")).alias("csv_text")
-            content = spark.read.text(path, wholetext=True).agg(text_or_empty)
-        labels = {"file_id": F.lit(file_id).cast("bigint"), "city": F.lit(city), "file_name": F.lit(path)}
-        return content.withColumns(labels).select(*labels, "csv_text")
-
-    deliveries = [delivery(file_id, str(path)) for file_id, path in enumerate(paths, start=1)]
-    return reduce(DataFrame.unionByName, deliveries, files.no_rows(spark, _GAP_FILES))
+    numbered = [(file_id, city, path, uris.get(path)) for file_id, path in enumerate(paths, start=1)]
+    # Hadoop spells a URI without a host both as file:/a and as file:///a.
+    plain_uri = F.regexp_replace("uri", "^([^:/]+):///", "$1:/")
+    named = store(spark.createDataFrame(numbered, f"{_GAP_FILE}, uri string").withColumn("uri", plain_uri))
+    padding = named.rows.withColumn("line", F.when(F.col("uri").isNotNull(), "")).drop("uri")
+    lines = files.no_rows(spark, _GAP_LINES)
+    if distinct_paths := list({uri: path for path, uri in uris.items()}.values()):
+        placed = _placed_lines(spark.read.text(distinct_paths)).withColumn("uri", plain_uri)
+        lines = placed.join(named.lookup, "uri").select(lines.columns)
+    return lines.unionByName(padding, allowMissingColumns=True)
 
 
 def read_gap_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id, city, file_name, csv_text`` of every delivery to every city, also of an empty one."""
+    """``file_id, city, file_name, block_start, line_id, line`` for every delivery to every city.
+
+    A long file is read in blocks by many tasks. A blank line is added to each file, so that an empty one shows too.
+    """
     if not files.exists(spark, folder):
-        return files.no_rows(spark, _GAP_FILES)
-
-    def deliveries(rows: DataFrame, path: Column, *content: Column) -> DataFrame:
-        city, file_id, name = (F.get(F.split(path, "/"), step) for step in range(3))
-        return rows.where(path.rlike("^city=[^/]*/file_id=-?[0-9]+/[^/]+$")).select(
-            _value_of(file_id, "file_id").try_cast("bigint").alias("file_id"),
-            _value_of(city, "city").alias("city"),
-            _unescaped(name).alias("file_name"),
-            *content,
-        )
-
-    scan = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    listed = deliveries(files.listed_inputs(scan), _below(spark, folder, "uri"))
-    texts = deliveries(scan, _below(spark, folder), F.col("value").alias("csv_text"))
-    return listed.join(texts, listed.columns, "left").fillna({"csv_text": ""})
+        return files.no_rows(spark, _GAP_LINES)
+
+    def is_delivery(uri: str) -> Column:
+        return _below(spark, folder, uri).rlike("^city=[^/]*/file_id=-?[0-9]+/[^/]+$")
+
+    scan = spark.read.text(folder, recursiveFileLookup=True)
+    padding = files.listed_inputs(scan).where(is_delivery("uri")).withColumn("line", F.lit(""))
+    lines = _placed_lines(scan.where(is_delivery(_FILE_URI))).unionByName(padding, allowMissingColumns=True)
+    city, file_id, name = (F.get("steps", step) for step in range(3))
+    return lines.withColumn("steps", F.split(_below(spark, folder, "uri"), "/")).select(
+        _value_of(file_id, "file_id").try_cast("bigint").alias("file_id"),
+        _value_of(city, "city").alias("city"),
+        _unescaped(name).alias("file_name"),
+        "block_start",
+        "line_id",
+        "line",
+    )
 
 
 def read_deliveries(spark: SparkSession, paths: str | Sequence[str], city: str | None = None) -> DataFrame:

@@ -44,6 +44,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, percent-encoded."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def uri_path(spark: SparkSession, path: str) -> str:
     """The absolute path as it appears inside the URI of a file: without a scheme, and percent-encoded."""
     file_system, location = _resolve(spark, path)

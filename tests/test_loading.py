@@ -1,6 +1,7 @@
 """The loading jobs on real files. All logs, CSV texts and responses here, corrupt ones too, are made up."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,10 +87,12 @@ def test_feeds_survive_the_trip_through_files(spark, awkward_dir, tmp_path):
     restore.write_gap_folder(deliveries, f"{tmp_path}/gaps")
     restore.write_responses(landed, f"{tmp_path}/landed")
     logs = lines.where("file_name LIKE '%.csv'").drop("line_no")
-    texts = deliveries.selectExpr("file_id", "city", r"csv_text || '\n' AS csv_text")
-    delivery = "file_id", "city", "csv_text"
+    texts = {(row.file_id, row.city): row.csv_text.removeprefix("\N{BYTE ORDER MARK}") for row in deliveries.collect()}
+    restored = {delivery: [] for delivery in texts}
+    for row in feeds.read_gap_folder(spark, f"{tmp_path}/gaps").dropna().orderBy("block_start", "line_id").collect():
+        restored[row.file_id, row.city].append(row.line)
     assert tuples(feeds.read_log_folder(spark, f"{tmp_path}/my logs")) == tuples(logs)
-    assert tuples(feeds.read_gap_folder(spark, f"{tmp_path}/gaps"), *delivery) == tuples(texts, *delivery)
+    assert restored == {delivery: re.split(r"\r\n|\r|\n", f"{text}\n")[:-1] for delivery, text in texts.items()}
     assert tuples(feeds.read_responses(spark, f"{tmp_path}/landed")) == tuples(landed)
 
 
@@ -155,6 +158,30 @@ def test_gap_files_load_whole_or_are_refused_with_a_reason(warehouse, tmp_path):
     ]
 
 
+def test_files_on_disk_give_the_same_records_as_their_texts(spark, data_dir, tmp_path):
+    deliveries = read_table(spark, data_dir, GAP_FILL_FILES)
+    restore.write_gap_folder(deliveries, f"{tmp_path}/gaps")
+    from_lines = gap_files.parse_lines(feeds.read_gap_folder(spark, f"{tmp_path}/gaps"))
+    compared = "file_id", "city", "ts", "temperature", "humidity", "flaw"
+    assert tuples(from_lines, *compared) == tuples(gap_files.parse_records(deliveries), *compared)
+
+
+def test_long_gap_files_are_read_in_blocks_by_one_scan(spark, tmp_path):
+    body = "".join(f"{n},{at(n).isoformat()},50\r\n" for n in range(1, 301))
+    text = "\N{BYTE ORDER MARK}" + "\r\n" * 900 + "temp,datetime,humidity\r\n" + body
+    long, short = put(tmp_path / "long é 1%.csv", text), put(tmp_path / "short.csv", "datetime,temp,humidity")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    try:
+        lines = feeds.read_gap_files(spark, [long, short, long], "A")
+        assert lines._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+        assert lines.select("block_start").distinct().count() > 8
+        parsed = tuples(gap_files.parse_lines(lines), "file_id", "ts", "temperature", "flaw")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    first, third = ([(file_id, at(n), n, None) for n in range(1, 301)] for file_id in (1, 3))
+    assert parsed == [*first, (2, None, None, None), *third]
+
+
 def test_cities_may_number_their_deliveries_alike(spark, warehouse, tmp_path):
     deliveries = {("A", 1): "2024-03-01", ("A", 2): "2024-03-01", ("B", 1): "2024-03-01\nsoon", ("B", 2): "2024-03-01"}
     for (city, file_id), body in deliveries.items():

@@ -9,10 +9,12 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +25,10 @@ from sensorcast.runtime import MAX_BROADCAST_BYTES, map_batches
 
 UNDETERMINED = "und"
 
-# A batch's matrix of counts has a row for each text and a column for each distinct n-gram; these bound both.
-_BATCH_BYTES = 256 << 10
-_ROW_BYTES = 2 << 10
-_LETTERS_AT_ONCE = 256 << 10
+# Each distinct n-gram is bound once for all texts of a batch. A text also counts for the profile that it gets.
+_BATCH_BYTES = 1 << 20
+_ROW_BYTES = 1 << 10
+_LETTERS_AT_ONCE = 1 << 20
 _NGRAMS_AT_ONCE = 256
 
 _CODE_POINTS = 0x110000
@@ -34,7 +36,7 @@ _SIGNS_OF_BYTE = 1 - 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None],
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-case code points of all texts, with one 0 around each word, and the row that each comes from."""
+    """The lower-case code points of all texts, with one 0 around each word, and the offsets of the texts."""
     padded = [f" {text} " for text in texts.to_pylist()]
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.int32)
     offsets = offsets_of(np.array([len(text) for text in padded]))
@@ -42,11 +44,40 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for code in np.flatnonzero(np.bincount(codes)):
         if unicodedata.category(chr(code))[0] in "LM":
             folding[code] = ord(chr(code).lower()[0])
-    letters = folding[codes]
+    letters = folding.take(codes)
     kept = letters != 0
     kept[1:] |= letters[:-1] != 0
     kept[offsets[:-1]] = True
-    return letters[kept], np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))[kept]
+    return letters[kept], offsets - np.searchsorted(np.flatnonzero(~kept), offsets)
+
+
+def _distinct_ngrams(letters: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams as rows of code points, and the number of the one that begins at each place."""
+    ngrams = sliding_window_view(letters, n)
+    keys = ngrams[:, 0].astype(np.int64)
+    for place in range(1, n):
+        keys *= _CODE_POINTS + 1
+        keys += ngrams[:, place]
+    coded = pa.array(keys).dictionary_encode()
+    numbers, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int32)
+    examples[numbers] = np.arange(len(keys), dtype=np.int32)
+    return ngrams[examples], numbers
+
+
+def _bundle(vectors: np.ndarray, numbers: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """For each group, the sum of the vectors whose ``numbers`` it has. Counts are dense for one block at a time."""
+    cells = numbers.astype(np.promote_types(np.uint32, np.min_scalar_type(len(vectors) * n_groups)))
+    cells *= n_groups
+    cells += groups
+    cells, counts = np.unique(cells, return_counts=True)
+    cells, starts = cells.astype(np.int64), np.arange(0, len(vectors) + _NGRAMS_AT_ONCE, _NGRAMS_AT_ONCE)
+    sums = np.zeros((n_groups, 8 * vectors.shape[1]), np.float32)
+    for start, (first, end) in zip(starts, pairwise(np.searchsorted(cells, starts * n_groups))):
+        signs = _SIGNS_OF_BYTE.take(vectors[start : start + _NGRAMS_AT_ONCE], axis=0).reshape(-1, sums.shape[1])
+        block = np.zeros((len(signs), n_groups), np.float32)
+        block.ravel()[cells[first:end] - start * n_groups] = counts[first:end]
+        sums += block.T @ signs
+    return sums
 
 
 @dataclass(frozen=True)
@@ -73,25 +104,14 @@ class Space:
 
     def profiles(self, texts: pa.Array, groups: np.ndarray) -> np.ndarray:
         """One profile for each group of texts, numbered from 0. A distinct n-gram is bound once and weighted."""
-        letters, rows = _letters(texts)
-        profiles = np.zeros((groups.max() + 1, self.dimensions))
-        n_starts = len(letters) - self.ngram + 1
-        for first in range(0, n_starts, _LETTERS_AT_ONCE):
-            end = min(first + _LETTERS_AT_ONCE, n_starts)
-            keys = np.zeros(end - first, np.int64)
-            for place in range(self.ngram):
-                keys = keys * (_CODE_POINTS + 1) + letters[first + place : end + place]
-            coded = pa.array(keys).dictionary_encode()
-            columns, width = coded.indices.to_numpy(), len(coded.dictionary)
-            examples = np.empty(width, np.int64)
-            examples[columns] = np.arange(first, end)
-            vectors = self.bind(letters[examples[:, None] + np.arange(self.ngram)])
-            in_one_text = rows[first:end] == rows[first + self.ngram - 1 : end + self.ngram - 1]
-            cells = (groups[rows[first:end]] * width + columns)[in_one_text]
-            counts = np.bincount(cells, minlength=len(profiles) * width).reshape(-1, width).astype(np.float32)
-            for start in range(0, width, _NGRAMS_AT_ONCE):
-                block = slice(start, start + _NGRAMS_AT_ONCE)
-                profiles += counts[:, block] @ _SIGNS_OF_BYTE.take(vectors[block], axis=0).reshape(-1, self.dimensions)
+        (letters, offsets), n_groups = _letters(texts), int(groups.max()) + 1
+        # An n-gram that runs over the end of its text goes to one more group, which is dropped.
+        owners = np.repeat(groups.astype(np.uint32), np.diff(offsets))
+        owners[np.maximum(offsets[1:, None] - np.arange(1, self.ngram), offsets[:-1, None])] = n_groups
+        profiles = np.zeros((n_groups, self.dimensions))
+        for first in range(0, len(letters) - self.ngram + 1, _LETTERS_AT_ONCE):
+            ngrams, numbers = _distinct_ngrams(letters[first : first + _LETTERS_AT_ONCE + self.ngram - 1], self.ngram)
+            profiles += _bundle(self.bind(ngrams), numbers, owners[first : first + len(numbers)], n_groups + 1)[:-1]
         return profiles
 
 

@@ -1,8 +1,10 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from sensorcast.llm import language_id
 from sensorcast.llm.language_id import Space, identify_languages, keep_identified, learn_prototypes
@@ -30,6 +32,25 @@ def test_profile_is_the_sum_of_bound_letter_vectors(monkeypatch):
     assert np.array_equal(found, [profile(text) for text in texts])
 
 
+@pytest.mark.parametrize("ngram", [1, 2, 3, 5])
+def test_a_group_bundles_its_texts_and_no_ngram_across_them(ngram):
+    space, texts = Space(ngram, dimensions=64), ["", "one text", "a", "", "another one", "?", "last of them"]
+    groups = np.array([0, 1, 0, 2, 1, 0, 0])
+    alone = np.array([space.profiles(pa.array([text]), np.zeros(1, int))[0] for text in texts])
+    assert np.array_equal(space.profiles(pa.array(texts), groups), [alone[groups == n].sum(axis=0) for n in range(3)])
+
+
+def test_a_large_alphabet_needs_no_matrix_of_all_texts_and_ngrams():
+    codes = np.random.default_rng(0).integers(0x4E00, 0x9F00, (1000, 100))
+    texts = pa.array(["".join(map(chr, text)) for text in codes])
+    tracemalloc.start()
+    try:
+        Space(dimensions=64).profiles(texts, np.arange(len(texts)))
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir):
     rows = document_languages(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id").collect()
     held_out = [row.lang_pred == row.lang for row in rows if row.held_out]

@@ -141,8 +141,8 @@ def upsert_observations(folder, table):
 def merge_feeds(folder, table):
     """Load FOLDER/logs, FOLDER/gap_fill and FOLDER/responses, skipping only rows whose key is taken."""
     spark, folders = table.spark, cycle.FeedFolders.under(folder)
-    lines, deliveries = feeds.read_log_folder(spark, folders.logs), feeds.read_gap_folder(spark, folders.gap_fill)
-    return loading.merge_feeds(lines, deliveries, feeds.read_responses(spark, folders.responses), table)
+    lines, landed = feeds.read_log_folder(spark, folders.logs), feeds.read_responses(spark, folders.responses)
+    return loading.merge_feeds(lines, folders.gap_fill, landed, table)
 
 
 @command

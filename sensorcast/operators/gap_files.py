@@ -50,7 +50,7 @@ def parse_records(files: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """``parse_records`` for files of any length, as ``sources.feeds`` reads them line by line.
 
-    Only the headers are gathered. Here ``record_no`` tells a file's records apart, but does not order them.
+    Only the headers are gathered. A file's records are in the order of ``block_start``, then ``record_no``.
     """
     lines = materialize(lines)
     is_filled = ~is_blank(F.col("line"))
@@ -65,10 +65,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     of_file = headers.lookup.withColumn("file", F.struct(*FILE)).drop(*FILE)
     headed = lines.where(is_filled).join(of_file, F.struct(*FILE) == F.col("file"))
     records = headed.where("line_id != header_id").withColumnRenamed("line_id", "record_no")
-    return _parsed(records.unionByName(headers.rows.where("NOT has_records"), allowMissingColumns=True))
+    return _parsed(records.unionByName(headers.rows.where("NOT has_records"), allowMissingColumns=True), "block_start")
 
 
-def _parsed(record_lines: DataFrame) -> DataFrame:
+def _parsed(record_lines: DataFrame, *keep: str) -> DataFrame:
     parsers = {"ts": parse_time, "temperature": parse_number, "humidity": parse_number}
     texts = {f"{name}_text": unquote(F.get("fields", F.col("positions")[i])) for i, name in enumerate(parsers)}
 
@@ -85,7 +85,7 @@ def _parsed(record_lines: DataFrame) -> DataFrame:
         record_lines.withColumn("fields", csv_fields("line"))
         .withColumns(texts)
         .select("*", computed_once(**{name: parse(f"{name}_text") for name, parse in parsers.items()}))
-        .select(*FILE, "record_no", *parsers, flaw.alias("flaw"))
+        .select(*FILE, *keep, "record_no", *parsers, flaw.alias("flaw"))
     )
 
 

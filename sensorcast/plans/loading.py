@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorcast.operators import exports, gap_files, logs, readings, responses, series
@@ -120,6 +120,13 @@ def load_history(archive: str | DataFrame, table: StoredTable, city: str | None
     return finish("load history", rows, left_out, files_found=found, rows_loaded=rows.where("loaded"))
 
 
+def _gap_records(spark: SparkSession, deliveries: str | Sequence[str] | DataFrame, city: str | None) -> DataFrame:
+    """The records of files on disk, or of files in a table, each of which is a single block."""
+    if isinstance(deliveries, DataFrame):
+        return materialize(gap_files.parse_records(deliveries)).withColumn("block_start", F.lit(0).cast("bigint"))
+    return materialize(gap_files.parse_lines(feeds.read_deliveries(spark, deliveries, city)))
+
+
 def load_gap_fill(
     deliveries: str | Sequence[str] | DataFrame, table: StoredTable, city: str | None = None
 ) -> JobResult:
@@ -127,10 +134,7 @@ def load_gap_fill(
 
     ``deliveries`` is the folder of all cities' deliveries, the paths of one ``city``'s files, or the files as a table.
     """
-    if isinstance(deliveries, DataFrame):
-        records = materialize(gap_files.parse_records(deliveries))
-    else:
-        records = materialize(gap_files.parse_lines(feeds.read_deliveries(table.spark, deliveries, city)))
+    records = _gap_records(table.spark, deliveries, city)
     verdicts = materialize(gap_files.audit(records, table.matching(records)))
     sound_files = verdicts.where(F.col("verdict") == "ok")
     sound = records.where(F.col("ts").isNotNull()).join(sound_files, DELIVERY, "left_semi")
@@ -187,15 +191,16 @@ def upsert_responses(landed: DataFrame, table: StoredTable) -> JobResult:
     return finish("upsert observations", changes, rows_inserted=inserted, rows_updated=updated)
 
 
-def merge_feeds(lines: DataFrame, deliveries: DataFrame, landed: DataFrame, table: StoredTable) -> JobResult:
+def merge_feeds(lines: DataFrame, deliveries: str | DataFrame, landed: DataFrame, table: StoredTable) -> JobResult:
     """Load all three feeds row by row: a taken key drops that one row, never its file or city.
 
     The stored row comes first, then the history, gap-fill records by file and place, and responses by id.
+    ``deliveries`` is the folder of all cities' deliveries, or the files as a table.
     """
-    records = gap_files.readable_records(materialize(gap_files.parse_records(deliveries)))
+    records = gap_files.readable_records(_gap_records(table.spark, deliveries, city=None))
     queues = {
         HISTORY_SOURCE: (logs.history_rows(logs.digest(lines)), []),
-        GAP_FILL_SOURCE: (records, ["file_id", "record_no"]),
+        GAP_FILL_SOURCE: (records, ["file_id", "block_start", "record_no"]),
         LIVE_SOURCE: (responses.valid(responses.classify(landed)).distinct(), ["response_id"]),
     }
     placed = (

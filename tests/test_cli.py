@@ -85,6 +85,17 @@ def test_only_a_registered_version_can_be_promoted(spark, warehouse):
     assert [row[1] for row in tuples(warehouse.promotions.read(), "promotion_id", "version_no")] == [2, 1]
 
 
+def test_merging_takes_the_first_record_for_a_key_from_a_file_of_many_blocks(spark, warehouse, tmp_path):
+    body = "".join(f"{day(1 + n % 3)},{n},40\n" for n in range(300))
+    put(tmp_path / "feeds/gap_fill/city=Alder/file_id=1/a.csv", f"datetime,temp,humidity\n{body}")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    try:
+        assert run("merge-feeds", tmp_path / "feeds", warehouse.readings.path) == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [row.temperature for row in warehouse.readings.read().orderBy("ts").collect()] == [0, 1, 2]
+
+
 def test_an_export_is_imported_once(warehouse, tmp_path):
     header = "timestamp,temperature,humidity,pm2_5,pm10,source"
     export = put(tmp_path / "export.csv", f"{header}\n2024-03-01 06:00:00,20,,,,api")

@@ -128,11 +128,10 @@ def _add_up_ngrams(fingerprints: np.ndarray, counts: np.ndarray) -> tuple[np.nda
     return pairs[starts, 1], np.add.reduceat(pairs[:, 0], starts, dtype=np.uint64)
 
 
-def _build_shard(blocks: pa.Table, min_count: int) -> pa.Table:
+def _build_shard(blocks: pa.Table) -> pa.Table:
     parts = [np.frombuffer(b"".join(blocks[name].to_pylist()), kind) for name, kind in _BLOCK_COLUMNS.items()]
     (words, word_counts), (ngrams, counts) = _add_up_words(*parts[:2]), _add_up_ngrams(*parts[2:])
-    kept = (ngrams & MAX_ORDER == 2) | (counts >= min_count)
-    shard = Shard.of(words, word_counts, build_filter(ngrams[kept], counts[kept]))
+    shard = Shard.of(words, word_counts, build_filter(ngrams, counts))
     totals = {"n_tokens": int(word_counts.sum()), "n_words": len(words)}
     return pa.Table.from_pylist([{"shard": blocks["shard"][0].as_py(), **shard._asdict(), **totals}])
 
@@ -143,13 +142,11 @@ def _dealt_evenly(rows: DataFrame, n_shards: int) -> DataFrame:
     return rows.withColumn("shard", F.col("shard").cast("int")).repartitionById(n_tasks, "shard")
 
 
-def train_model(
-    docs: DataFrame, order: int = 3, min_count: int = 2, text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD
-) -> NgramModel:
+def train_model(docs: DataFrame, order: int = 3, text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD) -> NgramModel:
     """Count the n-grams up to ``order`` in the whole ``text`` of every row.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end token; a null text is empty.
-    As is usual for such models, n-grams of three or more words need ``min_count`` occurrences in the whole corpus.
+    Every n-gram enters the model; those seen once lie in the filter's first level.
     Each batch of texts is counted before the shuffle, so a frequent n-gram weighs no more there than a rare one.
     """
     if not 1 <= order <= MAX_ORDER:
@@ -160,11 +157,9 @@ def train_model(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         return (_count_blocks(batch["text"], order, n_shards) for batch in by_bytes(batches, _BATCH_BYTES))
 
-    def build(blocks: pa.Table) -> pa.Table:
-        return _build_shard(blocks, min_count)
-
     blocks = map_batches(texts, count, ", ".join(["shard bigint", *(f"{name} binary" for name in _BLOCK_COLUMNS)]))
-    shards = store(_dealt_evenly(blocks, n_shards).groupBy("shard").applyInArrow(build, _SHARD_SCHEMA), _FETCH_BYTES)
+    by_shard = _dealt_evenly(blocks, n_shards).groupBy("shard")
+    shards = store(by_shard.applyInArrow(_build_shard, _SHARD_SCHEMA), _FETCH_BYTES)
     totals = shards.rows.agg(F.zeroifnull(F.sum("n_tokens")), F.zeroifnull(F.sum("n_words"))).first()
     return NgramModel(shards.rows.select("shard", *Shard._fields), n_shards, order, *totals, shards.n_bytes)
 

@@ -73,6 +73,15 @@ def test_scores_follow_a_model_with_exact_counts_and_prefer_real_word_order(spar
     assert all(rows[n].score > rows[n].base_score + 20 and rows[n].score > rows[n + 10].score + 20 for n in range(10))
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [-1, 1 << 20])
+def test_a_trigram_seen_once_scores_above_an_unseen_one(spark, max_broadcast_bytes):
+    # All four texts consist of equally frequent words and bigrams, so only their trigrams tell them apart.
+    seen, unseen = ["a x b", "c x d"], ["a x d", "c x b"]
+    model = train_model(documents(spark, seen))
+    rows = by_id(score_documents(documents(spark, seen + unseen), model, max_broadcast_bytes))
+    assert min(rows[0].score, rows[1].score) > max(rows[2].score, rows[3].score)
+
+
 def test_odd_rows_score_alike_by_broadcast_and_by_shuffle(spark):
     long = " ".join(chained_texts(4, 2000))
     texts = [(1, None), (2, ""), (None, "A b"), (3, "a b"), (3, "a b"), (4, long), (5, "never seen")]

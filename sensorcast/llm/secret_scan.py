@@ -44,15 +44,19 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+# A string that is random in several classes takes the kind of the first.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
     CharacterClass("entropy_base32", string.ascii_uppercase + string.digits, 20, 3.5),
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
+    CharacterClass("entropy_base36", string.ascii_lowercase + string.digits, 20, 3.5),
+    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.7),
 )
 
 # Strings that look random but are not secret. A string is allowed if one of these is found in it.
 ALLOW_LIST = (
     r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])|[A-Za-z](?![A-Za-z0-9])|[0-9]++(?![A-Za-z])|[+/_-])++$",  # words, paths
+    r"^(?:(?:[A-Z][a-z]?(?=[A-Z][a-z]{3}))?[A-Z]?(?=[a-z]*[aeiouy])[a-z]{2,}+|[/_-])++$",  # names like ReadAsText
     r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
     r"^sha(?:1|256|384|512)-",  # integrity digests
     r"(?i)example|placeholder|changeme|redacted|abcdefgh|01234567|12345678",  # placeholders and alphabets

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -52,6 +53,8 @@ def test_known_forms_match_plain_regular_expressions(spark, tmp_path):
 def test_entropy_finds_unlabelled_keys_and_spares_allowed_strings(spark):
     allowed = [
         "QuickBrownFoxJumpsOverLazyDog",
+        "FlatMapGroupsInPandas",
+        "NoSuchElementException",
         "src/main/java/org/widgets/FuzzyBox",
         "9b1deb4d-3b7d-4bad-9bdd-2b0d7b3dcb6d",
         f"sha512-{RANDOM_KEY}",
@@ -67,6 +70,19 @@ def test_entropy_finds_unlabelled_keys_and_spares_allowed_strings(spark):
     assert by_id(scan_secrets(docs, allow_list=()))[2].spans
 
 
+@pytest.mark.parametrize(
+    "letters",
+    [string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters, string.ascii_letters + "+/", "abcdef"],
+    ids=["lower", "upper", "mixed", "base64", "hex"],
+)
+def test_entropy_finds_random_keys_of_each_alphabet_and_length(spark, letters):
+    rng, lengths, n_keys = random.Random(3), (20, 21, 23, 24, 32, 40), 1000
+    keys = ["".join(rng.choices(letters + string.digits, k=length)) for length in lengths for _ in range(n_keys)]
+    rows = by_id(scan_secrets(documents(spark, [f"use {key} here" for key in keys]), mask="*"))
+    masked = Counter(len(key) for number, key in enumerate(keys) if rows[number].text == "use * here")
+    assert all(masked[length] / n_keys >= (0.95 if length < 24 else 0.98) for length in lengths), masked
+
+
 def test_odd_rows_and_redaction(spark):
     filler = prose(random.Random(2), 200_000)
     texts = [(1, f"{filler} token={'0a' * 12} end"), (2, None), (None, ""), (3, RANDOM_KEY), (3, RANDOM_KEY)]

@@ -8,24 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorcast.llm.decontamination import drop_contaminated
-from sensorcast.llm.language_id import keep_identified, learn_prototypes
+from sensorcast.llm.language_id import keep_identified, learn_alphabet, learn_prototypes
 from sensorcast.llm.line_dedup import drop_repeated_lines
 from sensorcast.llm.minhash import drop_near_duplicates
 from sensorcast.llm.packing import pack_documents
 from sensorcast.llm.queries import PACKING_TOKENIZER, SEQUENCE_TOKENS, read_table, tokenizer_file
 from sensorcast.runtime import scratch_path
 
-# A paragraph in a learned language scores about 0.9, a word or two about 0.1, and an unknown script about 0.
-MIN_LANGUAGE_SCORE = 0.15
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop the texts that resemble none of them.
 
+    A text stays if it scores above chance, or if it is too short for that and written in the learned letters.
     Texts that are null or have no letter go; so do all if no row has a ``lang``. Each row is judged by its text
     alone, also if its id or language is null or its id repeats.
     """
-    return keep_identified(docs, learn_prototypes(docs), MIN_LANGUAGE_SCORE)
+    prototypes = learn_prototypes(docs)
+    return keep_identified(docs, prototypes, prototypes.space.noise_floor, learn_alphabet(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ the profile of all its training text. A text is given the language whose prototy
 
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -31,6 +31,11 @@ _ROW_BYTES = 1 << 10
 _LETTERS_AT_ONCE = 1 << 20
 _NGRAMS_AT_ONCE = 256
 
+# Unrelated profiles have cosines around 0, with a standard deviation of 1 / sqrt(dimensions).
+_NOISE_DEVIATIONS = 4
+# Up to about five words, a text in a learned language may have too few n-grams to rise above that noise.
+_FEW_NGRAMS = 32
+
 _CODE_POINTS = 0x110000
 _SIGNS_OF_BYTE = 1 - 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
 
@@ -92,6 +97,11 @@ class Space:
         if self.ngram < 1 or self.dimensions < 64 or self.dimensions % 64:
             raise ValueError("ngram must be positive, and dimensions a positive multiple of 64.")
 
+    @property
+    def noise_floor(self) -> float:
+        """The cosine that two profiles without a common n-gram hardly ever reach."""
+        return _NOISE_DEVIATIONS / self.dimensions**0.5
+
     def bind(self, ngrams: np.ndarray) -> np.ndarray:
         """The vector of each row of code points, as bytes of sign bits. A product of signs is their exclusive or."""
         alphabet, places = np.unique(ngrams, return_inverse=True)
@@ -167,6 +177,19 @@ def learn_prototypes(labelled: DataFrame, space: Space = Space()) -> Prototypes:
     return Prototypes(space, tuple(learned), labelled.sparkSession.sparkContext.broadcast(matrix))
 
 
+def learn_alphabet(labelled: DataFrame) -> list[int]:
+    """The lower-case code points of the letters in all rows that have a ``lang``, and 0 for the gap between words."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        seen = np.zeros(_CODE_POINTS, bool)
+        for batch in by_bytes(batches, _BATCH_BYTES):
+            seen[_letters(batch["text"])[0]] = True
+        yield [np.flatnonzero(seen)]
+
+    letters = map_batches(labelled.where("lang IS NOT NULL").select(whole_text()), task, "letter bigint")
+    return sorted(letter for (letter,) in letters.distinct().collect())
+
+
 def _predict(docs: DataFrame, prototypes: Prototypes, carry: Column | str) -> DataFrame:
     columns = "lang_pred string, score double"
     return map_texts(docs, prototypes.predict, columns, carry, max_bytes=_BATCH_BYTES, row_bytes=_ROW_BYTES)
@@ -182,7 +205,23 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     return _predict(docs, prototypes, "doc_id")
 
 
-def keep_identified(docs: DataFrame, prototypes: Prototypes, min_score: float) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that are in a learned language by ``min_score`` or more."""
-    judged = _predict(docs, prototypes, F.struct("*").alias("row"))
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+def keep_identified(
+    docs: DataFrame, prototypes: Prototypes, min_score: float, alphabet: Sequence[int] = ()
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are in a learned language by ``min_score`` or more.
+
+    A low score says nothing about a text of a few words, which also stays if ``alphabet`` has all of its letters.
+    """
+
+    def judge(texts: pa.Array) -> list:
+        names, scores = prototypes.predict(texts)
+        kept = scores >= min_score
+        if (doubtful := np.flatnonzero(~kept)).size:
+            letters, offsets = _letters(texts.take(doubtful))
+            is_short = np.diff(offsets) - prototypes.space.ngram + 1 <= _FEW_NGRAMS
+            kept[doubtful] = is_short & np.logical_and.reduceat(np.isin(letters, alphabet), offsets[:-1])
+        return [pc.and_(pa.array(kept), pc.not_equal(names, UNDETERMINED))]
+
+    row = F.struct("*").alias("row")
+    judged = map_texts(docs, judge, "kept boolean", row, max_bytes=_BATCH_BYTES, row_bytes=_ROW_BYTES)
+    return judged.where("kept").select("row.*")

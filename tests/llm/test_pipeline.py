@@ -33,6 +33,17 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path, monkeypatch):
     assert tuples(pieces.where("piece = 0"), "doc_id") == [(1,), (2,), (4,), (10,)]
 
 
+def test_short_texts_of_a_learned_language_stay_and_foreign_ones_go(spark):
+    # All texts are made up for the test, the last of them as gibberish in the learned letters.
+    rng = random.Random(0)
+    learned = [prose(rng, 5000), "A.", "Ol.", *(prose(rng, n_words) for n_words in (1, 2, 3, 5) for _ in range(50))]
+    foreign = ["да", "это совсем другой язык", "另一种语言", prose(rng, 300, "жу ща цы фэ".split())]
+    foreign += [prose(rng, 300, "bd kl mn rk".split())]
+    rows = [(text, "xx") for text in learned] + [(text, None) for text in foreign]
+    kept = corpus_pipeline.identify_language(spark, frame(spark, rows, "text string, lang string"), "")
+    assert sorted(row.text for row in kept.collect()) == sorted(learned)
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_no_documents_give_no_rows(spark, tmp_path, stage):
     folder = snapshot(spark, tmp_path, [], [])

@@ -16,7 +16,10 @@ from sensorcast.llm.words import is_among, runs, utf8_bytes
 
 
 class Rule(NamedTuple):
-    """A known form. The secret is a ``group`` of the pattern, which must mean the same to ``re`` and to RE2."""
+    """A known form, whose pattern must mean the same to ``re`` and to RE2.
+
+    Its span is the whole match. The secret within it, which needs ``min_length`` and is masked, is the ``group``.
+    """
 
     kind: str
     pattern: str
@@ -102,23 +105,27 @@ def _random_strings(data: np.ndarray, offsets: np.ndarray, chars: CharacterClass
         yield row, int(code_points), data[start:end].tobytes().decode()
 
 
-def _known_forms(texts: pa.Array, rule: Rule) -> Iterator[tuple[int, int, int]]:
-    """The row, start and end of each match. RE2 finds the few texts that need a closer look."""
+def _known_forms(texts: pa.Array, rule: Rule) -> Iterator[tuple[int, re.Match]]:
+    """Each match with its row. RE2 finds the few texts that need a closer look."""
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, rule.pattern)).to_pylist():
         for match in re.finditer(rule.pattern, texts[row].as_py(), re.ASCII):
             start, end = match.span(rule.group)
             if end - start >= rule.min_length:
-                yield row, start, end
+                yield row, match
 
 
-def _merge(known: list[tuple], random: list[tuple]) -> list[tuple]:
-    """All spans of known forms and those random ones that lie inside no other span, ordered by start."""
+def _uncovered(known: list[tuple], random: list[tuple]) -> list[tuple]:
+    """The random strings that lie inside no other secret."""
     widest_first = sorted(enumerate(known + random), key=lambda entry: (entry[1][1], -entry[1][2]))
     added, covered_to = [], 0
     for number, span in widest_first:
         if number >= len(known) and span[2] > covered_to:
             added.append(span)
         covered_to = max(covered_to, span[2])
+    return added
+
+
+def _by_start(known: list[tuple], added: list[tuple]) -> list[tuple]:
     return sorted(known + added, key=lambda span: span[1])
 
 
@@ -141,26 +148,29 @@ def scan_secrets(
     """``(doc_id, spans)`` for every row; with a ``mask``, also the ``text`` in which it replaces each secret.
 
     A span is ``(kind, start, end)`` in code points, the end exclusive. Each rule reports its leftmost
-    non-overlapping matches. Entropy adds the strings that neither lie inside another span nor match the allow-list.
+    non-overlapping matches whole, so an assignment's span starts at its label; the mask replaces only its value.
+    Entropy adds the strings that neither lie inside another secret nor match the allow-list.
     Spans are ordered by start, and ties by the order of rules. The scan is linear in the text and shuffles nothing.
     A null or empty text has no spans. Null and repeated ids are passed on, and other columns are ignored.
     """
     allowed = [re.compile(pattern) for pattern in allow_list]
 
     def scan(texts: pa.Array) -> list:
-        known, random = [[] for _ in texts], [[] for _ in texts]
+        matches, secrets, random = ([[] for _ in texts] for _ in range(3))
         for rule in rules:
-            for row, start, end in _known_forms(texts, rule):
-                known[row].append((rule.kind, start, end))
+            for row, match in _known_forms(texts, rule):
+                matches[row].append((rule.kind, *match.span()))
+                secrets[row].append((rule.kind, *match.span(rule.group)))
         data, offsets = utf8_bytes(texts)
         for chars in classes:
             for row, start, found in _random_strings(data, offsets, chars):
                 if not any(pattern.search(found) for pattern in allowed):
                     random[row].append((chars.kind, start, start + len(found)))
-        spans = list(map(_merge, known, random))
+        added = list(map(_uncovered, secrets, random))
+        spans = list(map(_by_start, matches, added))
         if mask is None:
             return [pa.array(spans, _SPAN_TYPE)]
-        redacted = [_redact(text, own, mask) for text, own in zip(texts.to_pylist(), spans)]
+        redacted = [_redact(text, own, mask) for text, own in zip(texts.to_pylist(), map(_by_start, secrets, added))]
         return [pa.array(spans, _SPAN_TYPE), pa.array(redacted, pa.string())]
 
     columns = "spans array<struct<kind:string,start:bigint,end:bigint>>"

@@ -21,7 +21,7 @@ def known_spans(text: str) -> list[str]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assignment}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -50,6 +50,14 @@ def test_known_forms_match_plain_regular_expressions(spark, tmp_path):
     assert all(any(row[count] for row in rows.values()) for count in ("n_assign", "n_access", "n_hex"))
 
 
+def test_an_assignment_spans_its_label_but_only_its_value_is_masked(spark):
+    texts = ['é "Api_Key" : "abc123" x', f"{'0f' * 12}api_key=abc123", "password=short"]
+    rows = by_id(scan_secrets(documents(spark, texts), mask="*"))
+    assert (rows[0].spans, rows[0].text) == ([("assign", 3, 21)], 'é "Api_Key" : "*" x')
+    assert rows[1].spans == [("hex", 0, 25), ("assign", 24, 38)]
+    assert (rows[2].spans, rows[2].text) == ([], "password=short")
+
+
 def test_entropy_finds_unlabelled_keys_and_spares_allowed_strings(spark):
     allowed = [
         "QuickBrownFoxJumpsOverLazyDog",

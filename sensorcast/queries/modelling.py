@@ -89,7 +89,7 @@ def run_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, *_ = side_by_side(
         spark,
         lambda: sandbox(spark, data_dir, copy=[SENSOR_DATA, DAILY_FORECASTS, TRACKING_RUNS, *_REGISTRY]),
-        lambda: restore.write_log_folder(read_table(spark, data_dir, schemas.SENSOR_LOG_LINES), folders.logs),
+        lambda: restore.write_log_folder(read_table(spark, data_dir, schemas.SENSOR_LOG_LINES), folders.logs, "snappy"),
         lambda: restore.write_gap_folder(read_table(spark, data_dir, schemas.GAP_FILL_FILES), folders.gap_fill),
         lambda: restore.write_responses(read_table(spark, data_dir, schemas.API_RESPONSES), folders.responses),
     )

@@ -5,8 +5,11 @@
 * Gap-fill deliveries: ``<folder>/city=<name>/file_id=<number>/<one file>``, or single files of one city.
 * Weather-service responses: JSON lines in a landing folder, one envelope per response.
 
-Names after ``=`` may be percent-encoded. Any other subfolder is left unread, and a missing or empty folder reads
-as no rows.
+Many logs or deliveries can share text files in ``<folder>/bundles``, beside the cities' folders. Each line there is
+``<city> TAB <log name or delivery number> TAB <raw line>``, and a delivery lies in one bundle, in order.
+
+Names in bundles and after ``=`` may be percent-encoded. Any other subfolder is left unread, and a missing or empty
+folder reads as no rows.
 """
 
 import re
@@ -22,6 +25,8 @@ from sensorcast.sources import files
 from sensorcast.sources.schemas import API_RESPONSES, Layout
 from sensorcast.sources.warehouse import StoredTable
 
+BUNDLES = "bundles"
+
 _LOG_LINES = "city string, file_name string, line string"
 _GAP_FILE = "file_id bigint, city string, file_name string"
 _GAP_LINES = f"{_GAP_FILE}, block_start bigint, line_id bigint, line string"
@@ -50,6 +55,17 @@ def _below(spark: SparkSession, folder: str, uri: str = _FILE_URI) -> Column:
     return F.substr(uri, F.instr(uri, prefix) + len(prefix))
 
 
+def _in_bundle(spark: SparkSession, folder: str) -> Column:
+    return F.substring_index(_below(spark, folder), "/", 1) == BUNDLES
+
+
+def _unbundled(lines: DataFrame, name: str) -> DataFrame:
+    """Take the ``city`` and the ``name`` of its log or delivery off the front of each ``line`` of a bundle."""
+    city, label, line = (F.get("fields", place) for place in range(3))
+    fields = lines.withColumn("fields", F.split("line", "\t", 3))
+    return fields.withColumns({"city": _unescaped(city), name: _unescaped(label), "line": line}).drop("fields")
+
+
 def _log_lines(text: DataFrame, folder: str, city: str | None, uri: str = _FILE_URI) -> DataFrame:
     path, suffix = _below(text.sparkSession, folder, uri), re.escape(LOG_SUFFIX)
     city_folder = "city=[^/]*/" if city is None else ""
@@ -64,6 +80,16 @@ def _log_lines(text: DataFrame, folder: str, city: str | None, uri: str = _FILE_
     )
 
 
+def _all_log_lines(text: DataFrame, folder: str, city: str | None) -> DataFrame:
+    """The lines of the logs that have files of their own and, in the folder of all cities, of the bundled ones."""
+    lines = _log_lines(text, folder, city)
+    if city is not None:
+        return lines
+    bundled = text.where(_in_bundle(text.sparkSession, folder)).select(F.col("value").alias("line"))
+    is_log = F.substring_index("line", "\t", 2).endswith(LOG_SUFFIX)
+    return lines.unionByName(_unbundled(bundled.where(is_log), "file_name"))
+
+
 def read_log_folder(spark: SparkSession, folder: str, city: str | None = None, padded: bool = False) -> DataFrame:
     """``city, file_name, line`` of every log file in the cities' folders, or in one ``city``'s plain folder.
 
@@ -72,7 +98,7 @@ def read_log_folder(spark: SparkSession, folder: str, city: str | None = None, p
     if not files.exists(spark, folder):
         return files.no_rows(spark, _LOG_LINES)
     scan = spark.read.text(folder, recursiveFileLookup=True)
-    lines = _log_lines(scan, folder, city)
+    lines = _all_log_lines(scan, folder, city)
     if not padded:
         return lines
     return lines.union(_log_lines(files.listed_inputs(scan).withColumn("value", F.lit("")), folder, city, "uri"))
@@ -125,7 +151,7 @@ def read_gap_folder(spark: SparkSession, folder: str) -> DataFrame:
     padding = files.listed_inputs(scan).where(is_delivery("uri")).withColumn("line", F.lit(""))
     lines = _placed_lines(scan.where(is_delivery(_FILE_URI))).unionByName(padding, allowMissingColumns=True)
     city, file_id, name = (F.get("steps", step) for step in range(3))
-    return lines.withColumn("steps", F.split(_below(spark, folder, "uri"), "/")).select(
+    single = lines.withColumn("steps", F.split(_below(spark, folder, "uri"), "/")).select(
         _value_of(file_id, "file_id").try_cast("bigint").alias("file_id"),
         _value_of(city, "city").alias("city"),
         _unescaped(name).alias("file_name"),
@@ -133,6 +159,10 @@ def read_gap_folder(spark: SparkSession, folder: str) -> DataFrame:
         "line_id",
         "line",
     )
+    bundled = _unbundled(_placed_lines(scan.where(_in_bundle(spark, folder))), "file_id").withColumns(
+        {"file_id": F.col("file_id").try_cast("bigint"), "file_name": _unescaped(F.substring_index("uri", "/", -1))}
+    )
+    return single.union(bundled.where(F.col("file_id").isNotNull()).select(single.columns))
 
 
 def read_deliveries(spark: SparkSession, paths: str | Sequence[str], city: str | None = None) -> DataFrame:
@@ -172,7 +202,7 @@ def follow_log_folder(
 ) -> DataFrame:
     """``read_log_folder`` as a stream that takes each new file once."""
     reader = _file_stream(spark, "value string", max_files)
-    return _log_lines(reader.text(folder, recursiveFileLookup=True), folder, city)
+    return _all_log_lines(reader.text(folder, recursiveFileLookup=True), folder, city)
 
 
 def follow_responses(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

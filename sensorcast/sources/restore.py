@@ -1,21 +1,45 @@
-"""Restore feeds that were archived as tables into the folders that ``sensorcast.sources.feeds`` reads."""
+"""Restore feeds that were archived as tables into the folders that ``sensorcast.sources.feeds`` reads.
 
-from pyspark.sql import DataFrame
+Logs and deliveries are written as bundles, one for each task. Making, committing and listing a file for each of
+them would cost far more than their lines do, and much of that falls on a single thread.
+"""
+
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sensorcast.runtime import spread
+from sensorcast.sources.feeds import BUNDLES
 from sensorcast.sources.schemas import API_RESPONSES
 
 
-def write_log_folder(lines: DataFrame, folder: str) -> None:
-    """Write each log as a folder of parts in its city's folder. Spark splits a long one over tasks, in any order."""
-    log = ["city", "file_name"]
-    lines.select(*log, "line").hint("rebalance", *log).write.partitionBy(log).mode("append").text(folder)
+def _escaped(column: str) -> Column:
+    name = F.coalesce(F.col(column).cast("string"), F.lit(""))
+    for mark in "%\t\r\n\N{BYTE ORDER MARK}":
+        name = F.replace(name, F.lit(mark), F.lit(quote(mark)))
+    return name
+
+
+def _write_bundles(rows: DataFrame, name: str, text: Column, folder: str, compression: str | None) -> None:
+    """Write every line of each row's ``text`` behind the row's city and ``name``. A row's lines stay together."""
+    label = F.concat(_escaped("city"), F.lit("\t"), _escaped(name), F.lit("\t"))
+    labelled = rows.select(label.alias("label"), F.coalesce(text, F.lit("")).alias("text"))
+    label, text = F.col("label"), F.col("text")
+    relabelled = F.call_function("array_join", F.split(text, r"\r\n|\r|\n"), F.concat(F.lit("\n"), label))
+    lines = F.when(text.contains("\n") | text.contains("\r"), relabelled).otherwise(text)
+    labelled.select(F.concat(label, lines)).write.mode("append").text(f"{folder}/{BUNDLES}", compression)
+
+
+def write_log_folder(lines: DataFrame, folder: str, compression: str | None = None) -> None:
+    """Write the raw lines of all logs into bundles, in any order and without a shuffle."""
+    _write_bundles(lines, "file_name", F.col("line"), folder, compression)
 
 
-def write_gap_folder(deliveries: DataFrame, folder: str) -> None:
-    """Write each gap-fill delivery, followed by a line break, into a numbered folder of its own."""
-    delivery = ["city", "file_id"]
-    spread(deliveries.select(*delivery, "csv_text"), delivery).write.partitionBy(delivery).mode("append").text(folder)
+def write_gap_folder(deliveries: DataFrame, folder: str, compression: str | None = None) -> None:
+    """Write each gap-fill delivery whole into a bundle. Its byte order mark goes, as it does when a file is read."""
+    text = F.regexp_replace("csv_text", "^\N{BYTE ORDER MARK}", "")
+    _write_bundles(spread(deliveries, ["city", "file_id"]), "file_id", text, folder, compression)
 
 
 def write_responses(responses: DataFrame, folder: str) -> None:

@@ -110,6 +110,33 @@ def test_a_log_in_many_parts_keeps_its_name_and_lines(spark, warehouse, tmp_path
     assert (counts["files_found"], counts["corrupt_files"]) == (2, 0)
 
 
+def test_restoring_many_logs_and_deliveries_makes_few_files(spark, tmp_path):
+    cities = spark.range(120, numPartitions=2).selectExpr("id", "concat('City ', id) AS city")
+    lines = cities.selectExpr("city", "concat(id, '.csv') AS file_name", "concat('line ', id) AS line")
+    deliveries = cities.selectExpr("id AS file_id", "city", "concat('text ', id) AS csv_text")
+    restore.write_log_folder(lines, f"{tmp_path}/logs")
+    restore.write_gap_folder(deliveries, f"{tmp_path}/gaps")
+    assert len(list(tmp_path.rglob("part-*"))) <= 2 + max(spark.sparkContext.defaultParallelism, 8)
+    assert tuples(feeds.read_log_folder(spark, f"{tmp_path}/logs")) == tuples(lines)
+    assert tuples(feeds.read_gap_folder(spark, f"{tmp_path}/gaps"), "file_id", "city", "line") == tuples(deliveries)
+
+
+def test_bundled_logs_keep_odd_names_and_are_read_with_the_single_ones(spark, tmp_path):
+    # The garbled names and lines are made up for the test.
+    city, name = "\N{BYTE ORDER MARK}A\t+%09\r\n", "a\tb %.csv"
+    rows = [(city, name, 1, "x\ty%09\r\nz"), (None, "b.csv", 1, None), ("B", "notes.txt", 1, "see b.csv")]
+    restore.write_log_folder(frame(spark, rows, SENSOR_LOG_LINES), f"{tmp_path}/logs", "snappy")
+    put(tmp_path / "logs/city=C/c.csv", "single")
+    put(tmp_path / "logs/city=C%2FD/file_name=d.csv/part-0.txt", "in parts")
+    bundled = [(city, name, "x\ty%09"), (city, name, "z"), ("", "b.csv", "")]
+    expected = sorted([*bundled, ("C", "c.csv", "single"), ("C/D", "d.csv", "in parts")])
+    assert sorted(tuples(feeds.read_log_folder(spark, f"{tmp_path}/logs"))) == expected
+    streamed = []
+    lines = feeds.follow_log_folder(spark, f"{tmp_path}/logs")
+    sinks.start(lines, lambda batch, _: streamed.extend(tuples(batch)), f"{tmp_path}/progress", None).awaitTermination()
+    assert sorted(streamed) == expected
+
+
 def test_nested_folders_are_neither_read_nor_fatal(spark, tmp_path):
     for path in ("city=A", "city=A/old", "city=A/year=2024", "city=A/city=B", "backup/city=A", "."):
         put(tmp_path / "logs" / path / "a.csv", path)

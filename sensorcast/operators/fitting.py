@@ -53,8 +53,10 @@ def _is_allowed(terms: tuple) -> bool:
 
 
 def _single(values: np.ndarray, order: np.ndarray, seasonal: np.ndarray) -> Study:
+    """One fit. Whatever a search can choose gets the search's bounds, so that such fits descend together."""
     orders = Orders(*order.tolist(), *seasonal.tolist())
-    return Study(values, orders, orders.value_lags, only(orders))
+    is_usual = orders.period == SEASON and _is_allowed(orders.factor_sizes)
+    return Study(values, orders.with_terms(*MAX_TERMS) if is_usual else orders, orders.value_lags, only(orders))
 
 
 def fit_in_place(series: DataFrame) -> DataFrame:

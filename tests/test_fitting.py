@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from datetime import timedelta
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -64,6 +65,17 @@ def test_fits_converge_or_count_as_failed(sample_dir, monkeypatch):
     assert all(short.loglik == full.loglik for short, full in zip(hurried, finished) if short)
 
 
+def test_refits_of_different_orders_descend_together():
+    values = simulate([1, 1, 1], [1, 0, 0, 7], [0.5, 0.3, 0.4], 180, seed=3)
+    all_orders = [([p, 1, q], [sp, 0, sq, 7]) for p, q, sp, sq in product((0, 1), repeat=4)]
+    with patch.object(likelihood, "_Descent", wraps=likelihood._Descent) as descents:
+        fits = likelihood.estimate_all(fitting._single(values, *map(np.array, orders)) for orders in all_orders)
+    assert descents.call_count == 1
+    for (order, seasonal), fit in zip(all_orders, fits):
+        alone = likelihood.estimate(values, likelihood.Orders(*order, *seasonal))
+        assert np.hstack(fit) == pytest.approx(np.hstack(alone), abs=1e-8)
+
+
 def test_search_is_unmoved_by_other_series_and_survives_hopeless_ones(spark):
     values = 25 + simulate([1, 1, 1], [1, 0, 0, 7], [0.5, -0.2, 0.6], 200, seed=2)
     alone = by_city(fitting.search_trace(fitting.search_orders(packed(spark, A=values))), "step")

@@ -16,6 +16,15 @@ def _lagged_products(deviations: Column, lag: Column | int) -> Column:
     return dot(drop(deviations, lag), deviations)
 
 
+def _places(values: Column) -> Column:
+    return F.transform(values, lambda _, place: place)
+
+
+def _products_at(places: Column, left: Column, right: Column) -> Column:
+    """``dot`` of two arrays that are at hand, in one pass over their ``_places`` and without copying them."""
+    return F.aggregate(places, F.lit(0.0), lambda so_far, place: so_far + left[place] * right[place])
+
+
 def autocorrelations(values: Column, max_lag: int) -> Column:
     """The sample autocorrelations at lags 1 to ``max_lag``; all null for a constant series."""
     lags = F.sequence(F.lit(0), F.lit(max_lag))
@@ -60,27 +69,41 @@ def kpss_statistic(values: Column) -> Column:
         running = state[0] + deviation
         return F.array(running, state[1] + running * running)
 
-    def statistic(e):
+    def statistic(e, places):
+        def lagged_products(lag):
+            return F.aggregate(drop(places, lag), F.lit(0.0), lambda so_far, i: so_far + e[i] * e[i - lag])
+
+        def ratio(squares):
+            long_run = squares + 2 * total(tapered)
+            return F.when(squares < NO_VARIANCE * n, 0.0).otherwise(F.try_divide(drift, n * long_run))
+
         n = F.size(e).cast("double")
         width = F.floor(4 * F.pow(n / 100, 0.25)).cast("int")
-        tapered = F.transform(F.sequence(F.lit(1), width), lambda j: (1 - j / (width + 1)) * _lagged_products(e, j))
-        squares = _lagged_products(e, 0)
+        tapered = F.transform(F.sequence(F.lit(1), width), lambda j: (1 - j / (width + 1)) * lagged_products(j))
         drift = F.aggregate(e, F.lit([0.0, 0.0]), accumulate)[1]
-        return F.when(squares < NO_VARIANCE * n, 0.0).otherwise(F.try_divide(drift, n * (squares + 2 * total(tapered))))
+        return let(_products_at(places, e, e), ratio)
 
-    return let(centred(values), statistic)
+    return let(centred(values), lambda e: let(_places(e), lambda places: statistic(e, places)))
 
 
 def kpss_differences(values: Column, max_d: int = 2) -> Column:
     """``d``, the fewest differences after which the KPSS test accepts the series, and the ``statistic`` then."""
 
-    def difference_again(levels, _):
-        return F.concat(levels, F.array(changes(F.element_at(levels, -1))))
+    def outcome(d, statistic, level):
+        fields = "struct<d: int, statistic: double, level: array<double>>"
+        return F.struct(d.alias("d"), statistic.alias("statistic"), level.alias("level")).cast(fields)
 
-    undifferenced = F.array(values).cast("array<array<double>>")
-    levels = F.aggregate(F.array_repeat(F.lit(0), max_d), undifferenced, difference_again)
-    tests = F.transform(levels, lambda level, d: F.struct(d.alias("d"), kpss_statistic(level).alias("statistic")))
-    return F.filter(tests, lambda test: (test.statistic <= KPSS_CRITICAL) | (test.d == max_d))[0]
+    def test_unless_accepted(last, d):
+        level = F.when(d == 0, last.level).otherwise(changes(last.level))
+        test = let(level, lambda series: outcome(d, kpss_statistic(series), series))
+        return F.when(last.statistic <= KPSS_CRITICAL, last).otherwise(test)
+
+    return F.aggregate(
+        F.sequence(F.lit(0), F.lit(max_d)),
+        outcome(F.lit(0), F.lit(None), values),
+        test_unless_accepted,
+        lambda last: F.struct(last.d.alias("d"), last.statistic.alias("statistic")),
+    )
 
 
 def ocsb_critical(period: int) -> float:
@@ -99,10 +122,13 @@ def ocsb_statistic(values: Column, period: int, lags: int = 3) -> Column:
 
     def variables(y):
         n = F.greatest(F.size(y) - period - 1 - lags, F.lit(0))
-        both = changes(changes(y), period)
-        own_lags = let(both, lambda z: F.transform(F.sequence(F.lit(1), F.lit(lags)), lambda i: F.slice(z, i, n)))
-        others = [changes(y, period), changes(y), both]
-        return F.concat(own_lags, F.array(*(F.slice(variable, lags + 1, n) for variable in others)))
+
+        def columns(daily, both):
+            own_lags = F.transform(F.sequence(F.lit(1), F.lit(lags)), lambda i: F.slice(both, i, n))
+            others = [changes(y, period), daily, both]
+            return F.concat(own_lags, F.array(*(F.slice(variable, lags + 1, n) for variable in others)))
+
+        return let(changes(y), lambda daily: let(changes(daily, period), lambda both: columns(daily, both)))
 
     def t_ratio(columns):
         freedom = F.size(columns[0]) - target
@@ -112,7 +138,16 @@ def ocsb_statistic(values: Column, period: int, lags: int = 3) -> Column:
             unexplained = xx * yy - xy * xy
             return F.when((unexplained > NO_VARIANCE) & (freedom > 0), xy * F.sqrt(freedom / unexplained))
 
-        moments = F.transform(columns, lambda left: F.transform(columns, lambda right: dot(left, right)))
+        def triangle(places):
+            def up_to_diagonal(left, i):
+                return F.transform(F.slice(columns, 1, i + 1), lambda right: _products_at(places, left, right))
+
+            return F.transform(columns, up_to_diagonal)
+
+        def mirrored(m):
+            return F.transform(m, lambda _, i: F.transform(m, lambda _, j: m[F.greatest(i, j)][F.least(i, j)]))
+
+        moments = let(let(_places(columns[0]), triangle), mirrored)
         return let(regress_out(moments, last), from_residuals)
 
     return let(let(values, variables), t_ratio)

@@ -20,7 +20,7 @@ from sensorcast.functions.values import computed_once, is_finite
 from sensorcast.operators import rolling
 from sensorcast.operators.likelihood import Candidates, Fit, Orders, Study, estimate_all, only
 from sensorcast.operators.series import hold_out
-from sensorcast.runtime import ship_task_code, spread
+from sensorcast.runtime import ship_task_code, spread_in_bulk
 from sensorcast.settings import CITY, SEASON
 
 # The search's bounds on p, q, P, Q; its first candidates; and its moves from the best one so far.
@@ -31,8 +31,6 @@ MOVES = tuple([(0, 0, *step) for step in _STEPS] + [(*step, 0, 0) for step in _S
 
 # Candidates are fitted just precisely enough to be compared.
 AIC_PRECISION = 0.01
-# Searches differ much in length, so each core takes several tasks of them.
-_SEARCHES_PER_CORE = 3
 
 _FIT = "struct<coef: array<double>, sigma2: double, loglik: double, last_errors: array<double>>"
 _TRACE = "array<struct<step: int, arima_order: array<int>, seasonal_order: array<int>, aic: double>>"
@@ -82,7 +80,7 @@ def fit_models(series: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
     ``values`` gives way to ``coef, sigma2, loglik, aic`` and the state ``last_values, last_errors``. A fit that
     fails has nulls and disturbs no other; one without error variance has no ``loglik`` or ``aic``.
     """
-    return fit_in_place(spread(series, keys))
+    return fit_in_place(spread_in_bulk(series, keys))
 
 
 def with_differencing(packed: DataFrame, period: int = SEASON) -> DataFrame:
@@ -141,7 +139,7 @@ def search_orders(packed: DataFrame, keys: Sequence[str] = CITY, period: int = S
         return pd.Series(estimate_all((_search(*search, period) for search in searches), AIC_PRECISION), dtype=object)
 
     ship_task_code()
-    tested = with_differencing(spread(packed, keys, _SEARCHES_PER_CORE), period)
+    tested = with_differencing(spread_in_bulk(packed, keys), period)
     traced = tested.select(*packed.columns, computed_once(trace=search_batch("values", "d", "seasonal_d")))
     scored = F.filter("trace", lambda tried: tried.aic.isNotNull())
     best = F.array_min(F.transform(scored, lambda tried: F.struct(tried.aic, tried.alias("tried")))).tried
@@ -197,7 +195,7 @@ def rank_grid(packed: DataFrame, keys: Sequence[str] = CITY, d: int = 1, warmup:
     ship_task_code()
     n_coef = F.col("p") + F.col("q")
     return (
-        spread(packed, keys, _SEARCHES_PER_CORE)
+        spread_in_bulk(packed, keys)
         .select(*keys, (F.size("values") - warmup).alias("n_scored"), F.inline(grid_batch("values")))
         .select(*keys, "p", "q", "n_scored", "loglik")
         .withColumns({"aic": _criterion(n_coef, 2), "bic": _criterion(n_coef, F.log("n_scored"))})

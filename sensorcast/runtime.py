@@ -20,6 +20,7 @@ T = TypeVar("T")
 MAX_BROADCAST_BYTES = 64 << 20
 
 _PARTITION_BYTES = 64 << 20
+_PARTITIONS_PER_BULK = 16
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHANGING_SETTINGS = threading.Lock()
@@ -86,14 +87,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal out rows that are small but slow to process, which adaptive execution would pack into few tasks.
 
     The keys are hashed here because Spark drops a repartition by columns that the rows are grouped on already.
     """
     spark = rows.sparkSession
     cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(cores * tasks_per_core, partitions), F.xxhash64(F.lit(0), *keys))
+    return rows.repartition(max(cores, partitions), F.xxhash64(F.lit(0), *keys))
+
+
+def spread_in_bulk(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``spread`` for work that is the cheaper the more rows a batch holds: few tasks, and equally many per core."""
+    spark = rows.sparkSession
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    waves = max(partitions // (cores * _PARTITIONS_PER_BULK), 1)
+    return rows.repartition(cores * waves, F.xxhash64(F.lit(0), *keys))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

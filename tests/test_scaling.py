@@ -74,6 +74,11 @@ def test_fits_use_every_core_although_their_input_is_small(spark, sample_dir):
     assert len(set(tuples(fits.select(F.spark_partition_id())))) >= 6
 
 
+def test_a_search_gives_each_core_one_large_batch_of_series(spark, sample_dir):
+    packed = series.pack(QUERIES["daily_temperature_series"](spark, sample_dir))
+    assert fitting.search_orders(packed).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_a_side_is_broadcast_only_below_the_bound(spark, plan_of, monkeypatch):
     large, side = spark.range(10**9), spark.range(10**7).where("id < 1000")
     assert "BroadcastHashJoin" in plan_of(large.join(runtime.broadcast_if_small(side), "id"))

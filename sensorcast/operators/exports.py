@@ -12,15 +12,24 @@ from pyspark.sql import functions as F
 
 from sensorcast.operators.claims import refused_turns, rival_sets, with_tangle
 from sensorcast.operators.readings import KEY, first_offers
+from sensorcast.runtime import partition_unless_skewed
 from sensorcast.settings import METRICS
 from sensorcast.sources.schemas import SENSOR_DATA
 
+_CLAIM = [*KEY, "export_id", "replay"]
+
+
+def by_key(exports: DataFrame) -> DataFrame:
+    """The exports laid out so that the steps below, which all compare the rows of a key, share one shuffle."""
+    rows = exports.select("export_id", "row_no", "replay", *SENSOR_DATA.columns)
+    return partition_unless_skewed(rows, KEY).sortWithinPartitions(_CLAIM)
+
 
 def claims(exports: DataFrame, stored: DataFrame) -> DataFrame:
     """Each export's first row for each key, with the ``n_rows`` that it has there and whether it ``is_stored``."""
     values = (F.nanvl(metric, F.lit(None)).alias(metric) for metric in METRICS)
     too_long = reduce(or_, (F.length(name) > limit for name, limit in SENSOR_DATA.max_lengths.items()))
-    keys = exports.groupBy("export_id", "replay", *KEY).agg(
+    keys = exports.groupBy(_CLAIM).agg(
         F.min_by(F.struct("row_no", *values, "source"), "row_no").alias("first"),
         F.count("*").alias("n_rows"),
         F.bool_or(too_long).alias("too_long"),

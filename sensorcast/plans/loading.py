@@ -16,7 +16,7 @@ from sensorcast.operators import exports, gap_files, logs, readings, responses,
 from sensorcast.operators.gap_files import DELIVERY
 from sensorcast.operators.readings import KEY
 from sensorcast.plans.results import JobResult, finish
-from sensorcast.runtime import materialize, store
+from sensorcast.runtime import cached_on_disk, materialize, store
 from sensorcast.settings import GAP_FILL_SOURCE, HISTORY_SOURCE, LIVE_SOURCE
 from sensorcast.sources import feeds, files
 from sensorcast.sources.warehouse import StoredTable
@@ -90,12 +90,15 @@ def import_readings(exported: DataFrame, table: StoredTable, replay: bool | None
     """
     resumed = _complete_stopped_import(table)
     exported = exported if replay is None else exported.withColumn("replay", F.lit(replay))
-    claimed = materialize(exports.claims(exported, table.matching(exported)))
-    flawed = store(exports.flawed(claimed))
-    sound = claimed.join(flawed.lookup, "export_id", "left_anti")
-    outrun = store(exports.outrun(sound.where("NOT is_stored")))
-    accepted = sound.join(outrun.lookup, "export_id", "left_anti")
-    loaded = materialize(exports.first_claims(accepted.where("NOT is_stored")))
+    with (
+        cached_on_disk(exports.by_key(exported)) as offered,
+        cached_on_disk(exports.claims(offered, table.matching(offered))) as claimed,
+    ):
+        flawed = store(exports.flawed(claimed))
+        sound = claimed.join(flawed.lookup, "export_id", "left_anti")
+        outrun = store(exports.outrun(sound.where("NOT is_stored")))
+        accepted = sound.join(outrun.lookup, "export_id", "left_anti")
+        loaded = materialize(exports.first_claims(accepted.where("NOT is_stored")))
     _append_whole(loaded, table)
     replayed = exported.where("replay").join(flawed.lookup, "export_id", "left_anti")
     skipped = replayed.join(loaded, ["export_id", "row_no"], "left_anti")

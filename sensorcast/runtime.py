@@ -7,10 +7,11 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
-from pyspark import SparkFiles, cloudpickle, inheritable_thread_target
+from pyspark import SparkFiles, StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +22,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 _PARTITION_BYTES = 64 << 20
 _PARTITIONS_PER_BULK = 16
+# A partition is crowded if it has more than this many times the mean number of rows.
+_MAX_SKEW = 1.5
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHANGING_SETTINGS = threading.Lock()
@@ -87,6 +90,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for a while with their partitioning, which ``materialize`` forgets. Lost blocks are computed again."""
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
+def partition_unless_skewed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows once for all the joins and aggregates on ``keys`` that follow.
+
+    If a hot key would crowd a partition, the rows stay where they are, for an aggregate to combine before it shuffles.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(F.pmod(F.hash(*keys), F.lit(partitions))).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return rows if total and largest > _MAX_SKEW * total / partitions else rows.repartition(*keys)
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal out rows that are small but slow to process, which adaptive execution would pack into few tasks.
 

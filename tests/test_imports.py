@@ -4,7 +4,9 @@ from collections import defaultdict
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
+from sensorcast import runtime
 from sensorcast.plans import loading
 from sensorcast.queries import loads
 from sensorcast.sources.schemas import READING_EXPORTS, SENSOR_DATA
@@ -66,6 +68,53 @@ def test_refusals_have_reasons_and_a_second_import_adds_nothing(spark, warehouse
     assert tuples(loading.import_readings(waiting, table, replay=True).rows, "ts") == [(at(4),), (at(5),)]
 
 
+@contextmanager
+def shuffle_sizes(spark):
+    """Gives a list that ends up with the number of rows in each shuffle of the enclosed jobs."""
+    tracker, context, sizes = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc(), []
+    context.listenerBus().waitUntilEmpty()
+    earlier = set(tracker.getJobIdsForGroup())
+    yield sizes
+    context.listenerBus().waitUntilEmpty()
+    jobs = set(tracker.getJobIdsForGroup()) - earlier
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    sizes += [context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+
+def test_readings_are_shuffled_once_for_their_keys_and_once_for_their_months(spark, warehouse):
+    warehouse.readings.append(frame(spark, [reading("B", at(1), 0)], SENSOR_DATA))
+    waiting = frame(spark, [(n % 3, n, False, *reading("A", at(1, n / 10), 20)) for n in range(2000)], READING_EXPORTS)
+    with shuffle_sizes(spark) as sizes:
+        assert loading.import_readings(waiting, warehouse.readings).counts["rows_loaded"] == 2000
+    assert [size for size in sizes if size > 1000] == [2000, 2000]
+
+
+@pytest.mark.parametrize("hot", ["-1", "NULL"])
+def test_the_rows_of_a_hot_key_are_not_sent_to_one_task(spark, hot):
+    rows = spark.range(0, 8000, numPartitions=8).selectExpr(f"if(id % 5 = 0, {hot}, id) AS key")
+    placed = runtime.partition_unless_skewed(rows, ["key"])
+    assert max(tuples(placed.groupBy(F.spark_partition_id()).count(), "count")) == (1000,)
+
+
+def test_odd_exports(spark, warehouse):
+    rows = [
+        *[(1, 1, False, *reading("A", at(1), 11))] * 2,
+        *[(2, 1, True, *reading("A", at(1), float("nan")))] * 2,
+        *((3, row_no, True, *reading("A", at(2), row_no)) for row_no in range(500, 0, -1)),
+        (4, 1, True, *reading(None, at(3), 41)),
+        (4, 2, True, *reading("A", at(3), 42)),
+        (5, 1, False, *reading(None, None, 51)),
+        (6, 1, False, *reading("A" * 51, at(3), 61)),
+        (7, 1, False, *reading("a ", at(1), 71)),
+    ]
+    assert not any(loading.import_readings(frame(spark, [], READING_EXPORTS), warehouse.readings).counts.values())
+    result = loading.import_readings(frame(spark, rows, READING_EXPORTS), warehouse.readings)
+    assert tuples(result.rows, "export_id", "row_no", "temperature") == [(2, 1, None), (3, 1, 1), (7, 1, 71)]
+    refusals = [(1, "repeated_key"), (4, "null_key"), (5, "null_key"), (6, "overlong_text")]
+    assert tuples(result.reports["refused_exports"]) == refusals
+    assert result.counts["rows_skipped"] == 499
+
+
 def test_a_rerun_completes_a_stopped_import(spark, warehouse):
     waiting = exports(spark, (False, 1, 2, 3), (False, 3, 4))
     with stop_amid_the_commit():

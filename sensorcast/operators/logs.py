@@ -169,20 +169,32 @@ def history_keys(measured: DataFrame) -> DataFrame:
     return spans.select("city", F.explode(F.col("days").cast("array<timestamp_ntz>")).alias("ts"))
 
 
+def _range_figures(metric: str) -> Column:
+    """One metric's share of a day that holds all metrics side by side."""
+    return F.struct(
+        F.lit(metric).alias("metric"),
+        "day",
+        F.col(f"n_{metric}").alias("n_measurements"),
+        (F.col(f"n_{metric}") - F.col(f"n_inside_{metric}")).alias("n_outside"),
+        F.col(metric).alias("daily_mean"),
+        (~in_range(metric, metric)).alias("masked"),
+        F.col(f"inside_{metric}").alias("inside_mean"),
+    )
+
+
 def spiked_days(measured: DataFrame) -> DataFrame:
-    """The days with an impossible raw value: their mean with and without such values, and whether it is masked."""
-    inside = in_range("value", F.col("metric"))
-    instants = measured.groupBy("city", "metric", "ts").agg(
-        F.count("*").alias("n"),
-        F.count_if(~inside).alias("n_outside"),
-        F.avg("value").alias("mean"),
-        F.avg(F.when(inside, F.col("value"))).alias("inside_mean"),
+    """The days with an impossible raw value: their mean with and without such values, and whether it is masked.
+
+    A device logs several metrics at once, so they share one row per instant, and then per day, in both shuffles.
+    """
+    values = {metric: F.when(F.col("metric") == metric, F.col("value")) for metric in METRICS}
+    values |= {f"inside_{metric}": F.when(in_range(value, metric), value) for metric, value in values.items()}
+    instants = measured.groupBy("city", "ts").agg(
+        *(F.sum(value).alias(name) for name, value in values.items()),
+        *(F.count(value).alias(f"n_{name}") for name, value in values.items()),
     )
-    days = instants.groupBy("city", "metric", F.to_date("ts").alias("day")).agg(
-        F.sum("n").alias("n_measurements"),
-        F.sum("n_outside").alias("n_outside"),
-        F.avg("mean").alias("daily_mean"),
-        (~in_range(F.avg("mean"), F.col("metric"))).alias("masked"),
-        F.avg("inside_mean").alias("inside_mean"),
+    days = instants.groupBy("city", F.to_date("ts").alias("day")).agg(
+        *(F.avg(F.try_divide(name, f"n_{name}")).alias(name) for name in values),
+        *(F.sum(f"n_{name}").alias(f"n_{name}") for name in values),
     )
-    return days.where(F.col("n_outside") > 0)
+    return days.select("city", F.inline(F.array(*map(_range_figures, METRICS)))).where(F.col("n_outside") > 0)

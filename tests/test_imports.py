@@ -12,7 +12,7 @@ from sensorcast.queries import loads
 from sensorcast.sources.schemas import READING_EXPORTS, SENSOR_DATA
 from sensorcast.sources.warehouse import StoredTable
 from tests import brute_force
-from tests.support import assert_same_rows, at, frame, reading, records, tuples
+from tests.support import assert_same_rows, at, frame, reading, records, shuffle_sizes, tuples
 
 
 def exports(spark, *batches):
@@ -68,19 +68,6 @@ def test_refusals_have_reasons_and_a_second_import_adds_nothing(spark, warehouse
     assert tuples(loading.import_readings(waiting, table, replay=True).rows, "ts") == [(at(4),), (at(5),)]
 
 
-@contextmanager
-def shuffle_sizes(spark):
-    """Gives a list that ends up with the number of rows in each shuffle of the enclosed jobs."""
-    tracker, context, sizes = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc(), []
-    context.listenerBus().waitUntilEmpty()
-    earlier = set(tracker.getJobIdsForGroup())
-    yield sizes
-    context.listenerBus().waitUntilEmpty()
-    jobs = set(tracker.getJobIdsForGroup()) - earlier
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    sizes += [context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
-
-
 def test_readings_are_shuffled_once_for_their_keys_and_once_for_their_months(spark, warehouse):
     warehouse.readings.append(frame(spark, [reading("B", at(1), 0)], SENSOR_DATA))
     waiting = frame(spark, [(n % 3, n, False, *reading("A", at(1, n / 10), 20)) for n in range(2000)], READING_EXPORTS)

daily_range_check: shuffle counts of the rare outside values

Symptom: The range check shuffled well over twice the bytes that it read.
Evidence: On the large input the instants took 76 MB and the days 53 MB. Each row held two nearly equal counts per metric: all values, and those inside the range.
Fix: Count the values outside the range instead, which is nearly always zero and compresses well, and derive the inside count. The sums are as before. The shuffle test now reads a file, since coalesce(1) removed the shuffles that it counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 449 -> 406 s, shuffle 1.98 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 1903 -> 1574 s, shuffle 12.71 -> 8.35 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 449 -> 375 s, shuffle 1.98 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -175,7 +175,7 @@ def _range_figures(metric: str) -> Column:
         F.lit(metric).alias("metric"),
         "day",
         F.col(f"n_{metric}").alias("n_measurements"),
-        (F.col(f"n_{metric}") - F.col(f"n_inside_{metric}")).alias("n_outside"),
+        F.col(f"n_outside_{metric}").alias("n_outside"),
         F.col(metric).alias("daily_mean"),
         (~in_range(metric, metric)).alias("masked"),
         F.col(f"inside_{metric}").alias("inside_mean"),
@@ -186,15 +186,20 @@ def spiked_days(measured: DataFrame) -> DataFrame:
     """The days with an impossible raw value: their mean with and without such values, and whether it is masked.
 
     A device logs several metrics at once, so they share one row per instant, and then per day, in both shuffles.
+    Those rows count the values outside the range, not those inside: nearly always zero, which compresses well.
     """
     values = {metric: F.when(F.col("metric") == metric, F.col("value")) for metric in METRICS}
-    values |= {f"inside_{metric}": F.when(in_range(value, metric), value) for metric, value in values.items()}
     instants = measured.groupBy("city", "ts").agg(
         *(F.sum(value).alias(name) for name, value in values.items()),
+        *(F.sum(F.when(in_range(value, name), value)).alias(f"inside_{name}") for name, value in values.items()),
         *(F.count(value).alias(f"n_{name}") for name, value in values.items()),
+        *(F.count_if(~in_range(value, name)).alias(f"n_outside_{name}") for name, value in values.items()),
     )
+    n_inside = {name: F.col(f"n_{name}") - F.col(f"n_outside_{name}") for name in METRICS}
     days = instants.groupBy("city", F.to_date("ts").alias("day")).agg(
-        *(F.avg(F.try_divide(name, f"n_{name}")).alias(name) for name in values),
-        *(F.sum(f"n_{name}").alias(f"n_{name}") for name in values),
+        *(F.avg(F.try_divide(name, f"n_{name}")).alias(name) for name in METRICS),
+        *(F.avg(F.try_divide(f"inside_{name}", n_inside[name])).alias(f"inside_{name}") for name in METRICS),
+        *(F.sum(f"n_{name}").alias(f"n_{name}") for name in METRICS),
+        *(F.sum(f"n_outside_{name}").alias(f"n_outside_{name}") for name in METRICS),
     )
     return days.select("city", F.inline(F.array(*map(_range_figures, METRICS)))).where(F.col("n_outside") > 0)

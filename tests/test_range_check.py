@@ -14,13 +14,33 @@ def spiked_days(spark, lines, partitions=1):
     return logs.spiked_days(logs.measurements(frame(spark, lines, SENSOR_LOG_LINES).coalesce(partitions)))
 
 
-def test_the_metrics_of_an_instant_and_of_a_day_are_shuffled_as_one_row(spark):
+def measured_in_one_file(spark, lines, folder):
+    """Spark plans no shuffle after ``coalesce(1)``, but it does after the scan of a single file."""
+    frame(spark, lines, SENSOR_LOG_LINES).coalesce(1).write.parquet(f"{folder}/lines")
+    return logs.measurements(spark.read.parquet(f"{folder}/lines"))
+
+
+def test_the_metrics_of_an_instant_and_of_a_day_are_shuffled_as_one_row(spark, tmp_path):
     lines = [line("A", at(n), value_type, -1) for n in range(1, 11) for value_type in LOGGED_METRICS]
+    measured = measured_in_one_file(spark, lines * 3, tmp_path)
     with shuffle_sizes(spark) as sizes:
-        assert len(tuples(spiked_days(spark, lines * 3))) == 10 * len(METRICS)
+        assert len(tuples(logs.spiked_days(measured))) == 10 * len(METRICS)
     assert [size for size in sizes if size] == [10, 10]
 
 
+def test_the_shuffles_carry_counts_of_the_rare_outside_values(spark, tmp_path, capsys):
+    logs.spiked_days(measured_in_one_file(spark, [line("A", at(1), "P1", -4)], tmp_path)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert all(f"partial_sum(n_outside_{metric}#" in plan for metric in METRICS)
+    assert "n_inside" not in plan
+
+
+def test_a_huge_spike_does_not_blur_the_valid_values_of_its_instant(spark):
+    lines = [line(city, at(1), "temperature", value) for city in ("A", None) for value in (20.5, 20.5, 20.5, 2**70)]
+    expected = [(city, "temperature", day(1), 4, 1, 2.0**68, True, 20.5) for city in (None, "A")]
+    assert tuples(spiked_days(spark, lines)) == expected
+
+
 def test_odd_lines(spark):
     lines = [
         *[line("A", at(1, 6), "temperature", 10)] * 2,
